@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcensus.functions.literals import nested_literal
 from fleetcensus.functions.numbers import total
 from fleetcensus.functions.text import squeeze
-from fleetcensus.operators.makers import PATTERN_FLAGS, MakerRules
+from fleetcensus.operators.makers import MakerRules, java_pattern
 from fleetcensus.operators.metrics import pareto
 from fleetcensus.operators.skew import join_lookup, with_group_aggregates
 from fleetcensus.operators.totals import fleet_totals
@@ -71,7 +71,7 @@ def _without_aliases(rules: MakerRules) -> Column:
     aliases = defaultdict(list)
     for rule in rules.rules:
         if rule.pattern and rule.maker is not None:
-            aliases[rule.maker].append(rf"{PATTERN_FLAGS}(?<!\S)(?:{rule.pattern})(?!\S)")
+            aliases[rule.maker].append(java_pattern(rf"(?<!\S)(?:{rule.pattern})(?!\S)"))
     own = F.try_element_at(nested_literal(aliases, "map<string, array<string>>"), "montadora")
     return F.aggregate(
         F.coalesce(own, F.array()),

@@ -15,9 +15,10 @@ from fleetcensus.workspace import checkpoint
 def age_segments(silver: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Cluster all municipalities, equally weighted, by their fleets' shares of the age bands."""
     mixes = checkpoint(age_mixes(only_snapshots(silver, current_snapshots(silver))))
-    if mixes.isEmpty():
-        return mixes.withColumn("segment", F.lit(0))
     shares = F.array(*(f"share_{band}" for band in AGE_BANDS))
+    # Spark's k-means fails on fewer than two distinct points.
+    if len(mixes.select(shares).distinct().take(2)) < 2:
+        return mixes.withColumn("segment", F.lit(0))
     points = mixes.withColumn("features", array_to_vector(shares))
     model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

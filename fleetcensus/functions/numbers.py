@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcensus.functions.text import standardize
 
 # Stricter than Spark's cast, which also accepts "12D", "0x1p3", "inf" and "NaN".
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:E[+-]?[0-9]++)?\z"
 
 
 def parse_number(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.jobs.bronze import Intake, take_in
-from fleetcensus.jobs.gold import compute_gold, previous_rows
+from fleetcensus.jobs.gold import compute_gold, previous_rows, refresh_gold
 from fleetcensus.operators.conform import Dimensions, conform
 from fleetcensus.operators.layouts import required_cells, with_layout
 from fleetcensus.operators.structure import enforce_schema
@@ -68,6 +68,7 @@ def refresh(
         after_layer("silver")
 
     refreshed = checkpoint(_with_previous_snapshot(offers.join(staged, list(SNAPSHOT_KEY)), lake))
+    _undo_abandoned_gold(refreshed, lake)
     results = _write_gold(refreshed, lake)
     after_layer("gold")
 
@@ -93,6 +94,13 @@ def _with_previous_snapshot(files: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
+def _undo_abandoned_gold(refreshed: DataFrame, lake: Lake) -> None:
+    """Rebuild Gold if a stopped run wrote it for a month that this run does not finish."""
+    unfinished = lake.gold.outputs.read().join(lake.silver.months(), list(SNAPSHOT_KEY), "anti")
+    if not unfinished.join(refreshed, "dataset", "anti").isEmpty():
+        refresh_gold(lake)
+
+
 def _write_gold(refreshed: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite the refreshed datasets' Gold rows and return their manifest entries."""
     if refreshed.isEmpty():

@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 
 from fleetcensus.errors import DimensionError
 from fleetcensus.functions.literals import nested_literal
-from fleetcensus.functions.text import WORD_BOUNDARY, remove_word, squeeze, words
+from fleetcensus.functions.text import WORD_BOUNDARY, WORD_CHARACTER, remove_word, squeeze, words
 from fleetcensus.schemas import MAKER_RULES
 
 # Rules are hand-edited configuration and are compiled into the query plan.
 MAX_RULES = 50_000
 
-# Make Java read a pattern as Python does: Unicode classes, and only LF ends a line.
-PATTERN_FLAGS = "(?Ud)"
+# What Java needs to be told in order to read a pattern as Python does.
+_JAVA_FLAGS = "(?Ud)"
+_JAVA_SPELLINGS = {
+    r"\w": WORD_CHARACTER,
+    r"\W": f"[^{WORD_CHARACTER}]",
+    r"\b": WORD_BOUNDARY,
+    r"\Z": r"\z",
+    "(?P<": "(?<",
+}
 
 
 class Rule(NamedTuple):
@@ -33,8 +40,8 @@ class MakerRules:
     r"""Rules in ascending order; of those that match a text, the last wins.
 
     A rule matches if ``\bP\b`` occurs in the text, with the pattern ``P`` inserted as written, so
-    in ``A|B`` each boundary binds to one branch. Patterns must be valid in both Python and Java.
-    Expressions refer to a rule by its index in this list.
+    in ``A|B`` each boundary binds to one branch. Patterns have Python's syntax and run in the
+    JVM. Expressions refer to a rule by its index in this list.
     """
 
     rules: tuple[Rule, ...]
@@ -98,7 +105,12 @@ def model_name(text: Column | str, maker: Column | str) -> Column:
     return squeeze(F.translate(remove_word(text, maker), "/", " "))
 
 
+def java_pattern(pattern: str) -> str:
+    """Respell a rule's pattern for Spark's regular expressions."""
+    parts = re.split(r"(\\.|\(\?P<)", pattern)
+    return _JAVA_FLAGS + "".join(_JAVA_SPELLINGS.get(part, part) for part in parts)
+
+
 def _search(text: Column, pattern: str) -> Column:
     # The bare pattern rules out most texts much faster than the one with boundaries.
-    bounded = f"{WORD_BOUNDARY}{pattern}{WORD_BOUNDARY}"
-    return text.rlike(PATTERN_FLAGS + pattern) & text.rlike(PATTERN_FLAGS + bounded)
+    return text.rlike(java_pattern(pattern)) & text.rlike(java_pattern(rf"\b{pattern}\b"))

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetcensus.functions.text import repair_encoding
 from fleetcensus.operators.structure import distinct_names
+from fleetcensus.sources.blocks import FIELD
 from fleetcensus.sources.downloads import ENCODING, missing_as_null
 
-# Latin-1 text cannot hold this character, so no field is taken for null before its marks are read.
-_NEVER_IN_TEXT = "￿"
-
 
 def read_delimited(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read files that share one header into text columns named by it.
@@ -26,16 +24,18 @@ def read_delimited(spark: SparkSession, path: str, multiline: bool = False) -> D
         "encoding": ENCODING,
         "escape": '"',
         "multiLine": multiline,
-        "nullValue": _NEVER_IN_TEXT,
+        # Spark puts the text of each short or long record here, if it parses every column.
+        "columnNameOfCorruptRecord": "_misfit",
+        "columnPruning": False,
     }
     headers = distinct_names(map(_repaired, spark.read.options(**options).csv(path).columns))
     cells = [f"cell_{position}" for position in range(len(headers))]
-    schema = ", ".join(f"{name} string" for name in [*cells, "surplus"])
-    too_long = F.raise_error(F.lit(f"a record in {path} is longer than its header"))
+    too_long = F.col("_misfit").rlike(rf"\A[\r\n]*+(?:{FIELD};){{{len(headers)}}}")
+    message = F.concat_ws(": ", F.lit(f"a record in {path} is longer than its header"), cells[0])
     return (
         spark.read.options(**options)
-        .csv(path, schema)
-        .where(F.when(F.col("surplus").isNull(), True).otherwise(too_long))
+        .csv(path, ", ".join(f"{name} string" for name in [*cells, "_misfit"]))
+        .where(F.when(too_long, F.raise_error(message)).otherwise(True))
         .select(*(repair_encoding(missing_as_null(F.col(cell))) for cell in cells))
         .toDF(*headers)
     )

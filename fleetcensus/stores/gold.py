@@ -12,7 +12,7 @@ from fleetcensus.schemas import SNAPSHOT_KEY, Schema
 from fleetcensus.session import run_together
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.parquet import folder_name, read_or_empty, replace_partitions
-from fleetcensus.workspace import checkpoint
+from fleetcensus.workspace import checkpoint, exists
 
 GOLD_COLUMNS: Schema = {
     "uf": "string",
@@ -59,8 +59,9 @@ def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
 class GoldStore:
     """Tables under ``<name>/dataset=…``, and ``outputs``, which lists each dataset's tables.
 
-    A write replaces the partitions for which it has rows. :meth:`read` goes by ``outputs``, so
-    an old partition that a later run had no rows for is not served.
+    A write replaces the partitions for which it has rows. :meth:`read` goes by ``outputs``, so it
+    serves neither an old partition that a later run had no rows for, nor a dataset whose tables
+    are only partly rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -76,6 +77,9 @@ class GoldStore:
         ``targets`` has each dataset's ``snapshot`` and ``previous_snapshot``. Other datasets keep
         their rows unless ``keep_others`` is false.
         """
+        if exists(self.spark, self.outputs.path):
+            withdrawn = dict.fromkeys(("table_names", "row_counts"), F.lit(None))
+            self.outputs.upsert(targets.withColumns(withdrawn))
         writes = (partial(self._write_table, name, rows) for name, rows in tables.items())
         counts = reduce(DataFrame.union, run_together(self.spark, writes))
         per_table = F.map_from_entries(F.collect_list(F.struct("gold_table", "count")))

@@ -30,6 +30,12 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
+def partition_value(name: str) -> Column:
+    """Read a partition column's value out of a file's ``path``."""
+    escaped = F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def folder_name(name: Column) -> Column:
     """Return the name itself if it can be a partition value, and a hash of it otherwise.
 

@@ -9,13 +9,17 @@ from fleetcensus.errors import EmptySnapshotError, SnapshotExistsError
 from fleetcensus.operators.history import in_months_of, only_snapshots
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
-from fleetcensus.schemas import SILVER, SNAPSHOT_KEY, SNAPSHOTS, ddl
+from fleetcensus.schemas import SILVER, SNAPSHOT_KEY, SNAPSHOTS
 from fleetcensus.stores.ledger import Ledger
-from fleetcensus.stores.parquet import empty_table, folder_name, read_or_empty, replace_partitions
+from fleetcensus.stores.parquet import (
+    empty_table,
+    folder_name,
+    partition_value,
+    read_or_empty,
+    replace_partitions,
+)
 from fleetcensus.workspace import checkpoint, exists
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = {"path": "string", **SNAPSHOT_KEY}
 _FOLDER_KEY = ["folder", "snapshot"]
 
 
@@ -69,8 +73,9 @@ class SnapshotStore:
         in_folders = rows.select(F.col("folder").alias("dataset"), "snapshot", *SILVER)
         replace_partitions(in_folders, self.path, *SNAPSHOT_KEY)
 
-        written = self._listing().join(leftovers, "path", "anti").select(*_FOLDER_KEY).distinct()
-        return checkpoint(new.join(written, _FOLDER_KEY).select(*SNAPSHOT_KEY))
+        written = self._listing().subtract(leftovers)
+        filled = written.select(*map(partition_value, SNAPSHOT_KEY)).toDF(*_FOLDER_KEY)
+        return checkpoint(new.join(filled, _FOLDER_KEY, "semi").select(*SNAPSHOT_KEY))
 
     def add(self, silver: DataFrame, offered: DataFrame) -> DataFrame:
         """Store those ``offered`` months that are new and have rows, and return their keys."""
@@ -94,13 +99,10 @@ class SnapshotStore:
 
     def _listing(self) -> DataFrame:
         """List the data files as of now, without opening them."""
-        if exists(self.spark, self.path):
-            schema = f"{_BINARY_FILE}, {ddl(SNAPSHOT_KEY)}"
-            files = self.spark.read.load(self.path, format="binaryFile", schema=schema)
-            files = checkpoint(files.select(*_LISTING))
-        else:
-            files = empty_table(self.spark, _LISTING)
-        return files.withColumnRenamed("dataset", "folder")
+        if not exists(self.spark, self.path):
+            return empty_table(self.spark, {"path": "string"})
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        return checkpoint(files.select("path"))
 
 
 def _with_folder(months: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import timedelta
 from tests.support import HEADER, archive, catalog_body, csv_file, utc, write_tables
 
 # Names that are awkward as folder names are among them.
-DATASETS = ["main", "007", "a/b=c %41", "", "março", "x" * 300]
+DATASETS = ["main", "007", "a/b=c+ %41", "", "março", "x" * 300]
 
 STATES = [
     ("NORTE", "NO", True),

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from fleetcensus.session import local_session
-from tests import awkward
+from fleetcensus.sources.tables import Tables
+from fleetcensus.stores.lake import Lake
+from tests import awkward, brute_force
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +73,18 @@ def awkward_tables(tmp_path_factory):
 def folder(request):
     """Each folder of input tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def inputs(folder):
+    return brute_force.Inputs(folder)
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def dimensions(spark, awkward_tables):
+    return Tables(spark, awkward_tables).dimensions()
