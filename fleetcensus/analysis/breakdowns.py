@@ -31,9 +31,9 @@ def top_models_by_state(silver: DataFrame, places: int = 10) -> DataFrame:
     state = [*SNAPSHOT_KEY, "uf"]
     models = known_totals(silver, "uf", "modelo")
     # Spark applies a rank limit before the shuffle too, so no task receives a whole state.
-    rank = F.row_number().over(Window.partitionBy(state).orderBy(F.desc("total_veiculos"), "modelo"))
+    largest_first = Window.partitionBy(state).orderBy(F.desc("total_veiculos"), "modelo")
     return (
-        models.withColumn("rank", rank)
+        models.withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= places)
         .join(models.groupBy(state).agg(F.sum("total_veiculos").alias("state_total")), state)
         .select(

@@ -1,5 +1,7 @@
 """Reports for whoever maintains the maker rules. Rules run on distinct texts, never on rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,12 +87,13 @@ def rule_change_impact(raw_lines: DataFrame, rules: MakerRules, draft: MakerRule
 
 def restatement_impact(raw_lines: DataFrame, rules: MakerRules, revised: MakerRules) -> DataFrame:
     """Count the rows that revised rules would add to, remove from or move in each snapshot."""
+
+    def classify(texts: DataFrame) -> DataFrame:
+        return _with_both_makers(with_standard_text(texts, _TEXT), rules, revised).drop(_TEXT)
+
     lines = per_distinct_value(
         raw_lines.withColumn("filled", has_content(RAW_CELLS)),
-        {
-            _TEXT: lambda texts: _with_both_makers(with_standard_text(texts, _TEXT), rules, revised),
-            "qtd_veiculos": lambda counts: with_number(counts, "qtd_veiculos"),
-        },
+        {_TEXT: classify, "qtd_veiculos": partial(with_number, cell="qtd_veiculos")},
     )
     old, new, count = F.isnotnull("old_maker"), F.isnotnull("new_maker"), F.col("qtd_veiculos")
     measures = {

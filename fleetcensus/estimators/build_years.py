@@ -24,14 +24,15 @@ def impute_build_years(silver: DataFrame) -> DataFrame:
     """
     cells = checkpoint(_observed_years(silver))
     training = cells.where("split = 'train'")
-    models = checkpoint(training.groupBy("montadora", "modelo").agg(F.avg("known_year").alias("mean")))
+    model = ["montadora", "modelo"]
+    models = checkpoint(training.groupBy(model).agg(F.avg("known_year").alias("mean")))
     makers = models.groupBy("montadora").agg(
         F.sum("mean").alias("sum_of_means"), F.count("*").alias("models")
     )
     overall = F.col("overall")
     of_maker = (F.col("sum_of_means") + overall * _PRIOR_MODELS) / (F.col("models") + _PRIOR_MODELS)
     return (
-        cells.transform(join_lookup, models, ["montadora", "modelo"], "left")
+        cells.transform(join_lookup, models, model, "left")
         .transform(join_lookup, makers, ["montadora"], "left")
         .withColumn("overall", training.agg(F.avg("known_year")).scalar())
         .select(*cells.columns, F.coalesce("mean", of_maker, overall).alias("predicted_year"))

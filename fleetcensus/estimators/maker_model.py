@@ -7,6 +7,7 @@ from fleetcensus.estimators.splits import holdout_split
 from fleetcensus.functions.text import standardize, words
 from fleetcensus.operators.makers import MakerRules
 from fleetcensus.operators.skew import join_lookup
+from fleetcensus.session import full_parallelism
 from fleetcensus.workspace import checkpoint
 
 _TEXT = "marca_modelo"
@@ -27,6 +28,7 @@ def suggest_makers(raw_lines: DataFrame, rules: MakerRules) -> DataFrame:
     spellings = raw_lines.select(_TEXT).where(F.isnotnull(_TEXT)).distinct()
     texts = checkpoint(
         spellings.select(standardize(_TEXT).alias(_TEXT))
+        .repartition(full_parallelism(raw_lines.sparkSession), _TEXT)
         .distinct()
         .withColumn("rule_maker", rules.classify(F.col(_TEXT)))
         .withColumn("split", holdout_split(_TEXT, label="rule_maker"))

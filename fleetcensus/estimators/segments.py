@@ -31,5 +31,10 @@ def age_mixes(silver: DataFrame) -> DataFrame:
         (total(F.when(F.col("age_band") == band, count)) / F.sum(count)).alias(f"share_{band}")
         for band in AGE_BANDS
     )
-    counted = not_null(silver, "uf", "municipio", "idade_veiculo").where(count > 0)
-    return counted.withColumn("age_band", age_band()).groupBy("dataset", "uf", "municipio").agg(*shares)
+    return (
+        not_null(silver, "uf", "municipio", "idade_veiculo")
+        .where(count > 0)
+        .withColumn("age_band", age_band())
+        .groupBy("dataset", "uf", "municipio")
+        .agg(*shares)
+    )

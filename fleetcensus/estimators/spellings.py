@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetcensus.functions.text import MISSING_TEXT
 from fleetcensus.operators.components import component_roots
 from fleetcensus.operators.skew import with_group_aggregates
+from fleetcensus.session import full_parallelism
 from fleetcensus.workspace import checkpoint
 
 
@@ -45,7 +46,8 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     after = F.substr("municipio", F.ceil(gap / 2).cast("int") + 1)
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(before), before, after), 256))
     return (
-        names.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("municipio") * 2)))
+        names.repartition(full_parallelism(names.sparkSession), "node")
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("municipio") * 2)))
         .select("node", "uf", digest.alias("form"))
         .select("node", F.min("node").over(Window.partitionBy("uf", "form")))
     )

@@ -81,4 +81,6 @@ def _quarantine_failures(files: DataFrame, classified: DataFrame, lake: Lake) ->
         "quarantine",
         failures.select("file_id", "dataset", "status", "problem", "missing", "silver_columns"),
     )
-    return verdicts.select("file_id", "dataset", "status", "row_count", "missing", "classified_rows")
+    return verdicts.select(
+        "file_id", "dataset", "status", "row_count", "missing", "classified_rows"
+    )

@@ -24,7 +24,8 @@ def backfill(raw_lines: DataFrame, dimensions: Dimensions, lake: Lake) -> DataFr
     key = list(SNAPSHOT_KEY)
     added = with_neighbours(lake.silver.months()).join(lake.ledger.snapshots(), key, "semi")
     needed = added.selectExpr("dataset", "explode(array(snapshot, previous_snapshot)) AS snapshot")
-    states = checkpoint(fleet_totals(lake.silver.rows(checkpoint(needed.dropna().distinct())), "uf"))
+    silver = lake.silver.rows(checkpoint(needed.dropna().distinct()))
+    states = checkpoint(fleet_totals(silver, "uf"))
     history = (
         metrics.state_profile(states)
         .join(metrics.net_additions(states, "uf"), [*key, "uf"], "left")

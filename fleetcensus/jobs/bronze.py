@@ -56,8 +56,9 @@ def take_in(
         join_lookup(landed_files, landed, ["file_id"])
         .withColumn("md5", F.md5("content"))
         .withColumn("content", F.when(~unchanged, F.col("content")))
+        .select("file_id", "dataset", "format", "md5", "content")
     )
-    scan = scan_downloads(downloads.select("file_id", "dataset", "format", "md5", "content"), folder)
+    scan = scan_downloads(downloads, folder)
 
     status = (
         F.when(F.col("status") != "chosen", F.col("status"))

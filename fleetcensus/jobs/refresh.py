@@ -109,7 +109,8 @@ def _write_gold(refreshed: DataFrame, lake: Lake) -> DataFrame:
     gold = compute_gold(*run_together(lake.spark, reads))
     lake.gold.write(gold.tables, refreshed)
 
-    growth = gold.tables[NET_ADDITIONS].groupBy("dataset").agg(F.sum("entrada_liquida").alias("net"))
+    by_state = gold.tables[NET_ADDITIONS]
+    growth = by_state.groupBy("dataset").agg(F.sum("entrada_liquida").alias("net"))
     has_history = F.col("previous_snapshot").isNotNull()
     results = (
         refreshed.join(gold.totals, list(SNAPSHOT_KEY))

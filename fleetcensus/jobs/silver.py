@@ -8,7 +8,9 @@ from fleetcensus.errors import ModelContractError
 from fleetcensus.operators import structure
 from fleetcensus.operators.conform import Dimensions, conform, conform_lines
 from fleetcensus.operators.history import in_months_of
-from fleetcensus.schemas import SNAPSHOT_KEY, SOURCE_COLUMNS
+from fleetcensus.operators.skew import join_lookup
+from fleetcensus.schemas import LINE_KEY, SNAPSHOT_KEY, SOURCE_COLUMNS
+from fleetcensus.session import full_parallelism
 from fleetcensus.stores.lake import Lake
 from fleetcensus.workspace import checkpoint
 
@@ -25,12 +27,13 @@ def build_snapshots(raw_lines: DataFrame, dimensions: Dimensions, lake: Lake) ->
     offers = checkpoint(
         structure.snapshot_structure(raw_lines)
         .join(lake.silver.months().withColumn("stored", F.lit(True)), key, "left")
-        .select(*key, verdict.alias("verdict"), "missing")
+        .select(*key, verdict.alias("verdict"), "missing", "kept_rows")
     )
-    accepted = offers.where("verdict IS NULL").select(*key)
-    silver = conform_lines(raw_lines.where(in_months_of(accepted)), dimensions)
-    written = lake.silver.add(silver, accepted).withColumn("outcome", F.lit("written"))
+    accepted = offers.where("verdict IS NULL")
+    silver = conform_lines(raw_lines.where(in_months_of(accepted)), dimensions, keep=LINE_KEY)
+    added = lake.silver.add(_clustered(silver, accepted), accepted)
 
+    written = added.withColumn("outcome", F.lit("written"))
     status = F.coalesce("verdict", "outcome", F.lit("no_rows")).alias("status")
     statuses = offers.join(written, key, "left").select(*key, status, "missing")
     lake.add_report("rejected_snapshots", statuses.where("status != 'written'"))
@@ -76,3 +79,17 @@ def snapshot_from_table(
     if strict and (violation := model_violations(silver).first()):
         raise ModelContractError(f"model {violation.modelo!r} contains {violation.montadora!r}")
     lake.silver.write(silver, dataset, snapshot)
+
+
+def _clustered(silver: DataFrame, months: DataFrame) -> DataFrame:
+    """Gather a small month into one file, and salt a large one in step with its share of rows.
+
+    Rebalancing then splits any partition that is still larger than a file should be.
+    """
+    share = F.col("kept_rows") / months.agg(F.sum("kept_rows")).scalar()
+    salts = F.ceil(share * 2 * full_parallelism(silver.sparkSession)).alias("salts")
+    return (
+        join_lookup(silver, months.select(*SNAPSHOT_KEY, salts), SNAPSHOT_KEY)
+        .withColumn("salt", F.pmod(F.xxhash64("row_id"), F.col("salts")))
+        .hint("rebalance", *SNAPSHOT_KEY, "salt")
+    )

@@ -31,7 +31,10 @@ def calendar(rows: DataFrame) -> DataFrame:
 
 
 def in_months_of(wanted: DataFrame) -> Column:
-    """Build a filter on the months that occur in ``wanted``, which lets a scan skip the others."""
+    """Build a filter on the calendar months in ``wanted``, which lets a scan skip the others.
+
+    The list has twelve entries a year at most, however many datasets there are.
+    """
     months = wanted.select("snapshot").distinct().collect()
     return F.col("snapshot").isin([row.snapshot for row in months])
 

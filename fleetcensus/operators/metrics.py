@@ -78,7 +78,7 @@ def _profile(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _share(rows: DataFrame, key: str) -> DataFrame:
-    shares = not_null(with_share(fleet_totals(rows, key), key), key)
+    shares = with_share(fleet_totals(rows, key), key)
     return ordered(shares, F.desc("participacao_pct"), key).select(
         *SNAPSHOT_KEY, key, "total_veiculos", "participacao_pct"
     )

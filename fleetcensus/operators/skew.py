@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcensus.session import full_parallelism
 from fleetcensus.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 1024
 
+_SALTS_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -64,12 +65,13 @@ def with_group_aggregates(
     """Give every row aggregates of its group, without bringing the group into one task.
 
     Groups are salted by ``member``, a column that tells their rows apart. Each salted part is
-    aggregated, the parts of a group (at most ``SALTS``) are combined, and the result is joined
-    back by part. ``aggregates`` maps a new column to a function and its input; the function must
-    be one that can combine its own results, such as ``sum``, ``min`` or ``max``.
+    aggregated, a group's parts (a few per shuffle partition) are combined, and the result is
+    joined back by part. ``aggregates`` maps a new column to a function and its input; the function
+    must be one that can combine its own results, such as ``sum``, ``min`` or ``max``.
     """
+    salts = full_parallelism(rows.sparkSession) * _SALTS_PER_PARTITION
     part = F.struct(
-        F.struct(*group).alias("group"), F.pmod(F.xxhash64(member), F.lit(SALTS)).alias("salt")
+        F.struct(*group).alias("group"), F.pmod(F.xxhash64(member), F.lit(salts)).alias("salt")
     )
     salted = rows.withColumn("_part", part)
     whole_group = Window.partitionBy("_part.group")

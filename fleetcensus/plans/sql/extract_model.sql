@@ -3,7 +3,8 @@
 WITH removed AS (
     SELECT marca_modelo, montadora,
            replace(regexp_replace(
-               regexp_replace(marca_modelo, '[^\x00-\x7f\PL]|[^\x00-\x7f\PN]', '_fence_\0_fence_', 'g'),
+               regexp_replace(marca_modelo, '[^\x00-\x7f\PL]|[^\x00-\x7f\PN]',
+                              '_fence_\0_fence_', 'g'),
                '\b' || regexp_escape(montadora) || '\b', '', 'g'
            ), '_fence_', '') AS rest
     FROM rule_matches

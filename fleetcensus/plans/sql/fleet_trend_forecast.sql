@@ -4,7 +4,9 @@ WITH horizons AS (
     GROUP BY dataset
 ),
 points AS (
-    SELECT *, (snapshot // 100 - forecast_month // 100) * 12 + snapshot % 100 - forecast_month % 100 AS x
+    SELECT *,
+           (snapshot // 100 - forecast_month // 100) * 12
+               + snapshot % 100 - forecast_month % 100 AS x
     FROM municipal_maturity JOIN horizons USING (dataset)
 )
 SELECT dataset, uf, municipio, count(*) AS points, regr_slope(total_veiculos, x) AS monthly_growth,

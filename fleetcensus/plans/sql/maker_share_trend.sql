@@ -1,7 +1,8 @@
 WITH standings AS (
     SELECT dataset, snapshot, montadora, participacao_pct,
-           row_number() OVER (PARTITION BY dataset, snapshot ORDER BY total_veiculos DESC, montadora)
-               AS ranking
+           row_number() OVER (
+               PARTITION BY dataset, snapshot ORDER BY total_veiculos DESC, montadora
+           ) AS ranking
     FROM maker_share
 )
 SELECT now.*,

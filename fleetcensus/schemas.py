@@ -32,8 +32,9 @@ SOURCE_COLUMNS: Mapping[str, str] = {
 REQUIRED_CELLS = tuple(header.lower() for header in SOURCE_COLUMNS)
 RAW_CELLS = (*REQUIRED_CELLS, "observacao")
 
+LINE_KEY: Schema = {"row_id": "bigint"}
 RAW_LINES: Schema = {
-    "row_id": "bigint",
+    **LINE_KEY,
     **SNAPSHOT_KEY,
     "loaded_at": "timestamp",
     **dict.fromkeys(RAW_CELLS, "string"),

@@ -33,6 +33,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            # Spark's size limits suit a cluster; small tables would each get a single core.
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
@@ -40,6 +43,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     )
 
 
+def full_parallelism(spark: SparkSession) -> int:
+    """Return the number of partitions that a shuffle has before Spark merges small ones.
+
+    Spark merges by bytes. Ask for this many explicitly where few bytes mean much work, as when
+    each handful of rows goes to a file of its own.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones don't leave executors idle."""
     with ThreadPoolExecutor() as pool:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetcensus.session import full_parallelism
 from fleetcensus.sources import blocks
 
 # Ship the block cutter with the job, so that executors don't need this library installed.
@@ -85,11 +86,12 @@ def scan_downloads(
     cut = _cut(downloads, block_bytes)
     if headers_only:
         cut = cut.where("first_record = 0")
-    parsed = _parse(cut.repartition("file.file_id", "first_record"))
+    spark = downloads.sparkSession
+    parsed = _parse(cut.repartition(full_parallelism(spark), "file.file_id", "first_record"))
     path = f"{folder}/records"
     parsed.write.parquet(path)
 
-    stored = downloads.sparkSession.read.schema(parsed.schema).parquet(path)
+    stored = spark.read.schema(parsed.schema).parquet(path)
     return Scan(
         files=stored.where("record_no = 0").select("file.*", "problem", "headers", "row_count"),
         all_records=stored.where("problem IS NULL AND width > 0").select(
@@ -112,16 +114,18 @@ def _parse(cut: DataFrame) -> DataFrame:
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.array_size("values"))
     cells = F.concat(F.transform("values", missing_as_null), padding)
     return (
-        cut.select("*", F.posexplode_outer(lines).alias("offset", "line"))
+        cut.withColumn("file_id", F.col("file.file_id"))
+        .withColumn("file", F.when(is_header, F.col("file")))
+        .select("*", F.posexplode_outer(lines).alias("offset", "line"))
         .withColumn("values", _split_fields(F.col("line")))
         .select(
-            "file.file_id",
+            "file_id",
             F.coalesce(F.col("first_record") + F.col("offset"), F.lit(0)).alias("record_no"),
             "member",
             "problem",
             "width",
             "row_count",
-            F.when(is_header, F.col("file")).alias("file"),
+            "file",
             F.when(is_header, F.col("values")).alias("headers"),
             F.when(is_header, F.col("values")).otherwise(cells).alias("fields"),
         )

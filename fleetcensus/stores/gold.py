@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
 from fleetcensus.schemas import SNAPSHOT_KEY, Schema
-from fleetcensus.session import run_together
+from fleetcensus.session import full_parallelism, run_together
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.parquet import folder_name, read_or_empty, replace_partitions
 from fleetcensus.workspace import checkpoint, exists
@@ -118,6 +118,7 @@ class GoldStore:
         # Without a sort of our own, the writer's sort by partition could shuffle the row order.
         in_folders = (
             numbered.withColumn("dataset", folder_name(F.col("dataset")))
+            .repartitionByRange(full_parallelism(self.spark), "_sequence")
             .sortWithinPartitions("dataset", "_sequence")
             .drop("_sequence")
         )

@@ -14,7 +14,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """Make a frame that Spark knows to be empty while planning."""
     nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in schema.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

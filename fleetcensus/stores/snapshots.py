@@ -46,12 +46,14 @@ class SnapshotStore:
 
     def rows(self, wanted: DataFrame | None = None) -> DataFrame:
         """Read the stored snapshots, or those of them whose keys are in ``wanted``."""
-        recorded, earlier = self.ledger.snapshots(), self.earlier
+        recorded = self.ledger.snapshots()
         if wanted is not None:
             recorded = checkpoint(recorded.join(wanted, list(SNAPSHOT_KEY), "semi"))
-            earlier = earlier and only_snapshots(earlier, wanted)
         own = self.staged_rows(recorded)
-        return own if earlier is None else own.unionByName(earlier)
+        if self.earlier is None:
+            return own
+        earlier = self.earlier if wanted is None else only_snapshots(self.earlier, wanted)
+        return own.unionByName(earlier)
 
     def staged_rows(self, months: DataFrame) -> DataFrame:
         """Read the folders of ``months``, whether or not the ledger names them yet."""
@@ -78,18 +80,17 @@ class SnapshotStore:
         return checkpoint(new.join(filled, _FOLDER_KEY, "semi").select(*SNAPSHOT_KEY))
 
     def add(self, silver: DataFrame, offered: DataFrame) -> DataFrame:
-        """Store those ``offered`` months that are new and have rows, and return their keys."""
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        staged = self.stage(silver.hint("rebalance", *SNAPSHOT_KEY), offered)
+        """Stage the ``offered`` months and record those that had rows; return their keys."""
+        staged = self.stage(silver, offered)
         self.ledger.record(staged)
         return staged
 
     def write(self, silver: DataFrame, dataset: str, snapshot: int) -> None:
         """Store one month, failing if it is already stored or has no rows."""
-        key = {"dataset": F.lit(dataset), "snapshot": F.lit(snapshot)}
-        month = self.spark.range(1).withColumns(key).select(*SNAPSHOT_KEY)
-        if not self.months().join(month, list(SNAPSHOT_KEY)).isEmpty():
+        is_month = (F.col("dataset") == dataset) & (F.col("snapshot") == snapshot)
+        if not self.months().where(is_month).isEmpty():
             raise SnapshotExistsError(f"snapshot {snapshot} of {dataset!r} is already stored")
+        month = self.spark.range(1).select(F.lit(dataset), F.lit(snapshot)).toDF(*SNAPSHOT_KEY)
         if self.add(silver, month).isEmpty():
             raise EmptySnapshotError(f"snapshot {snapshot} of {dataset!r} has no classified rows")
 

@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcensus.sources.downloads import scan_downloads
+from fleetcensus.schemas import ddl
+from fleetcensus.sources.downloads import is_zip, scan_downloads
 from fleetcensus.stores.bronze import BronzeStore
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.parquet import read_or_empty, replace_partitions
 from fleetcensus.streaming.job import StreamJob
 from fleetcensus.workspace import checkpoint, scratch_folder
 
+# In this order, the greatest of a dataset's files is its latest.
+_FILE = {
+    "landed_at": "timestamp",
+    "file_id": "bigint",
+    "md5": "string",
+    "zipped": "boolean",
+    "row_count": "bigint",
+}
 _DATASETS = {
     "dataset": "string",
     "files_seen": "bigint",
     "unreadable_files": "bigint",
-    "latest": "struct<landed_at: timestamp, file_id: bigint, md5: string, row_count: bigint>",
+    "latest": f"struct<{ddl(_FILE)}>",
 }
 _UNREADABLE = {"file_id": "bigint", "dataset": "string", "url": "string", "problem": "string"}
 
@@ -34,7 +43,8 @@ class FileIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.datasets.read(before=batch_id)
         with scratch_folder(self.spark, "downloads") as folder:
-            scan = scan_downloads(batch.withColumn("md5", F.md5("content")), folder)
+            downloads = batch.withColumns({"md5": F.md5("content"), "zipped": is_zip()})
+            scan = scan_downloads(downloads, folder)
             updated = checkpoint(_merge(stored, scan.files))
             changed = updated.where("changed").selectExpr(
                 "latest.file_id", "dataset", "dataset AS bronze_name"
@@ -45,7 +55,7 @@ class FileIngest(StreamJob):
         self.datasets.upsert(updated, batch_id)
 
     def result(self) -> DataFrame:
-        return self.datasets.read().select("*", "latest.*").drop("latest", "landed_at")
+        return self.datasets.read().select("*", "latest.*").drop("latest", "landed_at", "zipped")
 
     def unreadable(self) -> DataFrame:
         """List the files that could not be read, with the reason."""
@@ -62,13 +72,14 @@ def _merge(stored: DataFrame, files: DataFrame) -> DataFrame:
     arrived = files.groupBy("dataset").agg(
         F.count("*").alias("files"),
         F.count_if(~readable).alias("unreadable"),
-        F.max(F.when(readable, F.struct("landed_at", "file_id", "md5", "row_count"))).alias("new"),
+        F.max(F.when(readable, F.struct(*_FILE))).alias("new"),
     )
-    latest = F.greatest("latest", "new")
+    old, latest = F.col("latest"), F.greatest("latest", "new")
+    same_records = latest["md5"].eqNullSafe(old["md5"]) & latest["zipped"].eqNullSafe(old["zipped"])
     return arrived.join(stored, "dataset", "left").select(
         "dataset",
         (F.zeroifnull("files_seen") + F.col("files")).alias("files_seen"),
         (F.zeroifnull("unreadable_files") + F.col("unreadable")).alias("unreadable_files"),
         latest.alias("latest"),
-        (~latest["md5"].eqNullSafe(F.col("latest.md5"))).alias("changed"),
+        (~same_records).alias("changed"),
     )

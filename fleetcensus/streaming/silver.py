@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetcensus.operators.conform import Dimensions, conform_lines
 from fleetcensus.operators.totals import fleet_totals, known_totals, mean_age
-from fleetcensus.schemas import SNAPSHOT_KEY, SNAPSHOTS
+from fleetcensus.schemas import LINE_KEY, SNAPSHOT_KEY, SNAPSHOTS
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.parquet import read_or_empty, replace_partitions
 from fleetcensus.streaming.job import StreamJob
 from fleetcensus.workspace import checkpoint
 
-_LINE = {"row_id": "bigint"}
 _STATE = {**SNAPSHOT_KEY, "uf": "string"}
 _PROFILES = {
     **_STATE,
@@ -33,11 +32,11 @@ class SilverConform(StreamJob):
         self.path = f"{folder}/silver"
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        silver = conform_lines(batch, self.dimensions, keep=_LINE)
+        silver = conform_lines(batch, self.dimensions, keep=LINE_KEY)
         replace_partitions(silver.withColumn("batch", F.lit(batch_id)), self.path, "batch")
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, {**_LINE, **SNAPSHOTS})
+        return read_or_empty(self.spark, self.path, {**LINE_KEY, **SNAPSHOTS})
 
 
 class StateProfile(StreamJob):

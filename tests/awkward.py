@@ -81,6 +81,7 @@ MODELS = ["TAX 1.0", "I TAX", "OBT TAX", "ZURPADOR", "", "Ｚ", "😀", "L" * 40
 MODELS += [f"SERIE {number}" for number in range(8)]
 
 GOOD_LINE = "Norte;São Luís;VELTRA/TAX;2010;4"
+RESPELT_HEADER = "Cód.;QTD. VEÍCULOS ;Ano Fabricacao Veículo C.R.V.; marca modelo;município; U.F. "
 
 # The format and bytes of one download for each kind of file.
 FILES = {
@@ -89,14 +90,7 @@ FILES = {
     "old_mac": ("csv", b"\r\r" + csv_file(GOOD_LINE, "", " ", GOOD_LINE, end="\r")[:-1]),
     "quoted": ("CSV", csv_file('"SJ";"a;b\r\n\nc";"ZUR ""X""";"NULL";"1"0', '""', 'a"b;;OBT;1')),
     "zipped": ("Zip", archive(("z.txt", csv_file(GOOD_LINE)), ("a.csv", b"other\nfile"))),
-    "respelt": (
-        "CSV",
-        csv_file(
-            "x;2;1999;OBT/Y;Vila;sj",
-            "only this",
-            header="Cód.;QTD. VEÍCULOS ;Ano Fabricacao Veículo C.R.V.; marca modelo;município; U.F. ",
-        ),
-    ),
+    "respelt": ("CSV", csv_file("x;2;1999;OBT/Y;Vila;sj", "only this", header=RESPELT_HEADER)),
     "twice": ("CSV", csv_file(f";{GOOD_LINE};SJ;", header=f"uf;{HEADER};UF;")),
     "no_state": ("CSV", csv_file("Marte;Vila;ZUR;2010;4")),
     "no_maker": ("CSV", csv_file("SJ;Vila;OUTRA;2010;4")),
@@ -217,7 +211,7 @@ def _intake(generator):
         name = RESOURCE_NAMES[number % len(RESOURCE_NAMES)]
         body = catalog_body(
             {"url": "https://data.example/undated", "format": "CSV"},
-            {"url": url, "format": "CSV", "created": "31/01/2020", "name": name, "size": {"a": [1]}},
+            {"url": url, "format": "CSV", "created": "31/01/2020", "name": name, "x": {"a": [1]}},
             {"url": "https://data.example/tie", "format": "PDF", "created": "31/01/2020"},
             {"url": url, "format": "CSV", "created": "2025-01-01"},
             {"url": "", "format": "CSV", "created": "9999"},

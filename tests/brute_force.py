@@ -1,4 +1,4 @@
-"""Slow, single-machine versions of the queries that SQL cannot state. They share no library code."""
+"""Single-machine versions of the queries that SQL cannot state. They share no library code."""
 
 import hashlib
 import io
@@ -9,6 +9,7 @@ import unicodedata
 import zipfile
 from collections import defaultdict
 from functools import cached_property
+from operator import itemgetter
 
 from pandas._libs.parsers import STR_NA_VALUES
 
@@ -51,7 +52,8 @@ def maker(text, rules):
 
 
 def model(text, its_maker):
-    return " ".join("".join(re.split(rf"\b{re.escape(its_maker)}\b", text)).replace("/", " ").split())
+    rest = "".join(re.split(rf"\b{re.escape(its_maker)}\b", text))
+    return " ".join(rest.replace("/", " ").split())
 
 
 def parse_csv(text):
@@ -158,10 +160,10 @@ class Inputs:
 
     def intake(self):
         """Yield each dataset with its month, Bronze status, url, table name and file."""
-        by_time = sorted(load(self.folder, "hash_ledger"), key=lambda r: (r["saved_at"], r["run_id"]))
+        by_time = sorted(load(self.folder, "hash_ledger"), key=itemgetter("saved_at", "run_id"))
         last_hash = {row["dataset"]: row["md5"].strip() for row in by_time}
         responses = load(self.folder, "catalog_responses")
-        responses.sort(key=lambda row: (row["fetched_at"], row["response_id"]))
+        responses.sort(key=itemgetter("fetched_at", "response_id"))
         for dataset, response in {row["dataset"]: row for row in responses}.items():
             month, usable = month_of(response["fetched_at"]), usable_resources(response["body"])
             if not usable:

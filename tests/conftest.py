@@ -43,7 +43,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Plan small tables like large ones: many partitions, and no lookup small enough to broadcast."""
+    """Plan small tables like large ones: many partitions, and lookups too large to broadcast."""
     monkeypatch.setattr("fleetcensus.operators.skew.BROADCAST_BYTES", 400)
     configure(
         {

@@ -6,15 +6,22 @@ import pytest
 
 from fleetcensus import cli
 from tests import awkward
-from tests.support import archive, assert_same_rows, catalog_body, csv_file, rows_of, utc, write_tables
+from tests.support import (
+    archive,
+    assert_same_rows,
+    catalog_body,
+    csv_file,
+    rows_of,
+    utc,
+    write_tables,
+)
 
 
 @pytest.fixture
 def command(spark, tmp_path, tmp_path_factory):
     line = (1, "d", 202412, utc("2025-01-01"), "SJ", "Vila", "ZUR", "2020", "3", None)
-    tables = write_tables(
-        tmp_path / "tables", fleet_bronze=[line], dim_uf=awkward.STATES, dim_montadoras=awkward.RULES
-    )
+    rules = {"dim_uf": awkward.STATES, "dim_montadoras": awkward.RULES}
+    tables = write_tables(tmp_path / "tables", fleet_bronze=[line], **rules)
 
     def run(name, *options):
         output = str(tmp_path_factory.mktemp("result") / "rows")

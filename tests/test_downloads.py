@@ -53,7 +53,8 @@ def test_header_drift(spark, folder, inputs):
         before = last.get(file.dataset)
         if before and before.silver != file.silver:
             new, old = set(file.silver), set(before.silver)
-            expected.append((file.id, file.dataset, before.id, sorted(new - old), sorted(old - new)))
+            added, removed = sorted(new - old), sorted(old - new)
+            expected.append((file.id, file.dataset, before.id, added, removed))
         last[file.dataset] = file
     assert_same_rows(intake.header_drift(spark, folder), expected)
 

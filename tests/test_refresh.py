@@ -78,7 +78,8 @@ def test_only_the_last_hash_makes_a_file_unchanged(spark, lake):
 
 
 def test_a_bronze_table_has_repaired_text_under_normalised_headers(spark, lake):
-    content = csv_file("São;NA;007", "x", header=" Município;Qtd. Total;município", encoding="utf-8")
+    header = " Município;Qtd. Total;município"
+    content = csv_file("São;NA;007", "x", header=header, encoding="utf-8")
     ingest(*poll(spark, "2025-01-05", a=content, bad=b""), lake)
     table = lake.bronze.table("a", "frota_atual")
     assert table.columns == ["município", "qtd._total", "município_2"]

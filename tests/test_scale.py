@@ -53,7 +53,8 @@ def test_group_aggregates(skewed):
     whole = Window.partitionBy("key")
     wanted = {"sum": (F.sum, "weight"), "least": (F.min, "id")}
     result = with_group_aggregates(skewed, ["key"], "id", wanted)
-    assert_same_rows(result, skewed.select("*", F.sum("weight").over(whole), F.min("id").over(whole)))
+    plain = skewed.select("*", F.sum("weight").over(whole), F.min("id").over(whole))
+    assert_same_rows(result, plain)
     assert largest_task(result) < ROWS / 4
 
 

@@ -40,7 +40,8 @@ def test_a_long_record_fails_a_plain_extract(spark, tmp_path, line):
 
 def test_a_rule_file_without_numbers_is_taken_in_row_order(spark, tmp_path):
     schema = {"padrao_match": "string", "montadora_canonica": "string"}
-    pq.write_table(arrow_table([("Z", "1"), ("A", "2")], schema), tmp_path / "dim_montadoras.parquet")
+    rules = arrow_table([("Z", "1"), ("A", "2")], schema)
+    pq.write_table(rules, tmp_path / "dim_montadoras.parquet")
     assert Tables(spark, str(tmp_path)).maker_rules().rules == ((0, "Z", "1"), (1, "A", "2"))
 
 
@@ -53,7 +54,8 @@ def test_failed_responses_are_listed(spark, folder):
 
 def test_work_goes_to_the_folder_that_the_session_names():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://shared/work/1")
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared/work/"})
+    settings = {"spark.checkpoint.dir": "hdfs://shared/work/"}
+    cluster = SimpleNamespace(sparkContext=context, conf=settings)
     assert workspace.new_folder(cluster, "job").startswith("hdfs://shared/work/job-")
 
 
@@ -67,7 +69,7 @@ def test_a_cluster_gets_no_local_stand_ins():
 
 
 def test_a_scratch_folder_is_removed_after_a_failure(spark):
-    with pytest.raises(OSError, match="disk full"), workspace.scratch_folder(spark, "job") as folder:
+    with pytest.raises(OSError, match="full"), workspace.scratch_folder(spark, "job") as folder:
         assert workspace.exists(spark, folder)
         raise OSError("disk full")
     assert not workspace.exists(spark, folder)

@@ -49,7 +49,8 @@ def test_repair_agrees_on_random_bytes(spark):
     # Made-up corruption: whole, cut-off, overlong and surrogate UTF-8 sequences read as Latin-1.
     whole = [char.encode().decode("latin-1") for char in ("ã", "Ł", "–", "😀", "Ã£", "�")]
     pieces = [*whole, "a", " ", "ã", "Ł", "\xc3", "\xa3", "\xc0\x80", "\xed\xa0\x80", "\xf4\x90"]
-    assert_agrees(spark, [*random_texts(pieces), None], repair_encoding(F.col("text")), brute_force.repair)
+    texts = [*random_texts(pieces), None]
+    assert_agrees(spark, texts, repair_encoding(F.col("text")), brute_force.repair)
 
 
 def test_repair_encoding_query(spark, folder):
