@@ -12,6 +12,9 @@ from fleetcensus.workspace import checkpoint
 
 _TEXT = "marca_modelo"
 
+# Dots stay inside words, so that "D.R.Q" is one feature rather than three single letters.
+_WORD_CHARACTER = r"[\p{L}\p{N}.]"
+
 # A misspelt word still shares most fragments of this length with the right one.
 _FRAGMENT_LENGTH = 4
 
@@ -80,7 +83,7 @@ def _features(texts: DataFrame) -> DataFrame:
     start = F.col("start")
     fragment = F.substr(marked, start, F.lit(_FRAGMENT_LENGTH))
     return (
-        texts.withColumn("word", F.explode(words(_TEXT)))
+        texts.withColumn("word", F.explode(words(_TEXT, _WORD_CHARACTER)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), fragments)))
         .withColumn("feature", F.when(start == 0, marked).otherwise(fragment))
         .withColumn("portion", F.when(start == 0, 1.0).otherwise(1 / fragments))
