@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.numbers import total
+from fleetcensus.operators.metrics import pareto
 from fleetcensus.operators.totals import (
     fleet_totals,
     known_totals,
@@ -112,3 +113,28 @@ def state_age_distribution(silver: DataFrame) -> DataFrame:
         "total_veiculos",
         F.try_divide("total_veiculos", all_bands).alias("participacao_pct"),
     )
+
+
+def market_concentration(silver: DataFrame, percents: tuple[int, ...] = (50, 80)) -> DataFrame:
+    """Sum up each snapshot's share tables in one row that can be followed over time.
+
+    ``maker_index`` is the Herfindahl index, the sum of the makers' squared shares: 1 for a single
+    maker. The last columns count the top models that together reach each percentage of the fleet.
+    """
+    totals = checkpoint(fleet_totals(silver, "montadora", "modelo"))
+    makers = (
+        with_share(fleet_totals(totals, "montadora"), "montadora", name="share")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.count("*").alias("makers"), F.sum(F.pow("share", 2)).alias("maker_index"))
+    )
+    rank, reached = F.col("rank"), F.col("participacao_pct")
+    needed = (
+        F.min(F.when(reached >= percent / 100, rank)).alias(f"models_for_{percent}_pct")
+        for percent in percents
+    )
+    models = (
+        pareto(totals, "modelo", rank="rank")
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.count("*").alias("models"), *needed)
+    )
+    return makers.join(models, list(SNAPSHOT_KEY))

@@ -9,10 +9,12 @@ from fleetcensus.functions.numbers import total
 from fleetcensus.functions.text import MISSING_TEXT, or_missing
 from fleetcensus.operators import conform
 from fleetcensus.operators.dictionary import per_distinct_value
+from fleetcensus.operators.history import only_snapshots
 from fleetcensus.operators.makers import MakerRules
 from fleetcensus.operators.structure import has_content, require_columns, snapshot_structure
 from fleetcensus.operators.totals import fleet_totals
 from fleetcensus.schemas import RAW_CELLS, SNAPSHOT_KEY, SNAPSHOTS
+from fleetcensus.workspace import checkpoint
 
 
 def model_violations(silver: DataFrame) -> DataFrame:
@@ -92,3 +94,31 @@ def repeated_lines(raw_lines: DataFrame) -> DataFrame:
         .where("copies > 1")
         .select("first_row_id", *SNAPSHOT_KEY, "copies", excess.alias("excess_vehicles"))
     )
+
+
+def compare_recounts(
+    raw_lines: DataFrame, silver: DataFrame, dimensions: conform.Dimensions
+) -> DataFrame:
+    """Show by state how a month delivered again differs from the snapshot already stored.
+
+    Snapshots are write-once, so such a recount is refused. This shows whether that matters. Only
+    the recounted months are conformed, and a null state is a group of its own.
+    """
+    stored_months = silver.select(*SNAPSHOT_KEY).distinct()
+    sound = snapshot_structure(raw_lines).where("complete")
+    recounts = checkpoint(sound.join(stored_months, list(SNAPSHOT_KEY), "semi"))
+    redelivered = only_snapshots(raw_lines, recounts)
+    versions = {
+        "stored_vehicles": only_snapshots(silver, recounts),
+        "recounted_vehicles": conform.conform_lines(redelivered, dimensions),
+    }
+    stored, recounted = (
+        rows.select(*SNAPSHOT_KEY, "uf", F.col("quantidade_veiculos").alias(name))
+        for name, rows in versions.items()
+    )
+    return (
+        stored.unionByName(recounted, allowMissingColumns=True)
+        .groupBy(*SNAPSHOT_KEY, "uf")
+        .agg(*(total(name).alias(name) for name in versions))
+        .withColumn("difference", F.col("recounted_vehicles") - F.col("stored_vehicles"))
+    )

@@ -9,7 +9,7 @@ from fleetcensus.functions.literals import nested_literal
 from fleetcensus.functions.numbers import total
 from fleetcensus.functions.text import squeeze
 from fleetcensus.operators.makers import MakerRules, java_pattern
-from fleetcensus.operators.metrics import pareto
+from fleetcensus.operators.metrics import ordered, pareto
 from fleetcensus.operators.skew import join_lookup, with_group_aggregates
 from fleetcensus.operators.totals import fleet_totals
 from fleetcensus.workspace import checkpoint
@@ -64,7 +64,8 @@ def family_pareto(silver: DataFrame, rules: MakerRules) -> DataFrame:
     """Rank each snapshot's model families, with the cumulative fraction of the fleet."""
     totals = checkpoint(fleet_totals(silver, *_MODEL))
     families = checkpoint(assign_families(totals.select(_MODEL).distinct(), rules))
-    return pareto(join_lookup(totals, families, _MODEL), "montadora", "family", rank="ranking")
+    curve = pareto(join_lookup(totals, families, _MODEL), "montadora", "family", rank="ranking")
+    return ordered(curve, "ranking")
 
 
 def _without_aliases(rules: MakerRules) -> Column:

@@ -30,7 +30,7 @@ def build_snapshots(raw_lines: DataFrame, dimensions: Dimensions, lake: Lake) ->
         .select(*key, verdict.alias("verdict"), "missing", "kept_rows")
     )
     accepted = offers.where("verdict IS NULL")
-    silver = conform_lines(raw_lines.where(in_months_of(accepted)), dimensions, keep=LINE_KEY)
+    silver = conform_lines(in_months_of(raw_lines, accepted), dimensions, keep=LINE_KEY)
     added = lake.silver.add(_clustered(silver, accepted), accepted)
 
     written = added.withColumn("outcome", F.lit("written"))

@@ -6,13 +6,14 @@ the scan into one code-generated stage.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.text import or_missing
-from fleetcensus.operators.skew import Lookup
+from fleetcensus.operators.skew import Size, most_frequent
 from fleetcensus.session import run_together
 from fleetcensus.workspace import checkpoint
 
@@ -20,24 +21,66 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def per_distinct_value(rows: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
-    """Apply to each named text column a step that depends on that column alone.
+    """Apply to each named text column a row-wise step that depends on that column alone.
 
-    A step gets the column's distinct values, with null as ``NAN``, and may replace the column or
-    add others; it must keep its rows and the columns it doesn't know. The resulting dictionaries
-    are joined back as any :class:`Lookup` is, so their size is no limit.
+    A step sees null as ``NAN``. It may replace its column or add others, and must keep its rows
+    and the columns it doesn't know.
+
+    The rows are never shuffled. Each step's results for the distinct values are broadcast as a
+    dictionary. If they are too large for that, only those of the most frequent values are, and the
+    rows that have a rarer one go through the step itself.
     """
-    builds = (partial(_dictionary, rows, cell, step) for cell, step in steps.items())
+    builds = (partial(_Dictionary.build, rows, cell, step) for cell, step in steps.items())
     dictionaries = run_together(rows.sparkSession, builds)
     result = rows.withColumns({_key(cell): or_missing(cell) for cell in steps}).drop(*steps)
     for dictionary in dictionaries:
-        result = dictionary.join(result, "left")
+        if dictionary.complete:
+            result = dictionary.look_up(result, "left")
+    if abridged := [dictionary for dictionary in dictionaries if not dictionary.complete]:
+        result = _common_rows(result, abridged).unionByName(_rare_rows(result, abridged))
     return result.drop(*map(_key, steps))
 
 
-def _dictionary(rows: DataFrame, cell: str, step: Step) -> Lookup:
-    key = _key(cell)
-    values = rows.select(or_missing(cell).alias(key)).distinct()
-    return Lookup(checkpoint(step(values.withColumn(cell, F.col(key)))), [key])
+@dataclass(frozen=True)
+class _Dictionary:
+    """A step's results for all of a cell's values, or for as many as may be broadcast."""
+
+    cell: str
+    step: Step
+    entries: DataFrame
+    complete: bool
+
+    @classmethod
+    def build(cls, rows: DataFrame, cell: str, step: Step) -> "_Dictionary":
+        values = rows.groupBy(or_missing(cell).alias(_key(cell))).agg(F.count("*").alias("_uses"))
+        entries = checkpoint(step(values.withColumn(cell, F.col(_key(cell)))))
+        size = Size.of(entries.drop("_uses"))
+        if not size.fits_broadcast:
+            entries = checkpoint(most_frequent(entries, "_uses", size.broadcast_rows))
+        return cls(cell, step, entries.drop("_uses"), size.fits_broadcast)
+
+    def look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.entries), _key(self.cell), how)
+
+
+def _common_rows(rows: DataFrame, abridged: list[_Dictionary]) -> DataFrame:
+    """Look up the rows whose values are in every abridged dictionary."""
+    for dictionary in abridged:
+        rows = dictionary.look_up(rows, "inner")
+    return rows
+
+
+def _rare_rows(rows: DataFrame, abridged: list[_Dictionary]) -> DataFrame:
+    """Compute the other rows in place."""
+    flags = [f"_has_{dictionary.cell}" for dictionary in abridged]
+    for dictionary, flag in zip(abridged, flags):
+        key = _key(dictionary.cell)
+        known = dictionary.entries.select(key, F.lit(True).alias(flag))
+        rows = rows.join(F.broadcast(known), key, "left")
+    rows = rows.where(" OR ".join(f"{flag} IS NULL" for flag in flags)).drop(*flags)
+    for dictionary in abridged:
+        rows = dictionary.step(rows.withColumn(dictionary.cell, F.col(_key(dictionary.cell))))
+    return rows
 
 
 def _key(cell: str) -> str:

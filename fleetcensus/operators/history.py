@@ -1,6 +1,6 @@
 """Place snapshots in their dataset's history and compare each with the one before it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.numbers import total
@@ -30,19 +30,20 @@ def calendar(rows: DataFrame) -> DataFrame:
     return checkpoint(with_neighbours(rows.select(*SNAPSHOT_KEY).distinct()))
 
 
-def in_months_of(wanted: DataFrame) -> Column:
-    """Build a filter on the calendar months in ``wanted``, which lets a scan skip the others.
+def calendar_months(keys: DataFrame) -> list[int]:
+    """List the months that occur in ``keys``: twelve a year at most, however many datasets."""
+    return [row.snapshot for row in keys.select("snapshot").distinct().collect()]
 
-    The list has twelve entries a year at most, however many datasets there are.
-    """
-    months = wanted.select("snapshot").distinct().collect()
-    return F.col("snapshot").isin([row.snapshot for row in months])
+
+def in_months_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the calendar months that occur in ``keys``, by a filter that reaches the scan."""
+    return rows.where(F.col("snapshot").isin(calendar_months(keys)))
 
 
 def only_snapshots(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows of the snapshots that ``wanted`` lists."""
     keys = wanted.select(*SNAPSHOT_KEY)
-    return join_lookup(rows.where(in_months_of(keys)), keys, SNAPSHOT_KEY, "semi")
+    return join_lookup(in_months_of(rows, keys), keys, SNAPSHOT_KEY, "semi")
 
 
 def current_snapshots(months: DataFrame) -> DataFrame:

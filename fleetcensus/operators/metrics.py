@@ -42,17 +42,15 @@ def model_share(rows: DataFrame) -> DataFrame:
 
 def model_pareto(rows: DataFrame) -> DataFrame:
     """Rank all models by vehicles, with the cumulative fraction of the fleet at each rank."""
-    return pareto(rows, "modelo", rank="ranking_modelo")
+    return ordered(pareto(rows, "modelo", rank="ranking_modelo"), "ranking_modelo")
 
 
 def pareto(rows: DataFrame, *keys: str, rank: str) -> DataFrame:
     """Rank keys by vehicles, ties by key, with the cumulative ``participacao_pct``."""
     order = [F.desc("total_veiculos"), *keys]
-    curve = with_running_total(known_totals(rows, *keys), SNAPSHOT_KEY, order, "total_veiculos")
-    return ordered(curve, "position").select(
-        *SNAPSHOT_KEY,
-        *keys,
-        "total_veiculos",
+    totals = known_totals(rows, *keys).select(*SNAPSHOT_KEY, *keys, "total_veiculos")
+    return with_running_total(totals, SNAPSHOT_KEY, order, "total_veiculos").select(
+        *totals.columns,
         F.col("position").alias(rank),
         F.try_divide("running_total", "group_total").alias("participacao_pct"),
     )

@@ -24,9 +24,14 @@ def with_running_total(
     every = _across_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
         sliced.groupBy("_slice")
-        .agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(weight).alias("weight"),
+            F.min("_sequence").alias("_first"),
+        )
         .select(
             "_slice",
+            "_first",
             F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_rows_before"),
             F.coalesce(F.sum("weight").over(earlier), F.lit(0)).alias("_weight_before"),
             F.sum("weight").over(every).alias("group_total"),
@@ -35,7 +40,7 @@ def with_running_total(
     so_far = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sliced.join(carried, "_slice").select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("position"),
+        (F.col("_rows_before") + F.col("_sequence") - F.col("_first") + 1).alias("position"),
         (F.col("_weight_before") + F.sum(weight).over(so_far)).alias("running_total"),
         "group_total",
     )

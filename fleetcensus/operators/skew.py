@@ -1,6 +1,7 @@
 """Joins and group totals that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,50 +11,63 @@ from fleetcensus.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-_SALTS_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 48
+_SALTS_PER_PARTITION = 4
 
 
-class Lookup:
-    """A table with one row per key, measured so that it can be joined in the cheapest safe way.
+class Size(NamedTuple):
+    """A generous measure of the memory that a table takes when it is broadcast."""
 
-    Measuring runs the table's plan once more, so checkpoint one that is costly to compute.
-    """
+    total_bytes: int
+    widest_row_bytes: int
 
-    def __init__(self, table: DataFrame, keys: Iterable[str]):
-        self.table = table
-        self.keys = list(keys)
+    @classmethod
+    def of(cls, table: DataFrame) -> "Size":
+        """Measure a table. This runs its plan, so checkpoint one that is costly to compute."""
         row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-        size, widest = table.selectExpr(f"sum({row_bytes})", f"max({row_bytes})").first()
-        self.size_bytes = size or 0
-        self._widest_row_bytes = widest
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to a large, possibly skewed table: ``inner``, ``left``, ``semi`` or ``anti``.
-
-        A small lookup is broadcast and ``rows`` is never shuffled. Of a large one, only the
-        entries of the hottest keys are, as many as fit the same bound; the remaining rows, among
-        which no key is hot, take a shuffle join.
-        """
-        keys = self.keys
-        if self.size_bytes <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), keys, how)
-
-        entries = max(BROADCAST_BYTES // self._widest_row_bytes, 1)
-        hot_keys = F.broadcast(checkpoint(_frequent_keys(rows, keys, entries)))
-        # Comparing structs makes null a key like any other, so it can be hot too.
-        is_hot = F.struct(*keys) == F.col("_hot_key")
-        hot_entries = F.broadcast(self.table.join(hot_keys, is_hot, "semi"))
-        hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, keys, how)
-        others = rows.join(hot_keys, is_hot, "anti").join(self.table, keys, how)
-        return hot.unionByName(others)
+        total, widest = table.selectExpr(f"sum({row_bytes})", f"max({row_bytes})").first()
+        return cls(total or 0, widest or 0)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        return self.total_bytes <= BROADCAST_BYTES
+
+    @property
+    def broadcast_rows(self) -> int:
+        """How many of the table's rows may be broadcast, whichever they are."""
+        return max(BROADCAST_BYTES // self.widest_row_bytes, 1)
+
+
+def most_frequent(counted: DataFrame, count: str, at_most: int) -> DataFrame:
+    """Keep the rows that hold at least one in ``at_most`` of the total count; no more can."""
+    whole = counted.agg(F.sum(count)).scalar()
+    return counted.where(F.col(count) >= whole / at_most)
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Iterable[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Iterable[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a :class:`Lookup` that is used only once."""
-    return Lookup(table, keys).join(rows, how)
+    """Join a large, possibly skewed table to a lookup that has one row per key.
+
+    The lookup's :class:`Size` decides the plan. A small one is broadcast and ``rows`` is never
+    shuffled. Of a large one, only the entries of the hottest keys are; the remaining rows, among
+    which no key is hot, take a shuffle join. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    """
+    keys, size = list(keys), Size.of(lookup)
+    if size.fits_broadcast:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    # Comparing structs makes null a key like any other, so it can be hot too.
+    key = F.struct(*keys)
+    counted = rows.groupBy(key.alias("_hot_key")).count()
+    hot_keys = checkpoint(most_frequent(counted, "count", size.broadcast_rows).select("_hot_key"))
+
+    def by_heat(table: DataFrame, part: str) -> DataFrame:
+        return table.join(F.broadcast(hot_keys), key == F.col("_hot_key"), part)
+
+    hot = by_heat(rows, "semi").join(F.broadcast(by_heat(lookup, "semi")), keys, how)
+    return hot.unionByName(by_heat(rows, "anti").join(lookup, keys, how))
 
 
 def with_group_aggregates(
@@ -83,10 +97,3 @@ def with_group_aggregates(
         )
     )
     return salted.join(parts, "_part").drop("_part")
-
-
-def _frequent_keys(rows: DataFrame, keys: list[str], one_in: int) -> DataFrame:
-    """Return the keys that hold at least one row in ``one_in``; at most that many can."""
-    counts = rows.groupBy(F.struct(*keys).alias("_hot_key")).agg(F.count("*").alias("_rows"))
-    all_rows = counts.agg(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") >= all_rows / one_in).drop("_rows")

@@ -87,6 +87,13 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_lines(Tables(spark, folder).read("fleet_bronze"))
 
 
+def recount_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Show by state how months delivered again differ from the snapshots already stored."""
+    tables = Tables(spark, folder)
+    raw_lines, silver = tables.read("fleet_bronze"), tables.read("fleet_snapshots")
+    return quality.compare_recounts(raw_lines, silver, tables.dimensions())
+
+
 def _classified_lines(tables: Tables, classify: Callable[..., DataFrame]) -> DataFrame:
     steps = {"marca_modelo": partial(classify, rules=tables.maker_rules())}
     return conform.drop_unclassified(per_distinct_value(tables.read("fleet_bronze"), steps))

@@ -40,6 +40,11 @@ def model_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.model_pareto(_snapshots(spark, folder))
 
 
+def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the makers' concentration index and how few models make up most of the fleet."""
+    return breakdowns.market_concentration(_snapshots(spark, folder))
+
+
 def snapshot_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate new registrations per state as the change since the previous snapshot."""
     return metrics.net_additions(_snapshots(spark, folder), "uf")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcensus.analysis import freshness
 from fleetcensus.operators import fingerprints, layouts
 from fleetcensus.sources import catalog
 from fleetcensus.sources.downloads import Scan, is_zip, scan_downloads
@@ -57,6 +58,12 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return layouts.header_drift(scan.files)
 
 
+def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each dataset's last poll, download, run and snapshot, to find where it has stalled."""
+    names = ("catalog_responses", "landed_files", "hash_ledger", "fleet_snapshots")
+    return freshness.dataset_freshness(*map(Tables(spark, folder).read, names))
+
+
 def _scan(downloads: DataFrame, headers_only: bool = False) -> Scan:
     return scan_downloads(downloads, new_folder(downloads.sparkSession, "scan"), headers_only)
 

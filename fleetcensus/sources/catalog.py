@@ -41,9 +41,12 @@ def is_usable(resource: Column) -> Column:
 def list_resources(responses: DataFrame) -> DataFrame:
     """List the resources of every successful response, in their order."""
     resource = F.col("resource")
+    # An inner explode would make Spark parse every resource again, to filter out empty lists.
+    each = F.posexplode_outer("resources").alias("position", "resource")
     return (
         parse_responses(responses)
-        .select("response_id", "dataset", F.posexplode("resources").alias("position", "resource"))
+        .select("response_id", "dataset", each)
+        .where("position IS NOT NULL")
         .select(
             "response_id", "position", "dataset", "resource.*", is_usable(resource).alias("usable")
         )

@@ -41,6 +41,9 @@ GOLD_TABLES: Mapping[str, tuple[str, ...]] = {
 # The one table that a dataset gets only if it has an earlier snapshot.
 NET_ADDITIONS = "proxy_emplacamento"
 
+# A dataset with more rows in a table gets several files, whose names sort in row order.
+ROWS_IN_ONE_FILE = 100_000
+
 _OUTPUTS = {**SNAPSHOT_KEY, "table_names": "array<string>", "row_counts": "map<string, bigint>"}
 
 
@@ -113,14 +116,16 @@ class GoldStore:
         return dict(zip(GOLD_TABLES, run_together(self.spark, reads)))
 
     def _write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table and return each dataset's number of rows."""
         typed = enforce_schema(rows, gold_schema(name))
         numbered = checkpoint(typed.withColumn("_sequence", F.monotonically_increasing_id()))
-        # Without a sort of our own, the writer's sort by partition could shuffle the row order.
-        in_folders = (
-            numbered.withColumn("dataset", folder_name(F.col("dataset")))
-            .repartitionByRange(full_parallelism(self.spark), "_sequence")
+        counts = numbered.groupBy("dataset").count()
+        split_at = F.when(F.col("count") > ROWS_IN_ONE_FILE, F.col("_sequence"))
+        in_files = (
+            join_lookup(numbered, counts, ["dataset"])
+            .withColumn("dataset", folder_name(F.col("dataset")))
+            .repartitionByRange(full_parallelism(self.spark), "dataset", split_at)
             .sortWithinPartitions("dataset", "_sequence")
-            .drop("_sequence")
         )
-        replace_partitions(in_folders, f"{self.path}/{name}", "dataset")
-        return numbered.groupBy("dataset", F.lit(name).alias("gold_table")).count()
+        replace_partitions(in_files.select(typed.columns), f"{self.path}/{name}", "dataset")
+        return counts.withColumn("gold_table", F.lit(name))

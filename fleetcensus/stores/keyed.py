@@ -1,12 +1,13 @@
 """Upserts on plain Parquet.
 
 Rewriting files in place can lose rows if a job stops halfway, so every change goes to a new
-folder, and the newest version of each key wins when the table is read.
+folder, and the newest version of each key wins when the table is read. Nothing is deleted here;
+folders older than the last two ``whole`` ones are never read again and may be expired.
 """
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,9 @@ from fleetcensus.workspace import child_names, exists
 # After this many folders, the next upsert writes the whole table, which keeps reads short.
 FOLDERS_BEFORE_COMPACTION = 16
 
+# Versions are grouped in parent folders, so that finding the newest stays cheap for years.
+_VERSIONS_PER_SHELF = 100
+
 
 class _Folder(NamedTuple):
     version: int
@@ -74,18 +78,21 @@ class KeyedTable:
         stamped = rows.withColumn("_version", F.lit(version))
         writer = enforce_schema(stamped, {**self.schema, "_version": "bigint"}).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}")
+        writer.parquet(f"{self.path}/{version // _VERSIONS_PER_SHELF:08d}/{name}")
 
     def _live_folders(self, before: int | None) -> list[_Folder]:
         """List the finished folders, from the newest back to the last that holds every row."""
         live = {}
-        for name in sorted(child_names(self.spark, self.path), reverse=True):
-            if not (parts := re.fullmatch(r"(\d+)-(whole|changes)-\w+", name)):
-                continue
-            folder = _Folder(int(parts[1]), parts[2] == "whole", f"{self.path}/{name}")
+        for folder in self._newest_first():
             wanted = folder.version not in live and (before is None or folder.version < before)
             if wanted and exists(self.spark, f"{folder.path}/_SUCCESS"):
                 live[folder.version] = folder
                 if folder.whole:
                     break
         return list(live.values())
+
+    def _newest_first(self) -> Iterator[_Folder]:
+        for shelf in sorted(child_names(self.spark, self.path), reverse=True):
+            for name in sorted(child_names(self.spark, f"{self.path}/{shelf}"), reverse=True):
+                if parts := re.fullmatch(r"(\d+)-(whole|changes)-\w+", name):
+                    yield _Folder(int(parts[1]), parts[2] == "whole", f"{self.path}/{shelf}/{name}")

@@ -6,25 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcensus.errors import EmptySnapshotError, SnapshotExistsError
-from fleetcensus.operators.history import in_months_of, only_snapshots
+from fleetcensus.operators.history import calendar_months, only_snapshots
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
-from fleetcensus.schemas import SILVER, SNAPSHOT_KEY, SNAPSHOTS
+from fleetcensus.schemas import SILVER, SNAPSHOT_KEY, SNAPSHOTS, ddl
 from fleetcensus.stores.ledger import Ledger
-from fleetcensus.stores.parquet import (
-    empty_table,
-    folder_name,
-    partition_value,
-    read_or_empty,
-    replace_partitions,
-)
+from fleetcensus.stores.parquet import empty_table, folder_name, partition_value, replace_partitions
 from fleetcensus.workspace import checkpoint, exists
 
 _FOLDER_KEY = ["folder", "snapshot"]
 
 
 class SnapshotStore:
-    """Snapshots under ``dataset=…/snapshot=…``, each with exactly the seven Silver columns.
+    """Snapshots under ``snapshot=…/dataset=…``, each with exactly the seven Silver columns.
+
+    The month comes first so that a run lists only the months it works on, not the whole history.
 
     A snapshot is first staged, and counts as stored only once the ledger names it. A stored one
     is never written again; one left staged by a stopped run is replaced by the next attempt.
@@ -48,45 +44,49 @@ class SnapshotStore:
         """Read the stored snapshots, or those of them whose keys are in ``wanted``."""
         recorded = self.ledger.snapshots()
         if wanted is not None:
-            recorded = checkpoint(recorded.join(wanted, list(SNAPSHOT_KEY), "semi"))
+            recorded = recorded.join(wanted, list(SNAPSHOT_KEY), "semi")
         own = self.staged_rows(recorded)
         if self.earlier is None:
             return own
         earlier = self.earlier if wanted is None else only_snapshots(self.earlier, wanted)
         return own.unionByName(earlier)
 
-    def staged_rows(self, months: DataFrame) -> DataFrame:
-        """Read the folders of ``months``, whether or not the ledger names them yet."""
-        if months.isEmpty():
+    def staged_rows(self, wanted: DataFrame) -> DataFrame:
+        """Read the folders of the ``wanted`` snapshots, whether or not the ledger names them."""
+        months = calendar_months(wanted)
+        if not (folders := self._folders(months)):
             return empty_table(self.spark, SNAPSHOTS)
-        files = read_or_empty(self.spark, self.path, SNAPSHOTS).where(in_months_of(months))
-        by_folder = files.withColumnRenamed("dataset", "folder")
-        return join_lookup(by_folder, _with_folder(months), _FOLDER_KEY).select(*SNAPSHOTS)
+        reader = self.spark.read.schema(ddl(SNAPSHOTS)).option("basePath", self.path)
+        files = reader.parquet(*folders).withColumnRenamed("dataset", "folder")
+        # Spark skips the other datasets' folders only if the joined table carries a filter.
+        addresses = _with_folder(wanted).where(F.col("snapshot").isin(months))
+        return join_lookup(files, addresses, _FOLDER_KEY).select(*SNAPSHOTS)
 
     def stage(self, silver: DataFrame, offered: DataFrame) -> DataFrame:
-        """Write the rows of those ``offered`` months that are not stored.
+        """Write the rows of those ``offered`` snapshots that are not stored.
 
-        Returns the keys of the months that had rows. One file is written per task and month, so
+        Returns the keys of those that had rows. One file is written per task and snapshot, so
         ``silver`` should come clustered by snapshot.
         """
         new = checkpoint(_with_folder(offered.join(self.months(), list(SNAPSHOT_KEY), "anti")))
-        leftovers = self._listing()
+        months = calendar_months(new)
+        leftovers = self._files(months)
         rows = join_lookup(enforce_schema(silver, SNAPSHOTS), new, SNAPSHOT_KEY)
-        in_folders = rows.select(F.col("folder").alias("dataset"), "snapshot", *SILVER)
-        replace_partitions(in_folders, self.path, *SNAPSHOT_KEY)
+        in_folders = rows.select("snapshot", F.col("folder").alias("dataset"), *SILVER)
+        replace_partitions(in_folders, self.path, "snapshot", "dataset")
 
-        written = self._listing().subtract(leftovers)
+        written = self._files(months).join(leftovers, "path", "anti")
         filled = written.select(*map(partition_value, SNAPSHOT_KEY)).toDF(*_FOLDER_KEY)
         return checkpoint(new.join(filled, _FOLDER_KEY, "semi").select(*SNAPSHOT_KEY))
 
     def add(self, silver: DataFrame, offered: DataFrame) -> DataFrame:
-        """Stage the ``offered`` months and record those that had rows; return their keys."""
+        """Stage the ``offered`` snapshots and record those that had rows; return their keys."""
         staged = self.stage(silver, offered)
         self.ledger.record(staged)
         return staged
 
     def write(self, silver: DataFrame, dataset: str, snapshot: int) -> None:
-        """Store one month, failing if it is already stored or has no rows."""
+        """Store one snapshot, failing if it is already stored or has no rows."""
         is_month = (F.col("dataset") == dataset) & (F.col("snapshot") == snapshot)
         if not self.months().where(is_month).isEmpty():
             raise SnapshotExistsError(f"snapshot {snapshot} of {dataset!r} is already stored")
@@ -98,13 +98,17 @@ class SnapshotStore:
     def _earlier_months(self) -> DataFrame:
         return checkpoint(self.earlier.select(*SNAPSHOT_KEY).distinct())
 
-    def _listing(self) -> DataFrame:
-        """List the data files as of now, without opening them."""
-        if not exists(self.spark, self.path):
+    def _folders(self, months: list[int]) -> list[str]:
+        folders = (f"{self.path}/snapshot={month}" for month in months)
+        return [folder for folder in folders if exists(self.spark, folder)]
+
+    def _files(self, months: list[int]) -> DataFrame:
+        """List the data files of some months as of now, without opening them."""
+        if not (folders := self._folders(months)):
             return empty_table(self.spark, {"path": "string"})
-        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        files = self.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
         return checkpoint(files.select("path"))
 
 
-def _with_folder(months: DataFrame) -> DataFrame:
-    return months.select(*SNAPSHOT_KEY, folder_name(F.col("dataset")).alias("folder"))
+def _with_folder(keys: DataFrame) -> DataFrame:
+    return keys.select(*SNAPSHOT_KEY, folder_name(F.col("dataset")).alias("folder"))

@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass, field
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcensus.errors import PublishError
 from fleetcensus.jobs.gold import refresh_gold
 from fleetcensus.jobs.publish import ATTEMPTS, publish
 from fleetcensus.plans import fleet
 from fleetcensus.schemas import SNAPSHOTS
+from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.gold import GOLD_TABLES, NET_ADDITIONS, stack
 from fleetcensus.stores.lake import Lake
 from fleetcensus.stores.serving import ServingDatabase, serving_database
@@ -74,3 +77,13 @@ def test_metrics_come_largest_first(spark, awkward_tables, as_if_large, query, m
 
     rows = query(spark, awkward_tables).collect()
     assert rows == sorted(rows, key=order)
+
+
+def test_a_large_dataset_gets_several_files_in_row_order(spark, tmp_path, sample, monkeypatch):
+    monkeypatch.setattr("fleetcensus.stores.gold.ROWS_IN_ONE_FILE", 10)
+    silver = Tables(spark, sample).read("fleet_snapshots").withColumn("dataset", F.lit("all"))
+    refresh_gold(Lake(spark, str(tmp_path), silver))
+    files = sorted(tmp_path.glob("gold/concentracao_modelos/dataset=all/*.parquet"))
+    ranks = [rank for file in files for rank in pq.read_table(file)["ranking_modelo"].to_pylist()]
+    assert len(files) > 1
+    assert ranks == list(range(1, len(ranks) + 1))

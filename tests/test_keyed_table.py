@@ -17,6 +17,7 @@ def table(spark, tmp_path):
 
 def test_the_newest_row_wins_across_compactions(spark, table, monkeypatch):
     monkeypatch.setattr("fleetcensus.stores.keyed.FOLDERS_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr("fleetcensus.stores.keyed._VERSIONS_PER_SHELF", 2)
     expected = {}
     for version in range(8):
         changes = {f"k{version % 5}": version, None: version}
@@ -38,5 +39,5 @@ def test_an_unfinished_write_is_ignored(spark, table):
     table.replace(frame(spark, [("a", 1)], SCHEMA))
     table.replace(frame(spark, [("b", 2)], SCHEMA))
     assert_same_rows(table.read(), [("b", 2)])
-    max(Path(table.path).glob("*/_SUCCESS")).unlink()
+    max(Path(table.path).rglob("_SUCCESS")).unlink()
     assert_same_rows(table.read(), [("a", 1)])

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetcensus.operators.conform import conform_lines
+from fleetcensus.operators.conform import clean_cells, conform_lines
 from fleetcensus.operators.ordering import with_previous, with_running_total
 from fleetcensus.operators.skew import join_lookup, with_group_aggregates
 from fleetcensus.plans import fleet
 from fleetcensus.sources.tables import Tables
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, files_under, frame
 
 ROWS = 6000
 
@@ -85,6 +85,14 @@ def test_conforming_is_one_scan_without_shuffle_or_python(spark, awkward_tables,
     assert not re.search(r"\bExchange|Python|Arrow|RLIKE", plan)
 
 
+def test_too_many_spellings_cost_one_more_scan_and_no_shuffle(skewed):
+    spellings = skewed.selectExpr("id", "key", "string(id % 3 * id) AS n")
+    cleaned = clean_cells(spellings.checkpoint(), texts=["key"], numbers=["n"])
+    assert plan_of(cleaned).count("Union") == 1
+    assert not re.search(r"\bExchange", plan_of(cleaned))
+    assert_same_rows(cleaned, spellings.selectExpr("id", "upper(nvl(key, 'nan'))", "double(n)"))
+
+
 def test_metrics_prune_columns_and_push_filters(spark, sample):
     plan = plan_of(fleet.state_profile(spark, sample))
     assert "PushedFilters: [IsNotNull(uf)]" in plan
@@ -100,10 +108,13 @@ def test_the_finest_comparison_takes_one_shuffle(spark, sample):
     assert len(re.findall(r"\bExchange", plan_of(fleet.snapshot_diff(spark, sample)))) == 1
 
 
-def test_reading_one_month_prunes_the_other_folders(spark, awkward_tables, lake):
+def test_reading_one_snapshot_opens_no_other(spark, awkward_tables, lake):
     silver = Tables(spark, awkward_tables).read("fleet_snapshots")
     months = lake.silver.add(silver, silver.select("dataset", "snapshot").distinct())
     assert_same_rows(lake.silver.rows(), silver)
-    one = lake.silver.rows(months.where("snapshot = 202309"))
-    assert re.search(r"PartitionFilters: \[[^\]]*= 202309", plan_of(one))
-    assert len(rows_of(one)) == 2
+    # The other snapshots' files are spoilt on purpose, so that opening one would fail.
+    for path in files_under(lake.silver.path):
+        if path.parts[-3:-1] != ("snapshot=202303", "dataset=007"):
+            path.write_bytes(b"spoilt")
+    wanted = "snapshot = 202303 AND dataset = '007'"
+    assert_same_rows(lake.silver.rows(months.where(wanted).checkpoint()), silver.where(wanted))

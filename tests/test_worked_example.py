@@ -107,7 +107,7 @@ def built(spark, rules, tmp_path_factory):
 
 
 def test_silver(spark, built):
-    stored = spark.read.parquet(f"{built.root}/silver/dataset=d/snapshot=202405")
+    stored = spark.read.parquet(f"{built.root}/silver/snapshot=202405/dataset=d")
     assert stored.dtypes == list(schemas.SILVER.items())
     assert_same_rows(stored, SILVER)
 
