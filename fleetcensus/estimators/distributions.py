@@ -1,6 +1,6 @@
 """Variety, age quantiles and heavy hitters, each from one scan with map-side aggregation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.analysis.texts import text_totals
@@ -36,8 +36,9 @@ def distinct_models(silver: DataFrame) -> DataFrame:
         .groupBy(*SNAPSHOT_KEY, "uf")
         .agg(
             F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in values),
+            *(F.hll_union_agg(name).alias(name) for name in values),
         )
+        .withColumns({name: _stable_estimate(name) for name in values})
     )
 
 
@@ -75,3 +76,12 @@ def frequent_texts(raw_lines: DataFrame, min_share: float = 0.005) -> DataFrame:
     return with_group_aggregates(texts, ["dataset"], "marca_modelo", whole).where(
         F.col("vehicles") >= threshold
     )
+
+
+def _stable_estimate(sketch: str) -> Column:
+    """Estimate from a sketch's registers alone.
+
+    A sketch that was never merged also draws on the order in which it saw its values, so a rerun
+    could give another number. Merging it with itself discards that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

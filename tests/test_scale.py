@@ -79,6 +79,14 @@ def test_previous_rows(skewed):
     assert_same_rows(result.toDF("id", "previous"), skewed.select("id", F.lag("id").over(in_order)))
 
 
+def test_ranks_survive_the_loss_of_all_shuffle_output(spark, skewed):
+    result = with_running_total(skewed, ["key"], ["id"], "weight")
+    before = result.collect()
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert_same_rows(result.collect(), before)
+
+
 def test_conforming_is_one_scan_without_shuffle_or_python(spark, awkward_tables, dimensions):
     plan = plan_of(conform_lines(Tables(spark, awkward_tables).read("fleet_bronze"), dimensions))
     assert plan.count("FileScan") == 1
