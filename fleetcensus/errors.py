@@ -36,4 +36,4 @@ class EmptySnapshotError(FleetCensusError):
 
 
 class PublishError(FleetCensusError):
-    """The serving database does not hold what was sent to it."""
+    """Gold is not fit to publish, or the serving database does not hold what was sent to it."""

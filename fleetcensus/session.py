@@ -10,20 +10,28 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # No result depends on these settings; they only help the jobs run well.
-RECOMMENDED_SETTINGS: Mapping[str, str] = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_AT_START: Mapping[str, str] = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_UNLESS_SET: Mapping[str, str] = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session on whatever master ``spark-submit`` was given."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("fleetcensus").config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName("fleetcensus")
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

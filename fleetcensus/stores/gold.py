@@ -98,6 +98,10 @@ class GoldStore:
         else:
             self.outputs.replace(outputs)
 
+    def interrupted(self) -> DataFrame:
+        """Return the ``outputs`` entries of the datasets whose last write did not finish."""
+        return self.outputs.read().where("table_names IS NULL")
+
     def read(self, name: str) -> DataFrame:
         """Return the current rows of one table."""
         schema = gold_schema(name)

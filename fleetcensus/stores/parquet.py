@@ -26,8 +26,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows, replacing the partitions they fall into and no others."""
+    # Replacing moves each folder into place one by one, which a new table can do without.
+    mode = "overwrite" if exists(rows.sparkSession, path) else "errorifexists"
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by))
 
 
 def partition_value(name: str) -> Column:

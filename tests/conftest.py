@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from fleetcensus.plans import all_queries
 from fleetcensus.session import local_session
 from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.lake import Lake
@@ -54,6 +56,26 @@ def as_if_large(configure, monkeypatch):
     )
 
 
+@pytest.fixture(scope="module")
+def run_selected(request, spark):
+    """Run the queries that a test's selected cases name, several at once, and give their futures.
+
+    On small tables a query mostly waits for Spark's scheduler, so this saves most of the time.
+    """
+
+    def run(test, folder):
+        cases = (item for item in request.session.items if item.function is test)
+        names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(_as_arrow, spark, folder, name) for name in names}
+
+    return run
+
+
+def _as_arrow(spark, folder, name):
+    return all_queries()[name](spark, folder).toArrow()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -7,10 +7,10 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(run_selected, tmp_path_factory):
+    return run_selected(test_no_rows_in_no_rows_out, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_no_rows_in_no_rows_out(spark, empty_tables, name):
-    assert all_queries()[name](spark, empty_tables).collect() == []
+def test_no_rows_in_no_rows_out(results, name):
+    assert results[name].result().num_rows == 0

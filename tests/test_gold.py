@@ -51,6 +51,19 @@ def test_a_later_run_replaces_everything_in_gold_and_in_the_database(spark, tmp_
         assert_same_rows(publish(gold, database).select("dataset", "gold_table"), expected)
 
 
+def test_half_written_gold_is_neither_served_nor_published(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("power cut")
+
+    gold = gold_of(spark, tmp_path, ("a", 202401))
+    monkeypatch.setattr("fleetcensus.stores.gold.replace_partitions", stop)
+    with pytest.raises(OSError, match="power cut"):
+        gold_of(spark, tmp_path, ("a", 202402))
+    assert gold.read("perfil_frota_uf").isEmpty()
+    with serving_database(spark) as database, pytest.raises(PublishError, match="partly"):
+        publish(gold, database)
+
+
 def test_rows_inserted_twice_are_noticed(spark, tmp_path):
     gold = gold_of(spark, tmp_path, ("a", 202401))
     with serving_database(spark) as database:

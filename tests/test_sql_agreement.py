@@ -9,17 +9,21 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if sql.has_statement(name)]
 
 
-def check(spark, folder, name):
+@pytest.fixture(scope="module")
+def results(run_selected, folder):
+    return run_selected(test_query_agrees_with_its_statement, folder)
+
+
+def check(actual, folder, name):
     expected = run_sql(folder, sql.statement(name))
-    actual = QUERIES[name](spark, folder)
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(spark, folder, name):
-    check(spark, folder, name)
+def test_query_agrees_with_its_statement(results, folder, name):
+    check(results[name].result(), folder, name)
 
 
 @pytest.mark.parametrize(
@@ -38,4 +42,4 @@ def test_query_agrees_with_its_statement(spark, folder, name):
     ],
 )
 def test_plans_for_large_tables_give_the_same_rows(spark, awkward_tables, as_if_large, name):
-    check(spark, awkward_tables, name)
+    check(QUERIES[name](spark, awkward_tables).toArrow(), awkward_tables, name)
