@@ -44,6 +44,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             # Spark's size limits suit a cluster; small tables would each get a single core.
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+            # Otherwise every join, sort and aggregation starts by clearing a 64 MB page.
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
