@@ -36,8 +36,8 @@ _RESULTS = {
 
 
 def log_layer(layer: str) -> None:
-    """Note that a layer has been written."""
-    logger.info("refresh wrote %s", layer)
+    """Note that a layer is up to date."""
+    logger.info("refresh finished %s", layer)
 
 
 def refresh(

@@ -26,6 +26,7 @@ BLOCK_SCHEMA = pa.schema(
         "row_count": pa.int64(),
         "width": pa.int32(),
         "first_record": pa.int64(),
+        "part": pa.int64(),
         "text": pa.binary(),
     }
 )
@@ -68,7 +69,8 @@ def cut_file(content: bytes | None, zipped: bool, block_bytes: int) -> Iterator[
     """Yield a block that describes the file and holds its header, then the blocks of its data.
 
     The file is checked to its end before anything is yielded, so a bad one gives no data at all.
-    Both passes stream, and the unpacked text is never in memory at once.
+    Both passes stream, and the unpacked text is never in memory at once. Blocks with the same
+    ``part`` go to the same task, which keeps a small file in one piece.
     """
     if content is None:
         yield {"first_record": 0}
@@ -82,10 +84,11 @@ def cut_file(content: bytes | None, zipped: bool, block_bytes: int) -> Iterator[
 
     member, stream = _open(content, zipped)
     about = {"member": member, "width": width, "row_count": sum(count for _, count in spans) - 1}
-    first_record = 0
+    first_record = offset = 0
     for length, count in spans:
-        yield {**about, "first_record": first_record, "text": stream.read(length)}
-        first_record += count
+        place = {"first_record": first_record, "part": offset // block_bytes}
+        yield {**about, **place, "text": stream.read(length)}
+        first_record, offset = first_record + count, offset + length
 
 
 def _open(content: bytes, zipped: bool) -> tuple[str | None, IO[bytes]]:

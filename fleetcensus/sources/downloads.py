@@ -87,7 +87,7 @@ def scan_downloads(
     if headers_only:
         cut = cut.where("first_record = 0")
     spark = downloads.sparkSession
-    parsed = _parse(cut.repartition(full_parallelism(spark), "file.file_id", "first_record"))
+    parsed = _parse(cut.repartition(full_parallelism(spark), "file.file_id", "part"))
     path = f"{folder}/records"
     parsed.write.parquet(path)
 

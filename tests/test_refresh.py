@@ -84,6 +84,7 @@ def test_a_bronze_table_has_repaired_text_under_normalised_headers(spark, lake):
     table = lake.bronze.table("a", "frota_atual")
     assert table.columns == ["município", "qtd._total", "município_2"]
     assert_same_rows(table, [("São", None, "007"), ("x", None, None)])
+    assert len(files_under(lake.bronze.path)) == 1
     with pytest.raises(KeyError):
         lake.bronze.table("bad", "frota_atual")
 
