@@ -63,8 +63,7 @@ def refresh(
         _, offers = run_together(lake.spark, [write, partial(_new_months, intake, lake)])
         after_layer("bronze")
 
-        silver = conform(required_cells(offers, intake.scan.records), dimensions, repair=True)
-        staged = lake.silver.stage(silver, offers)
+        staged = _stage_silver(offers, intake.scan.records, dimensions, lake)
         after_layer("silver")
 
     refreshed = checkpoint(_with_previous_snapshot(offers.join(staged, list(SNAPSHOT_KEY)), lake))
@@ -84,6 +83,16 @@ def _new_months(intake: Intake, lake: Lake) -> DataFrame:
     return with_layout(new, intake.scan.records)
 
 
+def _stage_silver(
+    offers: DataFrame, records: DataFrame, dimensions: Dimensions, lake: Lake
+) -> DataFrame:
+    """Stage the files that have all required columns. Most scheduled runs find none."""
+    if offers.where("array_size(missing) = 0").isEmpty():
+        return empty_table(lake.spark, SNAPSHOT_KEY)
+    silver = conform(required_cells(offers, records), dimensions, repair=True)
+    return lake.silver.stage(silver, offers)
+
+
 def _with_previous_snapshot(files: DataFrame, lake: Lake) -> DataFrame:
     stored = lake.silver.months().withColumnRenamed("snapshot", "stored")
     earlier = F.when(F.col("stored") < F.col("snapshot"), F.col("stored"))

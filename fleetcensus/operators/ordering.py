@@ -1,8 +1,8 @@
 """Ranks, running totals and predecessors within groups of any size.
 
 A plain window sorts a whole group in one task. Here rows are range-partitioned into slices, so a
-large group spans many tasks. Windows run inside each slice, and a table with one row per slice
-carries over what came before it. ``order`` must leave no ties within a group.
+large group spans many tasks. Windows run inside each slice, and a table with one row per group and
+slice carries over what came before it. ``order`` must leave no ties within a group.
 """
 
 from collections.abc import Collection, Sequence
@@ -10,46 +10,29 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetcensus.operators.skew import join_lookup
+from fleetcensus.session import full_parallelism
 from fleetcensus.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+_PIECE = ("_group", "_slice")
+
+
+def with_rank(rows: DataFrame, group: Collection[str], order: Order, name: str) -> DataFrame:
+    """Add each row's position in its group, from 1."""
+    placed = _with_offsets(_slice(rows, group, order), F.lit(0))
+    return placed.select(*rows.columns, F.col("position").alias(name))
+
 
 def with_running_total(
     rows: DataFrame, group: Collection[str], order: Order, weight: Column | str
 ) -> DataFrame:
     """Add ``position`` (from 1), ``running_total`` and ``group_total`` of a non-null weight."""
-    sliced = _slice(rows, group, order)
-    earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
-    every = _across_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        sliced.groupBy("_slice")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(weight).alias("weight"),
-            F.min("_sequence").alias("_first"),
-        )
-        .select(
-            "_slice",
-            "_first",
-            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_rows_before"),
-            F.coalesce(F.sum("weight").over(earlier), F.lit(0)).alias("_weight_before"),
-            F.sum("weight").over(every).alias("group_total"),
-        )
-    )
     so_far = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(carried, "_slice").select(
-        *rows.columns,
-        (F.col("_rows_before") + F.col("_sequence") - F.col("_first") + 1).alias("position"),
-        (F.col("_weight_before") + F.sum(weight).over(so_far)).alias("running_total"),
-        "group_total",
-    )
-
-
-def with_rank(rows: DataFrame, group: Collection[str], order: Order, name: str) -> DataFrame:
-    """Add each row's position in its group, from 1."""
-    ranked = with_running_total(rows, group, order, F.lit(1))
-    return ranked.select(*rows.columns, F.col("position").alias(name))
+    running = F.col("_weight_before") + F.sum(weight).over(so_far)
+    placed = _one_slice_per_task(_with_offsets(_slice(rows, group, order), weight))
+    return placed.select(*rows.columns, "position", running.alias("running_total"), "group_total")
 
 
 def with_previous(
@@ -59,26 +42,56 @@ def with_previous(
     sliced = _slice(rows, group, order)
     wanted = F.struct(*columns)
     carried = (
-        sliced.groupBy("_slice")
+        sliced.groupBy(*_PIECE)
         .agg(F.max_by(wanted, "_sequence").alias("last"))
-        .select("_slice", F.lag("last").over(_across_slices()).alias("_carried"))
+        .select(*_PIECE, F.lag("last").over(_across_slices()).alias("_carried"))
     )
     previous = F.coalesce(F.lag(wanted).over(_within_slice()), "_carried")
-    return sliced.join(carried, "_slice").select(*rows.columns, previous.alias("previous"))
+    placed = _one_slice_per_task(join_lookup(sliced, checkpoint(carried), _PIECE))
+    return placed.select(*rows.columns, previous.alias("previous"))
 
 
 def _slice(rows: DataFrame, group: Collection[str], order: Order) -> DataFrame:
-    """Label rows with their slice. Range bounds are sampled, so the checkpoint pins them."""
+    """Label and number the rows. Range bounds are sampled, so the checkpoint pins them."""
+    labels = {
+        "_group": F.struct(*group),
+        "_slice": F.spark_partition_id(),
+        "_sequence": F.monotonically_increasing_id(),
+    }
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    label = F.struct(F.struct(*group).alias("group"), F.spark_partition_id().alias("number"))
-    return checkpoint(
-        in_order.withColumns({"_slice": label, "_sequence": F.monotonically_increasing_id()})
+    return checkpoint(in_order.withColumns(labels))
+
+
+def _with_offsets(sliced: DataFrame, weight: Column | str) -> DataFrame:
+    earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
+    every = _across_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows_before = F.coalesce(F.sum("rows").over(earlier), F.lit(0))
+    carried = (
+        sliced.groupBy(*_PIECE)
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(weight).alias("weight"),
+            F.min("_sequence").alias("first"),
+        )
+        .select(
+            *_PIECE,
+            (rows_before + 1 - F.col("first")).alias("_shift"),
+            F.coalesce(F.sum("weight").over(earlier), F.lit(0)).alias("_weight_before"),
+            F.sum("weight").over(every).alias("group_total"),
+        )
     )
+    placed = join_lookup(sliced, checkpoint(carried), _PIECE)
+    return placed.withColumn("position", F.col("_sequence") + F.col("_shift"))
+
+
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Partition by slice number itself; hashing it would put several slices into one task."""
+    return sliced.repartitionById(full_parallelism(sliced.sparkSession), F.col("_slice"))
 
 
 def _within_slice() -> WindowSpec:
-    return Window.partitionBy("_slice").orderBy("_sequence")
+    return Window.partitionBy(*_PIECE).orderBy("_sequence")
 
 
 def _across_slices() -> WindowSpec:
-    return Window.partitionBy("_slice.group").orderBy("_slice.number")
+    return Window.partitionBy("_group").orderBy("_slice")
