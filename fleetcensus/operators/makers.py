@@ -1,10 +1,12 @@
 """Ordered pattern rules that assign a maker to a free "maker/model" text."""
 
 import re
+import warnings
 from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,6 @@ from fleetcensus.functions.literals import nested_literal
 from fleetcensus.functions.text import WORD_BOUNDARY, WORD_CHARACTER, remove_word, squeeze, words
 from fleetcensus.schemas import MAKER_RULES
 
-# Rules are hand-edited configuration and are compiled into the query plan.
-MAX_RULES = 50_000
-
 # What Java needs to be told in order to read a pattern as Python does.
 _JAVA_FLAGS = "(?Ud)"
 _JAVA_SPELLINGS = {
@@ -24,7 +23,14 @@ _JAVA_SPELLINGS = {
     r"\b": WORD_BOUNDARY,
     r"\Z": r"\z",
     "(?P<": "(?<",
+    "{,": "{0,",
 }
+_JAVA_SPELLINGS_IN_CLASS = {**_JAVA_SPELLINGS, r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&"}
+
+# An escape, a character class, a named group or its back-reference, or a repeat without a minimum.
+_DIALECT_PARTS = re.compile(
+    r"\\.|\[(?P<members>\^?+\]?+(?:\\.|[^\]\\])*)\]|\(\?P<|\(\?P=(?P<name>\w+)\)|\{,(?=\d*\})"
+)
 
 
 class Rule(NamedTuple):
@@ -34,6 +40,11 @@ class Rule(NamedTuple):
     pattern: str | None
     maker: str | None
 
+    @property
+    def is_expression(self) -> bool:
+        """Whether the pattern is anything more than one plain word."""
+        return self.pattern is not None and not re.fullmatch(r"\w+", self.pattern)
+
 
 @dataclass(frozen=True)
 class MakerRules:
@@ -48,15 +59,18 @@ class MakerRules:
 
     @classmethod
     def load(cls, table: DataFrame) -> "MakerRules":
-        """Read and check a rule table, so that a bad pattern stops a job before it starts."""
-        rows = table.select(*MAKER_RULES).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise DimensionError(f"the maker rules have more than {MAX_RULES} rows")
-        rules = sorted((Rule(*row) for row in rows), key=lambda rule: rule.order)
-        for rule in rules:
+        """Read and check a rule table, so that a bad pattern stops a job before it starts.
+
+        The rules are hand-edited configuration, so they are read whole and compiled into the plan.
+        """
+        rules = sorted(map(Rule._make, table.select(*MAKER_RULES).collect()), key=lambda r: r.order)
+        compile_in_java = table.sparkSession._jvm.java.util.regex.Pattern.compile
+        for rule in filter(lambda rule: rule.is_expression, rules):
             try:
-                re.compile(rule.pattern or "")
-            except re.error as error:
+                with warnings.catch_warnings(action="ignore", category=FutureWarning):
+                    re.compile(rule.pattern)
+                compile_in_java(java_pattern(rule.pattern))
+            except (re.error, IllegalArgumentException) as error:
                 raise DimensionError(f"maker rule {rule.order} is invalid: {error}") from error
         return cls(tuple(rules))
 
@@ -69,12 +83,10 @@ class MakerRules:
         by_word = defaultdict(list)
         searches = []
         for index, rule in enumerate(self.rules):
-            if rule.pattern is None:
-                continue
-            if re.fullmatch(r"\w+", rule.pattern):
-                by_word[rule.pattern].append(index)
-            else:
+            if rule.is_expression:
                 searches.append(F.when(_search(text, rule.pattern), index))
+            elif rule.pattern is not None:
+                by_word[rule.pattern].append(index)
 
         indexes_of = nested_literal(by_word, "map<string, array<int>>")
         rule_words = F.filter(words(text), lambda word: word.isin(list(by_word)))
@@ -107,8 +119,16 @@ def model_name(text: Column | str, maker: Column | str) -> Column:
 
 def java_pattern(pattern: str) -> str:
     """Respell a rule's pattern for Spark's regular expressions."""
-    parts = re.split(r"(\\.|\(\?P<)", pattern)
-    return _JAVA_FLAGS + "".join(_JAVA_SPELLINGS.get(part, part) for part in parts)
+    return _JAVA_FLAGS + _DIALECT_PARTS.sub(_respell, pattern)
+
+
+def _respell(part: re.Match) -> str:
+    if part["name"]:
+        return rf"\k<{part['name']}>"
+    if part["members"]:
+        members = re.findall(r"\\?.", part["members"], re.DOTALL)
+        return f"[{''.join(_JAVA_SPELLINGS_IN_CLASS.get(one, one) for one in members)}]"
+    return _JAVA_SPELLINGS.get(part[0], part[0])
 
 
 def _search(text: Column, pattern: str) -> Column:

@@ -90,9 +90,29 @@ def test_rules_and_models_agree_on_random_text(spark, rules):
     assert_agrees(spark, texts, F.array(maker, model_name("text", maker)), expected)
 
 
-def test_an_invalid_pattern_is_refused_by_number(spark):
+@pytest.mark.parametrize(
+    "pattern",
+    ["ZU{,2}R", "(?P<a>Z)(?P=a)", "Z[[]R", "A[B&&C]D", "Z[]R]", r"Z[^]\w]R", r"Z\[[\b&]", "Z{,}R"],
+)
+@pytest.mark.filterwarnings("ignore::FutureWarning")
+def test_patterns_mean_what_they_mean_to_python(spark, pattern):
+    rules, texts = [(1, pattern, "ZUR")], random_texts([*"ZZZUUR[]&\b  ", "ABD", "A&D", "Z[R"])
+    maker = MakerRules.load(frame(spark, rules, MAKER_RULES)).classify(F.col("text"))
+    assert any(brute_force.maker(text, rules) for text in texts)
+    assert_agrees(spark, texts, maker, lambda text: brute_force.maker(text, rules))
+
+
+def test_any_number_of_rules_classifies(spark):
+    rules = [(order, f"M{order}", f"MAKER {order}") for order in range(50_001)]
+    maker = MakerRules.load(frame(spark, rules, MAKER_RULES)).classify(F.col("text"))
+    expected = {"M7/X": "MAKER 7", "M50000 M3": "MAKER 50000", "M50001": None}
+    assert_agrees(spark, list(expected), maker, expected.get)
+
+
+@pytest.mark.parametrize("pattern", ["(OPEN", "(A)?(?(1)B|C)"])
+def test_a_pattern_that_cannot_run_is_refused_by_number(spark, pattern):
     with pytest.raises(DimensionError, match="rule 7"):
-        MakerRules.load(frame(spark, [(1, "ZUR", "ZUR"), (7, "(OPEN", "X")], MAKER_RULES))
+        MakerRules.load(frame(spark, [(1, "ZUR", "ZUR"), (7, pattern, "X")], MAKER_RULES))
 
 
 def test_month_arithmetic(spark):
