@@ -1,5 +1,6 @@
 """Group model names that differ only by alias, import prefix, engine or trim into families."""
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -17,35 +18,35 @@ from fleetcensus.workspace import checkpoint
 # The prefixes by which the registry marks an imported vehicle.
 IMPORT_PREFIXES = ("I", "IMP")
 
-# A word that follows this many different first words describes a version, not a model.
-TRIM_WORD_MODELS = 3
-
 _MODEL = ["montadora", "modelo"]
 
 
 def assign_families(models: DataFrame, rules: MakerRules) -> DataFrame:
     """Add ``family`` to a table with one row per maker and model.
 
-    Import prefixes and the maker's own aliases, which the rules supply, are removed. The family
-    is the first remaining word, plus the second if that is neither an engine (it has a digit) nor
-    a trim. Trim words are learned from the data, so there is no list to maintain. Families never
-    cross makers.
+    The maker's own aliases are removed, and so are leading import prefixes and names of other
+    makers; the rules supply all the names. The family is the first remaining word, the *stem*, plus
+    the second word unless that is an engine (it has a digit) or a trim. It is a trim if the same
+    maker also has the stem with no such word after it. Only a maker's own models are evidence, so
+    no other maker's can change its families.
     """
-    prefix = rf"\A(?:(?:{'|'.join(IMPORT_PREFIXES)})(?: |\z))++"
-    name = F.regexp_replace(squeeze(_without_aliases(rules)), prefix, "")
-    named = checkpoint(models.withColumn("words", F.split(name, " ")))
-
-    first, second = F.get("words", 0), F.col("word")
-    trims = checkpoint(
-        named.select(first.alias("first"), F.posexplode("words").alias("position", "word"))
-        .where("position > 0")
-        .groupBy("word")
-        .agg((F.count_distinct("first") >= TRIM_WORD_MODELS).alias("is_trim"))
-        .where("is_trim")
+    names = {*IMPORT_PREFIXES, *(rule.maker for rule in rules.rules)}
+    names |= {rule.pattern for rule in rules.rules if not rule.is_expression}
+    longest_first = sorted(filter(None, names), key=lambda name: (-len(name), name))
+    prefix = rf"\A(?:(?:{'|'.join(map(re.escape, longest_first))})(?: |\z))++"
+    words = F.split(F.regexp_replace(squeeze(_without_aliases(rules)), prefix, ""), " ")
+    second = F.get("words", 1)
+    named = checkpoint(
+        models.withColumn("words", words).select(
+            *models.columns,
+            F.get("words", 0).alias("stem"),
+            F.when(~second.rlike("[0-9]") & second.rlike(r"\p{L}"), second).alias("word"),
+        )
     )
-    belongs = F.isnull("is_trim") & ~second.rlike("[0-9]") & second.rlike(r"\p{L}")
-    return join_lookup(named.withColumn("word", F.get("words", 1)), trims, ["word"], "left").select(
-        *models.columns, F.concat_ws(" ", first, F.when(belongs, second)).alias("family")
+    evidence = {"stands_alone": (F.max, F.isnull("word"))}
+    family = F.concat_ws(" ", "stem", F.when(~F.col("stands_alone"), F.col("word")))
+    return with_group_aggregates(named, ["montadora", "stem"], "modelo", evidence).select(
+        *models.columns, family.alias("family")
     )
 
 
