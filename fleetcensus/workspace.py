@@ -1,5 +1,7 @@
 """Working storage in the cluster's shared folder, which outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
                 f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
             )
         folder = tempfile.mkdtemp(prefix="fleetcensus-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -78,6 +78,8 @@ def _as_arrow(spark, folder, name):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
