@@ -102,12 +102,13 @@ def compare_recounts(
     """Show by state how a month delivered again differs from the snapshot already stored.
 
     Snapshots are write-once, so such a recount is refused. This shows whether that matters. Only
-    the recounted months are conformed, and a null state is a group of its own.
+    the recounted months are conformed, and a null state is a group of its own. ``status`` is
+    ``compared``, or ``missing_columns`` if the recount lacks a required one and so has no figures.
     """
     stored_months = silver.select(*SNAPSHOT_KEY).distinct()
-    sound = snapshot_structure(raw_lines).where("complete")
-    recounts = checkpoint(sound.join(stored_months, list(SNAPSHOT_KEY), "semi"))
-    redelivered = only_snapshots(raw_lines, recounts)
+    delivered = snapshot_structure(raw_lines).select(*SNAPSHOT_KEY, "complete")
+    recounts = checkpoint(delivered.join(stored_months, list(SNAPSHOT_KEY), "semi"))
+    redelivered = only_snapshots(raw_lines, recounts.where("complete"))
     versions = {
         "stored_vehicles": only_snapshots(silver, recounts),
         "recounted_vehicles": conform.conform_lines(redelivered, dimensions),
@@ -116,9 +117,17 @@ def compare_recounts(
         rows.select(*SNAPSHOT_KEY, "uf", F.col("quantidade_veiculos").alias(name))
         for name, rows in versions.items()
     )
-    return (
+    totals = (
         stored.unionByName(recounted, allowMissingColumns=True)
         .groupBy(*SNAPSHOT_KEY, "uf")
         .agg(*(total(name).alias(name) for name in versions))
-        .withColumn("difference", F.col("recounted_vehicles") - F.col("stored_vehicles"))
+    )
+    recount = F.when(F.col("complete"), F.col("recounted_vehicles"))
+    return totals.join(recounts, list(SNAPSHOT_KEY)).select(
+        *SNAPSHOT_KEY,
+        "uf",
+        "stored_vehicles",
+        recount.alias("recounted_vehicles"),
+        (recount - F.col("stored_vehicles")).alias("difference"),
+        F.when(F.col("complete"), "compared").otherwise("missing_columns").alias("status"),
     )

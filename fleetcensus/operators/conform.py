@@ -4,7 +4,7 @@ The ``with_*`` steps work row by row on any frame. The operators built from them
 a column's distinct values only, and join the results back to the rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from fleetcensus.functions.months import year_of
 from fleetcensus.functions.numbers import parse_number
 from fleetcensus.functions.text import or_missing, repair_encoding, standardize
-from fleetcensus.operators.dictionary import Step, per_distinct_value
+from fleetcensus.operators.dictionary import Step, per_distinct_value, tally
 from fleetcensus.operators.makers import MakerRules, model_name
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.states import StateLookup
-from fleetcensus.operators.structure import enforce_schema, has_content, snapshot_structure
+from fleetcensus.operators.structure import enforce_schema, filled_cells, has_content, structure_of
 from fleetcensus.schemas import RAW_CELLS, SNAPSHOT_KEY, SNAPSHOTS, SOURCE_COLUMNS, Schema
 from fleetcensus.session import run_together
 from fleetcensus.workspace import checkpoint
@@ -41,6 +41,29 @@ class Dimensions:
         return cls(*run_together(state_lookup.sparkSession, loads))
 
 
+@dataclass(frozen=True)
+class Census:
+    """What one pass over raw lines tells: the months' ``structure`` and each cell's ``spellings``.
+
+    It serves for conforming any part of those lines, under any rules.
+    """
+
+    structure: DataFrame
+    spellings: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, raw_lines: DataFrame) -> "Census":
+        """Take the census."""
+        cells = list(SOURCE_COLUMNS.values())
+        lines = source_cells(raw_lines.withColumn("filled_cells", filled_cells()))
+        patterns, *spellings = tally(
+            lines.withColumns({cell: or_missing(cell) for cell in cells}),
+            [*SNAPSHOT_KEY, "filled_cells"],
+            *([cell] for cell in cells),
+        )
+        return cls(structure_of(patterns), dict(zip(cells, spellings)))
+
+
 def with_standard_text(rows: DataFrame, cell: str) -> DataFrame:
     """Standardise a cell in place, with null as ``NAN``."""
     return rows.withColumn(cell, standardize(or_missing(cell)))
@@ -89,7 +112,11 @@ def clean_cells(
 
 
 def conform(
-    cells: DataFrame, dimensions: Dimensions, keep: Schema | None = None, repair: bool = False
+    cells: DataFrame,
+    dimensions: Dimensions,
+    keep: Schema | None = None,
+    repair: bool = False,
+    census: Census | None = None,
 ) -> DataFrame:
     """Conform rows that have a dataset, a snapshot and the five source columns as raw text.
 
@@ -104,7 +131,8 @@ def conform(
     }
     if repair:
         steps = {cell: after_repair(cell, step) for cell, step in steps.items()}
-    silver = with_age(drop_unclassified(per_distinct_value(cells, steps)))
+    cleaned = per_distinct_value(cells, steps, census and census.spellings)
+    silver = with_age(drop_unclassified(cleaned))
     return enforce_schema(silver, {**(keep or {}), **SNAPSHOTS})
 
 
@@ -121,30 +149,24 @@ def source_cells(raw_lines: DataFrame) -> DataFrame:
 
 
 def conform_lines(
-    raw_lines: DataFrame, dimensions: Dimensions, keep: Schema | None = None
+    raw_lines: DataFrame,
+    dimensions: Dimensions,
+    keep: Schema | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Conform loaded raw lines, dropping the empty and the unclassified ones."""
-    # Filtering afterwards lets each dictionary scan one column instead of all six.
-    flagged = source_cells(raw_lines.withColumn("_filled", has_content(RAW_CELLS)))
-    conformed = conform(flagged, dimensions, {"_filled": "boolean", **(keep or {})})
-    return conformed.where("_filled").drop("_filled")
+    cells = source_cells(raw_lines.where(has_content(RAW_CELLS)))
+    return conform(cells, dimensions, keep, census=census)
 
 
 def conform_snapshots(raw_lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Conform whole months, rejecting those in which a required column is entirely null."""
-    silver, rejected = run_together(
-        raw_lines.sparkSession,
-        [partial(conform_lines, raw_lines, dimensions), partial(rejected_snapshots, raw_lines)],
-    )
+    census = Census.of(raw_lines)
+    rejected = checkpoint(census.structure.where("NOT complete").select(*SNAPSHOT_KEY))
+    silver = conform_lines(raw_lines, dimensions, census=census)
     return join_lookup(silver, rejected, SNAPSHOT_KEY, "anti")
 
 
-def rejected_snapshots(raw_lines: DataFrame) -> DataFrame:
-    """Return the keys of the raw snapshots that lack a required column."""
-    incomplete = snapshot_structure(raw_lines).where(~F.col("complete"))
-    return checkpoint(incomplete.select(*SNAPSHOT_KEY))
-
-
 def _cleaning_steps(texts: Iterable[str], numbers: Iterable[str]) -> dict[str, Step]:
     return {
         **{cell: partial(with_standard_text, cell=cell) for cell in texts},

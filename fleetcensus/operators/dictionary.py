@@ -5,7 +5,7 @@ classifying a cell costs many times more than looking the answer up, and the loo
 the scan into one code-generated stage.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,24 +13,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.text import or_missing
-from fleetcensus.operators.skew import Size, most_frequent
+from fleetcensus.operators.skew import fits_broadcast, most_used, row_bytes
 from fleetcensus.session import run_together
 from fleetcensus.workspace import checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def per_distinct_value(rows: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
+def tally(rows: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """Count the rows by each of several sets of columns, as ``uses``, in one pass over them."""
+    columns = list(dict.fromkeys(name for keys in key_sets for name in keys))
+    grouped = rows.groupingSets([list(keys) for keys in key_sets], *columns)
+    counts = checkpoint(grouped.agg(F.grouping_id().alias("_set"), F.count("*").alias("uses")))
+
+    def counts_by(keys: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+        return counts.where(F.col("_set") == left_out).select(*keys, "uses")
+
+    return [counts_by(keys) for keys in key_sets]
+
+
+def per_distinct_value(
+    rows: DataFrame, steps: Mapping[str, Step], spellings: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Apply to each named text column a row-wise step that depends on that column alone.
 
     A step sees null as ``NAN``. It may replace its column or add others, and must keep its rows
-    and the columns it doesn't know.
+    and the columns it doesn't know. One pass finds the values of all the columns, unless
+    ``spellings`` has the :func:`tally` of each, with null as ``NAN``, for these rows or more.
 
     The rows are never shuffled. Each step's results for the distinct values are broadcast as a
     dictionary. If they are too large for that, only those of the most frequent values are, and the
     rows that have a rarer one go through the step itself.
     """
-    builds = (partial(_Dictionary.build, rows, cell, step) for cell, step in steps.items())
+    if spellings is None:
+        filled = rows.select(*(or_missing(cell).alias(cell) for cell in steps))
+        spellings = dict(zip(steps, tally(filled, *([cell] for cell in steps))))
+    builds = (partial(_Dictionary.build, spellings[cell], cell, steps[cell]) for cell in steps)
     dictionaries = run_together(rows.sparkSession, builds)
     result = rows.withColumns({_key(cell): or_missing(cell) for cell in steps}).drop(*steps)
     for dictionary in dictionaries:
@@ -51,13 +70,13 @@ class _Dictionary:
     complete: bool
 
     @classmethod
-    def build(cls, rows: DataFrame, cell: str, step: Step) -> "_Dictionary":
-        values = rows.groupBy(or_missing(cell).alias(_key(cell))).agg(F.count("*").alias("_uses"))
-        entries = checkpoint(step(values.withColumn(cell, F.col(_key(cell)))))
-        size = Size.of(entries.drop("_uses"))
-        if not size.fits_broadcast:
-            entries = checkpoint(most_frequent(entries, "_uses", size.broadcast_rows))
-        return cls(cell, step, entries.drop("_uses"), size.fits_broadcast)
+    def build(cls, spellings: DataFrame, cell: str, step: Step) -> "_Dictionary":
+        values = spellings.toDF(_key(cell), "_uses").withColumn(cell, F.col(_key(cell)))
+        entries = checkpoint(step(values))
+        complete = fits_broadcast(entries.drop("_uses"))
+        if not complete:
+            entries = checkpoint(most_used(entries, "_uses", row_bytes(entries.drop("_uses"))))
+        return cls(cell, step, entries.drop("_uses"), complete)
 
     def look_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.entries), _key(self.cell), how)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetcensus.operators.skew import join_lookup
-from fleetcensus.session import full_parallelism
 from fleetcensus.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -31,7 +30,8 @@ def with_running_total(
     """Add ``position`` (from 1), ``running_total`` and ``group_total`` of a non-null weight."""
     so_far = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.col("_weight_before") + F.sum(weight).over(so_far)
-    placed = _one_slice_per_task(_with_offsets(_slice(rows, group, order), weight))
+    sliced = _slice(rows, group, order)
+    placed = _one_slice_per_task(_with_offsets(sliced, weight), sliced)
     return placed.select(*rows.columns, "position", running.alias("running_total"), "group_total")
 
 
@@ -47,7 +47,7 @@ def with_previous(
         .select(*_PIECE, F.lag("last").over(_across_slices()).alias("_carried"))
     )
     previous = F.coalesce(F.lag(wanted).over(_within_slice()), "_carried")
-    placed = _one_slice_per_task(join_lookup(sliced, checkpoint(carried), _PIECE))
+    placed = _one_slice_per_task(join_lookup(sliced, checkpoint(carried), _PIECE), sliced)
     return placed.select(*rows.columns, previous.alias("previous"))
 
 
@@ -84,9 +84,9 @@ def _with_offsets(sliced: DataFrame, weight: Column | str) -> DataFrame:
     return placed.withColumn("position", F.col("_sequence") + F.col("_shift"))
 
 
-def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+def _one_slice_per_task(placed: DataFrame, sliced: DataFrame) -> DataFrame:
     """Partition by slice number itself; hashing it would put several slices into one task."""
-    return sliced.repartitionById(full_parallelism(sliced.sparkSession), F.col("_slice"))
+    return placed.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col("_slice"))
 
 
 def _within_slice() -> WindowSpec:

@@ -1,7 +1,6 @@
 """Joins and group totals that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Iterable, Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,34 +14,23 @@ _ROW_OVERHEAD_BYTES = 48
 _SALTS_PER_PARTITION = 4
 
 
-class Size(NamedTuple):
-    """A generous measure of the memory that a table takes when it is broadcast."""
+def row_bytes(table: DataFrame) -> Column:
+    """Estimate generously the memory that a row of the table takes when it is broadcast."""
+    return F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
 
-    total_bytes: int
-    widest_row_bytes: int
 
-    @classmethod
-    def of(cls, table: DataFrame) -> "Size":
-        """Measure a table. This runs its plan, so checkpoint one that is costly to compute."""
-        row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-        total, widest = table.selectExpr(f"sum({row_bytes})", f"max({row_bytes})").first()
-        return cls(total or 0, widest or 0)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table. This runs its plan, so checkpoint one that is costly to compute."""
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the whole table may be broadcast."""
-        return self.total_bytes <= BROADCAST_BYTES
 
-    @property
-    def broadcast_rows(self) -> int:
-        """How many of the table's rows may be broadcast, whichever they are."""
-        return max(BROADCAST_BYTES // self.widest_row_bytes, 1)
+def most_used(counted: DataFrame, uses: str, size: Column) -> DataFrame:
+    """Keep the rows whose share of all uses is at least the share of a broadcast that they take.
 
-
-def most_frequent(counted: DataFrame, count: str, at_most: int) -> DataFrame:
-    """Keep the rows that hold at least one in ``at_most`` of the total count; no more can."""
-    whole = counted.agg(F.sum(count)).scalar()
-    return counted.where(F.col(count) >= whole / at_most)
+    The shares of the uses add up to one, so whichever rows those are, they fit into one broadcast.
+    """
+    whole = counted.agg(F.sum(uses)).scalar()
+    return counted.where(F.col(uses) / whole >= size / BROADCAST_BYTES)
 
 
 def join_lookup(
@@ -50,18 +38,21 @@ def join_lookup(
 ) -> DataFrame:
     """Join a large, possibly skewed table to a lookup that has one row per key.
 
-    The lookup's :class:`Size` decides the plan. A small one is broadcast and ``rows`` is never
+    The lookup's measured size decides the plan. A small one is broadcast and ``rows`` is never
     shuffled. Of a large one, only the entries of the hottest keys are; the remaining rows, among
     which no key is hot, take a shuffle join. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    keys, size = list(keys), Size.of(lookup)
-    if size.fits_broadcast:
+    keys = list(keys)
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # Comparing structs makes null a key like any other, so it can be hot too.
     key = F.struct(*keys)
     counted = rows.groupBy(key.alias("_hot_key")).count()
-    hot_keys = checkpoint(most_frequent(counted, "count", size.broadcast_rows).select("_hot_key"))
+    entry_sizes = lookup.select(key.alias("_hot_key"), row_bytes(lookup).alias("bytes"))
+    sized = checkpoint(counted.join(entry_sizes, "_hot_key", "left"))
+    size = F.coalesce("bytes", row_bytes(counted))
+    hot_keys = checkpoint(most_used(sized, "count", size).select("_hot_key"))
 
     def by_heat(table: DataFrame, part: str) -> DataFrame:
         return table.join(F.broadcast(hot_keys), key == F.col("_hot_key"), part)

@@ -76,21 +76,32 @@ def enforce_schema(table: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def filled_cells() -> Column:
+    """Give a raw line one bit for each of its cells that is not null."""
+    return sum(F.isnotnull(cell).cast("int") * 2**bit for bit, cell in enumerate(RAW_CELLS))
+
+
 def snapshot_structure(raw_lines: DataFrame) -> DataFrame:
     """Describe each raw snapshot's empty rows and all-null columns.
 
     ``missing`` lists the required ones among ``dropped_columns``. A snapshot is ``complete`` if
     there are none; any other is rejected by the Silver jobs.
     """
-    counts = raw_lines.groupBy(*SNAPSHOT_KEY).agg(
-        F.count("*").alias("all_rows"),
-        F.count_if(has_content(RAW_CELLS)).alias("kept_rows"),
-        *(F.count(cell).alias(cell) for cell in RAW_CELLS),
+    return structure_of(raw_lines.withColumns({"filled_cells": filled_cells(), "uses": F.lit(1)}))
+
+
+def structure_of(patterns: DataFrame) -> DataFrame:
+    """Do as :func:`snapshot_structure`, from the ``uses`` of each snapshot's ``filled_cells``."""
+    is_empty = F.col("filled_cells") == 0
+    counts = patterns.groupBy(*SNAPSHOT_KEY).agg(
+        F.sum(F.when(is_empty, F.col("uses")).otherwise(0)).alias("empty_rows"),
+        F.sum(F.when(is_empty, 0).otherwise(F.col("uses"))).alias("kept_rows"),
+        F.bit_or("filled_cells").alias("filled_cells"),
     )
     missing = _unfilled(REQUIRED_CELLS)
     return counts.select(
         *SNAPSHOT_KEY,
-        (F.col("all_rows") - F.col("kept_rows")).alias("empty_rows"),
+        "empty_rows",
         "kept_rows",
         _unfilled(RAW_CELLS).alias("dropped_columns"),
         (F.size(missing) == 0).alias("complete"),
@@ -99,7 +110,8 @@ def snapshot_structure(raw_lines: DataFrame) -> DataFrame:
 
 
 def _unfilled(cells: Iterable[str]) -> Column:
-    return F.array_compact(F.array(*(F.when(F.col(cell) == 0, cell) for cell in cells)))
+    bits = {cell: F.getbit("filled_cells", F.lit(RAW_CELLS.index(cell))) for cell in cells}
+    return F.array_compact(F.array(*(F.when(bit == 0, cell) for cell, bit in bits.items())))
 
 
 def _silver_name(bronze_name: str) -> str:
