@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.operators.fingerprints import last_hashes
-from fleetcensus.sources.catalog import parse_responses
+from fleetcensus.sources.catalog import choose_resources, parse_responses
+from fleetcensus.sources.picks import newest_downloads, read_picked
+from fleetcensus.workspace import checkpoint
 
 
 def dataset_freshness(
@@ -14,29 +16,28 @@ def dataset_freshness(
 ) -> DataFrame:
     """Show at which step a dataset has stalled: the catalogue, the download or the run.
 
-    ``last_listed`` is its last successful poll. ``waiting`` is true if its latest download is not
-    the file that its last run took in.
+    ``last_listed`` is its last successful poll. ``waiting`` is true if the download that a run
+    would pick now is not the file that its last run took in. No other download is read.
     """
     listed_at = F.when(F.isnull("problem"), F.col("fetched_at"))
-    latest_download = F.max(F.struct("landed_at", "file_id", "md5"))
+    picks = checkpoint(newest_downloads(choose_resources(responses), landed_files))
     steps = (
         parse_responses(responses)
         .groupBy("dataset")
         .agg(F.max("fetched_at").alias("last_polled"), F.max(listed_at).alias("last_listed")),
-        landed_files.withColumn("md5", F.md5("content"))
-        .groupBy("dataset")
-        .agg(latest_download.alias("download")),
+        landed_files.groupBy("dataset").agg(F.max("landed_at").alias("last_landed")),
+        read_picked(landed_files, picks).select("dataset", F.md5("content").alias("picked_md5")),
         last_hashes(hashes),
         hashes.groupBy("dataset").agg(F.max("saved_at").alias("last_run")),
         silver.groupBy("dataset").agg(F.max("snapshot").alias("last_snapshot")),
     )
-    landed_md5 = F.col("download.md5")
+    picked = F.col("picked_md5")
     return reduce(lambda joined, step: joined.join(step, "dataset", "full"), steps).select(
         "dataset",
         "last_polled",
         "last_listed",
-        F.col("download.landed_at").alias("last_landed"),
+        "last_landed",
         "last_run",
         "last_snapshot",
-        (landed_md5.isNotNull() & ~landed_md5.eqNullSafe(F.col("md5"))).alias("waiting"),
+        (picked.isNotNull() & ~picked.eqNullSafe(F.col("md5"))).alias("waiting"),
     )

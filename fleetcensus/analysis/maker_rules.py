@@ -9,12 +9,12 @@ from fleetcensus.analysis.texts import text_totals
 from fleetcensus.functions.literals import nested_literal
 from fleetcensus.functions.numbers import total
 from fleetcensus.functions.text import words
-from fleetcensus.operators.conform import with_number, with_standard_text
+from fleetcensus.operators.conform import Census, source_cells, with_number, with_standard_text
 from fleetcensus.operators.dictionary import per_distinct_value
 from fleetcensus.operators.makers import MakerRules
 from fleetcensus.operators.ordering import with_rank
 from fleetcensus.operators.skew import join_lookup
-from fleetcensus.operators.structure import has_content, snapshot_structure
+from fleetcensus.operators.structure import has_content
 from fleetcensus.schemas import MAKER_RULES, RAW_CELLS, SNAPSHOT_KEY
 from fleetcensus.workspace import checkpoint
 
@@ -85,17 +85,21 @@ def rule_change_impact(raw_lines: DataFrame, rules: MakerRules, draft: MakerRule
     )
 
 
-def restatement_impact(raw_lines: DataFrame, rules: MakerRules, revised: MakerRules) -> DataFrame:
+def restatement_impact(
+    raw_lines: DataFrame, census: Census, rules: MakerRules, revised: MakerRules
+) -> DataFrame:
     """Count the rows that revised rules would add to, remove from or move in each snapshot."""
 
     def classify(texts: DataFrame) -> DataFrame:
         return _with_both_makers(with_standard_text(texts, _TEXT), rules, revised).drop(_TEXT)
 
+    vehicles = "quantidade_veiculos"
     lines = per_distinct_value(
-        raw_lines.withColumn("filled", has_content(RAW_CELLS)),
-        {_TEXT: classify, "qtd_veiculos": partial(with_number, cell="qtd_veiculos")},
+        source_cells(raw_lines.where(has_content(RAW_CELLS))),
+        {_TEXT: classify, vehicles: partial(with_number, cell=vehicles)},
+        census.spellings,
     )
-    old, new, count = F.isnotnull("old_maker"), F.isnotnull("new_maker"), F.col("qtd_veiculos")
+    old, new, count = F.isnotnull("old_maker"), F.isnotnull("new_maker"), F.col(vehicles)
     measures = {
         "gained_rows": F.count_if(new & ~old),
         "lost_rows": F.count_if(old & ~new),
@@ -106,10 +110,10 @@ def restatement_impact(raw_lines: DataFrame, rules: MakerRules, revised: MakerRu
         "new_vehicles": total(F.when(new, count)),
     }
     return (
-        lines.where(F.col("filled") & (old | new))
+        lines.where(old | new)
         .groupBy(*SNAPSHOT_KEY)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .join(snapshot_structure(raw_lines).where("complete"), list(SNAPSHOT_KEY))
+        .join(census.structure.where("complete"), list(SNAPSHOT_KEY))
         .withColumn("restated", F.expr("gained_rows + lost_rows + moved_rows > 0"))
         .select(*SNAPSHOT_KEY, "restated", *measures)
     )

@@ -3,15 +3,20 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetcensus.functions.months import add_months
 from fleetcensus.jobs.backfill import backfill
 from fleetcensus.jobs.bronze import ingest
-from fleetcensus.jobs.gold import refresh_gold
+from fleetcensus.jobs.gold import refresh_gold, reissue_gold
 from fleetcensus.jobs.publish import publish
 from fleetcensus.jobs.refresh import refresh
-from fleetcensus.jobs.silver import build_snapshots, snapshot_from_table
+from fleetcensus.jobs.replay import replay
+from fleetcensus.jobs.restatement import SnapshotVersions, restate
+from fleetcensus.jobs.silver import build_snapshots, snapshot_from_table, snapshots_from_bronze
 from fleetcensus.plans import all_queries
 from fleetcensus.session import cluster_session
 from fleetcensus.sources import landing
@@ -70,11 +75,20 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--lake", required=True, help="folder of the lake")
         return options
 
-    for command in (_refresh, _bronze):
-        add(command).add_argument("--landing", help="read polls and downloads from this folder")
-    for command in (_silver, _backfill, _gold, _publish):
+    refreshing = add(_refresh)
+    refreshing.add_argument("--snapshot", type=_month, help="yyyymm; default: each poll's month")
+    for options in (refreshing, add(_bronze)):
+        options.add_argument("--landing", help="read polls and downloads from this folder")
+    add(_replay).add_argument("--lag", type=int, default=0, help="months from a period to its poll")
+    add(_conform).add_argument("--snapshot", required=True, type=_month, help="month, as yyyymm")
+    for command in (_silver, _backfill, _restate, _gold, _publish):
         add(command)
 
+    reissue = add(_reissue)
+    reissue.add_argument("--dataset", required=True)
+    reissue.add_argument("--snapshot", required=True, type=_month, help="month, as yyyymm")
+    reissue.add_argument("--baseline", type=_month, help="month to measure net additions against")
+
     load = add(_load)
     load.add_argument("path", help="file or folder of semicolon-separated text")
     load.add_argument("--dataset", required=True)
@@ -92,7 +106,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _refresh(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     """Take every changed dataset through Bronze, Silver and Gold."""
-    return refresh(*_polls(tables, arguments), tables.dimensions(), _lake(tables, arguments))
+    inputs = *_polls(tables, arguments), tables.dimensions()
+    return refresh(*inputs, _lake(tables, arguments), snapshot=arguments.snapshot)
+
+
+def _replay(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    """Rebuild the monthly history by replaying the refresh at every archived poll."""
+    archive = tables.checked("catalog_responses"), tables.checked("landed_files")
+    period_of = partial(add_months, months=-arguments.lag)
+    return replay(*archive, tables.dimensions(), _lake(tables, arguments), period_of)
 
 
 def _bronze(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
@@ -100,6 +122,13 @@ def _bronze(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     return ingest(*_polls(tables, arguments), _lake(tables, arguments))
 
 
+def _conform(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    """Store each dataset's latest Bronze table as the snapshot of a given month."""
+    lake = _lake(tables, arguments)
+    latest = lake.bronze.latest_tables()
+    return snapshots_from_bronze(latest, arguments.snapshot, tables.dimensions(), lake)
+
+
 def _silver(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     """Store the months of the raw lines that have no snapshot yet."""
     raw_lines = tables.checked("fleet_bronze")
@@ -111,6 +140,13 @@ def _backfill(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     return backfill(tables.checked("fleet_bronze"), tables.dimensions(), _lake(tables, arguments))
 
 
+def _restate(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    """Store the raw lines under the draft maker rules as a new version."""
+    versions = SnapshotVersions(tables.spark, f"{arguments.lake}/versions")
+    draft = tables.maker_rules("dim_montadoras_draft")
+    return restate(tables.checked("fleet_bronze"), tables.dimensions(), draft, versions)
+
+
 def _gold(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     """Rebuild Gold from each dataset's current snapshot."""
     lake = _lake(tables, arguments)
@@ -118,6 +154,16 @@ def _gold(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     return lake.gold.outputs.read()
 
 
+def _reissue(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
+    """Rebuild one dataset's Gold for any stored month, against any other."""
+    lake, chosen = _lake(tables, arguments), (arguments.snapshot, arguments.baseline)
+    pair = tables.spark.range(1).select(
+        F.lit(arguments.dataset), *(F.lit(month).cast("int") for month in chosen)
+    )
+    reissue_gold(lake, pair.toDF("dataset", "snapshot", "baseline_snapshot"))
+    return lake.gold.outputs.read()
+
+
 def _publish(tables: Tables, arguments: argparse.Namespace) -> DataFrame:
     """Copy Gold to the database named in spark.fleetcensus.serving.url."""
     with serving_database(tables.spark) as database:

@@ -31,6 +31,10 @@ class SnapshotExistsError(FleetCensusError):
     """A month that is already stored was written again."""
 
 
+class UnknownSnapshotError(FleetCensusError):
+    """A month that was asked for is not stored."""
+
+
 class EmptySnapshotError(FleetCensusError):
     """No row of a month survived conforming."""
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetcensus.functions.months import utc_month
 from fleetcensus.operators.layouts import with_column_names
-from fleetcensus.operators.skew import join_lookup
 from fleetcensus.session import run_together
 from fleetcensus.sources.catalog import choose_resources
 from fleetcensus.sources.downloads import Scan, scan_downloads
+from fleetcensus.sources.picks import newest_downloads, read_picked
 from fleetcensus.stores.lake import Lake
 from fleetcensus.workspace import checkpoint, scratch_folder
 
@@ -22,7 +22,7 @@ class Intake:
 
     ``datasets`` has one row per dataset. Its ``status`` is the first that applies of
     ``catalog_error``, ``no_resource``, ``not_landed``, ``unchanged``, ``unreadable`` and
-    ``ingested``; ``snapshot`` is the month of its latest poll.
+    ``ingested``; ``snapshot`` is the month that its file counts as, by default that of its poll.
     """
 
     datasets: DataFrame
@@ -35,25 +35,25 @@ class Intake:
 
 
 def take_in(
-    responses: DataFrame, landed_files: DataFrame, last_hashes: DataFrame, folder: str
+    responses: DataFrame,
+    landed_files: DataFrame,
+    last_hashes: DataFrame,
+    folder: str,
+    snapshot: int | None = None,
 ) -> Intake:
     """Find each dataset's newest download and parse it, unless its hash is the last one seen.
 
     Downloads are picked by their descriptions alone. Their bytes are then read once, to be hashed
     and, if they changed, parsed.
     """
-    newest = F.max(F.struct("landed_at", "file_id"))["file_id"].alias("file_id")
     picks = checkpoint(
-        choose_resources(responses)
-        .join(landed_files.groupBy("dataset", "url").agg(newest), ["dataset", "url"], "left")
+        newest_downloads(choose_resources(responses), landed_files)
         .join(last_hashes.withColumnRenamed("md5", "last_md5"), "dataset", "left")
-        .withColumn("snapshot", utc_month("fetched_at"))
-        .select("dataset", "snapshot", "status", "url", "bronze_name", "file_id", "last_md5")
+        .withColumn("snapshot", utc_month("fetched_at") if snapshot is None else F.lit(snapshot))
     )
-    landed = picks.where("file_id IS NOT NULL").select("file_id", "last_md5")
     unchanged = F.col("md5").eqNullSafe(F.col("last_md5"))
     downloads = (
-        join_lookup(landed_files, landed, ["file_id"])
+        read_picked(landed_files, picks, "last_md5")
         .withColumn("md5", F.md5("content"))
         .withColumn("content", F.when(~unchanged, F.col("content")))
         .select("file_id", "dataset", "format", "md5", "content")
@@ -79,7 +79,7 @@ def ingest(responses: DataFrame, landed_files: DataFrame, lake: Lake) -> DataFra
     """
     with scratch_folder(lake.spark, "bronze") as folder:
         intake = take_in(responses, landed_files, lake.ledger.last_hashes(), folder)
-        write = partial(lake.bronze.write, intake.scan.all_records, intake.ingested)
+        write = partial(lake.bronze.write, intake.scan.records, intake.ingested)
         _, summary = run_together(lake.spark, [write, partial(_summary, intake)])
     lake.ledger.record(intake.ingested.select("dataset", "md5"))
     return summary

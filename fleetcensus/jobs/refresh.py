@@ -8,31 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.jobs.bronze import Intake, take_in
-from fleetcensus.jobs.gold import compute_gold, previous_rows, refresh_gold
+from fleetcensus.jobs.gold import compute_gold, previous_snapshots, write_gold
 from fleetcensus.operators.conform import Dimensions, conform
+from fleetcensus.operators.history import current_snapshots
 from fleetcensus.operators.layouts import required_cells, with_layout
 from fleetcensus.operators.structure import enforce_schema
 from fleetcensus.schemas import SNAPSHOT_KEY
 from fleetcensus.session import run_together
-from fleetcensus.stores.gold import NET_ADDITIONS
+from fleetcensus.stores.gold import NET_ADDITIONS, table_names
 from fleetcensus.stores.lake import Lake
+from fleetcensus.stores.manifests import RESULTS
 from fleetcensus.stores.parquet import empty_table
 from fleetcensus.workspace import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# What the manifest says about a refreshed dataset.
-_RESULTS = {
-    "dataset": "string",
-    "bronze_name": "string",
-    "md5": "string",
-    "previous_snapshot": "int",
-    "gold_tables": "int",
-    "silver_rows": "bigint",
-    "total_veiculos": "double",
-    "entrada_liquida": "double",
-    "table_names": "array<string>",
-}
+_KEY = list(SNAPSHOT_KEY)
 
 
 def log_layer(layer: str) -> None:
@@ -46,10 +37,12 @@ def refresh(
     dimensions: Dimensions,
     lake: Lake,
     after_layer: Callable[[str], None] = log_layer,
+    snapshot: int | None = None,
 ) -> DataFrame:
     """Bring the lake up to date and return the run's manifest, with one row per dataset.
 
-    A dataset with a new, readable file is ``refreshed``, unless its month is already stored
+    The files count as the month ``snapshot``, by default that of each dataset's latest poll. A
+    dataset with a new, readable file is ``refreshed``, unless that month is already stored
     (``snapshot_exists``) or the file has ``missing_columns`` or ``no_rows``. Any other keeps the
     status of its :class:`Intake`. A bad dataset never affects another.
 
@@ -58,28 +51,64 @@ def refresh(
     """
     with scratch_folder(lake.spark, "refresh") as folder:
         last_hashes = lake.ledger.last_hashes(with_snapshot=True)
-        intake = take_in(responses, landed_files, last_hashes, folder)
-        write = partial(lake.bronze.write, intake.scan.all_records, intake.ingested)
+        intake = take_in(responses, landed_files, last_hashes, folder, snapshot)
+        write = partial(lake.bronze.write, intake.scan.records, intake.ingested)
         _, offers = run_together(lake.spark, [write, partial(_new_months, intake, lake)])
         after_layer("bronze")
 
         staged = _stage_silver(offers, intake.scan.records, dimensions, lake)
         after_layer("silver")
 
-    refreshed = checkpoint(_with_previous_snapshot(offers.join(staged, list(SNAPSHOT_KEY)), lake))
-    _undo_abandoned_gold(refreshed, lake)
-    results = _write_gold(refreshed, lake)
-    after_layer("gold")
-
-    manifest = checkpoint(_statuses(intake, offers, staged).join(results, "dataset", "left"))
-    lake.add_report("manifest", manifest.where("status != 'unchanged'"))
-    lake.ledger.record(refreshed.select(*SNAPSHOT_KEY, "md5"))
-    return manifest
+    refreshed = checkpoint(_with_previous_snapshot(offers.join(staged, _KEY), lake))
+    undo_abandoned_gold(refreshed, lake)
+    if refreshed.isEmpty():
+        results = empty_table(lake.spark, RESULTS)
+        after_layer("gold")
+    else:
+        reads = (
+            partial(lake.silver.staged_rows, refreshed),
+            partial(lake.silver.rows, previous_snapshots(refreshed)),
+        )
+        gold = compute_gold(*run_together(lake.spark, reads), refreshed)
+        lake.gold.write(gold.tables, refreshed)
+        after_layer("gold")
+        runs = refreshed.withColumn("run_id", F.lit(lake.ledger.next_run_id()))
+        results = commit_runs(runs, gold.totals, gold.tables[NET_ADDITIONS], lake)
+    return _manifest(intake, offers, results)
+
+
+def commit_runs(runs: DataFrame, totals: DataFrame, by_state: DataFrame, lake: Lake) -> DataFrame:
+    """Store the manifests of runs whose tables are all written, then enter them in the ledger.
+
+    ``totals`` and ``by_state`` have their snapshots' sums and net additions. Returns the manifests.
+    """
+    growth = by_state.groupBy(_KEY).agg(F.sum("entrada_liquida").alias("net"))
+    figures = {
+        "table_names": table_names(),
+        "gold_tables": F.array_size(table_names()),
+        "silver_rows": F.col("row_count"),
+        "entrada_liquida": F.when(F.isnotnull("previous_snapshot"), F.coalesce("net", F.lit(0))),
+    }
+    results = checkpoint(runs.join(totals, _KEY).join(growth, _KEY, "left").withColumns(figures))
+    lake.manifests.write(results)
+    lake.ledger.record(results.select(*SNAPSHOT_KEY, "md5", "run_id"))
+    return enforce_schema(results, RESULTS)
+
+
+def undo_abandoned_gold(refreshed: DataFrame, lake: Lake) -> None:
+    """Take back the Gold that a stopped run wrote for months which this run does not finish."""
+    written = lake.gold.outputs.read().where("snapshot IS NOT NULL")
+    unrecorded = written.join(lake.silver.months(), _KEY, "anti")
+    unfinished = unrecorded.unionByName(lake.gold.interrupted())
+    abandoned = unfinished.select("dataset").subtract(refreshed.select("dataset"))
+    if not abandoned.isEmpty():
+        stored = current_snapshots(lake.silver.months().join(abandoned, "dataset", "semi"))
+        write_gold(lake, checkpoint(abandoned.join(stored, "dataset", "left")), keep_others=True)
 
 
 def _new_months(intake: Intake, lake: Lake) -> DataFrame:
     """Find the layout of each ingested file whose month is not stored yet."""
-    new = intake.ingested.join(lake.silver.months(), list(SNAPSHOT_KEY), "anti")
+    new = intake.ingested.join(lake.silver.months(), _KEY, "anti")
     return with_layout(new, intake.scan.records)
 
 
@@ -103,45 +132,18 @@ def _with_previous_snapshot(files: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def _undo_abandoned_gold(refreshed: DataFrame, lake: Lake) -> None:
-    """Rebuild Gold if a stopped run wrote it for a month that this run does not finish."""
-    unfinished = lake.gold.outputs.read().join(lake.silver.months(), list(SNAPSHOT_KEY), "anti")
-    if not unfinished.join(refreshed, "dataset", "anti").isEmpty():
-        refresh_gold(lake)
-
-
-def _write_gold(refreshed: DataFrame, lake: Lake) -> DataFrame:
-    """Overwrite the refreshed datasets' Gold rows and return their manifest entries."""
-    if refreshed.isEmpty():
-        return empty_table(lake.spark, _RESULTS)
-    reads = partial(lake.silver.staged_rows, refreshed), partial(previous_rows, lake, refreshed)
-    gold = compute_gold(*run_together(lake.spark, reads))
-    lake.gold.write(gold.tables, refreshed)
-
-    by_state = gold.tables[NET_ADDITIONS]
-    growth = by_state.groupBy("dataset").agg(F.sum("entrada_liquida").alias("net"))
-    has_history = F.col("previous_snapshot").isNotNull()
-    results = (
-        refreshed.join(gold.totals, list(SNAPSHOT_KEY))
-        .join(lake.gold.outputs.read(), list(SNAPSHOT_KEY))
-        .join(growth, "dataset", "left")
-        .withColumnRenamed("row_count", "silver_rows")
-        .withColumn("gold_tables", F.array_size("table_names"))
-        .withColumn("entrada_liquida", F.when(has_history, F.coalesce("net", F.lit(0))))
-    )
-    return enforce_schema(results, _RESULTS)
-
-
-def _statuses(intake: Intake, offers: DataFrame, staged: DataFrame) -> DataFrame:
+def _manifest(intake: Intake, offers: DataFrame, results: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("status") != "ingested", F.col("status"))
         .when(F.col("missing").isNull(), "snapshot_exists")
         .when(F.array_size("missing") > 0, "missing_columns")
-        .when(F.col("staged").isNull(), "no_rows")
+        .when(F.col("md5").isNull(), "no_rows")
         .otherwise("refreshed")
     )
     return (
-        intake.datasets.join(offers.select("dataset", "missing"), "dataset", "left")
-        .join(staged.select("dataset", F.lit(True).alias("staged")), "dataset", "left")
-        .select(*SNAPSHOT_KEY, status.alias("status"))
+        intake.datasets.select(*SNAPSHOT_KEY, "status")
+        .join(offers.select("dataset", "missing"), "dataset", "left")
+        .join(results, _KEY, "left")
+        .withColumn("status", status)
+        .drop("missing")
     )

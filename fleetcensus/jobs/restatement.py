@@ -1,58 +1,95 @@
-"""Restate Silver under revised maker rules while keeping the first version for audit."""
+"""Restate Silver under revised maker rules, any number of times, keeping each version for audit."""
 
+import re
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcensus.analysis.maker_rules import restatement_impact
+from fleetcensus.functions.literals import nested_literal
 from fleetcensus.jobs.silver import build_snapshots
-from fleetcensus.operators.conform import Dimensions
-from fleetcensus.operators.history import only_snapshots
+from fleetcensus.operators.conform import Census, Dimensions
 from fleetcensus.operators.makers import MakerRules
-from fleetcensus.schemas import SNAPSHOT_KEY
+from fleetcensus.schemas import MAKER_RULES, SNAPSHOT_KEY, SNAPSHOTS, ddl
 from fleetcensus.session import run_together
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.lake import Lake
-from fleetcensus.workspace import checkpoint
+from fleetcensus.stores.parquet import empty_table
+from fleetcensus.workspace import checkpoint, child_names
 
-ORIGINAL, RESTATED = 1, 2
+ORIGINAL = 1
+
+# ``version`` holds a snapshot's current rows, which agree with the rules of ``rules_version``.
+_POINTERS = {**SNAPSHOT_KEY, "version": "int", "rules_version": "int"}
 
 
 class SnapshotVersions:
     """A lake for each version, and a table of which version of each snapshot is ``current``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.original = Lake(spark, f"{root}/version={ORIGINAL}")
-        self.restated = Lake(spark, f"{root}/version={RESTATED}")
-        pointers = {**SNAPSHOT_KEY, "version": "int"}
-        self.current = KeyedTable(spark, f"{root}/current", pointers, SNAPSHOT_KEY)
+        self.spark = spark
+        self.root = root
+        self.current = KeyedTable(spark, f"{root}/current", _POINTERS, SNAPSHOT_KEY)
+
+    def lake(self, version: int) -> Lake:
+        """Open one version."""
+        return Lake(self.spark, f"{self.root}/version={version}")
 
     def current_rows(self) -> DataFrame:
         """Read every snapshot in its current version."""
-        pointers, version = self.current.read(), F.col("version")
-        return self.original.silver.rows(pointers.where(version == ORIGINAL)).unionByName(
-            self.restated.silver.rows(pointers.where(version == RESTATED))
+        pointers = checkpoint(self.current.read())
+        versions = (
+            self.lake(version).silver.rows(pointers.where(F.col("version") == version))
+            for (version,) in pointers.select("version").distinct().collect()
         )
+        return reduce(DataFrame.unionByName, versions, empty_table(self.spark, SNAPSHOTS))
+
+    def begin(self, rules: MakerRules) -> int:
+        """Open a version that no run has used, not even a stopped one, and store its rules."""
+        folders = map(re.compile(r"version=(\d+)").fullmatch, child_names(self.spark, self.root))
+        version = max([ORIGINAL, *(int(folder[1]) for folder in folders if folder)]) + 1
+        rows = [dict(zip(MAKER_RULES, rule)) for rule in rules.rules]
+        table = F.inline(nested_literal(rows, f"array<struct<{ddl(MAKER_RULES)}>>"))
+        self.spark.range(1).select(table).write.parquet(f"{self.lake(version).root}/rules")
+        return version
+
+    def rules(self, version: int) -> MakerRules:
+        """Read the rules under which a version was restated."""
+        return MakerRules.load(self.spark.read.parquet(f"{self.lake(version).root}/rules"))
 
 
 def restate(
     raw_lines: DataFrame, dimensions: Dimensions, revised: MakerRules, versions: SnapshotVersions
 ) -> DataFrame:
-    """Store every month under the rules in use, and again where the revised rules change a row.
+    """Make the revised rules current for every month of the raw lines, and say what they change.
 
-    The pointers move only after both versions are written. Returns what changes in each month.
+    A month that is new is stored as version 1, under the rules in ``dimensions``. Changes are
+    measured against the rules of the last restatement, or against those if there was none. A month
+    that changes, or that missed the last restatement, is written as a new version. The pointers
+    move only after that.
     """
+    key, census, pointers = list(SNAPSHOT_KEY), Census.of(raw_lines), versions.current.read()
+    in_force = pointers.agg(F.max("rules_version")).first()[0] or ORIGINAL
+    rules = dimensions.makers if in_force == ORIGINAL else versions.rules(in_force)
+    version = versions.begin(revised)
 
-    def write_restated() -> DataFrame:
-        impact = checkpoint(restatement_impact(raw_lines, dimensions.makers, revised))
-        affected = only_snapshots(raw_lines, impact.where("restated"))
-        build_snapshots(affected, replace(dimensions, makers=revised), versions.restated)
-        return impact
+    def write_revision() -> tuple[DataFrame, DataFrame]:
+        impact = checkpoint(restatement_impact(raw_lines, census, rules, revised))
+        is_due = F.col("restated") | (F.coalesce("rules_version", F.lit(ORIGINAL)) < in_force)
+        months = checkpoint(
+            census.structure.where("complete")
+            .join(impact.select(*key, "restated"), key, "left")
+            .join(pointers, key, "left")
+            .withColumn("version", F.coalesce(F.when(is_due, version), "version", F.lit(ORIGINAL)))
+        )
+        due = replace(census, structure=months.where(F.col("version") == version))
+        build_snapshots(raw_lines, replace(dimensions, makers=revised), versions.lake(version), due)
+        return impact, months
 
-    write_original = partial(build_snapshots, raw_lines, dimensions, versions.original)
-    _, impact = run_together(raw_lines.sparkSession, [write_original, write_restated])
-    version = F.when(F.col("restated"), RESTATED).otherwise(ORIGINAL)
-    versions.current.upsert(impact.withColumn("version", version))
+    original = versions.lake(ORIGINAL)
+    write_original = partial(build_snapshots, raw_lines, dimensions, original, census)
+    _, (impact, months) = run_together(versions.spark, [write_original, write_revision])
+    versions.current.upsert(months.withColumn("rules_version", F.lit(version)))
     return impact

@@ -1,4 +1,4 @@
-"""From raw lines or a raw table to write-once Silver snapshots."""
+"""From raw lines, Bronze or a raw table to write-once Silver snapshots."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fleetcensus.analysis.quality import model_violations
 from fleetcensus.errors import ModelContractError
 from fleetcensus.operators import structure
-from fleetcensus.operators.conform import Dimensions, conform, conform_lines
+from fleetcensus.operators.conform import Census, Dimensions, conform, conform_lines
 from fleetcensus.operators.history import in_months_of
+from fleetcensus.operators.layouts import required_cells, with_layout
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.schemas import LINE_KEY, SNAPSHOT_KEY, SOURCE_COLUMNS
 from fleetcensus.session import full_parallelism
@@ -15,22 +16,28 @@ from fleetcensus.stores.lake import Lake
 from fleetcensus.workspace import checkpoint
 
 
-def build_snapshots(raw_lines: DataFrame, dimensions: Dimensions, lake: Lake) -> DataFrame:
+def build_snapshots(
+    raw_lines: DataFrame, dimensions: Dimensions, lake: Lake, census: Census | None = None
+) -> DataFrame:
     """Offer every month of the raw lines to the lake, and return each one's ``status``.
 
     A month is ``refused`` if it is already stored, has ``missing_columns`` (named in ``missing``)
     if a required one is entirely null, has ``no_rows`` if none is classified, and is otherwise
     ``written``. The months not written are reported as ``rejected_snapshots``.
+
+    The lines are read twice, or once if their ``census`` is given. Only its months are offered.
     """
+    census = census or Census.of(raw_lines)
     key = list(SNAPSHOT_KEY)
+    stored = lake.silver.months().withColumn("stored", F.lit(True))
     verdict = F.when(F.col("stored"), "refused").when(~F.col("complete"), "missing_columns")
     offers = checkpoint(
-        structure.snapshot_structure(raw_lines)
-        .join(lake.silver.months().withColumn("stored", F.lit(True)), key, "left")
-        .select(*key, verdict.alias("verdict"), "missing", "kept_rows")
+        census.structure.join(stored, key, "left").select(
+            *key, verdict.alias("verdict"), "missing", "kept_rows"
+        )
     )
     accepted = offers.where("verdict IS NULL")
-    silver = conform_lines(in_months_of(raw_lines, accepted), dimensions, keep=LINE_KEY)
+    silver = conform_lines(in_months_of(raw_lines, accepted), dimensions, LINE_KEY, census)
     added = lake.silver.add(_clustered(silver, accepted), accepted)
 
     written = added.withColumn("outcome", F.lit("written"))
@@ -40,6 +47,38 @@ def build_snapshots(raw_lines: DataFrame, dimensions: Dimensions, lake: Lake) ->
     return statuses
 
 
+def snapshots_from_bronze(
+    tables: DataFrame, snapshot: int, dimensions: Dimensions, lake: Lake
+) -> DataFrame:
+    """Store Bronze tables as the month ``snapshot`` of their datasets, without any download.
+
+    ``tables`` has one entry of ``lake.bronze.tables`` per dataset. Returns each one's ``status``
+    and ``missing`` columns as :func:`build_snapshots` does, and reports those not written as
+    ``rejected_tables``. Neither Bronze nor any hash changes.
+    """
+    key, identity = list(SNAPSHOT_KEY), F.col("path").alias("file_id")
+    names = (F.col("column_names").alias(name) for name in ("headers", "bronze_columns"))
+    files = tables.select(identity, "dataset", "bronze_name", *names).withColumns(
+        {"snapshot": F.lit(snapshot), "problem": F.lit(None)}
+    )
+    records = lake.bronze.records(tables).select(identity, "fields")
+    stored = lake.silver.months().withColumn("stored", F.lit(True))
+    offers = with_layout(files.join(stored, key, "left"), records)
+    silver = conform(required_cells(offers.where("stored IS NULL"), records), dimensions)
+    written = lake.silver.add(silver, offers).withColumn("outcome", F.lit("written"))
+
+    status = (
+        F.when(F.col("stored"), "refused")
+        .when(F.array_size("missing") > 0, "missing_columns")
+        .otherwise(F.coalesce("outcome", F.lit("no_rows")))
+    )
+    statuses = offers.join(written, key, "left").select(
+        *key, "bronze_name", status.alias("status"), "missing"
+    )
+    lake.add_report("rejected_tables", statuses.where("status != 'written'"))
+    return statuses
+
+
 def describe_store(lake: Lake, statuses: DataFrame) -> DataFrame:
     """Measure what the lake holds for every stored or offered month; the former are ``kept``."""
     held = lake.silver.rows().groupBy(*SNAPSHOT_KEY)

@@ -14,12 +14,14 @@ _REQUIRED = sorted(SOURCE_COLUMNS.values())
 
 
 def with_column_names(files: DataFrame) -> DataFrame:
-    """Repair each file's ``headers`` and add its ``bronze_columns`` and ``silver_columns``."""
-    return (
-        files.withColumn("headers", F.transform("headers", repair_encoding))
-        .withColumn("bronze_columns", bronze_columns("headers"))
-        .withColumn("silver_columns", silver_columns("bronze_columns"))
-    )
+    """Repair each file's ``headers`` and add its ``bronze_columns`` and ``silver_columns``.
+
+    Files that already have ``bronze_columns``, as stored tables do, are not repaired again.
+    """
+    if "bronze_columns" not in files.columns:
+        repaired = files.withColumn("headers", F.transform("headers", repair_encoding))
+        files = repaired.withColumn("bronze_columns", bronze_columns("headers"))
+    return files.withColumn("silver_columns", silver_columns("bronze_columns"))
 
 
 def header_mapping(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -21,23 +21,23 @@ from fleetcensus.schemas import SNAPSHOT_KEY
 
 def state_profile(rows: DataFrame) -> DataFrame:
     """Give each state's fleet size and count-weighted mean age."""
-    return _profile(rows, "uf")
+    return profile(rows, "uf")
 
 
 def municipal_maturity(rows: DataFrame) -> DataFrame:
     """Give each municipality's fleet size and mean age, oldest fleets first."""
-    profile = _profile(rows, "uf", "municipio")
-    return ordered(profile, F.desc_nulls_last("idade_media"), "uf", "municipio")
+    places = profile(rows, "uf", "municipio")
+    return ordered(places, F.desc_nulls_last("idade_media"), "uf", "municipio")
 
 
 def maker_share(rows: DataFrame) -> DataFrame:
     """Give each maker's vehicles and fraction of the fleet, largest first."""
-    return _share(rows, "montadora")
+    return ordered(shares(rows, "montadora"), F.desc("participacao_pct"), "montadora")
 
 
 def model_share(rows: DataFrame) -> DataFrame:
     """Give each model's vehicles and fraction of the fleet. Equal names merge across makers."""
-    return _share(rows, "modelo")
+    return ordered(shares(rows, "modelo"), F.desc("participacao_pct"), "modelo")
 
 
 def model_pareto(rows: DataFrame) -> DataFrame:
@@ -71,12 +71,12 @@ def ordered(metric: DataFrame, *order: Column | str) -> DataFrame:
     return metric.orderBy(*SNAPSHOT_KEY, *order)
 
 
-def _profile(rows: DataFrame, *keys: str) -> DataFrame:
+def profile(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give each key's fleet size and count-weighted mean age, in no set order."""
     return known_totals(rows, *keys).select(*SNAPSHOT_KEY, *keys, "total_veiculos", mean_age())
 
 
-def _share(rows: DataFrame, key: str) -> DataFrame:
-    shares = with_share(fleet_totals(rows, key), key)
-    return ordered(shares, F.desc("participacao_pct"), key).select(
-        *SNAPSHOT_KEY, key, "total_veiculos", "participacao_pct"
-    )
+def shares(rows: DataFrame, key: str) -> DataFrame:
+    """Give each key's vehicles and fraction of the fleet, in no set order."""
+    shared = with_share(fleet_totals(rows, key), key)
+    return shared.select(*SNAPSHOT_KEY, key, "total_veiculos", "participacao_pct")

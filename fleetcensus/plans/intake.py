@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcensus.analysis import freshness
 from fleetcensus.operators import fingerprints, layouts
 from fleetcensus.sources import catalog
-from fleetcensus.sources.downloads import Scan, is_zip, scan_downloads
+from fleetcensus.sources.downloads import describe_downloads, is_zip, scan_downloads
 from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.lake import Lake
 from fleetcensus.workspace import new_folder
@@ -48,14 +48,13 @@ def changed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Show how each file's headers map to the five required source columns."""
-    scan = _scan(Tables(spark, folder).read("landed_files"))
+    scan = scan_downloads(Tables(spark, folder).read("landed_files"))
     return layouts.header_mapping(scan.files, scan.records)
 
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Find the downloads at which a publisher changed its columns."""
-    scan = _scan(Tables(spark, folder).read("landed_files"), headers_only=True)
-    return layouts.header_drift(scan.files)
+    return layouts.header_drift(describe_downloads(Tables(spark, folder).read("landed_files")))
 
 
 def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,14 +63,10 @@ def dataset_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return freshness.dataset_freshness(*map(Tables(spark, folder).read, names))
 
 
-def _scan(downloads: DataFrame, headers_only: bool = False) -> Scan:
-    return scan_downloads(downloads, new_folder(downloads.sparkSession, "scan"), headers_only)
-
-
 def _records(downloads: DataFrame) -> DataFrame:
     spark = downloads.sparkSession
     lake = Lake(spark, new_folder(spark, "scan"))
-    scan = scan_downloads(downloads, lake.root)
+    scan = scan_downloads(downloads)
     unreadable = scan.files.where("problem IS NOT NULL")
     lake.add_report("unreadable_files", unreadable.select("file_id", "dataset", "url", "problem"))
     return scan.all_records

@@ -1,9 +1,11 @@
 WITH events AS (
     SELECT responses.dataset, fetched_at, if(resources IS NULL, NULL, fetched_at) AS listed_at
     FROM catalog_responses AS responses LEFT JOIN resource_lists USING (response_id)
+    UNION ALL BY NAME
+    SELECT dataset, landed_at FROM landed_files
     UNION ALL BY NAME (
-        SELECT dataset, landed_at, md5(content) AS landed
-        FROM landed_files
+        SELECT dataset, md5(content) AS landed
+        FROM landed_files JOIN latest_resource USING (dataset, url)
         QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY landed_at DESC, file_id DESC) = 1
     )
     UNION ALL BY NAME (

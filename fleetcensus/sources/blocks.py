@@ -10,8 +10,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
 
 # One field of semicolon-separated text. A quoted one may hold semicolons, line breaks and
@@ -32,8 +34,11 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 _BATCH_BYTES = 16 * 1024 * 1024
-_ANY_RECORD = re.compile(rf"[\r\n]*+({FIELD}(?:;{FIELD})*+)[\r\n]".encode())
-_EACH_FIELD = re.compile(f";{FIELD}".encode())
+
+# A quoted field that hides a separator or reaches the end of the text, with its closing quote.
+_HIDING_FIELD = re.compile(
+    rb'"(?<![^;\r\n]")(?:[^";\r\n]++|"")*+(?!".)(?:[^"]++|"")*+("?)', re.DOTALL
+)
 _ARCHIVE_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -50,12 +55,15 @@ class _Unreadable(Exception):
     """The text is not a table; the message says why."""
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def cut_batches(
+    batches: Iterator[pa.RecordBatch], block_bytes: int, headers_only: bool
+) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``content`` with blocks; ``file`` is repeated beside each of them."""
     for batch in batches:
         pending, size = [], 0
         for row, (content, zipped) in enumerate(zip(batch["content"], batch["zipped"])):
-            for block in cut_file(content.as_py(), zipped.as_py(), block_bytes):
+            blocks = cut_file(content.as_py(), zipped.as_py(), block_bytes)
+            for block in islice(blocks, 1 if headers_only else None):
                 pending.append({"source_row": row, **block})
                 size += len(block.get("text", b""))
                 if size >= _BATCH_BYTES:
@@ -69,8 +77,8 @@ def cut_file(content: bytes | None, zipped: bool, block_bytes: int) -> Iterator[
     """Yield a block that describes the file and holds its header, then the blocks of its data.
 
     The file is checked to its end before anything is yielded, so a bad one gives no data at all.
-    Both passes stream, and the unpacked text is never in memory at once. Blocks with the same
-    ``part`` go to the same task, which keeps a small file in one piece.
+    The check holds one chunk at a time, whatever the file's flaws; cutting a sound file holds one
+    block. Blocks with the same ``part`` go to the same task, which keeps a small file in one piece.
     """
     if content is None:
         yield {"first_record": 0}
@@ -87,7 +95,9 @@ def cut_file(content: bytes | None, zipped: bool, block_bytes: int) -> Iterator[
     first_record = offset = 0
     for length, count in spans:
         place = {"first_record": first_record, "part": offset // block_bytes}
-        yield {**about, **place, "text": stream.read(length)}
+        text = stream.read(length)
+        if count:
+            yield {**about, **place, "text": text}
         first_record, offset = first_record + count, offset + length
 
 
@@ -102,33 +112,51 @@ def _open(content: bytes, zipped: bool) -> tuple[str | None, IO[bytes]]:
 
 
 def _measure(stream: IO[bytes], block_bytes: int) -> tuple[int, list[tuple[int, int]]]:
-    """Return the header's width and each block's bytes and records; the header is block 0."""
-    width, spans, rest, more = 0, [], b"", True
-    while more:
-        more = stream.read(max(block_bytes, len(rest)))
-        rest += more or b"\n"
-        if not width:
-            if not (header := _ANY_RECORD.match(rest)):
-                continue
-            width = len(_EACH_FIELD.findall(b";" + header[1]))
-            fitting = re.compile(rf"[\r\n]*+{FIELD}(?:;{FIELD}){{0,{width - 1}}}+[\r\n]".encode())
-            spans.append((header.end(), 1))
-            rest = rest[header.end() :]
-        end = count = 0
-        while record := fitting.match(rest, end):
-            end, count = record.end(), count + 1
-        if count:
-            spans.append((end, count))
-            rest = rest[end:]
-        if _ANY_RECORD.match(rest):
+    """Return the header's width and each block's bytes and records; the header is one block."""
+    width, spans, done = 0, [], 0
+    for ends, fields in _lines(stream, block_bytes):
+        if not width and fields.any():
+            header = np.argmax(fields > 0)
+            spans.append((int(ends[header]) - done, 1))
+            width, done, fields = int(fields[header]), int(ends[header]), fields[header + 1 :]
+        if (fields > width).any():
             raise _Unreadable("long_record")
-    if rest.strip(b"\r\n"):
-        raise _Unreadable("unclosed_quote")
+        spans.append((int(ends[-1]) - done, int(np.count_nonzero(fields))))
+        done = int(ends[-1])
     if not width:
         raise _Unreadable("no_records")
     return width, spans
 
 
+def _lines(stream: IO[bytes], chunk_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunk by chunk, give the offset after each line and its number of fields, 0 if it is empty.
+
+    Of an unfinished line, only its separators are counted. Two bytes at most stand in for the
+    rest in front of the next chunk, and leave a reader in the same state.
+    """
+    stand_in, separators, offset = b"", 0, 0
+    for chunk in chain(iter(lambda: stream.read(chunk_bytes), b""), [b"\n"]):
+        text, start, offset = stand_in + chunk, offset - len(stand_in), offset + len(chunk)
+        plain = np.frombuffer(bytearray(text), np.uint8)
+        plain[: len(stand_in)] = 0
+        stand_in = {b"\r": b"", b"\n": b"", b";": b";"}.get(text[-1:], b"x")
+        for field in _HIDING_FIELD.finditer(text):
+            plain[field.start() : field.end()] = 0
+            if field.end() == len(text):
+                stand_in = b'"' + field[1]
+
+        semicolons = np.flatnonzero(plain == ord(";"))
+        breaks = np.flatnonzero((plain == ord("\n")) | (plain == ord("\r")))
+        if len(breaks):
+            before = np.searchsorted(semicolons, breaks)
+            fields = np.diff(before, prepend=-separators) + 1
+            yield start + breaks + 1, fields * (np.diff(breaks, prepend=-1) > 1)
+            separators = -before[-1]
+        separators += len(semicolons)
+    if stand_in:
+        raise _Unreadable("unclosed_quote")
+
+
 def _beside_files(blocks: list[dict], batch: pa.RecordBatch) -> pa.RecordBatch:
     table = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
     return table.append_column("file", batch["file"].take(table["source_row"]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 RESOURCE_FIELDS = ("url", "format", "created", "name")
 
 # Resources are parsed one by one, so that an element of the wrong type spoils no other.
-_BODY = "array<struct<success: boolean, result: struct<resources: array<string>>, _end: boolean>>"
+_BODY = "array<struct<success: boolean, result: struct<resources: array<string>>, _end: string>>"
 _RESOURCE = ", ".join(f"{field} string" for field in RESOURCE_FIELDS)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -14,12 +14,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` with either its ``resources`` or a ``problem``; the other is null."""
     # Spark stops reading after the first JSON value. Putting the body in a list, with a marker
-    # after it, shows whether the body was exactly one well-formed object.
-    framed = F.concat(F.lit("["), "body", F.lit(', {"_end": true}]'))
+    # after it, shows whether the body was exactly one well-formed object. The marker is the body's
+    # own hash, which the body therefore cannot forge.
+    digest = F.md5("body")
+    framed = F.concat(F.lit("["), "body", F.lit(', {"_end": "'), digest, F.lit('"}]'))
     document, marker = F.get("_parsed", 0), F.get("_parsed", 1)
     listed = document["result"]["resources"]
     problem = (
-        F.when(marker["_end"].isNull(), "malformed")
+        F.when(F.isnull("body") | ~marker["_end"].eqNullSafe(digest), "malformed")
         .when(~document["success"].eqNullSafe(True), "unsuccessful")
         .when(listed.isNull(), "no_resource_list")
     )
@@ -65,7 +67,12 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 
 def choose_resources(responses: DataFrame) -> DataFrame:
-    """Choose what to download for each dataset: the newest usable resource of its latest response.
+    """Choose what to download for each dataset, from its latest response."""
+    return choose_in_each(latest_responses(responses))
+
+
+def choose_in_each(responses: DataFrame) -> DataFrame:
+    """Choose the newest usable resource of every response.
 
     ``created`` is compared as text, a missing one as empty, and the first of a tie wins.
     ``status`` is ``chosen``, ``no_resource`` or ``catalog_error``.
@@ -77,7 +84,7 @@ def choose_resources(responses: DataFrame) -> DataFrame:
         .otherwise("chosen")
     )
     return (
-        parse_responses(latest_responses(responses))
+        parse_responses(responses)
         .withColumn("best", F.array_max(F.transform("resources", _candidate)))
         .select(
             "dataset",

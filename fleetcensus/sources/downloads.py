@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetcensus.session import full_parallelism
 from fleetcensus.sources import blocks
+from fleetcensus.workspace import checkpoint
 
 # Ship the block cutter with the job, so that executors don't need this library installed.
 cloudpickle.register_pickle_by_value(blocks)
@@ -76,35 +76,49 @@ def missing_as_null(cell: Column) -> Column:
 
 
 def scan_downloads(
-    downloads: DataFrame, folder: str, headers_only: bool = False, block_bytes: int = BLOCK_BYTES
+    downloads: DataFrame, folder: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> Scan:
-    """Parse downloads once, into a new table under ``folder`` that the result reads from.
+    """Open every download once, and parse its records.
 
     ``downloads`` needs ``file_id``, ``format`` and ``content``. A row whose content is null is
-    passed on to ``files`` unread.
+    passed on to ``files`` unread. A job that reads the records several times names a ``folder`` in
+    which to keep them parsed; otherwise they are parsed as they are read.
     """
     cut = _cut(downloads, block_bytes)
-    if headers_only:
-        cut = cut.where("first_record = 0")
-    spark = downloads.sparkSession
-    parsed = _parse(cut.repartition(full_parallelism(spark), "file.file_id", "part"))
-    path = f"{folder}/records"
+    if folder is None:
+        cut = checkpoint(cut)
+        return Scan(_files(_parse(cut.where("first_record = 0"))), _records(_parse(_spread(cut))))
+    parsed, path = _parse(_spread(cut)), f"{folder}/records"
     parsed.write.parquet(path)
+    stored = downloads.sparkSession.read.schema(parsed.schema).parquet(path)
+    return Scan(_files(stored), _records(stored))
 
-    stored = spark.read.schema(parsed.schema).parquet(path)
-    return Scan(
-        files=stored.where("record_no = 0").select("file.*", "problem", "headers", "row_count"),
-        all_records=stored.where("problem IS NULL AND width > 0").select(
-            "file_id", "record_no", "member", "fields"
-        ),
-    )
+
+def describe_downloads(downloads: DataFrame) -> DataFrame:
+    """Give the ``files`` of a :class:`Scan`, checking every record but parsing only the headers."""
+    return checkpoint(_files(_parse(_cut(downloads, BLOCK_BYTES, headers_only=True))))
+
+
+def _files(parsed: DataFrame) -> DataFrame:
+    return parsed.where("record_no = 0").select("file.*", "problem", "headers", "row_count")
 
 
-def _cut(downloads: DataFrame, block_bytes: int) -> DataFrame:
+def _records(parsed: DataFrame) -> DataFrame:
+    readable = parsed.where("problem IS NULL AND width > 0")
+    return readable.select("file_id", "record_no", "member", "fields")
+
+
+def _cut(downloads: DataFrame, block_bytes: int, headers_only: bool = False) -> DataFrame:
     description = F.struct(*(name for name in downloads.columns if name != "content"))
     packed = downloads.select(description.alias("file"), is_zip().alias("zipped"), "content")
     schema = from_arrow_schema(blocks.BLOCK_SCHEMA).add("file", packed.schema["file"].dataType)
-    return packed.mapInArrow(partial(blocks.cut_batches, block_bytes=block_bytes), schema)
+    cut = partial(blocks.cut_batches, block_bytes=block_bytes, headers_only=headers_only)
+    return packed.mapInArrow(cut, schema).withColumn("file_id", F.col("file.file_id"))
+
+
+def _spread(cut: DataFrame) -> DataFrame:
+    """Deal the blocks over as many tasks as their size calls for."""
+    return cut.hint("rebalance", "file_id", "part")
 
 
 def _parse(cut: DataFrame) -> DataFrame:
@@ -114,8 +128,7 @@ def _parse(cut: DataFrame) -> DataFrame:
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.array_size("values"))
     cells = F.concat(F.transform("values", missing_as_null), padding)
     return (
-        cut.withColumn("file_id", F.col("file.file_id"))
-        .withColumn("file", F.when(is_header, F.col("file")))
+        cut.withColumn("file", F.when(is_header, F.col("file")))
         .select("*", F.posexplode_outer(lines).alias("offset", "line"))
         .withColumn("values", _split_fields(F.col("line")))
         .select(

@@ -11,6 +11,7 @@ from fleetcensus import schemas
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
 from fleetcensus.sources.catalog import choose_resources
+from fleetcensus.sources.picks import only_sources_of, source_file
 from fleetcensus.workspace import checkpoint
 
 
@@ -24,11 +25,16 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_chosen_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each dataset's saved copy of its chosen resource, with the url and format listed."""
+    """Read each dataset's saved copy of its chosen resource, with the url and format listed.
+
+    The other saved files are listed but never opened.
+    """
     chosen = choose_resources(read_responses(spark, folder)).where("status = 'chosen'")
     file_name = F.regexp_extract("url", r"\A(?:[^?#]*/)?([^/?#]*)", 1)
-    wanted = checkpoint(chosen.select("dataset", file_name.alias("name"), "url", "format"))
-    saved = join_lookup(_saved_files(spark, f"{folder}/*/files/*"), wanted, ["dataset", "name"])
+    files, key = _saved_files(spark, f"{folder}/*/files/*"), ["dataset", "name"]
+    wanted = chosen.select("dataset", file_name.alias("name"), "url", "format")
+    wanted = checkpoint(wanted.join(files.select(*key, source_file(files)), key))
+    saved = join_lookup(only_sources_of(files, wanted), wanted, key)
     renamed = saved.withColumnsRenamed({"id": "file_id", "saved_at": "landed_at"})
     return enforce_schema(renamed, schemas.LANDED_FILES)
 

@@ -1,53 +1,117 @@
-"""Bronze: each ingested file as text, with no business rules applied."""
+"""Bronze: each ingested file as a Parquet table of text, with no business rules applied."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcensus.functions.headers import bronze_columns
 from fleetcensus.functions.text import repair_encoding
+from fleetcensus.operators.layouts import with_column_names
 from fleetcensus.operators.skew import join_lookup
-from fleetcensus.operators.structure import distinct_names
-from fleetcensus.stores.parquet import folder_name, read_or_empty, replace_partitions
+from fleetcensus.operators.structure import distinct_names, named
+from fleetcensus.schemas import ddl
+from fleetcensus.session import run_together
+from fleetcensus.stores.keyed import KeyedTable
+from fleetcensus.stores.parquet import blank_partition, empty_table, folder_name, text_schema
+from fleetcensus.workspace import checkpoint, scratch_folder
 
-_ADDRESS = ("dataset", "bronze_name")
-_RECORDS = {**dict.fromkeys(_ADDRESS, "string"), "record_no": "bigint", "cells": "array<string>"}
+_FOLDERS = ("dataset_folder", "table_folder")
+_FIELDS = {**dict.fromkeys(_FOLDERS, "string"), "fields": "array<string>"}
+_TABLES = {
+    "dataset": "string",
+    "bronze_name": "string",
+    "path": "string",
+    "column_names": "array<string>",
+    "row_count": "bigint",
+    "landed_at": "timestamp",
+    "stored_at": "timestamp",
+}
 
 
 class BronzeStore:
-    """Tables under ``dataset=…/bronze_name=…``.
+    """Tables under ``dataset_folder=…/table_folder=…``, and ``tables``, which has their paths.
+
+    A table has a text column for each header and a row for each data record. Parquet needs names
+    that differ, so an empty one is stored as ``unnamed`` and a repeated one is numbered.
 
-    Files have different columns, yet thousands must be written by one Spark job. So a record is
-    stored as an array of ``cells``, and record 0 holds the column names. :meth:`table` gives the
-    usual shape.
+    Tables with equal headers are written, and read, by one Spark job. The work outside the
+    executors thus grows with the number of layouts, not of datasets.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.tables = KeyedTable(spark, f"{path}/tables", _TABLES, ["dataset", "bronze_name"])
 
-    def write(self, all_records: DataFrame, files: DataFrame) -> None:
+    def write(self, records: DataFrame, files: DataFrame) -> None:
         """Store each of ``files`` under its dataset and name, replacing the table that is there."""
-        folders = (folder_name(F.col(name)).alias(name) for name in _ADDRESS)
-        cells = F.when(F.col("record_no") == 0, bronze_columns("cells")).otherwise(F.col("cells"))
-        records = (
-            join_lookup(all_records, files.select("file_id", *folders), ["file_id"])
-            .withColumn("cells", F.transform("fields", repair_encoding))
-            .withColumn("cells", cells)
+        folders = dict(zip(_FOLDERS, map(folder_name, ("dataset", "bronze_name"))))
+        files = checkpoint(
+            with_column_names(files)
+            .withColumnRenamed("bronze_columns", "column_names")
+            .withColumns({**folders, "layout": F.md5(F.to_json("column_names"))})
+            .withColumns({"path": _path(), "stored_at": F.current_timestamp()})
         )
-        replace_partitions(records.select(*_RECORDS), self.path, *_ADDRESS)
-
-    def records(self) -> DataFrame:
-        """Return the stored records of all tables."""
-        return read_or_empty(self.spark, self.path, _RECORDS)
+        without_rows = F.collect_list(F.when(F.col("row_count") == 0, F.col("path")))
+        layouts = files.groupBy("layout", "column_names").agg(F.max("row_count"), without_rows)
+        if not (layouts := layouts.collect()):
+            return
+        with scratch_folder(self.spark, "layouts") as folder:
+            # Sorting the records by layout first spares each layout's job the others' records.
+            (
+                join_lookup(records, files.select("file_id", "layout", *_FOLDERS), ["file_id"])
+                .select("layout", *_FOLDERS, F.transform("fields", repair_encoding).alias("fields"))
+                .write.parquet(f"{folder}/records", partitionBy="layout")
+            )
+            writes = (partial(self._write_layout, f"{folder}/records", *row) for row in layouts)
+            run_together(self.spark, writes)
+        self.tables.upsert(files)
 
     def table(self, dataset: str, bronze_name: str) -> DataFrame:
-        """Return one table, with a text column for each of its headers."""
-        records = self.records().where(
-            (F.col("dataset") == folder_name(F.lit(dataset)))
-            & (F.col("bronze_name") == folder_name(F.lit(bronze_name)))
-        )
-        header = records.where("record_no = 0").first()
-        if header is None:
+        """Return one table."""
+        is_wanted = (F.col("dataset") == dataset) & (F.col("bronze_name") == bronze_name)
+        entry = self.tables.read().where(is_wanted).first()
+        if entry is None:
             raise KeyError(f"dataset {dataset!r} has no Bronze table {bronze_name!r}")
-        columns = (F.get("cells", position) for position in range(len(header.cells)))
-        return records.where("record_no > 0").select(*columns).toDF(*distinct_names(header.cells))
+        return self.spark.read.parquet(f"{self.path}/{entry.path}")
+
+    def latest_tables(self) -> DataFrame:
+        """Return the entry in ``tables`` of the table that each dataset got last."""
+        latest = F.max_by(F.struct(*_TABLES), F.struct("stored_at", "landed_at", "bronze_name"))
+        return self.tables.read().groupBy("dataset").agg(latest.alias("last")).select("last.*")
+
+    def records(self, tables: DataFrame) -> DataFrame:
+        """Read some entries of ``tables`` together, as each record's ``path`` and ``fields``."""
+        layouts = tables.groupBy("column_names").agg(F.collect_list("path")).collect()
+        reads = run_together(self.spark, (partial(self._read_layout, *row) for row in layouts))
+        records = reduce(DataFrame.union, reads, empty_table(self.spark, _FIELDS))
+        return records.select(_path(), "fields")
+
+    def _write_layout(
+        self, folder: str, layout: str, headers: list[str], most_rows: int, without_rows: list[str]
+    ) -> None:
+        if most_rows:
+            records = self.spark.read.schema(ddl(_FIELDS)).parquet(f"{folder}/layout={layout}")
+        else:
+            records = empty_table(self.spark, _FIELDS)
+        cells = (f"get(fields, {position})" for position in range(len(headers)))
+        table = records.selectExpr(*_FOLDERS, *cells).toDF(*_stored_names(headers))
+        writer = table.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(_FOLDERS))
+        for path in without_rows:
+            blank_partition(table.drop(*_FOLDERS), f"{self.path}/{path}")
+
+    def _read_layout(self, headers: list[str], paths: list[str]) -> DataFrame:
+        names = _stored_names(headers)
+        reader = self.spark.read.schema(text_schema(names)).option("basePath", self.path)
+        fields = F.array(*map(named, names[len(_FOLDERS) :]))
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths)).select(*_FOLDERS, fields)
+
+
+def _stored_names(headers: Sequence[str]) -> list[str]:
+    return distinct_names([*_FOLDERS, *(header or "unnamed" for header in headers)])
+
+
+def _path() -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in _FOLDERS)).alias("path")

@@ -1,17 +1,21 @@
-"""Gold: the metric tables of each dataset's current snapshot."""
+"""Gold: the metric tables of one snapshot per dataset."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
 from fleetcensus.schemas import SNAPSHOT_KEY, Schema
-from fleetcensus.session import full_parallelism, run_together
+from fleetcensus.session import run_together
 from fleetcensus.stores.keyed import KeyedTable
-from fleetcensus.stores.parquet import folder_name, read_or_empty, replace_partitions
+from fleetcensus.stores.parquet import (
+    blank_partition,
+    folder_name,
+    read_or_empty,
+    replace_partitions,
+)
 from fleetcensus.workspace import checkpoint, exists
 
 GOLD_COLUMNS: Schema = {
@@ -41,9 +45,6 @@ GOLD_TABLES: Mapping[str, tuple[str, ...]] = {
 # The one table that a dataset gets only if it has an earlier snapshot.
 NET_ADDITIONS = "proxy_emplacamento"
 
-# A dataset with more rows in a table gets several files, whose names sort in row order.
-ROWS_IN_ONE_FILE = 100_000
-
 _OUTPUTS = {**SNAPSHOT_KEY, "table_names": "array<string>", "row_counts": "map<string, bigint>"}
 
 
@@ -52,6 +53,12 @@ def gold_schema(name: str) -> Schema:
     return {**SNAPSHOT_KEY, **{column: GOLD_COLUMNS[column] for column in GOLD_TABLES[name]}}
 
 
+def table_names() -> Column:
+    """List the tables that a dataset gets, given its ``snapshot`` and ``previous_snapshot``."""
+    needs = {**dict.fromkeys(GOLD_TABLES, "snapshot"), NET_ADDITIONS: "previous_snapshot"}
+    return F.array_compact(F.array(*(F.when(F.isnotnull(needs[name]), name) for name in needs)))
+
+
 def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Put the rows of all Gold tables into one, named in ``gold_table``."""
     named = (rows.withColumn("gold_table", F.lit(name)) for name, rows in tables.items())
@@ -60,11 +67,11 @@ def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class GoldStore:
-    """Tables under ``<name>/dataset=…``, and ``outputs``, which lists each dataset's tables.
+    """Tables under ``<name>/folder=…``, a folder per dataset, and ``outputs``, which lists them.
 
-    A write replaces the partitions for which it has rows. :meth:`read` goes by ``outputs``, so it
-    serves neither an old partition that a later run had no rows for, nor a dataset whose tables
-    are only partly rewritten.
+    After a write any Parquet reader finds only current rows, and a dataset's files sort by name in
+    its row order. While one is under way, or after it stopped, ``outputs`` marks its datasets and
+    :meth:`read` leaves them out.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -75,24 +82,22 @@ class GoldStore:
     def write(
         self, tables: Mapping[str, DataFrame], targets: DataFrame, keep_others: bool = True
     ) -> None:
-        """Store the tables, in the row order given, for the datasets in ``targets``.
+        """Overwrite the rows of the datasets in ``targets``, or without ``keep_others`` all rows.
 
-        ``targets`` has each dataset's ``snapshot`` and ``previous_snapshot``. Other datasets keep
-        their rows unless ``keep_others`` is false.
+        ``targets`` has each dataset's ``snapshot`` and ``previous_snapshot``. A null ``snapshot``
+        leaves a dataset without any table.
         """
-        if exists(self.spark, self.outputs.path):
-            withdrawn = dict.fromkeys(("table_names", "row_counts"), F.lit(None))
-            self.outputs.upsert(targets.withColumns(withdrawn))
-        writes = (partial(self._write_table, name, rows) for name, rows in tables.items())
-        counts = reduce(DataFrame.union, run_together(self.spark, writes))
-        per_table = F.map_from_entries(F.collect_list(F.struct("gold_table", "count")))
-        listed = F.filter(
-            F.lit(list(tables)),
-            lambda name: (name != NET_ADDITIONS) | F.col("previous_snapshot").isNotNull(),
-        )
-        outputs = targets.withColumn("table_names", listed).join(
-            counts.groupBy("dataset").agg(per_table.alias("row_counts")), "dataset", "left"
-        )
+        is_update = exists(self.spark, self.path)
+        withdrawn = dict.fromkeys(("table_names", "row_counts"), F.lit(None))
+        self.outputs.upsert(targets.withColumns(withdrawn))
+        rows = _in_row_order(stack(tables))
+        outputs = _outputs(rows, targets)
+        if is_update and keep_others:
+            outputs = checkpoint(outputs)
+            writes = (partial(self._update, name, rows, outputs) for name in GOLD_TABLES)
+        else:
+            writes = (partial(self._replace, name, rows) for name in GOLD_TABLES)
+        run_together(self.spark, writes)
         if keep_others:
             self.outputs.upsert(outputs)
         else:
@@ -104,32 +109,47 @@ class GoldStore:
 
     def read(self, name: str) -> DataFrame:
         """Return the current rows of one table."""
-        schema = gold_schema(name)
-        files = read_or_empty(self.spark, f"{self.path}/{name}", schema)
-        current = (
-            self.outputs.read()
-            .where(F.map_contains_key("row_counts", name))
-            .select("dataset", folder_name(F.col("dataset")).alias("folder"))
-        )
-        by_folder = files.withColumnRenamed("dataset", "folder")
-        return join_lookup(by_folder, current, ["folder"]).select(*schema)
+        rows = read_or_empty(self.spark, f"{self.path}/{name}", gold_schema(name))
+        unfinished = self.interrupted()
+        return rows if unfinished.isEmpty() else rows.join(unfinished, "dataset", "anti")
 
     def read_all(self) -> dict[str, DataFrame]:
         """Return the current rows of every table."""
         reads = (partial(self.read, name) for name in GOLD_TABLES)
         return dict(zip(GOLD_TABLES, run_together(self.spark, reads)))
 
-    def _write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return each dataset's number of rows."""
-        typed = enforce_schema(rows, gold_schema(name))
-        numbered = checkpoint(typed.withColumn("_sequence", F.monotonically_increasing_id()))
-        counts = numbered.groupBy("dataset").count()
-        split_at = F.when(F.col("count") > ROWS_IN_ONE_FILE, F.col("_sequence"))
-        in_files = (
-            join_lookup(numbered, counts, ["dataset"])
-            .withColumn("dataset", folder_name(F.col("dataset")))
-            .repartitionByRange(full_parallelism(self.spark), "dataset", split_at)
-            .sortWithinPartitions("dataset", "_sequence")
-        )
-        replace_partitions(in_files.select(typed.columns), f"{self.path}/{name}", "dataset")
-        return counts.withColumn("gold_table", F.lit(name))
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        writer = _table(rows, name).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="folder")
+
+    def _update(self, name: str, rows: DataFrame, outputs: DataFrame) -> None:
+        """Replace the targets' folders, also those that get no rows this time."""
+        table, path = _table(rows, name), f"{self.path}/{name}"
+        replace_partitions(table, path, "folder")
+        unfilled = outputs.where(F.try_element_at("row_counts", F.lit(name)).isNull())
+        for (folder,) in unfilled.select(folder_name("dataset")).toLocalIterator():
+            if exists(self.spark, f"{path}/folder={folder}"):
+                blank_partition(table.drop("folder"), f"{path}/folder={folder}")
+
+
+def _in_row_order(rows: DataFrame) -> DataFrame:
+    """Sort all tables at once, by range, so that a large dataset spans many tasks."""
+    by_age = F.col("gold_table") == "maturidade_municipal"
+    measure = F.when(by_age, F.col("idade_media")).otherwise(F.col("participacao_pct"))
+    keys = ("uf", "municipio", "montadora", "modelo")
+    in_order = rows.orderBy("dataset", "gold_table", "ranking_modelo", measure.desc(), *keys)
+    return checkpoint(in_order.withColumn("_sequence", F.monotonically_increasing_id()))
+
+
+def _table(rows: DataFrame, name: str) -> DataFrame:
+    own = rows.where(F.col("gold_table") == name).withColumn("folder", folder_name("dataset"))
+    typed = enforce_schema(own, {**gold_schema(name), "folder": "string", "_sequence": "bigint"})
+    return typed.sortWithinPartitions("folder", "_sequence").drop("_sequence")
+
+
+def _outputs(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    counts = (F.count_if(F.col("gold_table") == name) for name in GOLD_TABLES)
+    per_table = F.map_from_arrays(F.lit(list(GOLD_TABLES)), F.array(*counts))
+    filled = F.map_filter(per_table, lambda _, count: count > 0).alias("row_counts")
+    listed = targets.select(*SNAPSHOT_KEY, table_names().alias("table_names"))
+    return listed.join(rows.groupBy("dataset").agg(filled), "dataset", "left")

@@ -10,6 +10,7 @@ from fleetcensus.stores.bronze import BronzeStore
 from fleetcensus.stores.gold import GoldStore
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.ledger import Ledger
+from fleetcensus.stores.manifests import Manifests
 from fleetcensus.stores.snapshots import SnapshotStore
 
 logger = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ class Lake:
         self.bronze = BronzeStore(spark, f"{root}/bronze")
         self.silver = SnapshotStore(spark, f"{root}/silver", self.ledger, earlier_snapshots)
         self.gold = GoldStore(spark, f"{root}/gold")
+        self.manifests = Manifests(spark, f"{root}/manifests", self.ledger)
         self.state_history = KeyedTable(
             spark, f"{root}/state_history", STATE_HISTORY, [*SNAPSHOT_KEY, "uf"]
         )

@@ -28,14 +28,22 @@ class Ledger:
         """Return the rows recorded here."""
         return read_or_empty(self.spark, self.path, ENTRIES)
 
+    def next_run_id(self) -> int:
+        """Return the id of the next run. A retry gets the id of the run that stopped."""
+        return (self.entries().agg(F.max("run_id")).first()[0] or 0) + 1
+
     def record(self, finished: DataFrame) -> None:
-        """Append rows that have ``dataset`` and ``md5``, ``snapshot`` or both."""
+        """Append rows that have ``dataset`` and ``md5``, ``snapshot`` or both.
+
+        They are one new run, unless they bring a ``run_id``.
+        """
         if finished.isEmpty():
             return
-        last_run = self.entries().agg(F.max("run_id")).first()[0] or 0
-        stamp = {"run_id": F.lit(last_run + 1), "saved_at": F.current_timestamp()}
+        if "run_id" not in finished.columns:
+            finished = finished.withColumn("run_id", F.lit(self.next_run_id()))
         rows = empty_table(self.spark, ENTRIES).unionByName(finished, allowMissingColumns=True)
-        enforce_schema(rows.withColumns(stamp), ENTRIES).write.parquet(self.path, mode="append")
+        stamped = rows.withColumn("saved_at", F.current_timestamp())
+        enforce_schema(stamped, ENTRIES).write.parquet(self.path, mode="append")
 
     def snapshots(self) -> DataFrame:
         """Return the keys of the snapshots recorded here."""

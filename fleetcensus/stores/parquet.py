@@ -1,14 +1,16 @@
 """Parquet helpers shared by the stores."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetcensus.schemas import Schema, ddl
 from fleetcensus.workspace import exists
 
-# File systems allow 255 bytes in a name, and the partition column's own name takes some.
-_FOLDER_BYTES = 240
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_READABLE_CHARACTERS = 60
+_DIGEST_CHARACTERS = 24
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -17,6 +19,11 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    """Describe text columns whose names may hold any characters."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a table that may not have been written yet."""
     if not exists(spark, path):
@@ -32,19 +39,16 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path, mode=mode, partitionBy=list(partition_by))
 
 
-def partition_value(name: str) -> Column:
-    """Read a partition column's value out of a file's ``path``."""
-    escaped = F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def blank_partition(columns_of: DataFrame, folder: str) -> None:
+    """Overwrite one partition with no rows, which :func:`replace_partitions` cannot do."""
+    columns_of.limit(0).write.parquet(folder, mode="overwrite")
 
 
-def folder_name(name: Column) -> Column:
-    """Return the name itself if it can be a partition value, and a hash of it otherwise.
+def folder_name(name: Column | str) -> Column:
+    """Give a name its folder: the name's plain characters, then a digest of all of it.
 
-    Names come from remote catalogues. One that is empty, too long or full of control characters
-    must not fail a write that other datasets share.
+    Names come from remote catalogues and may be empty, very long or full of control characters.
+    This one rule suits them all. The name itself is always stored as data.
     """
-    escaped_length = F.length(F.regexp_replace(name, r"[^\w.-]", "...."))
-    usable = escaped_length.between(1, _FOLDER_BYTES) & ~name.rlike(r"\p{Cntrl}")
-    hashed = F.concat(F.lit("md5-"), F.md5(name))
-    return F.when(usable & (name != _NULL_PARTITION), name).otherwise(hashed)
+    readable = F.left(F.regexp_replace(name, r"\W+", "_"), F.lit(_READABLE_CHARACTERS))
+    return F.concat(readable, F.lit("-"), F.left(F.sha2(name, 256), F.lit(_DIGEST_CHARACTERS)))

@@ -1,10 +1,13 @@
 """The relational database from which reporting tools read Gold. It can be rebuilt at any time."""
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,7 @@ from fleetcensus.stores.parquet import empty_table
 from fleetcensus.workspace import is_local
 
 URL_SETTING = "spark.fleetcensus.serving.url"
+OPTION_SETTINGS = "spark.fleetcensus.serving.option."
 
 _ROWS_PER_REQUEST = 10_000
 
@@ -36,14 +40,51 @@ class ServingDatabase:
         """Insert rows from the executors."""
         rows.write.save(format="jdbc", mode="append", **self._options(table))
 
-    def read(self, table: str, split_by: str, typical_value: float) -> DataFrame:
-        """Read a table over several connections, split by ranges of a numeric column.
+    def read(self, table: str, split_by: str, bounds: Iterable[float]) -> DataFrame:
+        """Read a table over one connection for each range of a numeric column.
 
-        The outer ranges are open, so ``typical_value`` affects only the balance.
+        The outer ranges are open, so ``bounds`` affect only the balance.
         """
-        upper = min(max(int(typical_value), self.connections_per_table), 2**53)
-        ranges = {"partitionColumn": split_by, "lowerBound": 0, "upperBound": upper}
-        return self.spark.read.load(format="jdbc", **self._options(table), **ranges)
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(split_by)
+        edges = sorted(set(filter(math.isfinite, bounds))) or [0.0]
+        ranges = [
+            f"{column} IS NULL OR {column} <= {edges[0]:e}",
+            *(f"{column} > {low:e} AND {column} <= {high:e}" for low, high in pairwise(edges)),
+            f"{column} > {edges[-1]:e}",
+        ]
+        options = {"fetchsize": str(_ROWS_PER_REQUEST), **self.options}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+
+    def promote(self, staged: Mapping[str, str], schemas: Mapping[str, Schema]) -> None:
+        """Give each table the rows of the one ``staged`` for it, all in one transaction.
+
+        Missing tables are created. Existing ones stay, with their grants, indexes and views.
+        """
+        for table in staged:
+            empty = empty_table(self.spark, schemas[table])
+            empty.write.save(format="jdbc", mode="ignore", **self._options(table))
+        with self._transaction() as statement:
+            for table, source in staged.items():
+                statement.executeUpdate(f"DELETE FROM {table}")
+                statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {source}")
+        with self._transaction() as statement:
+            for source in staged.values():
+                statement.executeUpdate(f"DROP TABLE {source}")
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _options(self, table: str) -> dict:
         return {
@@ -58,13 +99,18 @@ class ServingDatabase:
 
 @contextmanager
 def serving_database(spark: SparkSession) -> Iterator[ServingDatabase]:
-    """Open the database that the session names.
+    """Open the database that the session names, with the JDBC options that it sets.
 
     A local session that names none gets an in-memory Derby database for the duration. Only its
     own process can see that one, so a cluster has to name a real database.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        yield ServingDatabase(spark, url)
+        options = {
+            key.removeprefix(OPTION_SETTINGS): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(OPTION_SETTINGS)
+        }
+        yield ServingDatabase(spark, url, options)
         return
     if not is_local(spark):
         raise ConfigurationError(f"set {URL_SETTING} to a database that every executor can reach")

@@ -9,16 +9,16 @@ from fleetcensus.errors import EmptySnapshotError, SnapshotExistsError
 from fleetcensus.operators.history import calendar_months, only_snapshots
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
-from fleetcensus.schemas import SILVER, SNAPSHOT_KEY, SNAPSHOTS, ddl
+from fleetcensus.schemas import SNAPSHOT_KEY, SNAPSHOTS, ddl
 from fleetcensus.stores.ledger import Ledger
-from fleetcensus.stores.parquet import empty_table, folder_name, partition_value, replace_partitions
+from fleetcensus.stores.parquet import empty_table, folder_name, replace_partitions
 from fleetcensus.workspace import checkpoint, exists
 
 _FOLDER_KEY = ["folder", "snapshot"]
 
 
 class SnapshotStore:
-    """Snapshots under ``snapshot=…/dataset=…``, each with exactly the seven Silver columns.
+    """Snapshots under ``snapshot=…/folder=…``, each with its dataset and the seven Silver columns.
 
     The month comes first so that a run lists only the months it works on, not the whole history.
 
@@ -56,8 +56,8 @@ class SnapshotStore:
         months = calendar_months(wanted)
         if not (folders := self._folders(months)):
             return empty_table(self.spark, SNAPSHOTS)
-        reader = self.spark.read.schema(ddl(SNAPSHOTS)).option("basePath", self.path)
-        files = reader.parquet(*folders).withColumnRenamed("dataset", "folder")
+        reader = self.spark.read.schema(ddl({**SNAPSHOTS, "folder": "string"}))
+        files = reader.option("basePath", self.path).parquet(*folders).drop("dataset")
         # Spark skips the other datasets' folders only if the joined table carries a filter.
         addresses = _with_folder(wanted).where(F.col("snapshot").isin(months))
         return join_lookup(files, addresses, _FOLDER_KEY).select(*SNAPSHOTS)
@@ -72,11 +72,11 @@ class SnapshotStore:
         months = calendar_months(new)
         leftovers = self._files(months)
         rows = join_lookup(enforce_schema(silver, SNAPSHOTS), new, SNAPSHOT_KEY)
-        in_folders = rows.select("snapshot", F.col("folder").alias("dataset"), *SILVER)
-        replace_partitions(in_folders, self.path, "snapshot", "dataset")
+        replace_partitions(rows, self.path, "snapshot", "folder")
 
         written = self._files(months).join(leftovers, "path", "anti")
-        filled = written.select(*map(partition_value, SNAPSHOT_KEY)).toDF(*_FOLDER_KEY)
+        values = (F.regexp_extract("path", f".*/{name}=([^/]*)/", 1) for name in _FOLDER_KEY)
+        filled = written.select(*values).toDF(*_FOLDER_KEY)
         return checkpoint(new.join(filled, _FOLDER_KEY, "semi").select(*SNAPSHOT_KEY))
 
     def add(self, silver: DataFrame, offered: DataFrame) -> DataFrame:
@@ -111,4 +111,4 @@ class SnapshotStore:
 
 
 def _with_folder(keys: DataFrame) -> DataFrame:
-    return keys.select(*SNAPSHOT_KEY, folder_name(F.col("dataset")).alias("folder"))
+    return keys.select(*SNAPSHOT_KEY, folder_name("dataset").alias("folder"))

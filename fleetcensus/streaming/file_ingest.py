@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcensus.operators.skew import join_lookup
 from fleetcensus.schemas import ddl
-from fleetcensus.sources.downloads import is_zip, scan_downloads
+from fleetcensus.sources.downloads import describe_downloads, is_zip, scan_downloads
 from fleetcensus.stores.bronze import BronzeStore
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.parquet import read_or_empty, replace_partitions
@@ -32,7 +33,7 @@ class FileIngest(StreamJob):
     """Hold each dataset's latest readable file in Bronze, under the dataset's own name.
 
     The table is rewritten only when the latest bytes change, so never for an unreadable file or an
-    older one that arrives late.
+    older one that arrives late. Every file is checked, but only those that get stored are parsed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,17 +42,15 @@ class FileIngest(StreamJob):
         self.datasets = KeyedTable(spark, f"{folder}/datasets", _DATASETS, ["dataset"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.datasets.read(before=batch_id)
-        with scratch_folder(self.spark, "downloads") as folder:
-            downloads = batch.withColumns({"md5": F.md5("content"), "zipped": is_zip()})
-            scan = scan_downloads(downloads, folder)
-            updated = checkpoint(_merge(stored, scan.files))
-            changed = updated.where("changed").selectExpr(
-                "latest.file_id", "dataset", "dataset AS bronze_name"
-            )
-            self.bronze.write(scan.all_records, changed)
-            failed = scan.files.where("problem IS NOT NULL").select(*_UNREADABLE)
-            replace_partitions(failed.withColumn("batch", F.lit(batch_id)), self._failed, "batch")
+        files = describe_downloads(batch.withColumns({"md5": F.md5("content"), "zipped": is_zip()}))
+        updated = checkpoint(_merge(self.datasets.read(before=batch_id), files))
+        winners = updated.where("changed").selectExpr("latest.file_id", "dataset AS bronze_name")
+        if not winners.isEmpty():
+            with scratch_folder(self.spark, "downloads") as folder:
+                scan = scan_downloads(join_lookup(batch, winners, ["file_id"]), folder)
+                self.bronze.write(scan.records, scan.files)
+        failed = files.where("problem IS NOT NULL").select(*_UNREADABLE)
+        replace_partitions(failed.withColumn("batch", F.lit(batch_id)), self._failed, "batch")
         self.datasets.upsert(updated, batch_id)
 
     def result(self) -> DataFrame:

@@ -115,6 +115,8 @@ BAD_BODIES = [
     catalog_body({"url": "u", "format": "CSV"}) + " trailing",
     catalog_body({"url": "u", "format": "CSV"}).replace('"', "'"),
     f"[{catalog_body({'url': 'u', 'format': 'CSV'})}]",
+    catalog_body({"url": "u", "format": "CSV"}) + ', {"_end": false}',
+    catalog_body({"url": "u", "format": "CSV"}) + ', {"_end": true}]',
     '{"success": false, "result": {"resources": [{"url": "u", "format": "CSV"}]}}',
     '{"success": "true", "result": {"resources": [{"url": "u", "format": "CSV"}]}}',
     '{"result": {"resources": []}}',

@@ -8,7 +8,8 @@ import re
 import unicodedata
 import zipfile
 from collections import defaultdict
-from functools import cached_property
+from datetime import timedelta
+from functools import cached_property, partial
 from operator import itemgetter
 
 from pandas._libs.parsers import STR_NA_VALUES
@@ -158,47 +159,73 @@ class Inputs:
             return "missing_columns"
         return "ok" if self.silver(file, 0) else "no_rows"
 
+    def last_hashes(self):
+        by_time = sorted(load(self.folder, "hash_ledger"), key=itemgetter("saved_at", "run_id"))
+        return {row["dataset"]: row["md5"].strip() for row in by_time}
+
+    def responses(self):
+        order = itemgetter("fetched_at", "response_id")
+        return sorted(load(self.folder, "catalog_responses"), key=order)
+
+    def take_in(self, response, last_hash, pick):
+        """Return a poll's Bronze status, url, table name and file."""
+        dataset, usable = response["dataset"], usable_resources(response["body"])
+        if not usable:
+            return "catalog_error" if usable is None else "no_resource", None, None, None
+        chosen = sorted(usable, key=lambda item: item.get("created") or "", reverse=True)[0]
+        name = chosen.get("name") or ""
+        name = re.sub(r"[ /\\]", "_", name.lower()) if name.strip(".") else dataset
+        landed = [f for f in self.files if (f.dataset, f.url) == (dataset, chosen["url"])]
+        file = next(pick(landed), None)
+        if file is None:
+            status = "not_landed"
+        elif file.md5 == last_hash:
+            status = "unchanged"
+        else:
+            status = "ingested" if file.records else "unreadable"
+        return status, chosen["url"], name, file
+
     def intake(self):
         """Yield each dataset with its month, Bronze status, url, table name and file."""
-        by_time = sorted(load(self.folder, "hash_ledger"), key=itemgetter("saved_at", "run_id"))
-        last_hash = {row["dataset"]: row["md5"].strip() for row in by_time}
-        responses = load(self.folder, "catalog_responses")
-        responses.sort(key=itemgetter("fetched_at", "response_id"))
-        for dataset, response in {row["dataset"]: row for row in responses}.items():
-            month, usable = month_of(response["fetched_at"]), usable_resources(response["body"])
-            if not usable:
-                status = "catalog_error" if usable is None else "no_resource"
-                yield dataset, month, status, None, None, None
-                continue
-            chosen = sorted(usable, key=lambda item: item.get("created") or "", reverse=True)[0]
-            name = chosen.get("name") or ""
-            name = re.sub(r"[ /\\]", "_", name.lower()) if name.strip(".") else dataset
-            landed = [f for f in self.files if (f.dataset, f.url) == (dataset, chosen["url"])]
-            file = landed[-1] if landed else None
-            if file is None:
-                status = "not_landed"
-            elif file.md5 == last_hash.get(dataset):
-                status = "unchanged"
-            else:
-                status = "ingested" if file.records else "unreadable"
-            yield dataset, month, status, chosen["url"], name, file
+        hashes = self.last_hashes()
+        for dataset, response in {row["dataset"]: row for row in self.responses()}.items():
+            taken = self.take_in(response, hashes.get(dataset), reversed)
+            yield dataset, month_of(response["fetched_at"]), *taken
+
+    def refresh(self, history, month, status, name, file):
+        """Return a run's status and figures, and add its month to ``history`` if it is new."""
+        if status == "ingested":
+            status = "snapshot_exists" if month in history else self.verdict(file)
+        if status != "ok":
+            return status, *[None] * 7
+        silver, totals = self.silver(file, month), defaultdict(float)
+        for state, *_, count, _ in silver:
+            totals[state] += count or 0
+        previous = max((stored for stored in history if stored < month), default=None)
+        net = previous and sum(totals[uf] - history[previous][uf] for uf in totals if uf) + 0.0
+        history[month] = totals
+        sizes = (6 if previous else 5, len(silver), sum(totals.values()), net)
+        return "refreshed", name, file.md5, previous, *sizes
 
     def manifest(self):
-        rows = []
-        for dataset, month, status, _, name, file in self.intake():
-            history = self.stored[dataset]
-            if status == "ingested":
-                status = "snapshot_exists" if month in history else self.verdict(file)
-            if status != "ok":
-                rows.append((dataset, month, status, *[None] * 7))
-                continue
-            silver, totals = self.silver(file, month), defaultdict(float)
-            for state, *_, count, _ in silver:
-                totals[state] += count or 0
-            previous = max((stored for stored in history if stored < month), default=None)
-            net = previous and sum(totals[uf] - history[previous][uf] for uf in totals if uf) + 0.0
-            sizes = (6 if previous else 5, len(silver), sum(totals.values()), net)
-            rows.append((dataset, month, "refreshed", name, file.md5, previous, *sizes))
+        return [
+            (dataset, month, *self.refresh(dict(self.stored[dataset]), month, status, name, file))
+            for dataset, month, status, _, name, file in self.intake()
+        ]
+
+    def replay(self):
+        """Run every poll in turn, each for the month before it."""
+        hashes, histories, rows = self.last_hashes(), {}, []
+        for response in self.responses():
+            dataset, polled = response["dataset"], response["fetched_at"]
+            month = month_of(polled.replace(day=1) - timedelta(days=1))
+            not_earlier = partial(filter, lambda file, polled=polled: file.landed_at >= polled)
+            status, _, name, file = self.take_in(response, hashes.get(dataset), not_earlier)
+            history = histories.setdefault(dataset, dict(self.stored[dataset]))
+            outcome = self.refresh(history, month, status, name, file)
+            if outcome[0] == "refreshed":
+                hashes[dataset] = file.md5
+            rows.append((response["response_id"], dataset, month, file and file.id, *outcome))
         return rows
 
 

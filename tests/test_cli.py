@@ -63,6 +63,17 @@ def test_from_a_landing_folder_to_the_database(command, tmp_path):
     )
 
 
+def test_reworking_what_the_lake_holds(command, tmp_path):
+    saved = tmp_path / "landing" / "d"
+    save(saved / "catalog" / "poll.json", catalog_body({"url": "a.csv", "format": "CSV"}).encode())
+    save(saved / "files" / "a.csv", csv_file("SJ;Vila;ZUR;2020;8"))
+    command("bronze", "--landing", saved.parent)
+    assert command("conform", "--snapshot", 202411).first().status == "written"
+    assert len(command("reissue", "--dataset", "d", "--snapshot", 202411).first().table_names) == 5
+    assert rows_of(command("restate").select("snapshot", "restated")) == [(202412, False)]
+    assert command("replay", "--lag", 1).isEmpty()
+
+
 def test_streams_and_queries(command):
     assert rows_of(command("stream", "state-profile")) == [("d", 202412, "SJ", 1, 3, 4)]
     assert rows_of(command("query", "raw_to_state_profile")) == [("d", 202412, "SJ", 3, 4)]

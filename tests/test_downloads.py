@@ -1,6 +1,7 @@
 """Reading, mapping and validating downloads."""
 
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetcensus.plans import intake, runs
 from fleetcensus.sources.blocks import cut_file
-from fleetcensus.sources.downloads import scan_downloads
+from fleetcensus.sources.downloads import BLOCK_BYTES, scan_downloads
 from tests import awkward
 from tests.brute_force import month_of, parse_csv
 from tests.support import archive, assert_same_rows, csv_file, frame, rows_of
@@ -108,6 +109,27 @@ def test_a_damaged_archive_is_read_whole_or_not_at_all(data):
         assert b"".join(block["text"] for block in blocks) == text
 
 
+def test_an_unclosed_quote_in_a_large_member_costs_a_few_blocks_of_memory():
+    content = archive(("big.csv", csv_file('SJ;"Vila') + b"SJ;Vila;ZUR;2020;10\n" * 10_000_000))
+    tracemalloc.start()
+    blocks = list(cut_file(content, True, BLOCK_BYTES))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert blocks == [{"first_record": 0, "problem": "unclosed_quote"}]
+    assert peak < 12 * BLOCK_BYTES
+
+
+def test_a_record_longer_than_many_blocks_stays_whole():
+    text = csv_file("1;" + '"' + 'a;""\n' * 1000 + '"', "2;b", header="x;y")
+    blocks = list(cut_file(text, False, 64))
+    assert b"".join(block["text"] for block in blocks) == text and blocks[0]["row_count"] == 2
+
+
+def test_small_downloads_take_few_tasks_however_many_are_allowed(spark, awkward_tables, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    assert intake.csv_scan(spark, awkward_tables).rdd.getNumPartitions() <= 4
+
+
 def test_each_unreadable_file_has_its_reason(spark, tmp_path):
     names = list(awkward.FILES)
     rows = [(number, *file) for number, file in enumerate(awkward.FILES.values())]

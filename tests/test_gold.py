@@ -4,18 +4,19 @@ from dataclasses import dataclass, field
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from fleetcensus.errors import PublishError
-from fleetcensus.jobs.gold import refresh_gold
-from fleetcensus.jobs.publish import ATTEMPTS, publish
+from fleetcensus.errors import PublishError, UnknownSnapshotError
+from fleetcensus.jobs.gold import refresh_gold, reissue_gold
+from fleetcensus.jobs.publish import ATTEMPTS, publish, staging_table
 from fleetcensus.plans import fleet
-from fleetcensus.schemas import SNAPSHOTS
+from fleetcensus.schemas import SNAPSHOT_KEY, SNAPSHOTS, ddl
 from fleetcensus.sources.tables import Tables
-from fleetcensus.stores.gold import GOLD_TABLES, NET_ADDITIONS, stack
+from fleetcensus.stores.gold import GOLD_TABLES, NET_ADDITIONS, gold_schema, stack
 from fleetcensus.stores.lake import Lake
 from fleetcensus.stores.serving import ServingDatabase, serving_database
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, files_under, frame, rows_of
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,9 @@ def test_a_later_run_replaces_everything_in_gold_and_in_the_database(spark, tmp_
         gold = gold_of(spark, tmp_path, ("a", 202402))
         expected = [("a", name) for name in GOLD_TABLES if name != NET_ADDITIONS]
         assert_same_rows(stack(gold.read_all()).select("dataset", "gold_table"), expected)
+        plain = {name: spark.read.schema(ddl(gold_schema(name))) for name in GOLD_TABLES}
+        files = stack({name: plain[name].parquet(f"{gold.path}/{name}") for name in plain})
+        assert_same_rows(files.select("dataset", "gold_table"), expected)
         assert_same_rows(publish(gold, database).select("dataset", "gold_table"), expected)
 
 
@@ -56,7 +60,7 @@ def test_half_written_gold_is_neither_served_nor_published(spark, tmp_path, monk
         raise OSError("power cut")
 
     gold = gold_of(spark, tmp_path, ("a", 202401))
-    monkeypatch.setattr("fleetcensus.stores.gold.replace_partitions", stop)
+    monkeypatch.setattr("fleetcensus.stores.gold.GoldStore._replace", stop)
     with pytest.raises(OSError, match="power cut"):
         gold_of(spark, tmp_path, ("a", 202402))
     assert gold.read("perfil_frota_uf").isEmpty()
@@ -64,14 +68,28 @@ def test_half_written_gold_is_neither_served_nor_published(spark, tmp_path, monk
         publish(gold, database)
 
 
-def test_rows_inserted_twice_are_noticed(spark, tmp_path):
-    gold = gold_of(spark, tmp_path, ("a", 202401))
+def test_rows_inserted_twice_are_noticed_and_a_failure_keeps_the_old_tables(spark, tmp_path):
+    gold, name = gold_of(spark, tmp_path, ("a", 202401)), "perfil_frota_uf"
     with serving_database(spark) as database:
-        once = RepeatingDatabase(spark, database.url, repeats=["perfil_frota_uf"])
+        once = RepeatingDatabase(spark, database.url, repeats=[staging_table(name)])
         assert rows_of(publish(gold, once).select("row_count")) == [(1,)] * 5
-        always = RepeatingDatabase(spark, database.url, repeats=["perfil_frota_uf"] * ATTEMPTS)
-        with pytest.raises(PublishError, match="perfil_frota_uf"):
-            publish(gold, always)
+
+        always = RepeatingDatabase(spark, database.url, repeats=[staging_table(name)] * ATTEMPTS)
+        with pytest.raises(PublishError, match=name):
+            publish(gold_of(spark, tmp_path, ("a", 202402)), always)
+        staged = {name: staging_table(name), "penetracao_modelos": "absent"}
+        with pytest.raises(Py4JJavaError, match="ABSENT"):
+            database.promote(staged, {table: gold_schema(table) for table in staged})
+        for table in staged:
+            served = database.read(table, "total_veiculos", [])
+            assert rows_of(served.select("snapshot")) == [(202401,)]
+
+
+def test_the_session_gives_the_database_its_options(spark, configure):
+    prefix = "spark.fleetcensus.serving"
+    configure({f"{prefix}.url": "jdbc:example:fleet", f"{prefix}.option.user": "reports"})
+    with serving_database(spark) as database:
+        assert database.options == {"user": "reports"}
 
 
 @pytest.mark.parametrize(
@@ -92,11 +110,34 @@ def test_metrics_come_largest_first(spark, awkward_tables, as_if_large, query, m
     assert rows == sorted(rows, key=order)
 
 
-def test_a_large_dataset_gets_several_files_in_row_order(spark, tmp_path, sample, monkeypatch):
-    monkeypatch.setattr("fleetcensus.stores.gold.ROWS_IN_ONE_FILE", 10)
+def test_a_large_dataset_gets_several_files_in_row_order(spark, tmp_path, sample, as_if_large):
     silver = Tables(spark, sample).read("fleet_snapshots").withColumn("dataset", F.lit("all"))
     refresh_gold(Lake(spark, str(tmp_path), silver))
-    files = sorted(tmp_path.glob("gold/concentracao_modelos/dataset=all/*.parquet"))
+    files = sorted(tmp_path.glob("gold/concentracao_modelos/folder=all-*/*.parquet"))
     ranks = [rank for file in files for rank in pq.read_table(file)["ranking_modelo"].to_pylist()]
     assert len(files) > 1
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_any_stored_pair_can_be_reissued_and_no_other(spark, tmp_path):
+    sizes = {("a", 202401): 1, ("a", 202402): 5, ("a", 202403): 20, ("b", 202401): 7}
+    rows = [(*month, "SJ", "VILA", "ZUR", "X", 2020, size, 4) for month, size in sizes.items()]
+    lake = Lake(spark, str(tmp_path), frame(spark, rows, SNAPSHOTS))
+    refresh_gold(lake)
+
+    def reissue(*pairs):
+        reissue_gold(lake, frame(spark, pairs, {**SNAPSHOT_KEY, "baseline_snapshot": "int"}))
+        return rows_of(spark.read.parquet(f"{lake.gold.path}/{NET_ADDITIONS}").drop("folder"))
+
+    assert reissue(("a", 202401, 202403)) == [("a", 202401, "SJ", 1, 20, -19)]
+    assert reissue(("a", 202402, None)) == []
+    profile = lake.gold.read("perfil_frota_uf").select("dataset", "total_veiculos")
+    assert_same_rows(profile, [("a", 5), ("b", 7)])
+
+    before = files_under(tmp_path)
+    for pair in (("a", 202404, None), ("b", 202401, 202402)):
+        with pytest.raises(UnknownSnapshotError):
+            reissue(pair)
+    with pytest.raises(ValueError, match="twice"):
+        reissue(("a", 202401, None), ("a", 202402, None))
+    assert files_under(tmp_path) == before

@@ -3,15 +3,22 @@
 import hashlib
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetcensus import schemas
 from fleetcensus.jobs.bronze import ingest
 from fleetcensus.jobs.recovery import RunStopped, stop_after
 from fleetcensus.jobs.refresh import refresh
-from fleetcensus.plans import runs
+from fleetcensus.jobs.silver import snapshots_from_bronze
+from fleetcensus.plans import intake, runs
+from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.bronze import BronzeStore
+from fleetcensus.stores.gold import GOLD_TABLES
+from fleetcensus.stores.lake import Lake
+from tests.brute_force import Inputs
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     catalog_body,
     csv_file,
@@ -19,6 +26,7 @@ from tests.support import (
     frame,
     rows_of,
     utc,
+    write_tables,
 )
 
 URL = "https://data.example/fleet.csv"
@@ -54,6 +62,60 @@ def test_bronze_ingest(spark, folder, inputs):
     assert_same_rows(runs.bronze_ingest(spark, folder), expected)
 
 
+def test_silver_from_bronze(spark, folder, inputs):
+    expected = [
+        (dataset, name, 202412, *row)
+        for dataset, _, status, _, name, file in inputs.intake()
+        if status == "ingested"
+        for row in inputs.silver(file, 202412)
+    ]
+    assert_same_rows(runs.silver_from_bronze(spark, folder), expected)
+
+
+def test_any_reader_finds_text_tables_from_which_silver_is_built(awkward_tables, dimensions, lake):
+    tables, inputs = Tables(lake.spark, awkward_tables), Inputs(awkward_tables)
+    lake = Lake(lake.spark, lake.root, earlier_hashes=tables.read("hash_ledger"))
+    ingest(tables.read("catalog_responses"), tables.read("landed_files"), lake)
+    files = {row[0]: row[-1] for row in inputs.intake() if row[2] == "ingested"}
+    entries = lake.bronze.tables.read().collect()
+    assert sorted(entry.dataset for entry in entries) == sorted(files)
+    for entry in entries:
+        table, file = pq.read_table(f"{lake.bronze.path}/{entry.path}"), files[entry.dataset]
+        assert entry.column_names == file.bronze and set(map(str, table.schema.types)) == {"string"}
+        assert table.column_names == file.bronze or entry.dataset in ("twice", "marks_in_header")
+        assert_same_rows(table, file.data)
+
+    bronze, latest = files_under(lake.bronze.path), lake.bronze.latest_tables()
+    hashes = rows_of(lake.ledger.last_hashes())
+    snapshots_from_bronze(latest, 202412, dimensions, lake)
+    verdicts = [(name, inputs.verdict(file), file.missing) for name, file in files.items()]
+    rejected = lake.report("rejected_tables").select("dataset", "status", "missing")
+    assert_same_rows(rejected, [row for row in verdicts if row[1] != "ok"])
+    assert statuses(snapshots_from_bronze(latest, 202412, dimensions, lake))["latin"] == "refused"
+    assert files_under(lake.bronze.path) == bronze
+    assert_same_rows(lake.ledger.last_hashes(), hashes)
+
+
+def test_the_bytes_of_old_downloads_are_never_read(spark, tmp_path):
+    folder = write_tables(tmp_path / "empty", catalog_responses=[(1, "a", utc("2025-03-01"), BODY)])
+    for name in ("catalog_responses", "hash_ledger", "fleet_snapshots"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    (tmp_path / "landed_files.parquet").mkdir()
+    for month in (1, 2, 3):
+        download = (month, "a", URL, "CSV", utc(f"2025-0{month}-01"), counted(month))
+        path = tmp_path / "landed_files.parquet" / f"day {month}.parquet"
+        pq.write_table(arrow_table([download], schemas.LANDED_FILES), path)
+        if month < 3:
+            # The old files' bytes are spoilt on purpose, so that reading them would fail.
+            content = pq.read_metadata(path).row_group(0).column(5)
+            with path.open("r+b") as file:
+                file.seek(content.dictionary_page_offset)
+                file.write(b"\xff" * content.total_compressed_size)
+    ingested = runs.bronze_ingest(spark, str(tmp_path)).first()
+    assert ingested.md5 == hashlib.md5(counted(3)).hexdigest()
+    assert intake.dataset_freshness(spark, str(tmp_path)).first().waiting
+
+
 def test_incremental_refresh(spark, folder, inputs):
     assert_same_rows(runs.incremental_refresh(spark, folder), inputs.manifest())
 
@@ -84,7 +146,7 @@ def test_a_bronze_table_has_repaired_text_under_normalised_headers(spark, lake):
     table = lake.bronze.table("a", "frota_atual")
     assert table.columns == ["município", "qtd._total", "município_2"]
     assert_same_rows(table, [("São", None, "007"), ("x", None, None)])
-    assert len(files_under(lake.bronze.path)) == 1
+    assert len(table.inputFiles()) == lake.bronze.tables.read().count() == 1
     with pytest.raises(KeyError):
         lake.bronze.table("bad", "frota_atual")
 
@@ -110,14 +172,17 @@ def test_later_months_build_on_earlier_runs_and_leave_other_datasets_alone(spark
         lake.gold.read("perfil_frota_uf"), [("a", 202503, "SJ", 14, 5), ("b", 202501, "SJ", 7, 5)]
     )
     after = files_under(lake.root)
-    untouched = [path for path in before if {"dataset=b", "silver", "ledger"} & set(path.parts)]
+    untouched = [path for path in before if "silver" in path.parts or "folder=a-" not in str(path)]
     assert all(after[path] == before[path] for path in untouched)
-    stored = lake.report("manifest").where("reported_at IS NOT NULL")
+    stored = lake.manifests.read().where("finished_at IS NOT NULL")
     assert_same_rows(
-        stored.selectExpr("dataset", "snapshot", "size(table_names)"),
-        [("a", 202501, 5), ("b", 202501, 5), ("a", 202503, 6)],
+        stored.selectExpr("run_id", "dataset", "snapshot", "size(table_names)"),
+        [(1, "a", 202501, 5), (1, "b", 202501, 5), (2, "a", 202503, 6)],
     )
 
+    refresh(*poll(spark, "2025-03-06", a=counted(14), b=counted(7)), dimensions, lake)
+    assert files_under(lake.root) == after
+
     recount = refresh(*poll(spark, "2025-03-20", a=counted(99)), dimensions, lake)
     assert statuses(recount) == {"a": "snapshot_exists"}
     for layer in ("silver", "gold", "ledger"):
@@ -128,9 +193,36 @@ def test_gold_rows_of_an_older_month_are_never_served(spark, lake, dimensions):
     refresh(*poll(spark, "2025-01-05", a=counted(10)), dimensions, lake)
     refresh(*poll(spark, "2025-02-05", a=counted(10, state="Marte")), dimensions, lake)
     assert lake.gold.read("perfil_frota_uf").isEmpty()
+    assert spark.read.parquet(f"{lake.gold.path}/perfil_frota_uf").isEmpty()
     assert rows_of(lake.gold.read("penetracao_montadoras")) == [("a", 202502, "ZUR", 10, 1)]
 
 
+def test_a_long_name_and_the_period_given_reach_the_files(spark, lake, dimensions):
+    name = "ç" * 300
+    refresh(*poll(spark, "2025-01-05", **{name: counted(10)}), dimensions, lake, snapshot=202412)
+    assert lake.bronze.table(name, "frota_atual").count() == 1
+    for table, age in (("silver", "idade_veiculo"), ("gold/perfil_frota_uf", "idade_media")):
+        stored = spark.read.parquet(f"{lake.root}/{table}")
+        assert rows_of(stored.select("dataset", "snapshot", age)) == [(name, 202412, 4)]
+
+
+def test_abandoned_gold_is_taken_back_without_touching_other_datasets(spark, lake, dimensions):
+    def files_of_b():
+        files = files_under(lake.gold.path)
+        return {path: files[path] for path in files if path.match("folder=b-*/*")}
+
+    run = partial(refresh, dimensions=dimensions, lake=lake)
+    run(*poll(spark, "2025-01-05", a=counted(1), b=counted(2)))
+    before = files_of_b()
+    with pytest.raises(RunStopped):
+        run(*poll(spark, "2025-02-05", a=counted(5)), after_layer=stop_after("gold"))
+    run(*poll(spark, "2025-02-06", a=counted(1)))
+    assert before and files_of_b() == before
+    for name in GOLD_TABLES:
+        months = spark.read.parquet(f"{lake.gold.path}/{name}").select("dataset", "snapshot")
+        assert_same_rows(months, [("a", 202501), ("b", 202501)] * (name != "proxy_emplacamento"))
+
+
 @pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
 def test_a_retry_replaces_whatever_a_stopped_run_left(spark, lake, dimensions, layer):
     run = partial(refresh, dimensions=dimensions, lake=lake)

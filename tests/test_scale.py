@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetcensus.operators.conform import clean_cells, conform_lines
+from fleetcensus.jobs.restatement import SnapshotVersions, restate
+from fleetcensus.jobs.silver import build_snapshots
+from fleetcensus.operators.conform import clean_cells, conform_lines, conform_snapshots
 from fleetcensus.operators.ordering import with_previous, with_running_total
-from fleetcensus.operators.skew import join_lookup, with_group_aggregates
+from fleetcensus.operators.skew import join_lookup, most_used, row_bytes, with_group_aggregates
 from fleetcensus.plans import fleet
 from fleetcensus.sources.tables import Tables
 from tests.support import assert_same_rows, files_under, frame
@@ -87,7 +89,32 @@ def test_ranks_survive_the_loss_of_all_shuffle_output(spark, skewed):
     assert_same_rows(result.collect(), before)
 
 
-def test_conforming_is_one_scan_without_shuffle_or_python(spark, awkward_tables, dimensions):
+def test_how_often_the_raw_lines_are_read(spark, awkward_tables, dimensions, lake):
+    tables, rows_read = Tables(spark, awkward_tables), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def passes(job):
+        table, before = tables.read("fleet_bronze"), rows_read.value
+        job(table.mapInArrow(counting, table.schema)).collect()
+        return (rows_read.value - before) / table.count()
+
+    draft, versions = tables.maker_rules("dim_montadoras_draft"), SnapshotVersions(spark, lake.root)
+    assert passes(lambda lines: build_snapshots(lines, dimensions, lake)) == 2
+    assert passes(lambda lines: conform_snapshots(lines, dimensions)) == 2
+    assert passes(lambda lines: restate(lines, dimensions, draft, versions)) == 4
+
+
+def test_one_long_value_does_not_crowd_frequent_ones_out_of_a_broadcast(spark, as_if_large):
+    rows = [("a", 50), ("b", 49), ("x" * 5000, 1)]
+    values = frame(spark, rows, {"text": "string", "uses": "int"})
+    assert_same_rows(most_used(values, "uses", row_bytes(values)), [("a", 50), ("b", 49)])
+
+
+def test_the_conforming_pass_has_no_shuffle_or_python(spark, awkward_tables, dimensions):
     plan = plan_of(conform_lines(Tables(spark, awkward_tables).read("fleet_bronze"), dimensions))
     assert plan.count("FileScan") == 1
     assert not re.search(r"\bExchange|Python|Arrow|RLIKE", plan)
@@ -122,7 +149,7 @@ def test_reading_one_snapshot_opens_no_other(spark, awkward_tables, lake):
     assert_same_rows(lake.silver.rows(), silver)
     # The other snapshots' files are spoilt on purpose, so that opening one would fail.
     for path in files_under(lake.silver.path):
-        if path.parts[-3:-1] != ("snapshot=202303", "dataset=007"):
+        if not path.match("snapshot=202303/folder=007-*/*"):
             path.write_bytes(b"spoilt")
     wanted = "snapshot = 202303 AND dataset = '007'"
     assert_same_rows(lake.silver.rows(months.where(wanted).checkpoint()), silver.where(wanted))

@@ -7,6 +7,7 @@ from fleetcensus.jobs.archive import validate_files
 from fleetcensus.jobs.backfill import backfill
 from fleetcensus.jobs.restatement import SnapshotVersions, restate
 from fleetcensus.jobs.silver import build_snapshots
+from fleetcensus.operators.makers import MakerRules, Rule
 from fleetcensus.plans import all_queries, sql
 from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.lake import Lake
@@ -52,7 +53,7 @@ def test_a_stopped_backfill_adds_only_what_is_missing(tables, dimensions, tmp_pa
     assert finished.items() <= files_under(lake.silver.path).items()
 
 
-def test_restatement_keeps_both_versions(spark, tables, dimensions, tmp_path):
+def test_each_restatement_becomes_current_and_keeps_the_others(spark, tables, dimensions, tmp_path):
     texts = {202401: "ZUR/A", 202402: "VELTRA/ZUR B", 202403: "NOVAMARCA C"}
     lines = [
         (month, "d", month, utc("2025-01-01"), "SJ", "V", text, "2020", "1", None)
@@ -60,15 +61,21 @@ def test_restatement_keeps_both_versions(spark, tables, dimensions, tmp_path):
     ]
     raw_lines = Tables(spark, write_tables(tmp_path, fleet_bronze=lines)).read("fleet_bronze")
     versions = SnapshotVersions(spark, str(tmp_path / "versions"))
-    restate(raw_lines, dimensions, tables.maker_rules("dim_montadoras_draft"), versions)
 
     def makers(rows):
-        return dict(rows_of(rows.select("snapshot", "montadora")))
+        return sorted(rows_of(rows.selectExpr("snapshot % 100", "montadora")))
 
-    assert makers(versions.original.silver.rows()) == {202401: "ZUR", 202402: "ZUR"}
-    assert makers(versions.restated.silver.rows()) == {202402: "VELTRA", 202403: "NOVA"}
-    assert makers(versions.current_rows()) == {202401: "ZUR", 202402: "VELTRA", 202403: "NOVA"}
-    assert versions.current_rows().count() == 3
+    def restated_under(rules, lines=raw_lines):
+        restate(lines, dimensions, rules, versions)
+        return makers(versions.current_rows())
+
+    draft, other = tables.maker_rules("dim_montadoras_draft"), MakerRules((Rule(1, "[AC]", "Q"),))
+    assert restated_under(draft) == [(1, "ZUR"), (2, "VELTRA"), (3, "NOVA")]
+    assert restated_under(other, raw_lines.where("snapshot < 202403")) == [(1, "Q"), (3, "NOVA")]
+    assert restated_under(other) == [(1, "Q"), (3, "Q")]
+    assert restated_under(dimensions.makers) == [(1, "ZUR"), (2, "ZUR")]
+    assert makers(versions.lake(1).silver.rows()) == [(1, "ZUR"), (2, "ZUR")]
+    assert makers(versions.lake(2).silver.rows()) == [(2, "VELTRA"), (3, "NOVA")]
 
 
 def test_the_quarantine_names_the_columns_that_a_file_has(tables, dimensions, lake):
@@ -89,7 +96,9 @@ def test_the_quarantine_names_the_columns_that_a_file_has(tables, dimensions, la
         "incremental_refresh",
         "landed_files_to_silver",
         "raw_to_state_profile",
+        "refresh_replay",
         "refresh_restart",
+        "silver_from_bronze",
         "silver_snapshot_build",
         "snapshot_restatement",
         "snapshot_write",

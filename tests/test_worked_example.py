@@ -107,15 +107,15 @@ def built(spark, rules, tmp_path_factory):
 
 
 def test_silver(spark, built):
-    stored = spark.read.parquet(f"{built.root}/silver/snapshot=202405/dataset=d")
-    assert stored.dtypes == list(schemas.SILVER.items())
-    assert_same_rows(stored, SILVER)
+    stored = spark.read.parquet(f"{built.root}/silver/snapshot=202405/folder=d-*")
+    assert stored.dtypes == [("dataset", "string"), *schemas.SILVER.items()]
+    assert_same_rows(stored, [("d", *row) for row in SILVER])
 
 
 @pytest.mark.parametrize("name", GOLD)
 def test_gold_files_hold_their_own_columns_in_row_order(spark, built, name):
-    stored = spark.read.parquet(f"{built.root}/gold/{name}/dataset=d")
-    assert rows_of(stored) == [(202405, *row) for row in GOLD[name]]
+    stored = spark.read.parquet(f"{built.root}/gold/{name}/folder=d-*")
+    assert rows_of(stored) == [("d", 202405, *row) for row in GOLD[name]]
 
 
 def test_a_month_is_written_once(spark, rules, built):
