@@ -97,7 +97,7 @@ def near_duplicates(
 
 @dataclass(frozen=True)
 class _Search:
-    """The descent over distinct points. A graph has ``vec_id``, ``other``, ``cosine``, ``is_new``."""
+    """The descent itself. Its graphs have ``vec_id``, ``other``, ``cosine`` and ``is_new``."""
 
     points: DataFrame
     count: int
@@ -236,7 +236,8 @@ class _Search:
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
-    return graph.select("vec_id", "other", "is_new").union(graph.select("other", "vec_id", "is_new"))
+    edges = graph.select("vec_id", "other", "is_new")
+    return edges.union(edges.select("other", "vec_id", "is_new"))
 
 
 def _offers(

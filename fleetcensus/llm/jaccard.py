@@ -79,7 +79,8 @@ def duplicate_classes(documents: DataFrame, width: int = 5, percent: int = 80) -
     late = checkpoint(_verify(rest, families, percent, spanning=True))
     labels = early if late.isEmpty() else _labels(early.union(late))
 
-    of_copies = join_lookup(copies, labels.toDF("representative", "label"), ["representative"], "left")
+    of_representatives = labels.toDF("representative", "label")
+    of_copies = join_lookup(copies, of_representatives, ["representative"], "left")
     classes = labels.union(of_copies.select("doc_id", F.coalesce("label", "representative")))
     return (
         texts.select("doc_id")
@@ -106,7 +107,8 @@ def _prepare(texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
     copies = linkable.where("doc_id != representative").select("doc_id", "representative")
 
     load = {"load": (F.sum, F.greatest(F.size("atoms"), F.lit(FAMILY_ATOMS // FAMILY_SETS)))}
-    homes = with_group_aggregates(linkable.where("doc_id = representative"), ["home"], "doc_id", load)
+    representatives = linkable.where("doc_id = representative")
+    homes = with_group_aggregates(representatives, ["home"], "doc_id", load)
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / FAMILY_ATOMS))
     family = F.struct("load", "home", part.alias("part")).alias("family")
     distinct = homes.select(family, "doc_id", "size", "atoms", "weights", "remaining")

@@ -79,8 +79,9 @@ def mix_sources(
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Raise the size granted per unit of weight until the budget is spent or all sources are full."""
-    weighed = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("given"))
+    """Raise the size granted per unit of weight until the budget is spent or all are full."""
+    origin = F.struct("source").alias("origin")
+    weighed = weights.groupBy(origin).agg(F.max("weight").alias("given"))
     sources = checkpoint(
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))

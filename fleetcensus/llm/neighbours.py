@@ -88,7 +88,7 @@ class TreeIndex:
         calibration_size: int = 256,
         seed: int = 1,
     ) -> DataFrame:
-        """Find for each query the ``k`` rows, other than its own id, with the largest inner product.
+        """Find each query's ``k`` largest inner products with rows of another id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in
         double precision, with the calibrated ``leaf_visits`` and ``calibrated_recall``. Ties go to
@@ -138,14 +138,16 @@ class TreeIndex:
         leaves = np.arange(len(self.first_cell), dtype=np.int32)
         layout = pa.table({"leaf": leaves, "first_cell": self.first_cell, "cells": self.cell_count})
         cell = F.col("first_cell") + F.pmod(F.xxhash64("vec_id"), F.col("cells"))
+        row = F.struct("leaf", "vec_id", "embedding")
+        # The layout has one row per leaf, so the sample size bounds it.
         return (
             self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(layout)), "leaf")
             .groupBy(cell.alias("cell"))
-            .agg(F.sort_array(F.collect_list(F.struct("leaf", "vec_id", "embedding"))).alias("rows"))
+            .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         )
 
     def _visits(self, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
-        """Give each cell the blocks of queries that visit it, with the leaves that each one wants."""
+        """Give each cell the blocks of queries that visit it, with the leaves that each wants."""
         tree, first_cell, cell_count = self.tree, self.first_cell, self.cell_count
         sizes = self.leaf_sizes
 
@@ -213,9 +215,8 @@ def _lay_out(leaf_sizes: np.ndarray, cell_rows: int) -> tuple[np.ndarray, np.nda
 
 def _search_tiles(batches, k: int):
     for tile in row_blocks(batches, 1):
-        ids, queries, visitors, leaves = (
-            tile[name].flatten().to_numpy() for name in ("query_ids", "queries", "visitors", "leaves")
-        )
+        visit = tile.select(["query_ids", "queries", "visitors", "leaves"])
+        ids, queries, visitors, leaves = (column.flatten().to_numpy() for column in visit.columns)
         queries = queries.reshape(len(ids), -1)
         rows = _Rows.of(pa.RecordBatch.from_struct_array(tile["rows"].flatten()), queries.shape[1])
         scores = np.full((len(ids), len(rows.ids)), -np.inf)

@@ -13,6 +13,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ def pack(documents: DataFrame, capacity: int, max_sources: int) -> DataFrame:
         ties = [(name, "ascending") for name in ("cluster", "source", "doc_id", "copy", "start")]
         table = table.sort_by([("length", "descending"), *ties])
         source, _ = pd.factorize(table["source"].to_numpy(), use_na_sentinel=False)
-        described = zip(table["length"].to_pylist(), _cluster_bits(table["cluster"]), source.tolist())
+        clusters = _cluster_bits(table["cluster"])
+        described = zip(table["length"].to_pylist(), clusters, source.tolist())
         bins, offsets = np.array(list(best_fit(described, capacity, max_sources))).T
         placed = table.drop_columns("shard").add_column(0, "offset", [offsets])
         return placed.add_column(0, "bin_id", [table["shard"].to_numpy() << 32 | bins])
@@ -133,7 +135,7 @@ class _OpenBins:
             yield from self._by_residual[residual - 1].values()
 
 
-def _cluster_bits(clusters) -> list[int]:
+def _cluster_bits(clusters: pa.ChunkedArray) -> list[int]:
     """Give a bit to each cluster that has several pieces in the shard; the others need none."""
     names = pd.Series(clusters.to_numpy())
     numbers, _ = pd.factorize(names.where(names.duplicated(keep=False)))

@@ -44,7 +44,7 @@ class PerfectHash:
         return cls(sizes, np.frombuffer(source.read(8 * int(sizes.sum())), "<u8"))
 
     def to_bytes(self) -> bytes:
-        """Give the number of levels, their sizes and their words, as little-endian 64-bit values."""
+        """Give the number of levels, their sizes and their words, each 64 bits, little-endian."""
         levels = len(self.level_words).to_bytes(8, "little")
         return levels + self.level_words.tobytes() + self.words.tobytes()
 

@@ -35,7 +35,7 @@ _KIND[ord("a") : ord("z") + 1] = _KIND[0x80:] = ord("a")
 
 @dataclass(frozen=True)
 class Training:
-    """The features and the learning rule. At most ``max_examples`` labelled rows are learnt from."""
+    """The features and the learning rule. At most ``max_examples`` labelled rows are used."""
 
     max_examples: int = 24_000
     max_ngram: int = 2
@@ -66,7 +66,7 @@ class QualityModel:
     training: Training
 
     def score(self, text: Column | str) -> Column:
-        """Give the probability that a whole text is good. A blank or null one gets the intercept's."""
+        """Give the probability that a whole text is good. Null scores as an empty text does."""
         weights, training = self.weights, self.training
 
         @F.arrow_udf("double")

@@ -57,7 +57,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -134,8 +135,7 @@ def _running_totals(values: Column) -> Column:
     def totals(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
         bases = F.slice(after(F.lit(0), sums), 1, F.size(blocks))
-        return F.flatten(
-            F.zip_with(bases, blocks, lambda base, block: F.slice(after(base, block), 2, _SUM_BLOCK))
-        )
+        from_bases = F.zip_with(bases, blocks, after)
+        return F.flatten(F.transform(from_bases, lambda sums: F.slice(sums, 2, _SUM_BLOCK)))
 
     return _let(_let(values, in_blocks), totals)

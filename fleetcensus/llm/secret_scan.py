@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetcensus.llm.secret_rules import RULES, Rule
 from fleetcensus.operators.skew import join_lookup
-from fleetcensus.workspace import checkpoint, exists
+from fleetcensus.stores.parquet import read_or_empty
+from fleetcensus.workspace import checkpoint
 
-_SCANS = """
-    blob binary,
-    rule_versions array<long>,
-    matches array<struct<rule_version: long, start: int, end: int>>
-"""
+_SCANS = {
+    "blob": "binary",
+    "rule_versions": "array<long>",
+    "matches": "array<struct<rule_version: long, start: int, end: int>>",
+}
 
 
 def blob_of(text: Column | str) -> Column:
@@ -41,9 +42,7 @@ class BlobLedger:
 
     def scans(self) -> DataFrame:
         """Return each scan's ``blob``, ``rule_versions`` and ``matches``."""
-        if not exists(self.spark, self.folder):
-            return self.spark.range(0).select(F.from_json(F.lit("{}"), _SCANS).alias("scan")).select("scan.*")
-        return self.spark.read.schema(_SCANS).parquet(self.folder)
+        return read_or_empty(self.spark, self.folder, _SCANS)
 
     def find_secrets(
         self, versions: DataFrame, path: Sequence[str] = ("doc_id",), rules: Sequence[Rule] = RULES
@@ -92,7 +91,8 @@ class BlobLedger:
 
         def ranked(match: Column) -> Column:
             rank = F.array_position(_versions(rules), match["rule_version"]).cast("int")
-            return F.struct(match["start"].alias("start"), rank.alias("rank"), match["end"].alias("end"))
+            start, end = (match[name].alias(name) for name in ("start", "end"))
+            return F.struct(start, rank.alias("rank"), end)
 
         def named(match: Column) -> Column:
             kind = F.element_at(kinds, match["rank"]).alias("kind")

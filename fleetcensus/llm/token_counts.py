@@ -47,7 +47,8 @@ def build_trees(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             trees = [SegmentTree.over(_leaves(totals, *own)) for own in pairwise(encoded.bounds)]
             yield pa.record_batch(_tree_columns(chunk["doc_id"], chunk["text_crc32"], trees))
 
-    return texts_by_id(documents).withColumn("text_crc32", F.crc32("text")).mapInArrow(build, _TREES)
+    texts = texts_by_id(documents).withColumn("text_crc32", F.crc32("text"))
+    return texts.mapInArrow(build, _TREES)
 
 
 def apply_edits(trees: DataFrame, edited: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -97,7 +98,7 @@ def apply_edits(trees: DataFrame, edited: DataFrame, vocabulary: Vocabulary) ->
 
 @dataclass(frozen=True)
 class SegmentTree:
-    """Characters (row 0) and tokens (row 1) by node. Node ``n`` has children ``2n`` and ``2n+1``."""
+    """Characters (row 0) and tokens (row 1) by node. Below node n are 2n and 2n + 1."""
 
     sums: np.ndarray
 
@@ -115,7 +116,7 @@ class SegmentTree:
         return self.sums.shape[1] // 2
 
     def leaf_at(self, position: int) -> tuple[int, int, int]:
-        """Return the leaf that holds the character nearest to a position, with its start and end."""
+        """Return the leaf of the character nearest to a position, with its start and end."""
         chars, node, start = self.sums[0], 1, 0
         position = min(max(position, 0), int(chars[1]) - 1)
         while node < self.width:

@@ -38,7 +38,13 @@ from fleetcensus.workspace import checkpoint
 
 # ``offset`` counts the ids before a document in its shard, and ``start`` those in the whole store.
 RECORD = np.dtype(
-    [("fingerprint", "<u8"), ("start", "<i8"), ("offset", "<i8"), ("shard", "<u4"), ("n_tokens", "<u4")]
+    [
+        ("fingerprint", "<u8"),
+        ("start", "<i8"),
+        ("offset", "<i8"),
+        ("shard", "<u4"),
+        ("n_tokens", "<u4"),
+    ]
 )
 
 KEYS_PER_INDEX_PART = 1 << 15

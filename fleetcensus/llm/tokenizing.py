@@ -101,7 +101,8 @@ class Encoder:
         is_new = self._keys[np.searchsorted(self._keys, keys)] != keys
         raw, new = data.tobytes(), example[is_new]
         ranges = zip(cuts[new].tolist(), cuts[new + 1].tolist())
-        self._learn(keys[is_new], [raw[start:end].decode(errors="replace") for start, end in ranges])
+        spellings = [raw[start:end].decode(errors="replace") for start, end in ranges]
+        self._learn(keys[is_new], spellings)
 
         slot = np.searchsorted(self._keys, keys)
         bounds = np.searchsorted(cuts, text_bounds)

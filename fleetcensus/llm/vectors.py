@@ -33,7 +33,8 @@ def usable_vectors(table: DataFrame, dimension: int | None = None) -> Vectors:
     lengths = rows.groupBy(F.size("embedding").alias("length")).count()
     if dimension is not None:
         lengths = lengths.where(F.col("length") == dimension)
-    count, dimension = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, dimension or 1)
+    commonest = lengths.agg(F.max(F.struct("count", "length"))).first()[0]
+    count, dimension = commonest or (0, dimension or 1)
     return Vectors(rows.where(F.size("embedding") == dimension), count, dimension)
 
 

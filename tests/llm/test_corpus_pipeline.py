@@ -31,7 +31,8 @@ def test_every_decision_takes_effect(spark, sample, tmp_path, monkeypatch):
     assert all(list(rows[0].asDict()) == COLUMNS.names for rows in (good, unique, clean, mixed))
 
     kept, labels = {row.doc_id: row.text for row in good}, load(sample, "labels")
-    assert sum((label["doc_id"] in kept) == label["quality"] for label in labels) > 0.95 * len(labels)
+    agreeing = sum((label["doc_id"] in kept) == label["quality"] for label in labels)
+    assert agreeing > 0.95 * len(labels)
 
     roots = {row["component_id"] for row in jaccard_classes(kept)[2].values()}
     assert sorted(unique) == sorted(row for row in good if row.doc_id in roots) != sorted(good)

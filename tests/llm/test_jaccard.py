@@ -74,12 +74,12 @@ def test_pairs_and_copies_hold_every_link(spark, crowded):
     expected_copies = {key: first[own] for key, own in sets.items() if own and first[own] != key}
     assert dict(copies.collect()) == expected_copies
     assert sorted(row[:3] for row in pairs.collect()) == [
-        (*pair, overlap) for pair, overlap in links.items() if not expected_copies.keys() & set(pair)
+        (*pair, shared) for pair, shared in links.items() if not expected_copies.keys() & set(pair)
     ]
 
 
 def test_a_tie_with_the_threshold_links(spark):
-    rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "k l m n o p q"), (4, "k l m n o p q r")]
+    rows = list(enumerate(map(" ".join, ["abcdefgh", "abcdefghi", "klmnopq", "klmnopqr"]), 1))
     result = by_id(jaccard.duplicate_classes(documents(spark, rows)))
     assert [result[n]["component_id"] for n in (1, 2, 3, 4)] == [1, 1, 3, 4]
 

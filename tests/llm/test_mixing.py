@@ -38,7 +38,8 @@ def check(result):
         rows = sources[name]
         assert {row["source_size"] for row in rows} == {sizes[name]}
         assert all(row["target"] == pytest.approx(target) for row in rows)
-        assert abs(sum(row["taken"] for row in rows) - target) <= max(row["size"] for row in rows) / 2
+        missed_by = abs(sum(row["taken"] for row in rows) - target)
+        assert missed_by <= max(row["size"] for row in rows) / 2
         epochs = int(target / (sizes[name] or 1))
         assert {row["copies"] for row in rows} <= {epochs, min(epochs + 1, 2)}
         assert all(row["taken"] == row["copies"] * row["size"] for row in rows)

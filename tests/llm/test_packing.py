@@ -57,8 +57,8 @@ def test_everything_is_placed_once_despite_hot_groups_and_odd_rows(spark, monkey
         (n, draw.randint(1, 130), draw.choice(["hot", "hot", "a", "b", "c", None]), cluster)
         for n, cluster in enumerate(["hot", None, "pair"][n % 3] for n in range(1500))
     ]
-    rows += [(-1, 25_000, "a", "long"), (-2, 0, "a", None), (-3, None, None, None), (-4, -9, "", "")]
-    rows += [(-5, 30, "a", "twice")] * 2 + [(None, 100, "a", None)] * 3
+    rows += [(-1, 25_000, "a", "long"), (-2, 0, "a", None), (-3, None, None, None)]
+    rows += [(-4, -9, "", "")] + [(-5, 30, "a", "twice")] * 2 + [(None, 100, "a", None)] * 3
     pieces = pack(table(spark, rows, ITEMS), 100, 2).collect()
     check_bins(pieces, 100, 2)
 
@@ -74,7 +74,8 @@ def test_everything_is_placed_once_despite_hot_groups_and_odd_rows(spark, monkey
 
 def test_an_empty_table_and_one_of_nulls(spark):
     assert pack(table(spark, [], ITEMS), 100, 2).isEmpty()
-    assert check_bins(pack(table(spark, [(1, 5, None, None)] * 2, ITEMS), 10, 1).collect(), 10, 1) == 1
+    pieces = pack(table(spark, [(1, 5, None, None)] * 2, ITEMS), 10, 1).collect()
+    assert check_bins(pieces, 10, 1) == 1
 
 
 def test_the_sample_fills_its_sequences(spark, sample, sample_texts):

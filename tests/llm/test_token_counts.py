@@ -16,7 +16,8 @@ EDITED = DOCUMENTS.append(pa.field("edits", pa.list_(EDIT)))
 INSERTS = ["", " ", "\n\n", "'s", "x", "́", "é 😀", " ", " new words " * 90]
 
 
-def counter(tokenizer):
+def counter(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
@@ -35,9 +36,10 @@ def edited_text(text, edits):
     return text
 
 
-def test_counts_follow_several_rounds_of_edits(spark, tokenizer_file, monkeypatch):
+def test_counts_follow_successive_edits(spark, tokenizer_file, monkeypatch):
     monkeypatch.setattr("fleetcensus.llm.token_counts.PRE_TOKENS_PER_LEAF", 2)
-    vocabulary, count = Vocabulary.load(tokenizer_file), counter(Tokenizer.from_file(tokenizer_file))
+    vocabulary = Vocabulary.load(tokenizer_file)
+    count = counter(vocabulary)
     rows = [(n, " é".join(prose(n, n))) for n in range(120)] + odd_rows()
     texts, draw = texts_by_id(rows), random.Random(0)
     trees = checkpoint(build_trees(documents(spark, rows), vocabulary))
@@ -56,7 +58,8 @@ def test_counts_follow_several_rounds_of_edits(spark, tokenizer_file, monkeypatc
 def test_a_small_edit_encodes_little_and_odd_edits_are_defined(spark):
     vocabulary, long = queries.default_vocabulary(), " ".join(prose(0, 50_000))
     stored = [(1, long), (2, "abc def"), (3, "an older text"), (5, "as it was"), (6, None)]
-    odd = [(5, 99, "X"), (-4, 2, None), None, (None, 3, "no"), (1, 3, "Y"), (4, None, "1"), (4, 0, "2")]
+    odd = [(5, 99, "X"), (-4, 2, None), None, (None, 3, "no"), (1, 3, "Y")]
+    odd += [(4, None, "1"), (4, 0, "2")]
     changes = [
         (1, long, [(150_000, 150_003, "changed")]),
         (2, "abc def", odd),
@@ -69,7 +72,7 @@ def test_a_small_edit_encodes_little_and_odd_edits_are_defined(spark):
     ]
     trees = build_trees(documents(spark, stored), vocabulary)
     result = by_id(apply_edits(trees.union(trees), table(spark, changes, EDITED), vocabulary))
-    count = counter(Tokenizer.from_str(vocabulary.definition))
+    count = counter(vocabulary)
     assert all(row["n_tokens"] == count(row["text"]) for row in result.values())
     assert 0 < result.pop(1)["reencoded_chars"] < 500
     assert {key: (row["text"], row["reencoded_chars"]) for key, row in result.items()} == {
@@ -88,9 +91,10 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_equals_plain_encoding(spark, sample, sample_texts):
-    count, text = counter(Tokenizer.from_str(queries.default_vocabulary().definition)), F.col("text")
+    count, text = counter(queries.default_vocabulary()), F.col("text")
     clean = redact(text, F.concat(*(rule.spans(text) for rule in RULES)))
-    redacted = dict(queries.read_table(spark, sample, "documents").select("doc_id", clean).collect())
+    corpus = queries.read_table(spark, sample, "documents")
+    redacted = dict(corpus.select("doc_id", clean).collect())
     result = by_id(queries.token_counts_after_redaction(spark, sample))
     assert result.keys() == sample_texts.keys() and redacted != sample_texts
     for key, row in result.items():

@@ -22,7 +22,8 @@ FRAGMENTS = [*"ab1Σİ'. \t\n\r\x0b\x1c\x85 ́   　😀", "'s", "<|endof
 
 def expected_ids(tokenizer_file, texts, end_id):
     encode = Tokenizer.from_file(tokenizer_file).encode
-    return {key: [*encode(texts[key], add_special_tokens=False).ids, end_id] for key in sorted(texts)}
+    in_order = sorted(texts.items())
+    return {key: [*encode(text, add_special_tokens=False).ids, end_id] for key, text in in_order}
 
 
 def test_encoding_by_pre_tokens_equals_encoding_whole_texts(tokenizer_file, monkeypatch):
@@ -70,7 +71,7 @@ def test_documents_come_back_from_the_files(spark, tokenizer_file, tmp_path, mon
 
     store, unknown = TokenStore.open(folder), [(n**7 + 3, None) for n in range(200)]
     fetched = by_id(store.read(documents(spark, rows + unknown)))
-    assert {key: np.frombuffer(row["ids"], "<u4").tolist() for key, row in fetched.items()} == expected
+    assert {key: list(np.frombuffer(row["ids"], "<u4")) for key, row in fetched.items()} == expected
     starts = [0, *accumulate(map(len, expected.values()))][:-1]
     assert [fetched[key]["start"] for key in expected] == starts
     assert {key: store.get(key).tolist() for key in expected} == expected

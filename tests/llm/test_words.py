@@ -13,7 +13,8 @@ TEXTS = st.lists(st.none() | st.text("aB é😀\x00\t\n\x0b ", max_size=90), mi
 @given(TEXTS)
 def test_words_are_those_of_the_pattern_and_hash_alike_only_when_equal(texts):
     found = Words.of(pa.array(["skipped", *texts], pa.string()).slice(1))
-    spelt = [found.data[start:end].tobytes().decode() for start, end in zip(found.starts, found.ends)]
+    ranges = zip(found.starts, found.ends)
+    spelt = [found.data[start:end].tobytes().decode() for start, end in ranges]
     assert spelt == [word for text in texts for word in words(text)]
     assert found.counts.tolist() == [len(words(text)) for text in texts]
     hashes = found.hashes().tolist()
@@ -21,7 +22,7 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_when_equal(texts):
 
 
 def test_every_byte_of_a_long_word_counts():
-    variants = [f"{'a' * place}b{'a' * (size - place)}" for size in range(80) for place in range(size)]
+    variants = ["a" * at + "b" + "a" * (size - at) for size in range(80) for at in range(size)]
     assert len(set(Words.of(pa.array(variants)).hashes())) == len(variants)
 
 
