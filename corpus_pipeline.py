@@ -85,7 +85,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each one's result to the shared folder."""
+    """Apply all stages to the folder's documents, writing each result to the shared folder."""
     docs, folder = queries.read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
