@@ -9,11 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.text import or_missing
-from fleetcensus.operators.skew import fits_broadcast, most_used, row_bytes
+from fleetcensus.operators.skew import fit_broadcast, most_used, row_bytes
 from fleetcensus.session import run_together
 from fleetcensus.workspace import checkpoint
 
@@ -49,8 +49,7 @@ def per_distinct_value(
     if spellings is None:
         filled = rows.select(*(or_missing(cell).alias(cell) for cell in steps))
         spellings = dict(zip(steps, tally(filled, *([cell] for cell in steps))))
-    builds = (partial(_Dictionary.build, spellings[cell], cell, steps[cell]) for cell in steps)
-    dictionaries = run_together(rows.sparkSession, builds)
+    dictionaries = _dictionaries(rows.sparkSession, spellings, steps)
     result = rows.withColumns({_key(cell): or_missing(cell) for cell in steps}).drop(*steps)
     for dictionary in dictionaries:
         if dictionary.complete:
@@ -69,19 +68,24 @@ class _Dictionary:
     entries: DataFrame
     complete: bool
 
-    @classmethod
-    def build(cls, spellings: DataFrame, cell: str, step: Step) -> "_Dictionary":
-        values = spellings.toDF(_key(cell), "_uses").withColumn(cell, F.col(_key(cell)))
-        entries = checkpoint(step(values))
-        complete = fits_broadcast(entries.drop("_uses"))
-        if not complete:
-            entries = checkpoint(most_used(entries, "_uses", row_bytes(entries.drop("_uses"))))
-        return cls(cell, step, entries.drop("_uses"), complete)
-
     def look_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.entries), _key(self.cell), how)
 
 
+def _dictionaries(
+    spark: SparkSession, spellings: Mapping[str, DataFrame], steps: Mapping[str, Step]
+) -> list[_Dictionary]:
+    def evaluate(cell: str) -> DataFrame:
+        values = spellings[cell].toDF(_key(cell), "_uses").withColumn(cell, F.col(_key(cell)))
+        return checkpoint(steps[cell](values))
+
+    results, dictionaries = run_together(spark, (partial(evaluate, cell) for cell in steps)), []
+    for cell, entries, complete in zip(steps, results, fit_broadcast(*results)):
+        kept = entries if complete else checkpoint(most_used(entries, "_uses", row_bytes(entries)))
+        dictionaries.append(_Dictionary(cell, steps[cell], kept.drop("_uses"), complete))
+    return dictionaries
+
+
 def _common_rows(rows: DataFrame, abridged: list[_Dictionary]) -> DataFrame:
     """Look up the rows whose values are in every abridged dictionary."""
     for dictionary in abridged:

@@ -1,6 +1,7 @@
 """Joins and group totals that stay balanced when one key holds much of a table."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ def row_bytes(table: DataFrame) -> Column:
     return F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table. This runs its plan, so checkpoint one that is costly to compute."""
-    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES
+def fit_broadcast(*tables: DataFrame) -> list[bool]:
+    """Measure tables in one job. This runs their plans, so checkpoint any that is costly."""
+    sized = (table.select(F.lit(number), row_bytes(table)) for number, table in enumerate(tables))
+    totals = reduce(DataFrame.union, sized).toDF("table", "bytes").groupBy("table").sum("bytes")
+    sizes = dict(totals.collect())
+    return [sizes.get(number, 0) <= BROADCAST_BYTES for number in range(len(tables))]
 
 
 def most_used(counted: DataFrame, uses: str, size: Column) -> DataFrame:
@@ -43,7 +47,7 @@ def join_lookup(
     which no key is hot, take a shuffle join. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if all(fit_broadcast(lookup)):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # Comparing structs makes null a key like any other, so it can be hot too.
