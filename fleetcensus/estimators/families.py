@@ -26,21 +26,20 @@ def assign_families(models: DataFrame, rules: MakerRules) -> DataFrame:
 
     The maker's own aliases are removed, and so are leading import prefixes and names of other
     makers; the rules supply all the names. The family is the first remaining word, the *stem*, plus
-    the second word unless that is an engine (it has a digit) or a trim. It is a trim if the same
-    maker also has the stem with no such word after it. Only a maker's own models are evidence, so
-    no other maker's can change its families.
+    the second word unless either has a digit, as engines do, or the second is a trim. It is a trim
+    if the same maker also has the stem with no such word after it. Only a maker's own models are
+    evidence, so no other maker's can change its families.
     """
     names = {*IMPORT_PREFIXES, *(rule.maker for rule in rules.rules)}
     names |= {rule.pattern for rule in rules.rules if not rule.is_expression}
     longest_first = sorted(filter(None, names), key=lambda name: (-len(name), name))
     prefix = rf"\A(?:(?:{'|'.join(map(re.escape, longest_first))})(?: |\z))++"
     words = F.split(F.regexp_replace(squeeze(_without_aliases(rules)), prefix, ""), " ")
-    second = F.get("words", 1)
+    stem, second = F.get("words", 0), F.get("words", 1)
+    may_belong = second.rlike(r"\p{L}") & ~F.concat(stem, second).rlike("[0-9]")
     named = checkpoint(
         models.withColumn("words", words).select(
-            *models.columns,
-            F.get("words", 0).alias("stem"),
-            F.when(~second.rlike("[0-9]") & second.rlike(r"\p{L}"), second).alias("word"),
+            *models.columns, stem.alias("stem"), F.when(may_belong, second).alias("word")
         )
     )
     evidence = {"stands_alone": (F.max, F.isnull("word"))}

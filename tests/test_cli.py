@@ -20,8 +20,8 @@ from tests.support import (
 @pytest.fixture
 def command(spark, tmp_path, tmp_path_factory):
     line = (1, "d", 202412, utc("2025-01-01"), "SJ", "Vila", "ZUR", "2020", "3", None)
-    rules = {"dim_uf": awkward.STATES, "dim_montadoras": awkward.RULES}
-    tables = write_tables(tmp_path / "tables", fleet_bronze=[line], **rules)
+    rules = {"dim_montadoras": awkward.RULES, "dim_montadoras_draft": awkward.DRAFT_RULES}
+    tables = write_tables(tmp_path / "tables", fleet_bronze=[line], dim_uf=awkward.STATES, **rules)
 
     def run(name, *options):
         output = str(tmp_path_factory.mktemp("result") / "rows")

@@ -103,9 +103,9 @@ def test_patterns_mean_what_they_mean_to_python(spark, pattern):
 
 
 def test_any_number_of_rules_classifies(spark):
-    rules = [(order, f"M{order}", f"MAKER {order}") for order in range(50_001)]
+    rules = [(order, f"M{order // 25}", f"MAKER {order}") for order in range(50_001)]
     maker = MakerRules.load(frame(spark, rules, MAKER_RULES)).classify(F.col("text"))
-    expected = {"M7/X": "MAKER 7", "M50000 M3": "MAKER 50000", "M50001": None}
+    expected = {"M0/X": "MAKER 24", "M2000 M3": "MAKER 50000", "M2001": None}
     assert_agrees(spark, list(expected), maker, expected.get)
 
 
