@@ -76,7 +76,7 @@ def duplicate_classes(documents: DataFrame, width: int = 5, percent: int = 80) -
     early = _labels(_verify(likely, families, percent, spanning=True))
     labelled = distinct.join(early, "doc_id", "left")
     rest = _probe(_prefix_entries(labelled), percent).subtract(likely)
-    late = checkpoint(_verify(rest, families, percent, spanning=True))
+    late = _verify(rest, families, percent, spanning=True)
     labels = early if late.isEmpty() else _labels(early.union(late))
 
     of_representatives = labels.toDF("representative", "label")
@@ -201,7 +201,8 @@ def _verify(tiles: DataFrame, families: DataFrame, percent: int, spanning: bool)
     sides = tiles.join(families.toDF("light", "theirs"), "light")
     sides = sides.join(families.toDF("heavy", "ours"), "heavy").select("ours", "theirs")
     measures = "" if spanning else ", overlap long, jaccard double"
-    return sides.mapInArrow(links, f"doc_id long, other_id long{measures}")
+    # A task that is run again may span its classes with other links; the checkpoint pins one set.
+    return checkpoint(sides.mapInArrow(links, f"doc_id long, other_id long{measures}"))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ Probes carry 32 bits, because a false hit only costs an extension that fails. Ex
 bits and are dealt to buckets of bounded size by a second, independent hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -73,9 +73,9 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
             entries = key, chunk["doc_id"].to_numpy()[row], position, np.ones(len(key), bool)
             yield _send(route, buckets, _EXTENSION, *entries)
 
-    hits = _matches(texts.mapInArrow(probes, parcels.SCHEMA), buckets, _PROBE)
+    hits = _matches(texts, probes, buckets, _PROBE)
     around_hits = texts.join(checkpoint(_chain(hits, block - window, 1)), "doc_id")
-    held = _matches(around_hits.mapInArrow(extensions, parcels.SCHEMA), buckets, _EXTENSION)
+    held = _matches(around_hits, extensions, buckets, _EXTENSION)
     return texts.join(_chain(held, 0, window), "doc_id", "left").mapInArrow(
         _cut, f"doc_id long, n_words long, n_removed long, {_SPANS}, text string"
     )
@@ -106,7 +106,7 @@ def _send(route, buckets, types, key, doc_id, position, indexed) -> pa.RecordBat
     )
 
 
-def _matches(entries: DataFrame, buckets: int, types: tuple[str, ...]) -> DataFrame:
+def _matches(texts: DataFrame, send: Callable, buckets: int, types: tuple[str, ...]) -> DataFrame:
     """Probe each bucket's index, and send both sides of every match back to their documents."""
 
     def probe(key, doc_id, position, indexed):
@@ -114,6 +114,8 @@ def _matches(entries: DataFrame, buckets: int, types: tuple[str, ...]) -> DataFr
         found = (key == _SETTLED) | ((slot > 0) & (np.bincount(slot)[slot] > 1))
         return parcels.pack(mix(doc_id[found]), buckets, _PLACE, doc_id[found], position[found])
 
+    # What is settled depends on the chunks, so a task that is run again must cut the same ones.
+    entries = texts.sortWithinPartitions("doc_id").mapInArrow(send, parcels.SCHEMA)
     return parcels.per_bucket(entries, types, probe, parcels.SCHEMA)
 
 
