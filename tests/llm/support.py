@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -97,6 +98,14 @@ def least_reachable(nodes, links):
     return {node: find(node) for node in root}
 
 
+def stated(folder, statement):
+    """Run a DuckDB statement on the folder's documents, and key its rows as ``by_id`` does."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        rows = database.sql(statement).to_arrow_table().to_pylist()
+    return {row.pop("doc_id"): row for row in rows}
+
+
 def by_id(result, key="doc_id"):
     rows = result.toArrow().to_pylist()
     keyed = {row.pop(key): row for row in rows}

@@ -2,7 +2,7 @@ from itertools import combinations
 
 import pytest
 
-from fleetcensus.llm import jaccard, queries
+from fleetcensus.llm import jaccard, queries, sql
 from tests.llm.support import (
     by_id,
     documents,
@@ -10,6 +10,7 @@ from tests.llm.support import (
     mutated,
     odd_rows,
     prose,
+    stated,
     texts_by_id,
     words,
 )
@@ -103,5 +104,6 @@ def test_an_empty_table(spark):
     assert jaccard.duplicate_classes(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_equals_brute_force(spark, sample, sample_texts):
-    assert by_id(queries.near_duplicate_classes(spark, sample)) == brute_force(sample_texts)[2]
+def test_the_sample_equals_brute_force_and_the_statement(spark, sample, sample_texts):
+    result = by_id(queries.near_duplicate_classes(spark, sample))
+    assert result == brute_force(sample_texts)[2] == stated(sample, sql.NEAR_DUPLICATE_CLASSES)

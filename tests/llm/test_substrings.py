@@ -3,9 +3,9 @@ from collections import Counter
 
 import pytest
 
-from fleetcensus.llm import queries
+from fleetcensus.llm import queries, sql
 from fleetcensus.llm.substrings import remove_repeats
-from tests.llm.support import by_id, documents, odd_rows, prose, texts_by_id, words
+from tests.llm.support import by_id, documents, odd_rows, prose, stated, texts_by_id, words
 
 
 def kept_words(texts, window):
@@ -69,8 +69,9 @@ def test_an_empty_table_and_one_without_repeats(spark):
     assert check(spark, [(1, None), (2, "short")], 35)[2]["text"] == "short"
 
 
-def test_the_sample_equals_brute_force(spark, sample, sample_texts):
+def test_the_sample_equals_brute_force_and_the_statement(spark, sample, sample_texts):
     result = by_id(queries.repeated_passages(spark, sample))
+    assert result == stated(sample, sql.REPEATED_PASSAGES)
     assert {key: row["kept_sha256"] for key, row in result.items()} == {
         key: hashlib.sha256(" ".join(kept).encode()).hexdigest()
         for key, kept in kept_words(sample_texts, 35).items()
