@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcensus.session import full_parallelism
@@ -83,12 +83,13 @@ def with_group_aggregates(
         F.struct(*group).alias("group"), F.pmod(F.xxhash64(member), F.lit(salts)).alias("salt")
     )
     salted = rows.withColumn("_part", part)
-    whole_group = Window.partitionBy("_part.group")
+    combined = (combine(name).alias(name) for name, (combine, _) in aggregates.items())
     parts = (
         salted.groupBy("_part")
         .agg(*(combine(value).alias(name) for name, (combine, value) in aggregates.items()))
-        .withColumns(
-            {name: combine(name).over(whole_group) for name, (combine, _) in aggregates.items()}
-        )
+        .groupBy("_part.group")
+        .agg(*combined, F.collect_list("_part.salt").alias("_salts"))
+        .withColumn("salt", F.explode("_salts"))
+        .select(F.struct("group", "salt").alias("_part"), *aggregates)
     )
     return salted.join(parts, "_part").drop("_part")
