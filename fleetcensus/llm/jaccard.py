@@ -30,6 +30,7 @@ from fleetcensus.workspace import checkpoint
 FAMILY_SETS = 512
 FAMILY_ATOMS = 1 << 18
 
+_CHILDREN_PER_FAMILY = 4
 _SIZE_CLASS_RATIO = 1.1
 _POSITION_CLASSES = 50
 _MATRIX_CELLS = 1 << 21
@@ -72,7 +73,7 @@ def duplicate_classes(documents: DataFrame, width: int = 5, percent: int = 80) -
     sets, copies, distinct = _prepare(texts, width, percent)
     families = _families(distinct)
 
-    likely = checkpoint(_within(families).union(_heaviest_partners(distinct)))
+    likely = checkpoint(_within(families).union(_partners(distinct)))
     early = _labels(_verify(likely, families, percent, spanning=True))
     labelled = distinct.join(early, "doc_id", "left")
     rest = _probe(_prefix_entries(labelled), percent).subtract(likely)
@@ -130,15 +131,24 @@ def _within(families: DataFrame) -> DataFrame:
     return families.select("family", "family").toDF("light", "heavy")
 
 
-def _heaviest_partners(distinct: DataFrame) -> DataFrame:
-    """Pair each family with the heaviest one that shares a prefix atom with it."""
+def _partners(distinct: DataFrame) -> DataFrame:
+    """Pair each family with one of the heaviest home that shares a prefix atom with it.
+
+    That home's own families form a tree, and the others are dealt evenly over them, so that no
+    family is the partner of a whole group.
+    """
     prefix = F.explode(F.slice("atoms", 1, F.size("remaining"))).alias("atom")
     listed = distinct.select("family", prefix).distinct()
+    top = F.col("heaviest.part")
+    parent = top - F.floor((top - F.col("light.part")) / _CHILDREN_PER_FAMILY)
+    dealt = F.pmod(F.xxhash64("light"), top + 1)
+    part = F.when(F.col("light.home") == F.col("heaviest.home"), parent).otherwise(dealt)
     return (
-        with_group_aggregates(listed, ["atom"], "family", {"heavy": (F.max, "family")})
+        with_group_aggregates(listed, ["atom"], "family", {"heaviest": (F.max, "family")})
         .groupBy(F.col("family").alias("light"))
-        .agg(F.max("heavy").alias("heavy"))
-        .where("light != heavy")
+        .agg(F.max("heaviest").alias("heaviest"))
+        .where("light != heaviest")
+        .select("light", F.col("heaviest").withField("part", part).alias("heavy"))
     )
 
 
