@@ -3,7 +3,8 @@
 The method is that of Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic
 Similarity Measures" (WWW 2011): a neighbour of a neighbour is likely to be a neighbour too.
 
-1. Equal vectors are collapsed, and the lists are seeded from random-hyperplane buckets.
+1. Equal vectors, and crowds of nearly equal ones, become one node each (see ``balls``). The lists
+   are seeded from random-hyperplane buckets.
 2. A *local join* introduces each vector's neighbours and reverse neighbours to one another, and
    every list takes the offers that improve it. Vectors linked to the same least id pool their
    neighbourhoods, so that a dense group is joined once and not once per member.
@@ -11,8 +12,7 @@ Similarity Measures" (WWW 2011): a neighbour of a neighbour is likely to be a ne
 4. When a pass adds no link, recall is audited by brute force on a sample. If it falls short, the
    graph gets new seeds and the descent goes on.
 
-A neighbourhood of any size is compared in tiles of bounded size. The graph holds one row per link,
-so ``m`` different vectors that all link to each other cost ``m * m`` rows.
+A neighbourhood of any size is compared in tiles of bounded size.
 """
 
 import math
@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcensus.llm.arrays import list_bounds, row_blocks, slices
+from fleetcensus.llm.balls import Balls, best_cosines
 from fleetcensus.llm.rows import bounded_sample
-from fleetcensus.llm.vectors import matrix, unit, usable_vectors
+from fleetcensus.llm.vectors import Vectors, matrix, unit, usable_vectors
 from fleetcensus.operators.components import component_roots
 from fleetcensus.operators.skew import join_lookup, with_group_aggregates
 from fleetcensus.workspace import checkpoint
@@ -60,7 +61,7 @@ def near_duplicates(
     """Link the vectors found to have a cosine of at least ``threshold``, in double precision.
 
     Returns for every ``vec_id`` its ``n_links``, ``component_id`` (the least id that links reach),
-    ``kept`` (whether it is that id) and the ``audited_recall``, which is measured per vector. It
+    ``kept`` (whether it is that id) and the ``audited_recall``, measured on the graph's nodes. It
     warns if the recall is still below the target after the last pass.
 
     An ``embedding`` that is null, zero, not finite or of another length than most links with
@@ -72,23 +73,19 @@ def near_duplicates(
     vectors, count, dimension = usable_vectors(embeddings)
     of_equals = {"original": (F.min, "vec_id"), "copies": (F.sum, F.lit(1))}
     vectors = checkpoint(with_group_aggregates(vectors, ["embedding"], "vec_id", of_equals))
-    distinct = vectors.where("vec_id = original")
-    search = _Search(distinct.select("vec_id", "embedding"), count, dimension, threshold, descent)
-    links, recall = search.run()
-
-    linked = (
-        links.join(distinct.select(F.col("vec_id").alias("other"), "copies"), "other")
-        .groupBy(F.col("vec_id").alias("original"))
-        .agg(F.sum("copies").alias("others"))
-        .join(component_roots(links).toDF("original", "root"), "original", "left")
-    )
-    judged = join_lookup(vectors.drop("embedding"), checkpoint(linked), ["original"], "left")
-    n_links = F.coalesce("others", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    component = F.coalesce("root", "original", "vec_id")
+    distinct = vectors.where("vec_id = original").select("vec_id", "embedding", "copies")
+    balls = Balls.gather(Vectors(distinct, count, dimension), threshold, descent.seed)
+    edges, recall = _Search(balls.nodes.drop("parts"), count, dimension, threshold, descent).run()
+    links, counts = balls.settle(edges)
+
+    component = F.coalesce("root", "node", "vec_id")
+    classes = join_lookup(counts, component_roots(links), ["node"], "left")
+    classes = checkpoint(classes.withColumnRenamed("vec_id", "original"))
+    judged = join_lookup(vectors.select("vec_id", "original"), classes, ["original"])
     everyone = embeddings.select(F.col("vec_id").cast("long")).dropna().distinct()
     return everyone.join(judged, "vec_id", "left").select(
         "vec_id",
-        n_links.alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
         F.lit(recall).alias("audited_recall"),
@@ -180,16 +177,14 @@ class _Search:
         members = checkpoint(members)
         large = members.groupBy("group").agg(F.ceil(F.count("*") / TILE_SIDE).alias("parts"))
         parts = F.coalesce("parts", F.lit(1))
+        member = F.struct("vec_id", "part", "worst", "radius", "embedding")
         return (
             join_lookup(members, checkpoint(large.where("parts > 1")), ["group"], "left")
             .join(points, "vec_id")
             .withColumn("part", F.pmod(F.xxhash64("group", "vec_id"), parts))
             .withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
             .groupBy("group", F.least("part", "facing"), F.greatest("part", "facing"))
-            .agg(
-                F.collect_list(F.struct("vec_id", "part", "worst", "embedding")).alias("tile"),
-                F.max("is_new").alias("has_new"),
-            )
+            .agg(F.collect_list(member).alias("tile"), F.max("is_new").alias("has_new"))
             .where(F.col("has_new") & (F.size("tile") > 1))
             .select(F.sort_array("tile").alias("tile"))
             .mapInArrow(offers, "vec_id long, other long, cosine double")
@@ -215,12 +210,14 @@ class _Search:
         descent, dimension, threshold = self.descent, self.dimension, self.threshold
         sample = bounded_sample(self.points, "vec_id", descent.audit_size, descent.seed + number)
         sample = sample.toArrow()
-        ids, audited = sample["vec_id"].to_numpy(), unit(matrix(sample["embedding"], dimension))
+        ids = sample["vec_id"].to_numpy()
+        audited = unit(matrix(sample["embedding"], dimension)), sample["radius"].to_numpy()
 
         def true_links(batches):
             counts = np.zeros(len(ids), np.int64)
             for block in row_blocks(batches, TILE_SIDE):
-                near = audited @ unit(matrix(block["embedding"], dimension)).T >= threshold
+                others = unit(matrix(block["embedding"], dimension)), block["radius"].to_numpy()
+                near = best_cosines(*audited, *others) >= threshold
                 counts += (near & (ids[:, None] != block["vec_id"].to_numpy())).sum(axis=1)
             yield pa.record_batch({"vec_id": ids[counts > 0], "due": counts[counts > 0]})
 
@@ -249,11 +246,11 @@ def _offers(
     saturated with links gets all of its links.
     """
     *fields, embeddings = tiles.flatten().flatten()
-    ids, part, worst = (field.to_numpy() for field in fields)
+    ids, part, worst, radius = (field.to_numpy() for field in fields)
     vectors, found = unit(matrix(embeddings, dimension)), []
     for first, last in pairwise(list_bounds(tiles).tolist()):
         own = slice(first, last)
-        cosine = vectors[own] @ vectors[own].T
+        cosine = best_cosines(vectors[own], radius[own], vectors[own], radius[own])
         np.fill_diagonal(cosine, -np.inf)
         if part[own].min() != part[own].max():
             cosine[part[own, None] == part[own]] = -np.inf

@@ -24,7 +24,9 @@ def usable_vectors(table: DataFrame, dimension: int | None = None) -> Vectors:
     Without a dimension, the most common length is taken, or the greater of two that tie. Rows
     without a ``vec_id`` are left out; of rows that share one, the greatest embedding counts.
     """
-    rows = table.select(F.col("vec_id").cast("long"), "embedding")
+    is_single = dict(table.dtypes)["embedding"] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = table.select(F.col("vec_id").cast("long"), embedding)
     # Spark orders NaN above infinity, so this test refuses both, and null.
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     rows = one_per_id(rows, "vec_id", "embedding").where(

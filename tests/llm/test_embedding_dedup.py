@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from fleetcensus.llm import queries
+from fleetcensus.llm.balls import Balls
 from fleetcensus.llm.embedding_dedup import Descent, near_duplicates
 from tests.llm.support import by_id, embeddings, least_reachable, unusable_embeddings
 from tests.support import load
@@ -51,6 +52,27 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch):
     assert outcome(result) == brute_force(rows) | alone
 
 
+def test_crowds_are_counted_exactly_without_a_row_per_pair(spark, monkeypatch):
+    edges, settle = [], Balls.settle
+
+    def counting(balls, found):
+        edges.append(found.count())
+        return settle(balls, found)
+
+    monkeypatch.setattr(Balls, "settle", counting)
+    monkeypatch.setattr("fleetcensus.llm.balls.MEMBERS_PER_TILE", 300)
+    random = np.random.default_rng(2)
+    axes = np.linalg.qr(random.standard_normal((DIMENSION, DIMENSION)))[0]
+    # A second crowd and ten single vectors lie at the linking angle from the first crowd's centre.
+    on_the_edge = 0.9 * axes[0] + np.sqrt(1 - 0.9**2) * axes[1:12]
+    centres = np.repeat([axes[0], *on_the_edge], [1200, 400, *[1] * 10], axis=0)
+    crowds = centres + 0.006 * random.standard_normal(centres.shape)
+    rows = list(enumerate([*crowds, *crowds[::40], *random.standard_normal((500, DIMENSION))]))
+    expected = brute_force(rows)
+    assert outcome(near_duplicates(embeddings(spark, rows))) == expected
+    assert edges[0] < sum(links for links, _, _ in expected.values()) / 100
+
+
 def test_the_audit_notices_poor_seeds_and_the_descent_recovers(spark):
     table, truth = embeddings(spark, planted()), brute_force(planted())
     poor = {"seed_bucket": 4, "seed_coverage": 0.3, "neighbours": 4}
