@@ -2,8 +2,13 @@
 
 A task packs its entries into one compressed row per bucket. Spark groups those rows by bucket, and
 the receiving task gets the columns back. Callers choose enough buckets for one to fit in memory.
+
+A very large corpus has more buckets than a chunk of text has entries, which would again mean a row
+per entry. Its entries travel through *hubs*, each serving a run of buckets, so that a sender and a
+hub both address only the square root of their number. A bucket gets the same entries either way.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -11,13 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetcensus.llm.arrays import bounds_of, run_bounds
+from fleetcensus.llm.arrays import bounds_of, run_bounds, slices
 from fleetcensus.llm.rows import part_count, text_bytes
 
 SCHEMA = "bucket long, entries long, payload binary"
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
+# With more buckets than this, small parcels cost more time than a second shuffle does.
+DIRECT_BUCKETS = 8192
+
+_ENTRIES_PER_RELAY = 1 << 20
+_PLACE_IN_HUB = "u4"
+
 
 def bucket_count(texts: DataFrame) -> int:
     """Choose the number of buckets for up to one entry per word of ``text``."""
@@ -28,8 +39,56 @@ def pack(
     hashes: np.ndarray, buckets: int, types: Sequence[str], *columns: np.ndarray
 ) -> pa.RecordBatch:
     """Address each entry to the bucket of its hash, with its columns cast to ``types``."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
+    bucket, per_hub = hashes % np.uint64(buckets), _buckets_per_hub(buckets)
+    if per_hub == 1:
+        return _pack(bucket, types, columns)
+    hub, place = np.divmod(bucket, np.uint64(per_hub))
+    return _pack(hub, (*types, _PLACE_IN_HUB), (*columns, place))
+
+
+def per_bucket(
+    parcels: DataFrame,
+    buckets: int,
+    types: Sequence[str],
+    handle: Callable[..., pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Call ``handle`` with the columns of each bucket's entries, which come in no set order.
+
+    ``buckets`` and ``types`` must be those with which the parcels were packed.
+    """
+
+    def receive(table):
+        return pa.Table.from_batches([handle(*_unpack(table, types))])
+
+    if (per_hub := _buckets_per_hub(buckets)) > 1:
+        parcels = _relay(parcels, per_hub, types)
+    return parcels.groupBy("bucket").applyInArrow(receive, schema)
+
+
+def _buckets_per_hub(buckets: int) -> int:
+    return 1 if buckets <= DIRECT_BUCKETS else math.isqrt(buckets - 1) + 1
+
+
+def _relay(to_hubs: DataFrame, per_hub: int, types: Sequence[str]) -> DataFrame:
+    """Pack each hub's entries again, by bucket. A hub streams, and may span any number of tasks."""
+
+    def forward(batches):
+        for batch in batches:
+            for part in slices(batch, batch["entries"].to_numpy(), _ENTRIES_PER_RELAY):
+                *columns, place = _unpack(part, (*types, _PLACE_IN_HUB))
+                hub = np.repeat(part["bucket"].to_numpy(), part["entries"].to_numpy())
+                yield _pack(hub * per_hub + place, types, columns)
+
+    at_hubs = to_hubs.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    return at_hubs.mapInArrow(forward, SCHEMA)
+
+
+def _pack(
+    bucket: np.ndarray, types: Sequence[str], columns: Sequence[np.ndarray]
+) -> pa.RecordBatch:
+    # NumPy sorts narrow integers by radix.
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bucket = bucket[order].astype(np.int64)
     # Bytes of equal significance lie together, so that small or sorted numbers compress well.
     planes = np.empty((_plane_bounds(types)[-1], len(order)), np.uint8)
@@ -49,18 +108,7 @@ def pack(
     )
 
 
-def per_bucket(
-    parcels: DataFrame, types: Sequence[str], handle: Callable[..., pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Call ``handle`` with the columns of each bucket's entries, which come in no set order."""
-
-    def receive(table):
-        return pa.Table.from_batches([handle(*_unpack(table, types))])
-
-    return parcels.groupBy("bucket").applyInArrow(receive, schema)
-
-
-def _unpack(table: pa.Table, types: Sequence[str]) -> list[np.ndarray]:
+def _unpack(table: pa.Table | pa.RecordBatch, types: Sequence[str]) -> list[np.ndarray]:
     bounds, plane_bounds = bounds_of(table["entries"].to_numpy()), _plane_bounds(types)
     planes, codec = np.empty((plane_bounds[-1], bounds[-1]), np.uint8), pa.Codec("zstd")
     for payload, (first, last) in zip(table["payload"], pairwise(bounds)):

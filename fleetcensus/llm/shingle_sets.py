@@ -66,8 +66,8 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         return _assemble(*_add_up(*columns), percent)
 
     found = texts.mapInArrow(occurrences, parcels.SCHEMA)
-    shared = parcels.per_bucket(found, _OCCURRENCE, shares, parcels.SCHEMA)
-    return parcels.per_bucket(shared, _SHARE, sets, _SETS)
+    shared = parcels.per_bucket(found, buckets, _OCCURRENCE, shares, parcels.SCHEMA)
+    return parcels.per_bucket(shared, buckets, _SHARE, sets, _SETS)
 
 
 def _distinct_shingles(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:

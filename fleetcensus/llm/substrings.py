@@ -74,9 +74,9 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
             yield _send(route, buckets, _EXTENSION, *entries)
 
     hits = _matches(texts, probes, buckets, _PROBE)
-    around_hits = texts.join(checkpoint(_chain(hits, block - window, 1)), "doc_id")
+    around_hits = texts.join(checkpoint(_chain(hits, buckets, block - window, 1)), "doc_id")
     held = _matches(around_hits, extensions, buckets, _EXTENSION)
-    return texts.join(_chain(held, 0, window), "doc_id", "left").mapInArrow(
+    return texts.join(_chain(held, buckets, 0, window), "doc_id", "left").mapInArrow(
         _cut, f"doc_id long, n_words long, n_removed long, {_SPANS}, text string"
     )
 
@@ -116,10 +116,10 @@ def _matches(texts: DataFrame, send: Callable, buckets: int, types: tuple[str, .
 
     # What is settled depends on the chunks, so a task that is run again must cut the same ones.
     entries = texts.sortWithinPartitions("doc_id").mapInArrow(send, parcels.SCHEMA)
-    return parcels.per_bucket(entries, types, probe, parcels.SCHEMA)
+    return parcels.per_bucket(entries, buckets, types, probe, parcels.SCHEMA)
 
 
-def _chain(places: DataFrame, before: int, after: int) -> DataFrame:
+def _chain(places: DataFrame, buckets: int, before: int, after: int) -> DataFrame:
     """Merge each document's ranges from ``position + before`` to ``position + after``."""
 
     def merge(doc_id, position):
@@ -135,7 +135,7 @@ def _chain(places: DataFrame, before: int, after: int) -> DataFrame:
             {"doc_id": doc_id[first[bounds[:-1]]], "spans": lists(spans, bounds)}
         )
 
-    return parcels.per_bucket(places, _PLACE, merge, f"doc_id long, {_SPANS}")
+    return parcels.per_bucket(places, buckets, _PLACE, merge, f"doc_id long, {_SPANS}")
 
 
 def _positions_in(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

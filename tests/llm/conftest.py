@@ -18,6 +18,7 @@ def tokenizer_file(request):
 
 @pytest.fixture
 def in_small_pieces(monkeypatch):
-    """Cut a small corpus into many chunks and buckets, as a large one is."""
+    """Cut a small corpus into many chunks, hubs and buckets, as a large one is."""
+    monkeypatch.setattr("fleetcensus.llm.parcels.DIRECT_BUCKETS", 2)
     monkeypatch.setattr("fleetcensus.llm.words.CHUNK_BYTES", 3000)
     monkeypatch.setattr("fleetcensus.llm.parcels.TEXT_BYTES_PER_BUCKET", 30_000)
