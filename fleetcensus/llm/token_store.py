@@ -11,8 +11,9 @@ A store is a folder on any file system that PyArrow can reach from the executors
 ``manifest.json``
     Written last. A folder without it is not a store.
 
-A task writes under a name of its own and renames the finished file. A file's content depends only
-on the input, so a task that is run again replaces it with the same bytes.
+A task writes into ``unfinished/`` and moves the file into place when it is complete, so a lost
+executor leaves nothing among the shards. A file's content depends only on the input, so a task that
+is run again replaces it with the same bytes.
 """
 
 import json
@@ -82,7 +83,7 @@ class TokenStore:
         filesystem, root = fs.FileSystem.from_uri(folder)
         if filesystem.get_file_info(root).type != fs.FileType.NotFound:
             raise FileExistsError(folder)
-        for kind in ("shards", "index"):
+        for kind in ("shards", "index", "unfinished"):
             filesystem.create_dir(f"{root}/{kind}")
 
         texts = texts_by_id(documents)
@@ -257,7 +258,7 @@ def _open(folder: str, name: str) -> pa.NativeFile:
 @contextmanager
 def _new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     filesystem, root = fs.FileSystem.from_uri(folder)
-    unfinished = f"{root}/{name}.{uuid.uuid4().hex}.partial"
+    unfinished = f"{root}/unfinished/{uuid.uuid4().hex}"
     with filesystem.open_output_stream(unfinished, compression=None) as sink:
         yield sink
     filesystem.move(unfinished, f"{root}/{name}")

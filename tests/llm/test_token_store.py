@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from fleetcensus.llm import queries, tokenizing
+from fleetcensus.llm import queries, token_store, tokenizing
 from fleetcensus.llm.perfect_hash import PerfectHash
 from fleetcensus.llm.token_store import TokenStore
 from fleetcensus.llm.tokenizing import Encoder, Vocabulary
@@ -87,6 +87,21 @@ def test_wide_ids_an_empty_table_and_a_folder_in_use(spark, tmp_path):
         TokenStore.write(one, vocabulary, f"{tmp_path}/wide", 1)
 
 
+def test_a_second_attempt_that_dies_midway_leaves_the_shards_as_they_were(spark, tmp_path):
+    folder = tmp_path / "store"
+    TokenStore.write(documents(spark, [(5, "a b")]), queries.default_vocabulary(), str(folder), 1)
+
+    def shards():
+        return {path.name: path.read_bytes() for path in (folder / "shards").iterdir()}
+
+    before = shards()
+    with pytest.raises(InterruptedError):
+        with token_store._new_file(str(folder), f"shards/{min(before)}") as sink:
+            sink.write(b"half")
+            raise InterruptedError
+    assert shards() == before
+
+
 def test_the_sample_equals_plain_encoding(spark, sample, sample_texts):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
     expected, start = {}, 0
