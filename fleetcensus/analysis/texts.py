@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcensus.functions.numbers import total
+from fleetcensus.functions.numbers import plain_number
 from fleetcensus.operators.conform import with_number, with_standard_text
 
 
@@ -13,18 +13,25 @@ def text_totals(
     """Sum lines by ``keys`` and a standardised cell, with null as ``NAN``.
 
     Gives ``row_count``, ``vehicles``, ``first_snapshot`` and ``last_snapshot``. Lines are summed by
-    raw spelling first, so each spelling is standardised once. ``positive_only`` leaves out lines
-    whose count is not above zero.
+    raw spelling first, and by their count if that is not a plain number, so only those sums are
+    standardised. ``positive_only`` leaves out lines whose count is not above zero.
     """
-    counted = with_number(raw_lines, "qtd_veiculos")
-    if positive_only:
-        counted = counted.where("qtd_veiculos > 0")
-    spellings = counted.groupBy(*keys, cell).agg(
-        F.count("*").alias("row_count"),
-        total("qtd_veiculos").alias("vehicles"),
-        F.min("snapshot").alias("first_snapshot"),
-        F.max("snapshot").alias("last_snapshot"),
+    count, plain = F.col("qtd_veiculos"), F.col("plain")
+    kinds = [F.when(plain.isNull(), count).alias("dirty"), *([plain > 0] if positive_only else [])]
+    sums = (
+        raw_lines.withColumn("plain", plain_number(count))
+        .groupBy(*keys, cell, *kinds)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(plain).alias("plain"),
+            F.min("snapshot").alias("first_snapshot"),
+            F.max("snapshot").alias("last_snapshot"),
+        )
     )
+    vehicles = F.coalesce(plain, F.col("dirty") * F.col("row_count"), F.lit(0))
+    spellings = with_number(sums, "dirty").withColumn("vehicles", vehicles)
+    if positive_only:
+        spellings = spellings.where("vehicles > 0")
     return (
         with_standard_text(spellings, cell)
         .groupBy(*keys, cell)

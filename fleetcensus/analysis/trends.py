@@ -12,7 +12,7 @@ from fleetcensus.operators.history import COMPARISON, calendar, side_by_side, wi
 from fleetcensus.operators.metrics import net_additions
 from fleetcensus.operators.ordering import with_rank, with_running_total
 from fleetcensus.operators.skew import join_lookup
-from fleetcensus.operators.totals import fleet_totals, known_totals, not_null
+from fleetcensus.operators.totals import known_totals, not_null, stored_totals
 from fleetcensus.schemas import SNAPSHOT_KEY
 
 # The same month a year apart differs by this much as yyyymm.
@@ -42,7 +42,7 @@ def model_net_additions(silver: DataFrame) -> DataFrame:
         .otherwise("new")
     )
     changes = (
-        side_by_side(fleet_totals(silver, *model), *model)
+        side_by_side(stored_totals(silver, *model), *model)
         .select(*SNAPSHOT_KEY, *model, *COMPARISON, presence.alias("presence"))
         .where("previous_snapshot IS NOT NULL")
     )
@@ -93,7 +93,7 @@ def gross_fleet_flows(silver: DataFrame) -> DataFrame:
 def maker_share_trend(silver: DataFrame) -> DataFrame:
     """Give each maker's share and rank beside those it had in the previous snapshot."""
     order = [F.desc("total_veiculos"), "montadora"]
-    makers = fleet_totals(silver, "montadora")
+    makers = stored_totals(silver, "montadora")
     standings = with_running_total(makers, SNAPSHOT_KEY, order, "total_veiculos").select(
         *SNAPSHOT_KEY,
         "montadora",
@@ -107,7 +107,7 @@ def maker_share_trend(silver: DataFrame) -> DataFrame:
         F.col("previous_snapshot").isNotNull(), 0.0
     )
     return (
-        join_lookup(standings, calendar(silver), SNAPSHOT_KEY)
+        join_lookup(standings, calendar(makers), SNAPSHOT_KEY)
         .withColumn("last_seen", last_seen)
         .select(
             *standings.columns,

@@ -17,10 +17,18 @@ def parse_number(text: Column) -> Column:
     Only cells that are not numbers as they stand pay for being standardised.
     """
     cleaned = F.regexp_extract(standardize(text), _DECIMAL, 0)
-    number = F.when(text.rlike(_DECIMAL), text).otherwise(cleaned).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return _finite(F.when(text.rlike(_DECIMAL), text).otherwise(cleaned))
+
+
+def plain_number(text: Column) -> Column:
+    """Read only the cells that are numbers as they stand, which generated code can do alone."""
+    return _finite(F.when(text.rlike(_DECIMAL), text))
 
 
 def total(value: Column | str) -> Column:
     """Sum a group; a group with only nulls gives 0."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _finite(decimal: Column) -> Column:
+    return F.nullif(F.nullif(decimal.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))

@@ -14,6 +14,7 @@ from fleetcensus.operators.totals import (
     known_totals,
     mean_age,
     not_null,
+    stored_totals,
     with_share,
 )
 from fleetcensus.schemas import SNAPSHOT_KEY
@@ -62,7 +63,7 @@ def net_additions(rows: DataFrame, *keys: str) -> DataFrame:
     A new key counts in full, one that has vanished gives no row, and neither does a dataset's
     first snapshot.
     """
-    compared = side_by_side(fleet_totals(rows, *keys), *keys).where("in_current")
+    compared = side_by_side(stored_totals(rows, *keys), *keys).where("in_current")
     return not_null(compared, "previous_snapshot", *keys).select(*SNAPSHOT_KEY, *keys, *COMPARISON)
 
 

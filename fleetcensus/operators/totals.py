@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetcensus.functions.numbers import total
 from fleetcensus.operators.skew import with_group_aggregates
 from fleetcensus.schemas import SNAPSHOT_KEY
+from fleetcensus.workspace import checkpoint
 
 
 def fleet_totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -31,6 +32,11 @@ def known_totals(rows: DataFrame, *keys: str) -> DataFrame:
     return fleet_totals(not_null(rows, *keys), *keys)
 
 
+def stored_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum ``total_veiculos`` and keep the sums, so that listing their months reads no row again."""
+    return checkpoint(fleet_totals(rows, *keys).select(*SNAPSHOT_KEY, *keys, "total_veiculos"))
+
+
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows that have all ``columns``, with a filter that reaches the scan."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

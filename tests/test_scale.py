@@ -2,14 +2,18 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetcensus.analysis import trends
+from fleetcensus.analysis.texts import text_totals
 from fleetcensus.jobs.restatement import SnapshotVersions, restate
 from fleetcensus.jobs.silver import build_snapshots
 from fleetcensus.operators.conform import clean_cells, conform_lines, conform_snapshots
+from fleetcensus.operators.metrics import net_additions
 from fleetcensus.operators.ordering import with_previous, with_running_total
 from fleetcensus.operators.skew import join_lookup, most_used, row_bytes, with_group_aggregates
 from fleetcensus.plans import fleet
@@ -89,25 +93,45 @@ def test_ranks_survive_the_loss_of_all_shuffle_output(spark, skewed):
     assert_same_rows(result.collect(), before)
 
 
-def test_how_often_the_raw_lines_are_read(spark, awkward_tables, dimensions, lake):
-    tables, rows_read = Tables(spark, awkward_tables), spark.sparkContext.accumulator(0)
+def passes_over(table, job):
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
 
     def counting(batches):
         for batch in batches:
             rows_read.add(batch.num_rows)
             yield batch
 
-    def passes(job):
-        table, before = tables.read("fleet_bronze"), rows_read.value
-        job(table.mapInArrow(counting, table.schema)).collect()
-        return (rows_read.value - before) / table.count()
+    job(table.mapInArrow(counting, table.schema)).collect()
+    return rows_read.value / table.count()
+
 
+def test_how_often_the_raw_lines_are_read(spark, awkward_tables, dimensions, lake):
+    tables = Tables(spark, awkward_tables)
+    passes = partial(passes_over, tables.read("fleet_bronze"))
     draft, versions = tables.maker_rules("dim_montadoras_draft"), SnapshotVersions(spark, lake.root)
     assert passes(lambda lines: build_snapshots(lines, dimensions, lake)) == 2
     assert passes(lambda lines: conform_snapshots(lines, dimensions)) == 2
     assert passes(lambda lines: restate(lines, dimensions, draft, versions)) == 4
 
 
+def test_comparisons_of_totals_read_the_snapshots_once(spark, awkward_tables):
+    passes = partial(passes_over, Tables(spark, awkward_tables).read("fleet_snapshots"))
+    assert passes(lambda silver: net_additions(silver, "uf")) == 1
+    assert passes(trends.model_net_additions) == 1
+    assert passes(trends.maker_share_trend) == 1
+
+
+@pytest.mark.parametrize(("positive_only", "lines", "vehicles"), [(False, 10, 7), (True, 4, 12)])
+def test_counts_are_summed_before_any_is_standardised(spark, positive_only, lines, vehicles):
+    counts = ["2", "4", "-4", "0", " 3", " 3", "-1\t", "1e999", "many", None]
+    schema = {"uf": "string", "snapshot": "int", "qtd_veiculos": "string"}
+    raw_lines = frame(spark, [("sp", 202501, count) for count in counts], schema).repartition(2)
+    totals = text_totals(raw_lines, "uf", positive_only=positive_only)
+    per_line = plan_of(totals).rpartition("Exchange hashpartitioning")[2]
+    assert "java_method" in plan_of(totals) and "java_method" not in per_line
+    assert_same_rows(totals, [("SP", lines, vehicles, 202501, 202501)])
+
+
 def test_one_long_value_does_not_crowd_frequent_ones_out_of_a_broadcast(spark, as_if_large):
     rows = [("a", 50), ("b", 49), ("x" * 5000, 1)]
     values = frame(spark, rows, {"text": "string", "uses": "int"})
