@@ -27,6 +27,9 @@ CELL_BYTES = 4 << 20
 MAX_CELL_ROWS = 8192
 QUERIES_PER_BLOCK = 256
 
+# A leaf is not split for the sake of a large table once it has only so many rows of the sample.
+FINEST_LEAF = 8
+
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 _VISITS = """
     first_cell long, cells long, query_ids array<long>, queries array<double>,
@@ -63,12 +66,16 @@ class TreeIndex:
     ) -> "TreeIndex":
         """Index each ``vec_id`` by its ``embedding``, in a tree fitted on ``sample_size`` rows.
 
+        A leaf is meant for ``leaf_size`` rows of the whole table, so the tree gets finer as the
+        table grows, as far as the sample can support that.
+
         Embeddings that are null, zero, not finite or of another length than most take no part,
         nor do rows without an id. Of rows that share an id, the greatest embedding counts.
         """
-        vectors, _, dimension = usable_vectors(embeddings)
+        vectors, count, dimension = usable_vectors(embeddings)
         sample = bounded_sample(vectors, "vec_id", sample_size, seed).toArrow()
-        tree = KMeansTree.fit(matrix(sample["embedding"], dimension), branching, leaf_size, seed)
+        per_leaf = max(leaf_size * len(sample) // max(count, 1), min(leaf_size, FINEST_LEAF))
+        tree = KMeansTree.fit(matrix(sample["embedding"], dimension), branching, per_leaf, seed)
 
         def assign(batches):
             for block in row_blocks(batches, _cell_rows(dimension)):
@@ -160,8 +167,13 @@ class TreeIndex:
                 met += sizes[leaf]
             return leaves
 
+        def akin_together(batch):
+            # A cell is read once for each block that visits it, and akin queries visit the same.
+            homes = tree.leaves_of(matrix(batch["embedding"], tree.centres.shape[1]))
+            return batch.take(np.argsort(homes))
+
         def route(batches):
-            for block in row_blocks(batches, QUERIES_PER_BLOCK):
+            for block in row_blocks(map(akin_together, batches), QUERIES_PER_BLOCK):
                 ids = block["vec_id"].to_numpy()
                 vectors = matrix(block["embedding"], tree.centres.shape[1])
                 wanted = [leaves_for(query) for query in unit(vectors)]

@@ -64,6 +64,15 @@ def test_a_hot_vector_is_dealt_over_cells_and_ties_go_to_smaller_ids(spark, monk
     assert found_by(result) == brute_force(rows, 20)
 
 
+def test_the_tree_gets_finer_as_the_table_outgrows_the_sample(spark):
+    rows = list(enumerate(np.random.default_rng(2).standard_normal((8000, 4))))
+    small, large = (
+        TreeIndex.build(embeddings(spark, rows[:count]), sample_size=1000) for count in (1000, 8000)
+    )
+    assert large.leaf_sizes.sum() == 8000
+    assert large.leaf_sizes.mean() < 1.5 * small.leaf_sizes.mean()
+
+
 def test_fewer_candidates_than_asked_for_and_none(spark):
     rows = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [5.0, 5.0]), (20, [0.0, 1.0])]
     assert found_by(search(spark, rows, leaf_size=1)[1]) == brute_force(rows, 20)
