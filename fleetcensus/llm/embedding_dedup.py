@@ -66,7 +66,8 @@ def near_duplicates(
 
     An ``embedding`` that is null, zero, not finite or of another length than most links with
     nothing and is kept. Equal vectors all link to each other. Rows without an id are left out; of
-    rows that share one, the greatest embedding counts. An empty table gives an empty result.
+    rows that share one, the greatest embedding counts. An empty table gives an empty result. Other
+    columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

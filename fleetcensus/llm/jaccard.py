@@ -67,7 +67,8 @@ def duplicate_classes(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     Null and blank texts have no shingles and link with nothing. Long texts are read whole. Rows
     without a ``doc_id`` are left out; rows that share one count as one document, with the greatest
-    of their texts. An empty table gives an empty result.
+    of their texts. An empty table gives an empty result. Other columns are ignored, whatever their
+    names.
     """
     texts = texts_by_id(documents)
     sets, copies, distinct = _prepare(texts, width, percent)

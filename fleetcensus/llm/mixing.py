@@ -48,7 +48,7 @@ def mix_sources(
     Null is a source like any other, and one without a positive weight gets nothing. A null or
     negative size is 0. Documents without a positive quality are drawn last, and ties go to the
     smaller id. Rows without a ``doc_id`` are left out; of rows that share one, the largest counts.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     sized = documents.select(
         F.col("doc_id").cast("long"),

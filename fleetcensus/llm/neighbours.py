@@ -69,8 +69,9 @@ class TreeIndex:
         A leaf is meant for ``leaf_size`` rows of the whole table, so the tree gets finer as the
         table grows, as far as the sample can support that.
 
-        Embeddings that are null, zero, not finite or of another length than most take no part,
-        nor do rows without an id. Of rows that share an id, the greatest embedding counts.
+        Embeddings that are null, zero, not finite or of another length than most take no part, nor
+        do rows without an id. Of rows that share an id, the greatest embedding counts. Other
+        columns are ignored, whatever their names.
         """
         vectors, count, dimension = usable_vectors(embeddings)
         sample = bounded_sample(vectors, "vec_id", sample_size, seed).toArrow()

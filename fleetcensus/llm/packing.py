@@ -41,6 +41,7 @@ def pack(documents: DataFrame, capacity: int, max_sources: int) -> DataFrame:
     Repeated rows are all packed, numbered in ``copy`` from 0, and so are rows without an id. Null
     is a source like any other, and a null cluster conflicts with nothing. A row whose size is null
     or not positive is returned with length 0 and no bin. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     if capacity < 1 or max_sources < 1:
         raise ValueError("capacity and max_sources must be positive")

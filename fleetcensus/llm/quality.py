@@ -83,10 +83,10 @@ class QualityModel:
 def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn from the ``text`` of the documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
-    Both tables are keyed by ``doc_id``. Rows without one, and other or null labels, are ignored;
-    of rows that share an id, the greatest text and label count. Null texts are empty and long
-    ones are read whole. With nothing to learn from, every text scores 0.5. The result does not
-    depend on the order or partitioning of the rows.
+    Both tables are keyed by ``doc_id``. Rows without one, and other or null labels, are ignored; of
+    rows that share an id, the greatest text and label count. Null texts are empty and long ones are
+    read whole. With nothing to learn from, every text scores 0.5. The result does not depend on the
+    order or partitioning of the rows. Other columns are ignored, whatever their names.
     """
     texts = texts_by_id(documents)
     marked = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double"))

@@ -55,7 +55,7 @@ class BlobLedger:
 
         A null or empty text has no findings, and long texts are scanned whole. Every row is
         reported, also repeated rows and those with nulls in their path. An empty table gives an
-        empty result.
+        empty result. Other columns are ignored, whatever their names.
         """
         contents = versions.select(
             F.struct(*path).alias("path"),

@@ -47,7 +47,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
 
     A null text is empty, and a text shorter than the window loses nothing. Long texts are read
     whole. Rows without a ``doc_id`` are left out; rows that share one count as one document, with
-    the greatest of their texts. An empty table gives an empty result.
+    the greatest of their texts. An empty table gives an empty result. Other columns are ignored,
+    whatever their names.
     """
     if window < 1:
         raise ValueError("window must be at least one word")

@@ -36,7 +36,7 @@ def build_trees(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no tokens. Long texts are counted whole. Rows without a ``doc_id`` are
     left out; rows that share one count as one document, with the greatest of their texts. An empty
-    table gives an empty result.
+    table gives an empty result. Other columns are ignored, whatever their names.
     """
 
     def build(batches):

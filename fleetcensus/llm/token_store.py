@@ -78,7 +78,8 @@ class TokenStore:
 
         A null or empty text is stored as the end id alone. A long text stays whole, in one shard.
         Rows without a ``doc_id`` are left out; rows that share one count as one document, with the
-        greatest of their texts. An empty table gives a store in which nothing is found.
+        greatest of their texts. An empty table gives a store in which nothing is found. Other
+        columns are ignored, whatever their names.
         """
         filesystem, root = fs.FileSystem.from_uri(folder)
         if filesystem.get_file_info(root).type != fs.FileType.NotFound:
