@@ -132,9 +132,10 @@ def year_over_year_growth(silver: DataFrame) -> DataFrame:
 def cohort_retention(silver: DataFrame) -> DataFrame:
     """Follow the maker and build-year cohorts of a dataset's first snapshot through all of them."""
     cohort = ["dataset", "montadora", "ano_fabricacao"]
-    totals = known_totals(silver, *cohort[1:]).select(*cohort, "snapshot", "total_veiculos")
+    every_total = stored_totals(silver, *cohort[1:])
+    totals = not_null(every_total, *cohort[1:])
     months = (
-        calendar(silver)
+        calendar(every_total)
         .groupBy("dataset")
         .agg(F.min("snapshot").alias("snapshot"), F.collect_list("snapshot").alias("months"))
     )
@@ -181,14 +182,15 @@ def net_addition_outliers(silver: DataFrame, min_months: int = 5) -> DataFrame:
 
 def monthly_fleet_as_of(silver: DataFrame) -> DataFrame:
     """Give a gap-free monthly series of state fleets, from the snapshot in force in each month."""
-    snapshot, months = F.col("snapshot"), calendar(silver)
+    states = stored_totals(silver, "uf")
+    snapshot, months = F.col("snapshot"), calendar(states)
     last_month = months.agg(F.max("snapshot")).scalar()
     until = F.coalesce(add_months(F.col("next_snapshot"), -1), last_month)
     spans = months.withColumn("until", until).select(
         *SNAPSHOT_KEY, months_between(snapshot, F.col("until")).alias("longest")
     )
     return (
-        join_lookup(known_totals(silver, "uf"), spans, SNAPSHOT_KEY)
+        join_lookup(not_null(states, "uf"), spans, SNAPSHOT_KEY)
         .withColumn("months_stale", F.explode(F.sequence(F.lit(0), "longest")))
         .withColumn("report_month", add_months(snapshot, F.col("months_stale")))
         .select("dataset", "report_month", "uf", "snapshot", "months_stale", "total_veiculos")

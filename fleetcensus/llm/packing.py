@@ -1,11 +1,12 @@
 """Pack documents into training sequences by best fit, keeping conflicting documents apart.
 
-Pieces are dealt evenly over shards of bounded size, whatever their source or cluster, and each
-shard is packed longest first. Its open bins are ordered by residual room, and each carries a bitmap
-of its sources and one of its duplicate clusters. A piece starts at the least residual that holds it
-and moves on through the successors until a bin is compatible: the tightest one that is.
+Pieces are dealt over shards of bounded size in small *lots* of one source, and each shard is packed
+longest first. Its open bins are ordered by residual room, and each carries a bitmap of its sources
+and one of its duplicate clusters. A piece starts at the least residual that holds it and moves on
+through the successors until a bin is compatible: the tightest one that is.
 """
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcensus.operators.skew import join_lookup
 from fleetcensus.workspace import checkpoint
 
 PIECES_PER_SHARD = 8192
+LOTS_PER_SHARD = 64
 
 _PLACED = """
     bin_id long, offset long, doc_id long, copy long, start long, length long,
@@ -71,25 +74,36 @@ def pack(documents: DataFrame, capacity: int, max_sources: int) -> DataFrame:
         placed = table.drop_columns("shard").add_column(0, "offset", [offsets])
         return placed.add_column(0, "bin_id", [table["shard"].to_numpy() << 32 | bins])
 
-    filled = pieces.where("length > 0")
-    shards = max(-(-filled.count() // PIECES_PER_SHARD), 1)
-    dealt = filled.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
-    placed = dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED)
+    placed = _deal(pieces.where("length > 0")).groupBy("shard").applyInArrow(pack_shard, _PLACED)
     return placed.unionByName(pieces.where("length = 0"), allowMissingColumns=True)
 
 
+def _deal(pieces: DataFrame) -> DataFrame:
+    """Give each piece a ``shard``.
+
+    A large source has many lots and spreads over all shards. A small one stays together, because a
+    shard with only one or two pieces of each source could not fill bins that admit few sources.
+    """
+    shards = max(-(-pieces.count() // PIECES_PER_SHARD), 1)
+    sourced = pieces.withColumn("origin", F.struct("source"))
+    lots = F.ceil(F.count("*") * LOTS_PER_SHARD / PIECES_PER_SHARD).alias("lots")
+    large = checkpoint(sourced.groupBy("origin").agg(lots).where("lots > 1"))
+    lot = F.pmod(F.xxhash64(*pieces.columns), F.coalesce("lots", F.lit(1)))
+    shard = F.pmod(F.xxhash64("source", lot), F.lit(shards)).alias("shard")
+    return join_lookup(sourced, large, ["origin"], "left").select(*pieces.columns, shard)
+
+
 def best_fit(
     pieces: Iterable[tuple[int, int, int]], capacity: int, max_sources: int
 ) -> Iterator[tuple[int, int]]:
     """Give each (length, cluster bitmap, source number) its bin's number and its offset there."""
-    bins, opened = _OpenBins(), 0
+    bins, opened = _OpenBins(max_sources), 0
     for cluster, run in groupby(pieces, key=lambda piece: piece[1]):
         # A bin that holds this cluster waits aside, or each further copy would pass it again.
         aside = []
         for length, _, source in run:
-            for chosen in bins.from_tightest(length):
-                sources = chosen.sources | 1 << source
-                if not chosen.clusters & cluster and sources.bit_count() <= max_sources:
+            for chosen in bins.admitting(source, length):
+                if not chosen.clusters & cluster:
                     bins.remove(chosen)
                     break
             else:
@@ -115,6 +129,38 @@ class _Bin:
 
 
 class _OpenBins:
+    """The bins with room. One that takes no further source is listed under its own sources only."""
+
+    def __init__(self, max_sources: int):
+        self._max_sources = max_sources
+        self._for_any = _ByResidual()
+        self._for_source: dict[int, _ByResidual] = defaultdict(_ByResidual)
+
+    def add(self, opened: _Bin) -> None:
+        for listing in self._listings(opened):
+            listing.add(opened)
+
+    def remove(self, taken: _Bin) -> None:
+        for listing in self._listings(taken):
+            listing.remove(taken)
+
+    def admitting(self, source: int, length: int) -> Iterator[_Bin]:
+        """Go through the bins that have room for a piece and admit its source, tightest first."""
+        listings = self._for_source[source], self._for_any
+        successors = (listing.from_tightest(length) for listing in listings)
+        return heapq.merge(*successors, key=lambda found: found.residual)
+
+    def _listings(self, listed: _Bin) -> Iterator["_ByResidual"]:
+        if (sources := listed.sources).bit_count() < self._max_sources:
+            yield self._for_any
+            return
+        while sources:
+            highest = sources.bit_length() - 1
+            sources ^= 1 << highest
+            yield self._for_source[highest]
+
+
+class _ByResidual:
     """Bins by residual. Bit ``r`` of one integer says whether any has residual ``r``."""
 
     def __init__(self):

@@ -66,14 +66,16 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A key's body may have header lines, and its line breaks may be escaped as in JSON. If its closing
+# line is lost, the key reaches as far as its full lines of Base64 do.
+_KEY_OPENING = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_CLOSED_BODY = r"(?:[\w\s+/=\\:,.()@<>]++|-(?!----))*+-----END [A-Z ]{0,37}-----"
+_CUT_OFF_BODY = r"(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{40,}+)++"
+
 # The base rules, and the published formats of other common credentials.
 RULES = (
     *BASE_RULES,
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,31}-----",
-        hint="-----BEGIN ",
-    ),
+    Rule("private_key", f"{_KEY_OPENING}(?:{_CLOSED_BODY}|{_CUT_OFF_BODY})", hint="-----BEGIN "),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}", hint=".eyJ"),
     Rule("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]{3,}+(?=@)", hint="://"),
 )

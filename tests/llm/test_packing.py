@@ -72,6 +72,14 @@ def test_everything_is_placed_once_despite_hot_groups_and_odd_rows(spark, monkey
     assert Counter(pack(table(spark, rows[::-1], ITEMS, 7), 100, 2).collect()) == Counter(pieces)
 
 
+def test_a_long_tail_of_small_sources_still_fills_its_bins(spark, monkeypatch):
+    monkeypatch.setattr("fleetcensus.llm.packing.PIECES_PER_SHARD", 1000)
+    rows = [(n, 10, f"site{n % 2000}" if n % 3 else None, None) for n in range(30_000)]
+    pieces = pack(table(spark, rows, ITEMS), 200, 2).collect()
+    assert check_bins(pieces, 200, 2) > 0.9
+    assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) < 2000
+
+
 def test_an_empty_table_and_one_of_nulls(spark):
     assert pack(table(spark, [], ITEMS), 100, 2).isEmpty()
     pieces = pack(table(spark, [(1, 5, None, None)] * 2, ITEMS), 10, 1).collect()

@@ -119,6 +119,8 @@ def test_comparisons_of_totals_read_the_snapshots_once(spark, awkward_tables):
     assert passes(lambda silver: net_additions(silver, "uf")) == 1
     assert passes(trends.model_net_additions) == 1
     assert passes(trends.maker_share_trend) == 1
+    assert passes(trends.cohort_retention) == 1
+    assert passes(trends.monthly_fleet_as_of) == 1
 
 
 @pytest.mark.parametrize(("positive_only", "lines", "vehicles"), [(False, 10, 7), (True, 4, 12)])
