@@ -5,7 +5,8 @@ the receiving task gets the columns back. Callers choose enough buckets for one
 
 A very large corpus has more buckets than a chunk of text has entries, which would again mean a row
 per entry. Its entries travel through *hubs*, each serving a run of buckets, so that a sender and a
-hub both address only the square root of their number. A bucket gets the same entries either way.
+hub both address only the square root of their number. A bucket gets the same entries either way,
+unless the caller has the hubs combine them, as it may to thin out a key that is in every chunk.
 """
 
 import math
@@ -29,6 +30,9 @@ DIRECT_BUCKETS = 8192
 _ENTRIES_PER_RELAY = 1 << 20
 _PLACE_IN_HUB = "u4"
 
+# Takes the entries' hashes and columns, and returns those of the entries to send on instead.
+Combiner = Callable[..., Sequence[np.ndarray]]
+
 
 def bucket_count(texts: DataFrame) -> int:
     """Choose the number of buckets for up to one entry per word of ``text``."""
@@ -52,17 +56,19 @@ def per_bucket(
     types: Sequence[str],
     handle: Callable[..., pa.RecordBatch],
     schema: str,
+    combine: Combiner | None = None,
 ) -> DataFrame:
     """Call ``handle`` with the columns of each bucket's entries, which come in no set order.
 
-    ``buckets`` and ``types`` must be those with which the parcels were packed.
+    ``buckets`` and ``types`` must be those with which the parcels were packed. Hubs, if there are
+    any, apply ``combine`` to bounded runs of entries; one whose hash it leaves keeps its bucket.
     """
 
     def receive(table):
         return pa.Table.from_batches([handle(*_unpack(table, types))])
 
     if (per_hub := _buckets_per_hub(buckets)) > 1:
-        parcels = _relay(parcels, per_hub, types)
+        parcels = _relay(parcels, per_hub, types, combine)
     return parcels.groupBy("bucket").applyInArrow(receive, schema)
 
 
@@ -70,17 +76,28 @@ def _buckets_per_hub(buckets: int) -> int:
     return 1 if buckets <= DIRECT_BUCKETS else math.isqrt(buckets - 1) + 1
 
 
-def _relay(to_hubs: DataFrame, per_hub: int, types: Sequence[str]) -> DataFrame:
+def _relay(
+    to_hubs: DataFrame, per_hub: int, types: Sequence[str], combine: Combiner | None
+) -> DataFrame:
     """Pack each hub's entries again, by bucket. A hub streams, and may span any number of tasks."""
 
-    def forward(batches):
+    def runs(batches):
         for batch in batches:
-            for part in slices(batch, batch["entries"].to_numpy(), _ENTRIES_PER_RELAY):
-                *columns, place = _unpack(part, (*types, _PLACE_IN_HUB))
-                hub = np.repeat(part["bucket"].to_numpy(), part["entries"].to_numpy())
-                yield _pack(hub * per_hub + place, types, columns)
+            for first, last in pairwise(run_bounds(batch["bucket"].to_numpy())):
+                of_hub = batch.slice(first, last - first)
+                yield from slices(of_hub, of_hub["entries"].to_numpy(), _ENTRIES_PER_RELAY)
 
-    at_hubs = to_hubs.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    def forward(batches):
+        for run in runs(batches):
+            *columns, place = _unpack(run, (*types, _PLACE_IN_HUB))
+            hashes = place.astype(np.uint64)
+            if combine:
+                hashes, *columns = combine(hashes, *columns)
+            yield _pack(run["bucket"][0].as_py() * per_hub + hashes % per_hub, types, columns)
+
+    # What is combined depends on the runs, so a task that is run again must cut the same ones.
+    order = ["bucket", "payload"] if combine else ["bucket"]
+    at_hubs = to_hubs.hint("rebalance", "bucket").sortWithinPartitions(*order)
     return at_hubs.mapInArrow(forward, SCHEMA)
 
 

@@ -34,7 +34,7 @@ _EXTENSION = ("u8", "i8", "i4", "?")
 _PLACE = ("i8", "i4")
 
 _SETTLED = np.uint64(0)
-_FREQUENT_IN_CHUNK = 4
+_FREQUENT = 4
 
 
 def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -82,24 +82,27 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     )
 
 
-def _send(route, buckets, types, key, doc_id, position, indexed) -> pa.RecordBatch:
-    """Pack a chunk's entries, after settling the keys that already match within it.
+def _send(route, buckets, types, key, *place) -> pa.RecordBatch:
+    """Pack a chunk's entries. Keys are made odd, which sets them apart from ``_SETTLED``."""
+    route, *columns = _settle(route, key | np.uint64(1), *place)
+    return parcels.pack(route, buckets, types, *columns)
+
+
+def _settle(route, key, doc_id, position, indexed) -> tuple[np.ndarray, ...]:
+    """Settle the keys that already match among these entries, in a chunk and again in a hub.
 
     Of a settled key only one witness goes to the key's bucket, and its entries are spread by
     document. A frequent probe is taken as a hit unseen, so that no key can crowd a bucket.
     """
-    code, distinct = pd.factorize(key)
+    code, distinct = pd.factorize(key ^ mix(route))
     count, in_index = np.bincount(code), np.zeros(len(distinct), bool)
     in_index[code[indexed]] = True
-    is_settled = count >= np.where(in_index, 2, _FREQUENT_IN_CHUNK)
     example = np.empty(len(distinct), np.int64)
     example[code] = np.arange(len(code))
+    is_settled = (count >= np.where(in_index, 2, _FREQUENT)) & (key[example] != _SETTLED)
     settled, witness = is_settled[code], example[is_settled]
-    key = key | np.uint64(1)
-    return parcels.pack(
+    return (
         np.concatenate([np.where(settled, mix(doc_id), route), route[witness]]),
-        buckets,
-        types,
         np.concatenate([np.where(settled, _SETTLED, key), key[witness]]),
         np.concatenate([doc_id, doc_id[witness]]),
         np.concatenate([position, position[witness]]),
@@ -117,7 +120,7 @@ def _matches(texts: DataFrame, send: Callable, buckets: int, types: tuple[str, .
 
     # What is settled depends on the chunks, so a task that is run again must cut the same ones.
     entries = texts.sortWithinPartitions("doc_id").mapInArrow(send, parcels.SCHEMA)
-    return parcels.per_bucket(entries, buckets, types, probe, parcels.SCHEMA)
+    return parcels.per_bucket(entries, buckets, types, probe, parcels.SCHEMA, _settle)
 
 
 def _chain(places: DataFrame, buckets: int, before: int, after: int) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from fleetcensus.llm import queries, sql
+from fleetcensus.llm import parcels, queries, sql
 from fleetcensus.llm.substrings import remove_repeats
 from tests.llm.support import by_id, documents, odd_rows, prose, stated, texts_by_id, words
 
@@ -64,6 +64,24 @@ def test_repeats_within_one_text_and_in_a_third_of_all(spark):
     assert result[30]["spans"] == [{"start": 5, "end": 65}]
 
 
+def test_a_passage_once_in_every_chunk_crowds_no_bucket(spark, in_small_pieces, monkeypatch):
+    crowded, per_bucket = spark.sparkContext.accumulator(0), parcels.per_bucket
+
+    def watched(sent, buckets, types, handle, schema, *combine):
+        def counting(key, *columns):
+            crowded.add(sum(count > 10 for count in Counter(key[key != 0].tolist()).values()))
+            return handle(key, *columns)
+
+        by_key = schema == parcels.SCHEMA
+        return per_bucket(sent, buckets, types, counting if by_key else handle, schema, *combine)
+
+    monkeypatch.setattr(parcels, "per_bucket", watched)
+    common = prose("common", 60)
+    rows = [(n, " ".join([*prose(n, 600 + n), f"a{n}", *common])) for n in range(60)]
+    assert {row["n_removed"] for row in check(spark, rows, 35).values()} == {60}
+    assert crowded.value == 0
+
+
 def test_an_empty_table_and_one_without_repeats(spark):
     assert check(spark, [], 35) == {}
     assert check(spark, [(1, None), (2, "short")], 35)[2]["text"] == "short"
