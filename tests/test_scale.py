@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from fleetcensus.analysis import trends
 from fleetcensus.analysis.texts import text_totals
+from fleetcensus.jobs.gold import compute_gold
 from fleetcensus.jobs.restatement import SnapshotVersions, restate
 from fleetcensus.jobs.silver import build_snapshots
 from fleetcensus.operators.conform import clean_cells, conform_lines, conform_snapshots
+from fleetcensus.operators.history import current_snapshots
 from fleetcensus.operators.metrics import net_additions
 from fleetcensus.operators.ordering import with_previous, with_running_total
 from fleetcensus.operators.skew import join_lookup, most_used, row_bytes, with_group_aggregates
 from fleetcensus.plans import fleet
 from fleetcensus.sources.tables import Tables
+from fleetcensus.stores.gold import NET_ADDITIONS
 from tests.support import assert_same_rows, files_under, frame
 
 ROWS = 6000
@@ -123,6 +126,17 @@ def test_comparisons_of_totals_read_the_snapshots_once(spark, awkward_tables):
     assert passes(trends.monthly_fleet_as_of) == 1
 
 
+def test_gold_and_its_manifest_share_one_read_of_the_previous_rows(spark, awkward_tables):
+    silver = Tables(spark, awkward_tables).read("fleet_snapshots")
+
+    def used_twice(previous):
+        changes = compute_gold(silver, previous, current_snapshots(silver)).tables[NET_ADDITIONS]
+        assert changes.collect()
+        return changes
+
+    assert passes_over(silver, used_twice) == 1
+
+
 @pytest.mark.parametrize(("positive_only", "lines", "vehicles"), [(False, 10, 7), (True, 4, 12)])
 def test_counts_are_summed_before_any_is_standardised(spark, positive_only, lines, vehicles):
     counts = ["2", "4", "-4", "0", " 3", " 3", "-1\t", "1e999", "many", None]
