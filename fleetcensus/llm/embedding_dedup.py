@@ -122,7 +122,7 @@ class _Search:
         return links, recall
 
     def _seeds(self, number: int) -> DataFrame:
-        """Offer each vector its nearest mates in the buckets of several random partitions."""
+        """Offer each vector its links and nearest mates in the buckets of random partitions."""
         descent, dimension = self.descent, self.dimension
         bits = max(math.ceil(math.log2(max(self.count, 1) / descent.seed_bucket)), 1)
         parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
@@ -144,7 +144,7 @@ class _Search:
         members = self.points.mapInArrow(buckets, "group long, vec_id long")
         points = self.points.withColumn("worst", F.lit(-2.0))
         per_table = math.ceil(descent.neighbours / tables)
-        return self._compare(members.withColumn("is_new", F.lit(True)), points, per_table, False)
+        return self._compare(members.withColumn("is_new", F.lit(True)), points, per_table)
 
     def _local_join(self, graph: DataFrame) -> DataFrame:
         """Offer the neighbours and reverse neighbours of each vector to one another."""
@@ -161,11 +161,9 @@ class _Search:
             .toDF("group", "vec_id", "is_new")
         )
         points = self.points.join(lists, "vec_id", "left").fillna({"worst": -2.0})
-        return self._compare(members, points, self.descent.neighbours, True)
+        return self._compare(members, points, self.descent.neighbours)
 
-    def _compare(
-        self, members: DataFrame, points: DataFrame, length: int, enlarge: bool
-    ) -> DataFrame:
+    def _compare(self, members: DataFrame, points: DataFrame, length: int) -> DataFrame:
         """Compare the members of each group, in those tiles that have a new one."""
         dimension, threshold = self.dimension, self.threshold
 
@@ -173,7 +171,7 @@ class _Search:
             for batch in batches:
                 sizes = np.diff(list_bounds(batch["tile"])).astype(np.int64)
                 for part in slices(batch, sizes * (sizes + dimension), _CELLS_PER_BATCH):
-                    yield _offers(part["tile"], dimension, threshold, length, enlarge)
+                    yield _offers(part["tile"], dimension, threshold, length)
 
         members = checkpoint(members)
         large = members.groupBy("group").agg(F.ceil(F.count("*") / TILE_SIDE).alias("parts"))
@@ -238,13 +236,10 @@ def _both_ways(graph: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "vec_id", "is_new"))
 
 
-def _offers(
-    tiles: pa.ListArray, dimension: int, threshold: float, length: int, enlarge: bool
-) -> pa.RecordBatch:
+def _offers(tiles: pa.ListArray, dimension: int, threshold: float, length: int) -> pa.RecordBatch:
     """Offer each member of a tile its ``length`` nearest mates that beat the worst in its list.
 
-    It is also offered the least id that it links to. With ``enlarge``, a member whose offers are
-    saturated with links gets all of its links.
+    It is also offered all of its links, as any of them may be the only one between two groups.
     """
     *fields, embeddings = tiles.flatten().flatten()
     ids, part, worst, radius = (field.to_numpy() for field in fields)
@@ -258,10 +253,6 @@ def _offers(
         offered, is_link = cosine > worst[own, None], cosine >= threshold
         if last - first > length:
             offered &= cosine >= np.partition(cosine, -length, axis=1)[:, -length, None]
-        if enlarge:
-            offered |= is_link
-        else:
-            offered[np.arange(last - first), is_link.argmax(axis=1)] |= is_link.any(axis=1)
-        rows, columns = np.nonzero(offered)
+        rows, columns = np.nonzero(offered | is_link)
         found.append((ids[first + rows], ids[first + columns], cosine[rows, columns]))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), ["vec_id", "other", "cosine"])

@@ -52,6 +52,17 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch):
     assert outcome(result) == brute_force(rows) | alone
 
 
+def test_a_single_bridge_joins_two_groups_with_interleaved_ids(spark):
+    # The last two vectors are the bridge. Each has eleven nearer mates, all with smaller ids.
+    angles = np.array([0, 0.73] * 11 + [0.15, 0.58])[:, None]
+    vectors = np.cos(angles) * np.eye(DIMENSION)[0] + np.sin(angles) * np.eye(DIMENSION)[1]
+    vectors += 0.002 * np.random.default_rng(3).standard_normal(vectors.shape)
+    rows = list(enumerate(vectors))
+    expected = brute_force(rows)
+    assert [due[:2] for due in expected.values()] == [(11, 0)] * 22 + [(12, 0)] * 2
+    assert outcome(near_duplicates(embeddings(spark, rows))) == expected
+
+
 def test_crowds_are_counted_exactly_without_a_row_per_pair(spark, monkeypatch):
     edges, settle = [], Balls.settle
 
