@@ -9,8 +9,8 @@ Similarity Measures" (WWW 2011): a neighbour of a neighbour is likely to be a ne
    every list takes the offers that improve it. Vectors linked to the same least id pool their
    neighbourhoods, so that a dense group is joined once and not once per member.
 3. A list that is saturated with links is enlarged, so no link is lost for want of room.
-4. When a pass adds no link, recall is audited by brute force on a sample. If it falls short, the
-   graph gets new seeds and the descent goes on.
+4. When a pass adds no link, recall is audited by brute force on a sample, which grows until enough
+   of its nodes have links. If recall falls short, the graph gets new seeds and the descent goes on.
 
 A neighbourhood of any size is compared in tiles of bounded size.
 """
@@ -22,12 +22,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcensus.llm.arrays import list_bounds, row_blocks, slices
 from fleetcensus.llm.balls import Balls, best_cosines
-from fleetcensus.llm.rows import bounded_sample
 from fleetcensus.llm.vectors import Vectors, matrix, unit, usable_vectors
 from fleetcensus.operators.components import component_roots
 from fleetcensus.operators.skew import join_lookup, with_group_aggregates
@@ -36,6 +35,7 @@ from fleetcensus.workspace import checkpoint
 TILE_SIDE = 512
 
 _CELLS_PER_BATCH = 1 << 19
+_TRUE_LINKS = pa.schema(dict.fromkeys(["vec_id", "copies", "nodes", "vectors"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,9 @@ class Descent:
     """How hard the search tries.
 
     ``neighbours`` is the length of a list that is not saturated. A pair at the threshold shares a
-    seed bucket, of about ``seed_bucket`` vectors, with probability ``seed_coverage``.
+    seed bucket, of about ``seed_bucket`` vectors, with probability ``seed_coverage``. The audit
+    draws about ``audit_size`` nodes at a time, until it has that many and ``audit_linked`` of them
+    truly have links. Where fewer have any, it ends up comparing all pairs of nodes.
     """
 
     neighbours: int = 8
@@ -53,6 +55,7 @@ class Descent:
     audit_size: int = 2048
     max_passes: int = 20
     seed: int = 0
+    audit_linked: int = 256
 
 
 def near_duplicates(
@@ -61,8 +64,9 @@ def near_duplicates(
     """Link the vectors found to have a cosine of at least ``threshold``, in double precision.
 
     Returns for every ``vec_id`` its ``n_links``, ``component_id`` (the least id that links reach),
-    ``kept`` (whether it is that id) and the ``audited_recall``, measured on the graph's nodes. It
-    warns if the recall is still below the target after the last pass.
+    ``kept`` (whether it is that id) and the ``audited_recall`` of the links between the graph's
+    nodes, which is null if there are none to find. It warns if the recall is still below the
+    target after the last pass.
 
     An ``embedding`` that is null, zero, not finite or of another length than most links with
     nothing and is kept. Equal vectors all link to each other. Rows without an id are left out; of
@@ -89,7 +93,7 @@ def near_duplicates(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -103,7 +107,7 @@ class _Search:
     threshold: float
     descent: Descent
 
-    def run(self) -> tuple[DataFrame, float]:
+    def run(self) -> tuple[DataFrame, float | None]:
         """Return the links in both directions, and their audited recall."""
         is_link = F.col("cosine") >= self.threshold
         graph = self._merge(self._seeds(0))
@@ -114,7 +118,7 @@ class _Search:
                 continue
             links = checkpoint(_both_ways(graph.where(is_link)).drop("is_new").distinct())
             recall = self._audit(links, number)
-            if recall >= self.descent.target_recall:
+            if recall is None or recall >= self.descent.target_recall:
                 return links, recall
             if not is_last:
                 graph = self._merge(self._seeds(number), graph)
@@ -204,30 +208,71 @@ class _Search:
             .drop("rank")
         )
 
-    def _audit(self, links: DataFrame, number: int) -> float:
-        """Average, over sampled vectors that truly have links, the share of them that was found."""
-        descent, dimension, threshold = self.descent, self.dimension, self.threshold
-        sample = bounded_sample(self.points, "vec_id", descent.audit_size, descent.seed + number)
-        sample = sample.toArrow()
-        ids = sample["vec_id"].to_numpy()
+    def _audit(self, links: DataFrame, number: int) -> float | None:
+        """Average, over sampled nodes that truly have links, the share of them that was found.
+
+        It is taken once by node and once by vector, and the lower one counts. So a crowd's missed
+        link weighs as much as its copies, and its found ones do not hide what others miss.
+        """
+        due, rate = self._audit_sample(number)
+        if not due.num_rows:
+            return None
+        due = self.points.sparkSession.createDataFrame(due)
+        found = (
+            links.join(F.broadcast(due), "vec_id", "semi")
+            .join(self.points.selectExpr("vec_id AS other", "copies"), "other")
+            .groupBy("vec_id")
+            .agg(F.count("*").alias("found_nodes"), F.sum("copies").alias("found_vectors"))
+        )
+        chance = F.least(F.col("copies") * rate, F.lit(1.0))
+
+        def recall(of: str, weight: Column) -> Column:
+            share = F.least(F.coalesce(f"found_{of}", F.lit(0)) / F.col(of), F.lit(1.0))
+            return F.sum(share * weight / chance) / F.sum(weight / chance)
+
+        lower = F.least(recall("nodes", F.lit(1)), recall("vectors", F.col("copies")))
+        return due.join(found, "vec_id", "left").agg(lower).first()[0]
+
+    def _audit_sample(self, number: int) -> tuple[pa.Table, float]:
+        """Return the true links of a sample, and a node's chance, per copy, of being in it."""
+        descent = self.descent
+        hashed = F.pmod(F.xxhash64(F.lit(descent.seed + number), "vec_id"), F.lit(1 << 53))
+        ticket = hashed / (1 << 53) / F.col("copies")
+        rate, step = 0.0, max(descent.audit_size, 1) / max(self.count, 1)
+        due, drawn, linked, nodes = _TRUE_LINKS.empty_table(), 0, 0, self.points.count()
+        while drawn < nodes and (drawn < descent.audit_size or linked < descent.audit_linked):
+            sample = self.points.where((ticket >= rate) & (ticket < rate + step)).toArrow()
+            if sample.num_rows:
+                due = pa.concat_tables([due, self._true_links(sample)])
+            rate, drawn, linked = rate + step, drawn + sample.num_rows, due.num_rows
+            # Tickets only thin out as they rise, so the next draw stays bounded.
+            if 2 * sample.num_rows <= descent.audit_size:
+                step *= 2
+        return due, rate if drawn < nodes else 1.0
+
+    def _true_links(self, sample: pa.Table) -> pa.Table:
+        """Count the ``nodes`` and ``vectors`` that each sampled node links to, if there are any."""
+        dimension, threshold = self.dimension, self.threshold
+        ids, copies = sample["vec_id"].to_numpy(), sample["copies"].to_numpy()
         audited = unit(matrix(sample["embedding"], dimension)), sample["radius"].to_numpy()
 
-        def true_links(batches):
-            counts = np.zeros(len(ids), np.int64)
+        def count(batches):
+            nodes, vectors = np.zeros((2, len(ids)), np.int64)
             for block in row_blocks(batches, TILE_SIDE):
                 others = unit(matrix(block["embedding"], dimension)), block["radius"].to_numpy()
                 near = best_cosines(*audited, *others) >= threshold
-                counts += (near & (ids[:, None] != block["vec_id"].to_numpy())).sum(axis=1)
-            yield pa.record_batch({"vec_id": ids[counts > 0], "due": counts[counts > 0]})
+                rows, columns = np.nonzero(near & (ids[:, None] != block["vec_id"].to_numpy()))
+                np.add.at(nodes, rows, 1)
+                np.add.at(vectors, rows, block["copies"].to_numpy()[columns])
+            counts = pa.record_batch([ids, copies, nodes, vectors], schema=_TRUE_LINKS)
+            yield counts.filter(nodes > 0)
 
-        due = self.points.mapInArrow(true_links, "vec_id long, due long")
-        share = F.least(F.coalesce("count", F.lit(0)) / F.col("due"), F.lit(1.0))
         return (
-            due.groupBy("vec_id")
-            .agg(F.sum("due").alias("due"))
-            .join(links.groupBy("vec_id").count(), "vec_id", "left")
-            .agg(F.coalesce(F.avg(share), F.lit(1.0)))
-            .first()[0]
+            self.points.mapInArrow(count, "vec_id long, copies long, nodes long, vectors long")
+            .groupBy("vec_id", "copies")
+            .agg(F.sum("nodes").alias("nodes"), F.sum("vectors").alias("vectors"))
+            .toArrow()
+            .cast(_TRUE_LINKS)
         )
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from fleetcensus.llm import queries
 from fleetcensus.llm.balls import Balls
-from fleetcensus.llm.embedding_dedup import Descent, near_duplicates
+from fleetcensus.llm.embedding_dedup import Descent, _Search, near_duplicates
 from tests.llm.support import by_id, embeddings, least_reachable, unusable_embeddings
 from tests.support import load
 
@@ -96,6 +96,37 @@ def test_the_audit_notices_poor_seeds_and_the_descent_recovers(spark):
     assert np.mean([finished[key][0] / due[0] for key, due in truth.items() if due[0]]) >= 0.98
 
 
+def audited(spark, pairs, found, lone=0, crowd=1, **settings):
+    """Audit a graph with the ``found`` ones of so many linked pairs. Node 0 stands for a crowd."""
+    vectors = np.random.default_rng(4).standard_normal((pairs + lone, DIMENSION))
+    vectors = np.repeat(vectors, [2] * pairs + [1] * lone, axis=0).tolist()
+    nodes = [(key, vector, 0.0, 1 if key else crowd) for key, vector in enumerate(vectors)]
+    schema = "vec_id long, embedding array<double>, radius double, copies long"
+    links = [(2 * pair + end, 2 * pair + 1 - end) for pair in found for end in (0, 1)]
+    points, count = spark.createDataFrame(nodes, schema), len(nodes) - 1 + crowd
+    search = _Search(points, count, DIMENSION, 0.9, Descent(**settings))
+    return search._audit(spark.createDataFrame(links, "vec_id long, other long"), 1)
+
+
+def test_the_audit_goes_on_until_it_meets_rare_links(spark):
+    assert audited(spark, pairs=2, found=[0], lone=1200, audit_size=300) == pytest.approx(0.5)
+
+
+def test_the_audit_weighs_a_crowd_by_its_copies(spark):
+    recall = audited(spark, pairs=100, found=range(1, 100), crowd=5000)
+    assert recall == pytest.approx(198 / 5199)
+
+
+def test_a_crowd_does_not_hide_the_missed_links_of_others_from_the_audit(spark):
+    assert audited(spark, pairs=10, found=[0], crowd=5000) == pytest.approx(0.1)
+
+
+def test_the_audit_reports_null_without_a_link_to_measure(spark):
+    result = near_duplicates(embeddings(spark, list(enumerate(np.eye(3)))))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert [row.audited_recall for row in result.collect()] == [None] * 3
+
+
 def test_an_empty_table_and_a_single_vector(spark):
     assert near_duplicates(embeddings(spark, [])).isEmpty()
     assert outcome(near_duplicates(embeddings(spark, [(4, [1.0])]))) == {4: (0, 4, True)}
