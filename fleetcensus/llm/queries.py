@@ -18,11 +18,14 @@ from fleetcensus.llm.secret_scan import BlobLedger
 from fleetcensus.llm.token_counts import apply_edits, build_trees
 from fleetcensus.llm.token_store import TokenStore
 from fleetcensus.llm.tokenizing import Vocabulary
+from fleetcensus.operators.skew import join_lookup
 from fleetcensus.workspace import checkpoint, new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 MIN_QUALITY = 0.3
+SEQUENCE_WORDS = 2048
+SEQUENCE_SOURCES = 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +67,7 @@ def plan_sequences(documents: DataFrame) -> DataFrame:
     items = documents.select(
         "doc_id", "source", word_count("text").alias("size"), F.md5("text").alias("cluster")
     )
-    return packing.pack(items, capacity=2048, max_sources=4)
+    return packing.pack(items, SEQUENCE_WORDS, SEQUENCE_SOURCES)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +146,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document, or each piece of a long one, in a training sequence."""
-    return plan_sequences(read_table(spark, folder, "documents"))
+    """Place every document, or each piece of a long one, in a training sequence.
+
+    No sequence holds two exact or near copies, as :func:`near_duplicate_classes` groups them. Rows
+    without an id, or that share one, are all placed too, each judged by its own text.
+    """
+    keyed = _with_text_keys(read_table(spark, folder, "documents"))
+    texts = keyed.selectExpr("key AS doc_id", "text")
+    classes = jaccard.duplicate_classes(texts, width=5, percent=80)
+    clusters = classes.selectExpr("doc_id AS key", "component_id AS cluster")
+    items = keyed.select("key", "doc_id", "source", word_count("text").alias("size"))
+    return packing.pack(items.join(clusters, "key"), SEQUENCE_WORDS, SEQUENCE_SOURCES)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,3 +165,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     texts = texts_by_id(read_table(spark, folder, "documents"))
     scored = texts.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def _with_text_keys(documents: DataFrame) -> DataFrame:
+    """Give each text a ``key``: its ``doc_id``, or a fingerprint if that is null or shared."""
+    rows = documents.select(F.col("doc_id").cast("long"), "source", "text")
+    unclear = checkpoint(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
+    if unclear.isEmpty():
+        return rows.withColumn("key", F.col("doc_id"))
+    has_own_id = F.isnotnull("doc_id") & F.isnull("count")
+    key = F.when(has_own_id, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    return join_lookup(rows, unclear, ["doc_id"], "left").select(*rows.columns, key.alias("key"))

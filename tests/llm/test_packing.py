@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from fleetcensus.llm import queries
 from fleetcensus.llm.packing import best_fit, pack
-from tests.llm.support import table, words
+from tests.llm.support import prose, table, words
 
 ITEMS = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "source": pa.string(), "cluster": pa.string()}
@@ -86,6 +86,21 @@ def test_an_empty_table_and_one_of_nulls(spark):
     assert check_bins(pieces, 10, 1) == 1
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    text, other = (" ".join(prose(seed, 100)) for seed in ("copied", "other"))
+    copies = [(1, text), (2, text.upper()), (3, text.replace(" ", "\t ")), (4, f"{text} a")]
+    copies += [(None, f"{text} b"), (5, f"{text} c")]
+    rows = [*copies, (5, other), (6, None)]
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+    documents = table(spark, [(*row, "web") for row in rows], schema, 1)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
+    check_bins(pieces, 2048, 4)
+    expected = Counter((key, len(words(text))) for key, text in rows)
+    assert Counter((piece.doc_id, piece.length) for piece in pieces) == expected
+    assert len({piece.bin_id for piece in pieces if piece.length}) == len(copies)
+
+
 def test_the_sample_fills_its_sequences(spark, sample, sample_texts):
     pieces = queries.packed_sequences(spark, sample).collect()
     assert check_bins(pieces, 2048, 4) > 0.95
