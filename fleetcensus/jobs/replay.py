@@ -73,7 +73,7 @@ def replay(
 
 
 def _judge_files(scan: Scan, dimensions: Dimensions) -> tuple[DataFrame, DataFrame]:
-    """Return each file's ``md5`` and ``flaw``, and the Silver rows of all files, without ages."""
+    """Return each file's ``md5``, ``records`` and ``flaw``, and all Silver rows, without ages."""
     files = with_layout(scan.files.withColumn("snapshot", F.lit(None).cast("int")), scan.records)
     cells = required_cells(files, scan.records)
     silver = conform(cells, dimensions, keep={"file_id": "bigint"}, repair=True)
@@ -82,8 +82,9 @@ def _judge_files(scan: Scan, dimensions: Dimensions) -> tuple[DataFrame, DataFra
         .when(F.array_size("missing") > 0, "missing_columns")
         .when(F.isnull("count"), "no_rows")
     )
+    records = F.col("row_count").alias("records")
     judged = files.join(silver.groupBy("file_id").count(), "file_id", "left")
-    return checkpoint(judged.select("file_id", "md5", flaw.alias("flaw"))), silver
+    return checkpoint(judged.select("file_id", "md5", records, flaw.alias("flaw"))), silver
 
 
 def _decide(runs: DataFrame, lake: Lake) -> DataFrame:
@@ -99,7 +100,7 @@ def _decide(runs: DataFrame, lake: Lake) -> DataFrame:
         .otherwise(F.coalesce("flaw", F.lit("refreshed")))
     )
     return join_lookup(runs, _histories(runs, lake), ["dataset"]).select(
-        *("response_id", "turn", *SNAPSHOT_KEY, "file_id", "bronze_name", "md5"),
+        *("response_id", "turn", *SNAPSHOT_KEY, "file_id", "bronze_name", "md5", "records"),
         status.alias("status"),
         F.array_max(F.filter(months, lambda m: m < F.col("snapshot"))).alias("previous_snapshot"),
         (lake.ledger.next_run_id() + F.size(added)).alias("run_id"),
@@ -154,7 +155,7 @@ def _write_bronze(runs: DataFrame, scan: Scan, lake: Lake) -> None:
 def _stage(refreshed: DataFrame, silver: DataFrame, lake: Lake) -> None:
     periods = refreshed.select("file_id", "snapshot")
     dated = join_lookup(silver.drop("snapshot"), periods, ["file_id"])
-    lake.silver.stage(with_age(dated), refreshed)
+    lake.silver.stage(with_age(dated), refreshed.withColumnRenamed("records", "row_count"))
 
 
 def _finish(refreshed: DataFrame, lake: Lake) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
 from fleetcensus.schemas import SNAPSHOT_KEY, Schema
 from fleetcensus.session import run_together
@@ -16,6 +17,7 @@ from fleetcensus.stores.parquet import (
     read_or_empty,
     replace_partitions,
 )
+from fleetcensus.stores.small_tables import with_writer, write_small
 from fleetcensus.workspace import checkpoint, exists
 
 GOLD_COLUMNS: Schema = {
@@ -45,6 +47,7 @@ GOLD_TABLES: Mapping[str, tuple[str, ...]] = {
 # The one table that a dataset gets only if it has an earlier snapshot.
 NET_ADDITIONS = "proxy_emplacamento"
 
+_FOLDER_KEY = ["dataset", "gold_table"]
 _OUTPUTS = {**SNAPSHOT_KEY, "table_names": "array<string>", "row_counts": "map<string, bigint>"}
 
 
@@ -91,13 +94,13 @@ class GoldStore:
         withdrawn = dict.fromkeys(("table_names", "row_counts"), F.lit(None))
         self.outputs.upsert(targets.withColumns(withdrawn))
         rows = _in_row_order(stack(tables))
-        outputs = _outputs(rows, targets)
-        if is_update and keep_others:
-            outputs = checkpoint(outputs)
-            writes = (partial(self._update, name, rows, outputs) for name in GOLD_TABLES)
-        else:
-            writes = (partial(self._replace, name, rows) for name in GOLD_TABLES)
-        run_together(self.spark, writes)
+        folders = with_writer(_folders(rows, targets), self.path, F.col("in_one_task"))
+        outputs = _outputs(folders, targets)
+        in_parts = folders.where("NOT single").select(*_FOLDER_KEY, "single")
+        rows = join_lookup(rows, in_parts, _FOLDER_KEY, "left").fillna({"single": True})
+        write = self._update if is_update and keep_others else self._replace
+        own = {name: folders.where(F.col("gold_table") == name) for name in GOLD_TABLES}
+        run_together(self.spark, (partial(write, name, rows, own[name]) for name in own))
         if keep_others:
             self.outputs.upsert(outputs)
         else:
@@ -118,18 +121,29 @@ class GoldStore:
         reads = (partial(self.read, name) for name in GOLD_TABLES)
         return dict(zip(GOLD_TABLES, run_together(self.spark, reads)))
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        writer = _table(rows, name).write.option("partitionOverwriteMode", "static")
+    def _replace(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
+        writer = _in_parts(rows, name).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="folder")
+        self._write_small(name, rows, folders.where("row_count > 0"))
 
-    def _update(self, name: str, rows: DataFrame, outputs: DataFrame) -> None:
+    def _update(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
         """Replace the targets' folders, also those that get no rows this time."""
-        table, path = _table(rows, name), f"{self.path}/{name}"
-        replace_partitions(table, path, "folder")
-        unfilled = outputs.where(F.try_element_at("row_counts", F.lit(name)).isNull())
-        for (folder,) in unfilled.select(folder_name("dataset")).toLocalIterator():
-            if exists(self.spark, f"{path}/folder={folder}"):
-                blank_partition(table.drop("folder"), f"{path}/folder={folder}")
+        table = _in_parts(rows, name)
+        replace_partitions(table, f"{self.path}/{name}", "folder")
+        self._write_small(name, rows, folders.where("row_count > 0 OR holds = 'single'"))
+        unfilled = folders.where("row_count = 0 AND NOT single")
+        for (path,) in unfilled.select("path").toLocalIterator():
+            if exists(self.spark, f"{self.path}/{path}"):
+                blank_partition(table.drop("folder"), f"{self.path}/{path}")
+
+    def _write_small(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
+        schema = gold_schema(name)
+        headings = folders.where("single").withColumn("names", F.lit(list(schema)))
+        if not headings.isEmpty():
+            own = rows.where(F.col("gold_table") == name).where("single")
+            columns = {**schema, "path": "string", "_sequence": "bigint"}
+            typed = enforce_schema(own.withColumn("path", _path()), columns)
+            write_small(typed, self.path, "_sequence", headings=headings)
 
 
 def _in_row_order(rows: DataFrame) -> DataFrame:
@@ -138,18 +152,37 @@ def _in_row_order(rows: DataFrame) -> DataFrame:
     measure = F.when(by_age, F.col("idade_media")).otherwise(F.col("participacao_pct"))
     keys = ("uf", "municipio", "montadora", "modelo")
     in_order = rows.orderBy("dataset", "gold_table", "ranking_modelo", measure.desc(), *keys)
-    return checkpoint(in_order.withColumn("_sequence", F.monotonically_increasing_id()))
+    places = {"_sequence": F.monotonically_increasing_id(), "_task": F.spark_partition_id()}
+    return checkpoint(in_order.withColumns(places))
+
+
+def _folders(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """List every table of every target, with its ``path`` and ``row_count``."""
+    in_one_task = (F.min("_task") == F.max("_task")).alias("in_one_task")
+    filled = rows.groupBy(_FOLDER_KEY).agg(F.count("*").alias("row_count"), in_one_task)
+    return (
+        targets.select("dataset", F.explode(F.lit(list(GOLD_TABLES))).alias("gold_table"))
+        .join(filled, _FOLDER_KEY, "full")
+        .fillna({"row_count": 0, "in_one_task": True})
+        .withColumn("path", _path())
+    )
+
+
+def _path() -> Column:
+    return F.concat("gold_table", F.lit("/folder="), folder_name("dataset"))
 
 
-def _table(rows: DataFrame, name: str) -> DataFrame:
-    own = rows.where(F.col("gold_table") == name).withColumn("folder", folder_name("dataset"))
-    typed = enforce_schema(own, {**gold_schema(name), "folder": "string", "_sequence": "bigint"})
+def _in_parts(rows: DataFrame, name: str) -> DataFrame:
+    own = rows.where(F.col("gold_table") == name).where("NOT single")
+    columns = {**gold_schema(name), "folder": "string", "_sequence": "bigint"}
+    typed = enforce_schema(own.withColumn("folder", folder_name("dataset")), columns)
     return typed.sortWithinPartitions("folder", "_sequence").drop("_sequence")
 
 
-def _outputs(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    counts = (F.count_if(F.col("gold_table") == name) for name in GOLD_TABLES)
+def _outputs(folders: DataFrame, targets: DataFrame) -> DataFrame:
+    table, rows = F.col("gold_table"), F.col("row_count")
+    counts = (F.max(F.when(table == name, rows)) for name in GOLD_TABLES)
     per_table = F.map_from_arrays(F.lit(list(GOLD_TABLES)), F.array(*counts))
     filled = F.map_filter(per_table, lambda _, count: count > 0).alias("row_counts")
     listed = targets.select(*SNAPSHOT_KEY, table_names().alias("table_names"))
-    return listed.join(rows.groupBy("dataset").agg(filled), "dataset", "left")
+    return listed.join(folders.groupBy("dataset").agg(filled), "dataset", "left")

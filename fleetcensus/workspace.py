@@ -73,6 +73,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """Return a location as the operating system names it, or None if it is on other storage."""
+    filesystem, path = _locate(spark, location)
+    address = filesystem.makeQualified(path).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import uuid
 import zipfile
 from collections import Counter
 from datetime import UTC, datetime
@@ -82,6 +83,17 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
 
 
+def jobs_of(spark, action):
+    """Count the Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def rows_of(result):
     """Return the rows of a Spark or Arrow table as tuples, in their order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
