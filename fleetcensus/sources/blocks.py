@@ -4,7 +4,6 @@ This runs inside tasks. It only finds where records end; Spark spreads the block
 and parses them there.
 """
 
-import io
 import lzma
 import re
 import zipfile
@@ -33,7 +32,7 @@ BLOCK_SCHEMA = pa.schema(
     }
 )
 
-_BATCH_BYTES = 16 * 1024 * 1024
+_BATCH_BYTES = 1024 * 1024
 
 # A quoted field that hides a separator or reaches the end of the text, with its closing quote.
 _HIDING_FIELD = re.compile(
@@ -62,7 +61,7 @@ def cut_batches(
     for batch in batches:
         pending, size = [], 0
         for row, (content, zipped) in enumerate(zip(batch["content"], batch["zipped"])):
-            blocks = cut_file(content.as_py(), zipped.as_py(), block_bytes)
+            blocks = cut_file(content.as_buffer(), zipped.as_py(), block_bytes)
             for block in islice(blocks, 1 if headers_only else None):
                 pending.append({"source_row": row, **block})
                 size += len(block.get("text", b""))
@@ -73,7 +72,7 @@ def cut_batches(
             yield _beside_files(pending, batch)
 
 
-def cut_file(content: bytes | None, zipped: bool, block_bytes: int) -> Iterator[dict]:
+def cut_file(content: bytes | pa.Buffer | None, zipped: bool, block_bytes: int) -> Iterator[dict]:
     """Yield a block that describes the file and holds its header, then the blocks of its data.
 
     The file is checked to its end before anything is yielded, so a bad one gives no data at all.
@@ -101,10 +100,11 @@ def cut_file(content: bytes | None, zipped: bool, block_bytes: int) -> Iterator[
         first_record, offset = first_record + count, offset + length
 
 
-def _open(content: bytes, zipped: bool) -> tuple[str | None, IO[bytes]]:
+def _open(content: bytes | pa.Buffer, zipped: bool) -> tuple[str | None, IO[bytes]]:
+    """Read the bytes where they lie, without a copy."""
     if not zipped:
-        return None, io.BytesIO(content)
-    archive = zipfile.ZipFile(io.BytesIO(content))
+        return None, pa.BufferReader(content)
+    archive = zipfile.ZipFile(pa.BufferReader(content))
     if not archive.infolist():
         raise _Unreadable("empty_archive")
     first = archive.infolist()[0]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetcensus.session import unless_set
 from fleetcensus.sources import blocks
 from fleetcensus.workspace import checkpoint
 
@@ -22,6 +23,9 @@ cloudpickle.register_pickle_by_value(blocks)
 BLOCK_BYTES = 256 * 1024
 ENCODING = "ISO-8859-1"
 
+# A batch ends with the download that fills it, so a Python worker holds little more than one.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * 1024 * 1024))
+
 # The texts by which a publisher means "no value".
 MISSING_MARKS = (
     "",
@@ -86,17 +90,20 @@ def scan_downloads(
     """
     cut = _cut(downloads, block_bytes)
     if folder is None:
-        cut = checkpoint(cut)
+        with unless_set(downloads.sparkSession, *_BATCH_LIMIT):
+            cut = checkpoint(cut)
         return Scan(_files(_parse(cut.where("first_record = 0"))), _records(_parse(_spread(cut))))
     parsed, path = _parse(_spread(cut)), f"{folder}/records"
-    parsed.write.parquet(path)
+    with unless_set(downloads.sparkSession, *_BATCH_LIMIT):
+        parsed.write.parquet(path)
     stored = downloads.sparkSession.read.schema(parsed.schema).parquet(path)
     return Scan(_files(stored), _records(stored))
 
 
 def describe_downloads(downloads: DataFrame) -> DataFrame:
     """Give the ``files`` of a :class:`Scan`, checking every record but parsing only the headers."""
-    return checkpoint(_files(_parse(_cut(downloads, BLOCK_BYTES, headers_only=True))))
+    with unless_set(downloads.sparkSession, *_BATCH_LIMIT):
+        return checkpoint(_files(_parse(_cut(downloads, BLOCK_BYTES, headers_only=True))))
 
 
 def _files(parsed: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 import random
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetcensus.plans import intake, runs
-from fleetcensus.sources.blocks import cut_file
+from fleetcensus.sources.blocks import cut_batches, cut_file
 from fleetcensus.sources.downloads import BLOCK_BYTES, scan_downloads
 from tests import awkward
 from tests.brute_force import month_of, parse_csv
@@ -153,3 +154,29 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, as_if_large):
     assert records.where("record_no = fields[0]").count() == records.count() == 20_000
     per_task = rows_of(records.groupBy(F.input_file_name()).count())
     assert max(count for _, count in per_task) < 20_000 / 3
+
+
+def test_cutting_a_large_download_makes_no_copy_of_it():
+    content = csv_file() + b"SJ;Vila;ZUR;2020;10\n" * 2_000_000
+    batch = pa.record_batch({"file": [1], "zipped": [False], "content": [content]})
+    tracemalloc.start()
+    sizes = [cut.nbytes for cut in cut_batches(iter([batch]), BLOCK_BYTES, False)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) >= len(content)
+    assert max(peak, *sizes) < 24 * BLOCK_BYTES
+
+
+def test_a_worker_gets_few_downloads_at_a_time(spark, monkeypatch):
+    def watched(batches, **options):
+        for batch in batches:
+            if batch.num_rows > 3:
+                raise MemoryError(f"{batch.num_rows} downloads at once")
+            yield from cut_batches([batch], **options)
+
+    monkeypatch.setattr("fleetcensus.sources.blocks.cut_batches", watched)
+    downloads = spark.range(12, numPartitions=1).selectExpr(
+        "id AS file_id", "'zip' AS format", "binary(repeat(string(id % 10), 1000000)) AS content"
+    )
+    assert scan_downloads(downloads).files.count() == 12
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
