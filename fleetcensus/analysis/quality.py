@@ -11,6 +11,7 @@ from fleetcensus.operators import conform
 from fleetcensus.operators.dictionary import per_distinct_value
 from fleetcensus.operators.history import only_snapshots
 from fleetcensus.operators.makers import MakerRules
+from fleetcensus.operators.skew import aggregate_fine_groups
 from fleetcensus.operators.structure import has_content, require_columns, snapshot_structure
 from fleetcensus.operators.totals import fleet_totals
 from fleetcensus.schemas import RAW_CELLS, SNAPSHOT_KEY, SNAPSHOTS
@@ -35,11 +36,10 @@ def snapshot_quality(silver: DataFrame) -> DataFrame:
         "unknown_count": count.isNull(),
         "odd_count": (count <= 0) | (count != F.rint(count)),
     }
-    copies = F.col("_copies")
+    rows, copies = require_columns(silver, SNAPSHOTS), F.col("count")
+    keys = list(SNAPSHOTS)
     return (
-        require_columns(silver, SNAPSHOTS)
-        .groupBy(*SNAPSHOTS)
-        .agg(F.count("*").alias("_copies"))
+        aggregate_fine_groups(rows, rows.count(), keys, lambda part: part.groupBy(keys).count())
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.sum(copies).alias("row_count"),

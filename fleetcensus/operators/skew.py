@@ -1,6 +1,7 @@
 """Joins and group totals that stay balanced when one key holds much of a table."""
 
-from collections.abc import Callable, Iterable, Mapping
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,9 @@ from fleetcensus.session import full_parallelism
 from fleetcensus.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_TASK = 400_000
 
+_DRAWS_PER_TASK = 100
 _ROW_OVERHEAD_BYTES = 48
 _SALTS_PER_PARTITION = 4
 
@@ -65,6 +68,31 @@ def join_lookup(
     return hot.unionByName(by_heat(rows, "anti").join(lookup, keys, how))
 
 
+def aggregate_fine_groups(
+    rows: DataFrame,
+    row_count: int,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run an aggregation by at least ``keys`` whose groups may be almost as many as its rows.
+
+    Spark combines before it shuffles, so a task would hold nearly all of its input split. Here the
+    rows are first dealt by key over as many tasks as their number calls for. Only keys that would
+    fill a task alone are combined where they lie. A sample finds those, at most about one for each
+    task; it affects the balance, never the result.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return aggregate(rows)
+    tasks = max(math.ceil(row_count / ROWS_PER_TASK), full_parallelism(rows.sparkSession))
+    digest = F.xxhash64(*keys)
+    drawn = rows.sample(_DRAWS_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(digest).count()
+    hot = [key for key, _ in drawn.where(F.col("count") >= _DRAWS_PER_TASK).collect()]
+    if not hot:
+        return aggregate(rows.repartition(tasks, *keys))
+    dealt = rows.where(~digest.isin(hot)).repartition(tasks, *keys)
+    return aggregate(dealt).unionByName(aggregate(rows.where(digest.isin(hot))))
+
+
 def with_group_aggregates(
     rows: DataFrame,
     group: Iterable[str],

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetcensus.analysis import trends
+from fleetcensus.analysis.quality import snapshot_quality
 from fleetcensus.analysis.texts import text_totals
 from fleetcensus.jobs.gold import compute_gold
 from fleetcensus.jobs.restatement import SnapshotVersions, restate
@@ -19,6 +20,7 @@ from fleetcensus.operators.metrics import net_additions
 from fleetcensus.operators.ordering import with_previous, with_running_total
 from fleetcensus.operators.skew import join_lookup, most_used, row_bytes, with_group_aggregates
 from fleetcensus.plans import fleet
+from fleetcensus.schemas import SNAPSHOTS
 from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.gold import NET_ADDITIONS
 from tests.support import assert_same_rows, files_under, frame
@@ -193,3 +195,22 @@ def test_reading_one_snapshot_opens_no_other(spark, awkward_tables, lake):
             path.write_bytes(b"spoilt")
     wanted = "snapshot = 202303 AND dataset = '007'"
     assert_same_rows(lake.silver.rows(months.where(wanted).checkpoint()), silver.where(wanted))
+
+
+@pytest.fixture(params=[0, 1200])
+def fine_rows(request, spark):
+    """3,000 Silver rows that nearly all differ, but for some copies of one."""
+    years = [None, 0.0, -0.0, 2020.0, 2023.0]
+    rows = [
+        ("d", 202401 + n % 3, "SJ" if n % 7 else None, "V", "Z", f"M{n % 61}", years[n % 5], 2, 4)
+        for n in range(3000 - request.param)
+    ]
+    return frame(spark, rows + rows[1:2] * request.param, SNAPSHOTS)
+
+
+def test_distinct_rows_are_dealt_over_tasks_before_any_is_held(fine_rows, monkeypatch):
+    expected = snapshot_quality(fine_rows).collect()
+    monkeypatch.setattr("fleetcensus.operators.skew.ROWS_PER_TASK", 200)
+    report = snapshot_quality(fine_rows)
+    assert ", 15), REPARTITION_BY_NUM" in plan_of(report)
+    assert_same_rows(report, expected)
