@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.numbers import total
-from fleetcensus.operators.skew import join_lookup
+from fleetcensus.operators.skew import aggregate_fine_groups, join_lookup
 from fleetcensus.schemas import SNAPSHOT_KEY
 from fleetcensus.workspace import checkpoint
 
@@ -68,16 +68,22 @@ def side_by_side(rows: DataFrame, *keys: str, vehicles: str = "total_veiculos")
         ))"""
     )
     own, count = F.col("own"), F.col(vehicles)
-    return (
-        join_lookup(rows, calendar(rows), SNAPSHOT_KEY)
-        .select("dataset", *keys, vehicles, roles)
-        .where(F.col("snapshot").isNotNull())
-        .groupBy(*SNAPSHOT_KEY, *keys, "previous_snapshot")
-        .agg(
-            total(F.when(own, count)).alias("frota_atual"),
-            total(F.when(~own, count)).alias("frota_anterior"),
-            F.bool_or(own).alias("in_current"),
-            F.bool_or(~own).alias("in_previous"),
+    months = checkpoint(with_neighbours(rows.groupBy(*SNAPSHOT_KEY).count()))
+
+    def compare(part: DataFrame) -> DataFrame:
+        return (
+            join_lookup(part, months.drop("count"), SNAPSHOT_KEY)
+            .select("dataset", *keys, vehicles, roles)
+            .where(F.col("snapshot").isNotNull())
+            .groupBy(*SNAPSHOT_KEY, *keys, "previous_snapshot")
+            .agg(
+                total(F.when(own, count)).alias("frota_atual"),
+                total(F.when(~own, count)).alias("frota_anterior"),
+                F.bool_or(own).alias("in_current"),
+                F.bool_or(~own).alias("in_previous"),
+            )
         )
-        .withColumn("entrada_liquida", F.col("frota_atual") - F.col("frota_anterior"))
-    )
+
+    row_count = months.agg(total("count")).first()[0]
+    compared = aggregate_fine_groups(rows, row_count, ["dataset", *keys], compare)
+    return compared.withColumn("entrada_liquida", F.col("frota_atual") - F.col("frota_anterior"))

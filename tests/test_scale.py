@@ -214,3 +214,12 @@ def test_distinct_rows_are_dealt_over_tasks_before_any_is_held(fine_rows, monkey
     report = snapshot_quality(fine_rows)
     assert ", 15), REPARTITION_BY_NUM" in plan_of(report)
     assert_same_rows(report, expected)
+
+
+@pytest.mark.parametrize("compare", [trends.gross_fleet_flows, trends.snapshot_diff])
+def test_cohorts_are_dealt_over_tasks_before_any_is_held(fine_rows, monkeypatch, compare):
+    expected = compare(fine_rows).collect()
+    monkeypatch.setattr("fleetcensus.operators.skew.ROWS_PER_TASK", 200)
+    compared = compare(fine_rows)
+    assert ", 15), REPARTITION_BY_NUM" in plan_of(compared)
+    assert_same_rows(compared, expected)
