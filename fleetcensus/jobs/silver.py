@@ -13,7 +13,7 @@ from fleetcensus.operators.skew import join_lookup
 from fleetcensus.schemas import LINE_KEY, SNAPSHOT_KEY, SOURCE_COLUMNS
 from fleetcensus.session import full_parallelism
 from fleetcensus.stores.lake import Lake
-from fleetcensus.workspace import checkpoint
+from fleetcensus.workspace import checkpoint, scratch_folder
 
 
 def build_snapshots(
@@ -58,14 +58,18 @@ def snapshots_from_bronze(
     """
     key, identity = list(SNAPSHOT_KEY), F.col("path").alias("file_id")
     names = (F.col("column_names").alias(name) for name in ("headers", "bronze_columns"))
-    files = tables.select(identity, "dataset", "bronze_name", *names).withColumns(
+    files = tables.select(identity, "dataset", "bronze_name", "row_count", *names).withColumns(
         {"snapshot": F.lit(snapshot), "problem": F.lit(None)}
     )
-    records = lake.bronze.records(tables).select(identity, "fields")
     stored = lake.silver.months().withColumn("stored", F.lit(True))
-    offers = with_layout(files.join(stored, key, "left"), records)
-    silver = conform(required_cells(offers.where("stored IS NULL"), records), dimensions)
-    written = lake.silver.add(silver, offers).withColumn("outcome", F.lit("written"))
+    with scratch_folder(lake.spark, "conforming") as folder:
+        # The records are read several times, so each table is opened once and they are pooled.
+        pooled = lake.bronze.records(tables).select(identity, "fields")
+        pooled.write.parquet(f"{folder}/records")
+        records = lake.spark.read.schema(pooled.schema).parquet(f"{folder}/records")
+        offers = with_layout(files.join(stored, key, "left"), records)
+        silver = conform(required_cells(offers.where("stored IS NULL"), records), dimensions)
+        written = lake.silver.add(silver, offers).withColumn("outcome", F.lit("written"))
 
     status = (
         F.when(F.col("stored"), "refused")

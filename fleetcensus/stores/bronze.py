@@ -15,11 +15,18 @@ from fleetcensus.schemas import ddl
 from fleetcensus.session import run_together
 from fleetcensus.stores.keyed import KeyedTable
 from fleetcensus.stores.parquet import blank_partition, empty_table, folder_name, text_schema
-from fleetcensus.stores.small_tables import has_few_rows, with_writer, write_small
+from fleetcensus.stores.small_tables import (
+    FIELDS,
+    has_few_rows,
+    read_small,
+    with_holdings,
+    with_writer,
+    write_small,
+)
 from fleetcensus.workspace import scratch_folder
 
 _FOLDERS = ("dataset_folder", "table_folder")
-_FIELDS = {**dict.fromkeys(_FOLDERS, "string"), "fields": "array<string>"}
+_FIELDS = {**dict.fromkeys(_FOLDERS, "string"), **FIELDS}
 _TABLES = {
     "dataset": "string",
     "bronze_name": "string",
@@ -37,8 +44,8 @@ class BronzeStore:
     A table has a text column for each header and a row for each data record. Parquet needs names
     that differ, so an empty one is stored as ``unnamed`` and a repeated one is numbered.
 
-    All small tables are written by one Spark job, and so are the large ones with equal headers. The
-    work outside the executors thus grows with the number of layouts, not of datasets.
+    One Spark job writes, or reads, all small tables, and one the large tables with equal headers.
+    The work outside the executors thus grows with the number of layouts, not of datasets.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,10 +88,13 @@ class BronzeStore:
 
     def records(self, tables: DataFrame) -> DataFrame:
         """Read some entries of ``tables`` together, as each record's ``path`` and ``fields``."""
-        layouts = tables.groupBy("column_names").agg(F.collect_list("path")).collect()
+        found = with_holdings(tables.select("path", "column_names"), self.path)
+        small = read_small(found.where("holds = 'single'").select("path"), self.path, FIELDS)
+        in_parts = found.where("holds != 'single'")
+        layouts = in_parts.groupBy("column_names").agg(F.collect_list("path")).collect()
         reads = run_together(self.spark, (partial(self._read_layout, *row) for row in layouts))
         records = reduce(DataFrame.union, reads, empty_table(self.spark, _FIELDS))
-        return records.select(_path(), "fields")
+        return records.select(_path(), "fields").unionByName(small)
 
     def _write_small(self, records: DataFrame, files: DataFrame) -> None:
         if not (layouts := files.select("layout", "column_names").distinct().collect()):
