@@ -244,3 +244,14 @@ def test_a_file_taken_only_to_bronze_is_still_refreshed(spark, lake, dimensions)
     polled = poll(spark, "2025-01-05", a=counted(1))
     ingest(*polled, lake)
     assert statuses(refresh(*polled, dimensions, lake)) == {"a": "refreshed"}
+
+
+def test_a_retry_replaces_small_leftovers_in_place(spark, lake, dimensions):
+    run = partial(refresh, dimensions=dimensions, lake=lake)
+    with pytest.raises(RunStopped):
+        run(*poll(spark, "2025-01-05", a=counted(1)), after_layer=stop_after("silver"))
+    leftovers = [path for path in files_under(lake.root) if "folder=" in path.parent.name]
+    run(*poll(spark, "2025-01-06", a=counted(3)))
+    bronze, silver = (pq.ParquetFile(path).read() for path in sorted(leftovers))
+    assert rows_of(bronze) == [("SJ", "Vila", "ZUR/X", "2020", "3")]
+    assert rows_of(silver) == [("a", "SJ", "VILA", "ZUR", "X", 2020, 3, 5)]
