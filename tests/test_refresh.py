@@ -255,3 +255,15 @@ def test_a_retry_replaces_small_leftovers_in_place(spark, lake, dimensions):
     bronze, silver = (pq.ParquetFile(path).read() for path in sorted(leftovers))
     assert rows_of(bronze) == [("SJ", "Vila", "ZUR/X", "2020", "3")]
     assert rows_of(silver) == [("a", "SJ", "VILA", "ZUR", "X", 2020, 3, 5)]
+
+
+def test_spark_lists_only_the_large_snapshots_of_a_refresh(spark, lake, dimensions, monkeypatch):
+    monkeypatch.setattr("fleetcensus.stores.small_tables.SMALL_ROWS", 2)
+    large = csv_file(*["SJ;Vila;ZUR/X;2020;4"] * 3)
+    manifest = refresh(*poll(spark, "2025-01-05", small=counted(1), large=large), dimensions, lake)
+    figures = manifest.select("dataset", "silver_rows", "total_veiculos")
+    assert_same_rows(figures, [("small", 1, 1), ("large", 3, 12)])
+    (listed,) = lake.silver.rows().inputFiles()
+    assert "/folder=large-" in listed
+    plain = spark.read.parquet(lake.silver.path).select(*schemas.SNAPSHOTS)
+    assert_same_rows(lake.silver.rows(), plain)
