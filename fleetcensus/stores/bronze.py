@@ -23,7 +23,7 @@ from fleetcensus.stores.small_tables import (
     with_writer,
     write_small,
 )
-from fleetcensus.workspace import scratch_folder
+from fleetcensus.workspace import checkpoint, scratch_folder
 
 _FOLDERS = ("dataset_folder", "table_folder")
 _FIELDS = {**dict.fromkeys(_FOLDERS, "string"), **FIELDS}
@@ -35,6 +35,7 @@ _TABLES = {
     "row_count": "bigint",
     "landed_at": "timestamp",
     "stored_at": "timestamp",
+    "origin": "string",
 }
 
 
@@ -54,21 +55,35 @@ class BronzeStore:
         self.tables = KeyedTable(spark, f"{path}/tables", _TABLES, ["dataset", "bronze_name"])
 
     def write(self, records: DataFrame, files: DataFrame) -> None:
-        """Store each of ``files`` under its dataset and name, replacing the table that is there."""
+        """Store each of ``files`` under its dataset and name, replacing the table that is there.
+
+        A table that was finished from the very same download, as by a run that stopped later on,
+        is already what would be written. If ``files`` has the ``md5`` to tell, that one stays.
+        """
+        md5 = F.col("md5") if "md5" in files.columns else F.lit(None).cast("string")
+        download = F.concat_ws("/", F.col("file_id").cast("string"), "layout")
         folders = dict(zip(_FOLDERS, map(folder_name, ("dataset", "bronze_name"))))
         entries = (
             with_column_names(files)
             .withColumnRenamed("bronze_columns", "column_names")
             .withColumns({**folders, "layout": F.md5(F.to_json("column_names"))})
             .withColumns({"path": _path(), "stored_at": F.current_timestamp()})
+            .withColumn("origin", F.md5(F.concat(md5, download)))
             .select("file_id", "layout", *_FOLDERS, *_TABLES)
         )
+        listed = self.tables.read().select("path", F.struct(*_TABLES).alias("listed"))
         files = with_writer(entries, self.path, has_few_rows())
         if files.isEmpty():
             return
+        is_finished = F.expr("origin = listed.origin AND holds != 'nothing'").eqNullSafe(True)
+        due = checkpoint(files.join(listed, "path", "left").where(~is_finished))
+        # A table loses its origin before it is touched, so a half-replaced one is never kept.
+        replaced = due.where("listed.origin IS NOT NULL").select("listed.*")
+        if not replaced.isEmpty():
+            self.tables.upsert(replaced.withColumn("origin", F.lit(None)))
         writes = (
-            partial(self._write_small, records, files.where("single")),
-            partial(self._write_parts, records, files.where("NOT single")),
+            partial(self._write_small, records, due.where("single")),
+            partial(self._write_parts, records, due.where("NOT single")),
         )
         run_together(self.spark, writes)
         self.tables.upsert(files)

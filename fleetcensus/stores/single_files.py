@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -30,23 +31,19 @@ def write(batches: Batches, root: str) -> Batches:
 
     A table may start with a row that has only ``names``. A file gets its name once it is complete,
     so a reader sees the old table or the new one, and a task that runs twice doubles nothing.
+    A file that already has the very bytes is left as it is.
     """
     written, draft = [], f".{uuid.uuid4().hex}.tmp"
     for path, runs in groupby(_runs(batches), itemgetter(0)):
         pieces = map(itemgetter(1), runs)
         first, folder = next(pieces), f"{root}/{path}"
         names = first["names"][0].as_py()
-        start = _stored(first, names)
-        os.makedirs(folder, exist_ok=True)
-        with (
-            pa.OSFile(f"{folder}/{draft}", "wb") as file,
-            pa.BufferedOutputStream(file, 16 * 1024) as sink,
-            pq.ParquetWriter(sink, start.schema, store_schema=False) as writer,
-        ):
+        start, content = _stored(first, names), pa.BufferOutputStream()
+        with pq.ParquetWriter(content, start.schema, store_schema=False) as writer:
             for piece in chain([start], (_stored(piece, names) for piece in pieces)):
                 if piece.num_rows:
                     writer.write_table(piece)
-        os.replace(f"{folder}/{draft}", f"{folder}/{FILE_NAME}")
+        _put(content.getvalue(), folder, draft)
         written.append(path)
     yield pa.record_batch({"path": pa.array(written, pa.string())})
 
@@ -68,6 +65,18 @@ def read(batches: Batches, root: str, as_fields: bool) -> Batches:
                 tables, start, size = [], end, 0
 
 
+def _put(content: pa.Buffer, folder: str, draft: str) -> None:
+    try:
+        os.makedirs(folder)
+    except FileExistsError:
+        with suppress(FileNotFoundError), open(f"{folder}/{FILE_NAME}", "rb") as file:
+            if content.equals(pa.py_buffer(file.read(content.size + 1))):
+                return
+    with pa.OSFile(f"{folder}/{draft}", "wb") as file:
+        file.write(content)
+    os.replace(f"{folder}/{draft}", f"{folder}/{FILE_NAME}")
+
+
 def _holds(folder: str) -> str:
     try:
         names = [name for name in os.listdir(folder) if not name.startswith((".", "_"))]
