@@ -66,7 +66,7 @@ def refresh(
         after_layer("gold")
     else:
         reads = (
-            partial(lake.silver.staged_rows, refreshed),
+            partial(lake.silver.staged_rows, refreshed, reused=True),
             partial(lake.silver.rows, previous_snapshots(refreshed)),
         )
         gold = compute_gold(*run_together(lake.spark, reads), refreshed)

@@ -1,11 +1,12 @@
 """Gold: the metric tables of one snapshot per dataset."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcensus.functions.numbers import total
 from fleetcensus.operators.skew import join_lookup
 from fleetcensus.operators.structure import enforce_schema
 from fleetcensus.schemas import SNAPSHOT_KEY, Schema
@@ -17,8 +18,9 @@ from fleetcensus.stores.parquet import (
     read_or_empty,
     replace_partitions,
 )
-from fleetcensus.stores.small_tables import with_writer, write_small
-from fleetcensus.workspace import checkpoint, exists
+from fleetcensus.stores.shared_folders import SharedFolders
+from fleetcensus.stores.small_tables import has_few_rows, with_writer, write_small
+from fleetcensus.workspace import checkpoint, exists, scratch_folder
 
 GOLD_COLUMNS: Schema = {
     "uf": "string",
@@ -47,6 +49,8 @@ GOLD_TABLES: Mapping[str, tuple[str, ...]] = {
 # The one table that a dataset gets only if it has an earlier snapshot.
 NET_ADDITIONS = "proxy_emplacamento"
 
+_BY_AGE = "maturidade_municipal"
+_KEYS = ("uf", "municipio", "montadora", "modelo")
 _FOLDER_KEY = ["dataset", "gold_table"]
 _OUTPUTS = {**SNAPSHOT_KEY, "table_names": "array<string>", "row_counts": "map<string, bigint>"}
 
@@ -70,7 +74,10 @@ def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class GoldStore:
-    """Tables under ``<name>/folder=…``, a folder per dataset, and ``outputs``, which lists them.
+    """Tables under ``<name>/folder=…``, and ``outputs``, which lists them.
+
+    A dataset has a folder of its own, unless it is small and arrived with very many others. Those
+    share their folders, as :class:`SharedFolders` describes.
 
     After a write any Parquet reader finds only current rows, and a dataset's files sort by name in
     its row order. While one is under way, or after it stopped, ``outputs`` marks its datasets and
@@ -81,6 +88,7 @@ class GoldStore:
         self.spark = spark
         self.path = path
         self.outputs = KeyedTable(spark, f"{path}/outputs", _OUTPUTS, ["dataset"])
+        self.shared = SharedFolders(spark, path)
 
     def write(
         self, tables: Mapping[str, DataFrame], targets: DataFrame, keep_others: bool = True
@@ -90,17 +98,13 @@ class GoldStore:
         ``targets`` has each dataset's ``snapshot`` and ``previous_snapshot``. A null ``snapshot``
         leaves a dataset without any table.
         """
-        is_update = exists(self.spark, self.path)
-        withdrawn = dict.fromkeys(("table_names", "row_counts"), F.lit(None))
-        self.outputs.upsert(targets.withColumns(withdrawn))
-        rows = _in_row_order(stack(tables))
-        folders = with_writer(_folders(rows, targets), self.path, F.col("in_one_task"))
-        outputs = _outputs(folders, targets)
-        in_parts = folders.where("NOT single").select(*_FOLDER_KEY, "single")
-        rows = join_lookup(rows, in_parts, _FOLDER_KEY, "left").fillna({"single": True})
-        write = self._update if is_update and keep_others else self._replace
-        own = {name: folders.where(F.col("gold_table") == name) for name in GOLD_TABLES}
-        run_together(self.spark, (partial(write, name, rows, own[name]) for name in own))
+        write = self._update if keep_others and exists(self.spark, self.path) else self._replace
+        if self.shared.may_hold(targets):
+            sizes = self._write_own_and_shared(stack(tables), targets, write)
+        else:
+            self._withdraw(targets)
+            sizes = self._write_own(stack(tables), targets, write)
+        outputs = _outputs(sizes, targets)
         if keep_others:
             self.outputs.upsert(outputs)
         else:
@@ -121,6 +125,45 @@ class GoldStore:
         reads = (partial(self.read, name) for name in GOLD_TABLES)
         return dict(zip(GOLD_TABLES, run_together(self.spark, reads)))
 
+    def _withdraw(self, targets: DataFrame) -> None:
+        withdrawn = dict.fromkeys(("table_names", "row_counts"), F.lit(None))
+        self.outputs.upsert(targets.withColumns(withdrawn))
+
+    def _write_own_and_shared(
+        self, rows: DataFrame, targets: DataFrame, write: Callable
+    ) -> DataFrame:
+        """Write each target where its size puts it, and return each table's ``row_count``."""
+        with scratch_folder(self.spark, "gold") as folder:
+            rows.write.parquet(f"{folder}/rows")
+            rows = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            sizes = checkpoint(rows.groupBy(_FOLDER_KEY).agg(F.count("*").alias("row_count")))
+            by_dataset = targets.select("dataset").join(sizes, "dataset", "full").groupBy("dataset")
+            totals = by_dataset.agg(total("row_count").alias("row_count"))
+            places = self.shared.place(totals, self.outputs.read())
+            members = places.where("NOT moved_out").select("dataset", "folder")
+            placed = join_lookup(rows, members, ["dataset"], "left")
+
+            def write_both(name: str, own_rows: DataFrame, own_folders: DataFrame) -> None:
+                write(name, own_rows, own_folders)
+                shared = placed.where(F.isnotnull("folder") & (F.col("gold_table") == name))
+                self.shared.write(name, gold_schema(name), shared, places, _row_order(name))
+
+            self._withdraw(targets)
+            own = placed.where("folder IS NULL").drop("folder")
+            self._write_own(own, targets.join(members, "dataset", "anti"), write_both)
+        return sizes
+
+    def _write_own(self, rows: DataFrame, targets: DataFrame, write: Callable) -> DataFrame:
+        """Write each target to its own folders, and return each table's ``row_count``."""
+        rows = _in_row_order(rows)
+        is_small = F.col("in_one_task") & has_few_rows()
+        folders = with_writer(_folders(rows, targets), self.path, is_small)
+        in_parts = folders.where("NOT single").select(*_FOLDER_KEY, "single")
+        rows = join_lookup(rows, in_parts, _FOLDER_KEY, "left").fillna({"single": True})
+        own = {name: folders.where(F.col("gold_table") == name) for name in GOLD_TABLES}
+        run_together(self.spark, (partial(write, name, rows, own[name]) for name in own))
+        return folders
+
     def _replace(self, name: str, rows: DataFrame, folders: DataFrame) -> None:
         writer = _in_parts(rows, name).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="folder")
@@ -146,12 +189,18 @@ class GoldStore:
             write_small(typed, self.path, "_sequence", headings=headings)
 
 
+def _row_order(name: str) -> list[Column]:
+    """Give the order of :func:`_in_row_order` in the columns of one table."""
+    measure = "idade_media" if name == _BY_AGE else "participacao_pct"
+    keys = (key for key in ("ranking_modelo", measure, *_KEYS) if key in GOLD_TABLES[name])
+    return [F.desc(key) if key == measure else F.asc(key) for key in ("dataset", *keys)]
+
+
 def _in_row_order(rows: DataFrame) -> DataFrame:
     """Sort all tables at once, by range, so that a large dataset spans many tasks."""
-    by_age = F.col("gold_table") == "maturidade_municipal"
+    by_age = F.col("gold_table") == _BY_AGE
     measure = F.when(by_age, F.col("idade_media")).otherwise(F.col("participacao_pct"))
-    keys = ("uf", "municipio", "montadora", "modelo")
-    in_order = rows.orderBy("dataset", "gold_table", "ranking_modelo", measure.desc(), *keys)
+    in_order = rows.orderBy("dataset", "gold_table", "ranking_modelo", measure.desc(), *_KEYS)
     places = {"_sequence": F.monotonically_increasing_id(), "_task": F.spark_partition_id()}
     return checkpoint(in_order.withColumns(places))
 
@@ -179,10 +228,10 @@ def _in_parts(rows: DataFrame, name: str) -> DataFrame:
     return typed.sortWithinPartitions("folder", "_sequence").drop("_sequence")
 
 
-def _outputs(folders: DataFrame, targets: DataFrame) -> DataFrame:
+def _outputs(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     table, rows = F.col("gold_table"), F.col("row_count")
     counts = (F.max(F.when(table == name, rows)) for name in GOLD_TABLES)
     per_table = F.map_from_arrays(F.lit(list(GOLD_TABLES)), F.array(*counts))
     filled = F.map_filter(per_table, lambda _, count: count > 0).alias("row_counts")
     listed = targets.select(*SNAPSHOT_KEY, table_names().alias("table_names"))
-    return listed.join(folders.groupBy("dataset").agg(filled), "dataset", "left")
+    return listed.join(sizes.groupBy("dataset").agg(filled), "dataset", "left")

@@ -1,5 +1,6 @@
 """The part of storing small tables that runs inside tasks: one Parquet file to a folder."""
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ def write(batches: Batches, root: str) -> Batches:
     for path, runs in groupby(_runs(batches), itemgetter(0)):
         pieces = map(itemgetter(1), runs)
         first, folder = next(pieces), f"{root}/{path}"
-        names = first["names"][0].as_py()
+        names = json.loads(first["names"][0].as_py() or "null")
         start, content = _stored(first, names), pa.BufferOutputStream()
         with pq.ParquetWriter(content, start.schema, store_schema=False) as writer:
             for piece in chain([start], (_stored(piece, names) for piece in pieces)):

@@ -51,22 +51,28 @@ def with_writer(tables: DataFrame, root: str, is_small: Column) -> DataFrame:
 
 
 def write_small(
-    rows: DataFrame, root: str, *order: str, headings: DataFrame | None = None
+    rows: DataFrame, root: str, *order: Column | str, headings: DataFrame | None = None
 ) -> DataFrame:
     """Replace the table in each row's ``path``, and return the paths written.
 
-    The ``order`` columns sort a table and are not stored. The tables in ``headings`` are written
-    even without rows, under the column ``names`` given there. Rows that have only ``fields``, one
-    for each of those names, are stored with a column for each.
+    ``order`` sorts a table; the columns that it gives as plain names are not stored. The tables in
+    ``headings`` are written even without rows, under the column ``names`` given there. Rows that
+    have only ``fields``, one for each of those names, are stored with a column for each.
     """
     spark = rows.sparkSession
-    columns = [name for name in rows.columns if name not in ("path", *order)]
+    unstored = ["path", *(key for key in order if isinstance(key, str))]
+    columns = [name for name in rows.columns if name not in unstored]
+    tasks = full_parallelism(spark)
     if headings is None:
         headings = empty_table(spark, {"path": "string", "names": "array<string>"})
+    else:
+        tasks = min(tasks, headings.count() or 1)
+    # As a list that is nearly always null, the names would cost Arrow the square of a batch's rows.
+    headings = headings.select("path", F.to_json("names").alias("names"))
     write = partial(single_files.write, root=mounted_path(spark, root))
     return checkpoint(
-        rows.unionByName(headings.select("path", "names"), allowMissingColumns=True)
-        .repartition(full_parallelism(spark), "path")
+        rows.unionByName(headings, allowMissingColumns=True)
+        .repartition(tasks, "path")
         .sortWithinPartitions("path", F.isnull("names"), *order)
         .select("path", "names", *columns)
         .mapInArrow(write, "path string")

@@ -59,12 +59,16 @@ class SnapshotStore:
         earlier = self.earlier if wanted is None else only_snapshots(self.earlier, wanted)
         return own.unionByName(earlier)
 
-    def staged_rows(self, wanted: DataFrame) -> DataFrame:
-        """Read the folders of the ``wanted`` snapshots, whether or not the ledger names them."""
+    def staged_rows(self, wanted: DataFrame, reused: bool = False) -> DataFrame:
+        """Read the folders of the ``wanted`` snapshots, whether or not the ledger names them.
+
+        For a result that is ``reused``, the small ones are opened now and not at every use.
+        """
         found = with_holdings(_with_folder(wanted), self.path)
         singles = found.where("holds = 'single'").select("path", "snapshot")
         small = read_small(singles, self.path, _IN_FILES).select(*SNAPSHOTS)
-        return self._read_parts(found.where("holds = 'parts'")).unionByName(small)
+        large = self._read_parts(found.where("holds = 'parts'"))
+        return large.unionByName(checkpoint(small) if reused else small)
 
     def stage(self, silver: DataFrame, offered: DataFrame) -> DataFrame:
         """Write the rows of those ``offered`` snapshots that are not stored.
@@ -103,8 +107,8 @@ class SnapshotStore:
     def _stage_small(self, silver: DataFrame, new: DataFrame) -> DataFrame:
         if new.isEmpty():
             return empty_table(self.spark, SNAPSHOT_KEY)
-        rows = join_lookup(silver, new.select(*SNAPSHOT_KEY), SNAPSHOT_KEY)
-        written = write_small(_with_folder(rows, *SILVER).select("path", *_IN_FILES), self.path)
+        rows = join_lookup(silver, new.select(*SNAPSHOT_KEY, "path"), SNAPSHOT_KEY)
+        written = write_small(rows.select("path", *_IN_FILES), self.path)
         return new.join(written, "path", "semi").select(*SNAPSHOT_KEY)
 
     def _stage_parts(self, silver: DataFrame, new: DataFrame) -> DataFrame:
