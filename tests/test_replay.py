@@ -2,16 +2,21 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
+from fleetcensus.functions.months import add_months
 from fleetcensus.jobs.refresh import refresh
 from fleetcensus.jobs.replay import replay
+from fleetcensus.operators.conform import conform
 from fleetcensus.plans import runs
+from fleetcensus.sources.downloads import Scan, scan_downloads
 from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.gold import stack
 from fleetcensus.stores.lake import Lake
 from fleetcensus.stores.ledger import Ledger
+from fleetcensus.stores.small_tables import read_small
 from tests import awkward
 from tests.brute_force import Inputs
 from tests.support import assert_same_rows, catalog_body, csv_file, utc, write_tables
@@ -47,6 +52,49 @@ def test_busy_random_histories(spark, tmp_path):
     assert_same_rows(runs.refresh_replay(spark, folder), expected)
 
 
+def metered(rows, meter):
+    """Add the number of rows to an accumulator each time that they are computed."""
+
+    def counting(batches):
+        for batch in batches:
+            meter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema)
+
+
+def test_files_are_described_conformed_and_read_back_once(spark, tmp_path, lake, monkeypatch):
+    # Made-up lines: one repeated, one with empty cells, one empty and one without a known maker.
+    odd = [*["SJ;Vila;ZUR;2020;2"] * 2, ";;ZUR;;", ";;;;", "SJ;Vila;?;2020;7"]
+    empty, small, large = csv_file(), csv_file(*odd), csv_file(*odd, "Norte;Vila;OBT;2010;1")
+    polls = [("a", 1, small), ("a", 2, large), ("b", 1, large), ("b", 2, small), ("c", 1, empty)]
+    body, responses, files = catalog_body({"url": "u", "format": "CSV"}), [], []
+    for run, (dataset, month, content) in enumerate(polls):
+        responses.append((run, dataset, utc(f"2025-0{month}-05"), body))
+        files.append((run, dataset, "u", "CSV", utc(f"2025-0{month}-05"), content))
+    folder = write_tables(tmp_path, catalog_responses=responses, landed_files=files, **RULES)
+    described, conformed, reread = (spark.sparkContext.accumulator(0) for _ in range(3))
+
+    def metered_scan(*args):
+        scan = scan_downloads(*args)
+        return Scan(metered(scan.files, described), scan.all_records)
+
+    def with_meter(step, meter):
+        return lambda *args, **options: metered(step(*args, **options), meter)
+
+    monkeypatch.setattr("fleetcensus.stores.small_tables.SMALL_ROWS", len(odd))
+    monkeypatch.setattr("fleetcensus.jobs.replay.scan_downloads", metered_scan)
+    monkeypatch.setattr("fleetcensus.jobs.replay.conform", with_meter(conform, conformed))
+    monkeypatch.setattr("fleetcensus.stores.snapshots.read_small", with_meter(read_small, reread))
+    tables, month_before = Tables(spark, folder), partial(add_months, months=-1)
+    archived = tables.read("catalog_responses"), tables.read("landed_files")
+    manifests = replay(*archived, tables.dimensions(), lake, month_before).drop("table_names")
+
+    assert_same_rows(manifests, Inputs(folder).replay())
+    assert [lake.bronze.table(name, name).count() for name in "abc"] == [6, 5, 0]
+    assert (described.value, conformed.value, reread.value) == (5, 14, 6)
+
+
 def test_the_lake_equals_that_of_single_runs_even_after_a_stop(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("power cut")
