@@ -11,7 +11,7 @@ from fleetcensus.operators import conform
 from fleetcensus.operators.dictionary import per_distinct_value
 from fleetcensus.operators.history import only_snapshots
 from fleetcensus.operators.makers import MakerRules
-from fleetcensus.operators.skew import aggregate_fine_groups
+from fleetcensus.operators.skew import aggregate_fine_groups, draw, estimated_rows
 from fleetcensus.operators.structure import has_content, require_columns, snapshot_structure
 from fleetcensus.operators.totals import fleet_totals
 from fleetcensus.schemas import RAW_CELLS, SNAPSHOT_KEY, SNAPSHOTS
@@ -86,11 +86,17 @@ def repeated_lines(raw_lines: DataFrame) -> DataFrame:
     """Find lines delivered more than once, however spelt, and the vehicles they add."""
     flagged = conform.source_cells(raw_lines.withColumn("filled", has_content(RAW_CELLS)))
     excess = F.coalesce((F.col("copies") - 1) * F.col("quantidade_veiculos"), F.lit(0.0))
+    keys = [*SNAPSHOT_KEY, *conform.TEXT_CELLS, *conform.NUMBER_CELLS]
+
+    def count_copies(part: DataFrame) -> DataFrame:
+        first = F.min("row_id").alias("first_row_id")
+        return part.groupBy(keys).agg(first, F.count("*").alias("copies"))
+
+    cells = conform.TEXT_CELLS, conform.NUMBER_CELLS
+    lines = conform.clean_cells(flagged, *cells).where("filled")
+    drawn = checkpoint(conform.with_clean_cells(draw(flagged.where("filled").select(keys)), *cells))
     return (
-        conform.clean_cells(flagged, conform.TEXT_CELLS, conform.NUMBER_CELLS)
-        .where("filled")
-        .groupBy(*SNAPSHOT_KEY, *conform.TEXT_CELLS, *conform.NUMBER_CELLS)
-        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+        aggregate_fine_groups(lines, estimated_rows(drawn), keys, count_copies, drawn)
         .where("copies > 1")
         .select("first_row_id", *SNAPSHOT_KEY, "copies", excess.alias("excess_vehicles"))
     )

@@ -74,6 +74,13 @@ def with_number(rows: DataFrame, cell: str) -> DataFrame:
     return rows.withColumn(cell, parse_number(F.col(cell)))
 
 
+def with_clean_cells(rows: DataFrame, texts: Iterable[str], numbers: Iterable[str]) -> DataFrame:
+    """Do as :func:`clean_cells` in place, for rows too few to be worth its dictionaries."""
+    for step in _cleaning_steps(texts, numbers).values():
+        rows = step(rows)
+    return rows
+
+
 def with_maker(rows: DataFrame, rules: MakerRules) -> DataFrame:
     """Standardise ``marca_modelo`` and add the winning ``rule_order`` and its ``montadora``."""
     winner = F.col("_winner")

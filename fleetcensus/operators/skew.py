@@ -68,25 +68,37 @@ def join_lookup(
     return hot.unionByName(by_heat(rows, "anti").join(lookup, keys, how))
 
 
+def draw(rows: DataFrame) -> DataFrame:
+    """Sample just enough rows to see the keys that would fill a task alone."""
+    return rows.sample(_DRAWS_PER_TASK / ROWS_PER_TASK, seed=0)
+
+
+def estimated_rows(drawn: DataFrame) -> int:
+    """Estimate the number of rows from which a :func:`draw` was made."""
+    return drawn.count() * ROWS_PER_TASK // _DRAWS_PER_TASK
+
+
 def aggregate_fine_groups(
     rows: DataFrame,
     row_count: int,
     keys: Sequence[str],
     aggregate: Callable[[DataFrame], DataFrame],
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """Run an aggregation by at least ``keys`` whose groups may be almost as many as its rows.
 
     Spark combines before it shuffles, so a task would hold nearly all of its input split. Here the
     rows are first dealt by key over as many tasks as their number calls for. Only keys that would
     fill a task alone are combined where they lie. A sample finds those, at most about one for each
-    task; it affects the balance, never the result.
+    task; it affects the balance, never the result. Where the keys are costly to compute, make the
+    :func:`draw` before that and pass it, with its own keys, as ``drawn``.
     """
     if row_count <= ROWS_PER_TASK:
         return aggregate(rows)
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), full_parallelism(rows.sparkSession))
     digest = F.xxhash64(*keys)
-    drawn = rows.sample(_DRAWS_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(digest).count()
-    hot = [key for key, _ in drawn.where(F.col("count") >= _DRAWS_PER_TASK).collect()]
+    counts = (draw(rows) if drawn is None else drawn).groupBy(digest).count()
+    hot = [key for key, _ in counts.where(F.col("count") >= _DRAWS_PER_TASK).collect()]
     if not hot:
         return aggregate(rows.repartition(tasks, *keys))
     dealt = rows.where(~digest.isin(hot)).repartition(tasks, *keys)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetcensus.analysis import trends
-from fleetcensus.analysis.quality import snapshot_quality
+from fleetcensus.analysis.quality import repeated_lines, snapshot_quality
 from fleetcensus.analysis.texts import text_totals
 from fleetcensus.jobs.gold import compute_gold
 from fleetcensus.jobs.restatement import SnapshotVersions, restate
@@ -19,11 +19,11 @@ from fleetcensus.operators.history import current_snapshots
 from fleetcensus.operators.metrics import net_additions
 from fleetcensus.operators.ordering import with_previous, with_running_total
 from fleetcensus.operators.skew import join_lookup, most_used, row_bytes, with_group_aggregates
-from fleetcensus.plans import fleet
+from fleetcensus.plans import fleet, sql
 from fleetcensus.schemas import SNAPSHOTS
 from fleetcensus.sources.tables import Tables
 from fleetcensus.stores.gold import NET_ADDITIONS
-from tests.support import assert_same_rows, files_under, frame
+from tests.support import assert_same_rows, files_under, frame, run_sql, write_tables
 
 ROWS = 6000
 
@@ -223,3 +223,27 @@ def test_cohorts_are_dealt_over_tasks_before_any_is_held(fine_rows, monkeypatch,
     compared = compare(fine_rows)
     assert ", 15), REPARTITION_BY_NUM" in plan_of(compared)
     assert_same_rows(compared, expected)
+
+
+@pytest.mark.parametrize("hot_copies", [0, 600])
+def test_lines_are_dealt_over_tasks_before_any_is_held(spark, tmp_path, monkeypatch, hot_copies):
+    # Made-up lines: pairs that are spelt differently, empty ones, and many that differ.
+    hot = [("SJ", "Vila", "OBT", "2020", "3", None), ("sj", "vila", "obt", "2020", " 3", None)]
+    cells = [
+        *[("SJ", "Vila", "ZUR", "0", "2", None), (" sj", "VILA", "zúr", "-0.0", "2.0", "x")],
+        *[(None, None, None, None, None, "x"), ("nan", None, None, "many", "", None)],
+        *[(None,) * 6] * 300,
+        *hot * hot_copies,
+        *(("SJ", "Vila", f"M{number}", "2020", "1", None) for number in range(1500)),
+    ]
+    lines = [(number, "d", 202401, None, *line) for number, line in enumerate(cells)]
+    keyless = [(7, None, None, None, *cells[0])] * 2
+    folder = write_tables(tmp_path, fleet_bronze=lines + keyless)
+    monkeypatch.setattr("fleetcensus.operators.skew.ROWS_PER_TASK", 200)
+    repeats = repeated_lines(Tables(spark, folder).read("fleet_bronze"))
+
+    before_shuffle = plan_of(repeats).partition("REPARTITION_BY_NUM")[2].partition("FileScan")[0]
+    assert before_shuffle and "Aggregate" not in before_shuffle
+    assert ("Union" in plan_of(repeats)) == bool(hot_copies)
+    assert repeats.count() == 3 + bool(hot_copies)
+    assert_same_rows(repeats, run_sql(folder, sql.statement("repeated_lines")))
