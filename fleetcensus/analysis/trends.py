snapshot_diff: shuffle codes in place of common names

Symptom: The change feed shuffled 193 MB for 0.03 GB of input.
Evidence: Nearly all of it is one exchange of 4,391,678 rows, each spelling out a state, municipality, maker and model that Parquet stores once.
Fix: Number the most frequent short places and models of a sample, at most 100,000 of each, shuffle the numbers and restore the names afterwards; other names travel as text. To make room for those tables, the comparing tasks keep two sums per cell and no month lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 383 s, shuffle 2.19 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 151 -> 109 MB; at 6 GB of input CPU 1566 -> 1449 s, shuffle 13.95 -> 7.75 GB, spill 12.83 -> 6.50 GB, read 2.79 -> 2.79 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1040 -> 1082 MB; with hot keys, at 1 GB of input CPU 364 -> 411 s, shuffle 2.15 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -51,14 +51,15 @@ def model_net_additions(silver: DataFrame) -> DataFrame:
 
 def snapshot_diff(silver: DataFrame) -> DataFrame:
     """Turn consecutive snapshots into a feed of the cells added, removed or changed."""
-    cell = ("uf", "municipio", "montadora", "modelo", "ano_fabricacao")
+    place, model = ("uf", "municipio"), ("montadora", "modelo")
+    cell = (*place, *model, "ano_fabricacao")
     change = (
         F.when(~F.col("in_previous"), "added")
         .when(~F.col("in_current"), "removed")
         .when(F.col("frota_atual") != F.col("frota_anterior"), "changed")
     )
     # Cells are almost as many as rows, so summing them beforehand would only add a shuffle.
-    compared = side_by_side(silver, *cell, vehicles="quantidade_veiculos")
+    compared = side_by_side(silver, *cell, vehicles="quantidade_veiculos", names=[place, model])
     previous_snapshot, *amounts = COMPARISON
     feed = compared.select(
         *SNAPSHOT_KEY, *cell, previous_snapshot, change.alias("change_type"), *amounts

@@ -1,15 +1,20 @@
 """Place snapshots in their dataset's history and compare each with the one before it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcensus.functions.numbers import total
-from fleetcensus.operators.skew import aggregate_fine_groups, join_lookup
+from fleetcensus.operators.codes import NameCodes
+from fleetcensus.operators.skew import aggregate_fine_groups, draw, fits_one_task, join_lookup
 from fleetcensus.schemas import SNAPSHOT_KEY
 from fleetcensus.workspace import checkpoint
 
 COMPARISON = ("previous_snapshot", "frota_atual", "frota_anterior", "entrada_liquida")
 
+_SAMPLED_FOR_CODES = 0.05
+
 
 def with_neighbours(months: DataFrame) -> DataFrame:
     """Add ``previous_snapshot`` and ``next_snapshot`` to a table with one row per snapshot.
@@ -51,7 +56,12 @@ def current_snapshots(months: DataFrame) -> DataFrame:
     return calendar(months).where("next_snapshot IS NULL").drop("next_snapshot")
 
 
-def side_by_side(rows: DataFrame, *keys: str, vehicles: str = "total_veiculos") -> DataFrame:
+def side_by_side(
+    rows: DataFrame,
+    *keys: str,
+    vehicles: str = "total_veiculos",
+    names: Sequence[Sequence[str]] = (),
+) -> DataFrame:
     """Put each key's vehicles in a snapshot next to those in the snapshot before.
 
     There is a row for every key that is in either of the two, flagged by ``in_current`` and
@@ -60,6 +70,9 @@ def side_by_side(rows: DataFrame, *keys: str, vehicles: str = "total_veiculos")
 
     Each input row is counted twice, in its own month and as the past of the next one. That takes
     a single aggregation instead of a full outer self-join, and null keys match each other.
+
+    ``names`` lists groups of text keys whose values recur. A large input shuffles those as
+    :class:`NameCodes`.
     """
     roles = F.expr(
         """inline(array(
@@ -67,23 +80,39 @@ def side_by_side(rows: DataFrame, *keys: str, vehicles: str = "total_veiculos")
             named_struct('snapshot', next_snapshot, 'previous_snapshot', snapshot, 'own', false)
         ))"""
     )
-    own, count = F.col("own"), F.col(vehicles)
+    own, count = F.col("own"), F.coalesce(vehicles, F.lit(0))
+    current, previous = F.when(own, count), F.when(~own, count)
     months = checkpoint(with_neighbours(rows.groupBy(*SNAPSHOT_KEY).count()))
+    row_count = months.agg(total("count")).first()[0]
+
+    def with_months(part: DataFrame) -> DataFrame:
+        return join_lookup(part, months.drop("count"), SNAPSHOT_KEY)
+
+    codes, drawn = [], None
+    if names and not fits_one_task(row_count):
+        sample = checkpoint(rows.select("dataset", *keys).sample(_SAMPLED_FOR_CODES, seed=1))
+        codes = [NameCodes.of(sample, columns) for columns in names]
+        drawn = draw(sample, _SAMPLED_FOR_CODES)
+        # The tasks after the shuffle have to hold the codes, so they are spared the months.
+        rows = with_months(rows)
+        for table in codes:
+            rows, drawn, keys = table.encode(rows), table.encode(drawn), (*keys, table.code)
 
     def compare(part: DataFrame) -> DataFrame:
         return (
-            join_lookup(part, months.drop("count"), SNAPSHOT_KEY)
+            (part if codes else with_months(part))
             .select("dataset", *keys, vehicles, roles)
             .where(F.col("snapshot").isNotNull())
             .groupBy(*SNAPSHOT_KEY, *keys, "previous_snapshot")
             .agg(
-                total(F.when(own, count)).alias("frota_atual"),
-                total(F.when(~own, count)).alias("frota_anterior"),
-                F.bool_or(own).alias("in_current"),
-                F.bool_or(~own).alias("in_previous"),
+                total(current).alias("frota_atual"),
+                total(previous).alias("frota_anterior"),
+                F.sum(current).isNotNull().alias("in_current"),
+                F.sum(previous).isNotNull().alias("in_previous"),
             )
         )
 
-    row_count = months.agg(total("count")).first()[0]
-    compared = aggregate_fine_groups(rows, row_count, ["dataset", *keys], compare)
+    compared = aggregate_fine_groups(rows, row_count, ["dataset", *keys], compare, drawn)
+    for table in codes:
+        compared = table.decode(compared)
     return compared.withColumn("entrada_liquida", F.col("frota_atual") - F.col("frota_anterior"))

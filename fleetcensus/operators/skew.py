@@ -68,9 +68,17 @@ def join_lookup(
     return hot.unionByName(by_heat(rows, "anti").join(lookup, keys, how))
 
 
-def draw(rows: DataFrame) -> DataFrame:
-    """Sample just enough rows to see the keys that would fill a task alone."""
-    return rows.sample(_DRAWS_PER_TASK / ROWS_PER_TASK, seed=0)
+def fits_one_task(row_count: int) -> bool:
+    """Whether one task may hold this many rows, so that they need not be dealt out."""
+    return row_count <= ROWS_PER_TASK
+
+
+def draw(rows: DataFrame, share: float = 1.0) -> DataFrame:
+    """Sample just enough rows to see the keys that would fill a task alone.
+
+    ``rows`` may itself be a sample that has this ``share`` of the table.
+    """
+    return rows.sample(min(_DRAWS_PER_TASK / ROWS_PER_TASK / share, 1.0), seed=0)
 
 
 def estimated_rows(drawn: DataFrame) -> int:
@@ -93,7 +101,7 @@ def aggregate_fine_groups(
     task; it affects the balance, never the result. Where the keys are costly to compute, make the
     :func:`draw` before that and pass it, with its own keys, as ``drawn``.
     """
-    if row_count <= ROWS_PER_TASK:
+    if fits_one_task(row_count):
         return aggregate(rows)
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), full_parallelism(rows.sparkSession))
     digest = F.xxhash64(*keys)

@@ -14,6 +14,7 @@ from fleetcensus.analysis.texts import text_totals
 from fleetcensus.jobs.gold import compute_gold
 from fleetcensus.jobs.restatement import SnapshotVersions, restate
 from fleetcensus.jobs.silver import build_snapshots
+from fleetcensus.operators.codes import NameCodes
 from fleetcensus.operators.conform import clean_cells, conform_lines, conform_snapshots
 from fleetcensus.operators.history import current_snapshots
 from fleetcensus.operators.metrics import net_additions
@@ -247,3 +248,33 @@ def test_lines_are_dealt_over_tasks_before_any_is_held(spark, tmp_path, monkeypa
     assert ("Union" in plan_of(repeats)) == bool(hot_copies)
     assert repeats.count() == 3 + bool(hot_copies)
     assert_same_rows(repeats, run_sql(folder, sql.statement("repeated_lines")))
+
+
+@pytest.mark.parametrize("most_codes", [1, 1000])
+def test_the_change_feed_shuffles_codes_for_names(spark, tmp_path, monkeypatch, most_codes):
+    # Made-up names: null, empty, very long, and some that are equal once joined or upper-cased.
+    names = [("A", "BC"), ("AB", "C"), ("a", "bc"), ("", ""), ("A", "x" * 500)]
+    names += [(None, "BC"), ("A", None), (None, None)]
+    generator = random.Random(0)
+    choices = [202401, 202402, 202405], names, names, [None, 2020.0], [None, 0.0, 1.0, -1.0]
+    picks = [map(generator.choice, choices) for _ in range(600)]
+    rows = [("d", month, *place, *model, year, n, 0) for month, place, model, year, n in picks]
+    hot = [("d", 202402, "A", "BC", "A", "BC", 2020, 1, 0)] * 400
+    folder = write_tables(tmp_path, fleet_snapshots=rows + hot)
+    monkeypatch.setattr("fleetcensus.operators.codes.MOST_CODES", most_codes)
+    monkeypatch.setattr("fleetcensus.operators.history._SAMPLED_FOR_CODES", 0.5)
+    monkeypatch.setattr("fleetcensus.operators.skew.ROWS_PER_TASK", 200)
+    feed = fleet.snapshot_diff(spark, folder)
+
+    assert re.search(r"Exchange hashpartitioning\(.*_code_montadora_modelo", plan_of(feed))
+    assert "Union" in plan_of(feed)
+    assert_same_rows(feed, run_sql(folder, sql.statement("snapshot_diff")))
+
+
+def test_only_so_many_short_and_frequent_names_get_a_code(spark, monkeypatch):
+    monkeypatch.setattr("fleetcensus.operators.codes.MOST_CODES", 2)
+    uncoded = [("rare",), *[("x" * 500,), (None,)] * 9]
+    rows = frame(spark, [("a",), ("b",)] * 3 + uncoded, {"name": "string"})
+    codes = NameCodes.of(rows, ["name"])
+    assert_same_rows(codes.encode(rows).select("name"), [("",)] * 6 + uncoded)
+    assert_same_rows(codes.decode(codes.encode(rows)), rows)
